@@ -1,0 +1,60 @@
+"""The few file operations that DataFrames lack, on any storage that Spark can reach."""
+
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder on a Hadoop-compatible file system. Names are relative to it."""
+
+    def __init__(self, spark: SparkSession, location: str):
+        self._hadoop = spark.sparkContext._jvm.org.apache.hadoop
+        root = self._hadoop.fs.Path(location)
+        self._fs = root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self.location = self._fs.makeQualified(root).toString()
+
+    def exists(self, name: str = "") -> bool:
+        return self._fs.exists(self._path(name))
+
+    def names(self, name: str = "") -> list[str]:
+        """Sorted names of what lies directly inside; none if the folder is missing."""
+        if not self.exists(name):
+            return []
+        return sorted(item.getPath().getName() for item in self._fs.listStatus(self._path(name)))
+
+    def n_bytes(self, name: str = "") -> int:
+        return self._fs.getContentSummary(self._path(name)).getLength()
+
+    def read_text(self, name: str) -> str:
+        stream = self._fs.open(self._path(name))
+        try:
+            return bytes(self._hadoop.io.IOUtils.readFullyToByteArray(stream)).decode()
+        finally:
+            stream.close()
+
+    def publish_text(self, name: str, text: str) -> None:
+        """Make a new file appear complete or not at all. An existing file is never replaced."""
+        target = self._path(name)
+        draft = self._hadoop.fs.Path(target.getParent(), f".draft-{uuid.uuid4().hex}")
+        stream = self._fs.create(draft, False)
+        try:
+            stream.write(bytearray(text.encode()))
+        finally:
+            stream.close()
+        if self._fs.exists(target) or not self._fs.rename(draft, target):
+            raise FileExistsError(f"{self.location}/{name} was written by someone else")
+
+    def make_temporary(self, name: str) -> None:
+        """Create a folder that is removed when the application ends."""
+        if self.exists(name):
+            raise FileExistsError(f"{self.location}/{name} exists already")
+        self._fs.mkdirs(self._path(name))
+        self._fs.deleteOnExit(self._path(name))
+
+    def remove(self, name: str) -> None:
+        """Remove a folder that the caller created itself."""
+        self._fs.delete(self._path(name), True)
+
+    def _path(self, name: str):
+        return self._hadoop.fs.Path(f"{self.location}/{name}")

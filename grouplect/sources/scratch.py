@@ -1,0 +1,42 @@
+"""Working space on shared storage, so that intermediate results survive lost executors."""
+
+import re
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from grouplect.sources.files import Folder
+
+CHECKPOINT_DIR = "spark.checkpoint.dir"
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """A new folder in the cluster's checkpoint folder that lasts until the application ends."""
+    root = Folder(spark, _shared_root(spark))
+    name = f"grouplect-{label}-{uuid.uuid4().hex}"
+    root.make_temporary(name)
+    return f"{root.location}/{name}"
+
+
+def materialize(rows: DataFrame, label: str) -> DataFrame:
+    """Compute the rows once and return them as a scan of a scratch table.
+
+    This cuts the lineage, and unlike a cache it lets every later reader prune columns and
+    gives the planner the true size of the rows.
+    """
+    spark = rows.sparkSession
+    path = f"{scratch_folder(spark, label)}/rows"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def _shared_root(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    configured = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
+    if configured:
+        return configured
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
+        raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that every executor can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="grouplect-"))
+    return context.getCheckpointDir()
