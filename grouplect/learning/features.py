@@ -1,0 +1,59 @@
+"""Authors as sparse MLlib vectors over a vocabulary."""
+
+from dataclasses import dataclass
+
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
+
+from grouplect.operators.relational import sum_by
+from grouplect.sources.scratch import materialize
+
+# MLlib sends its dense models to every task, so their width needs a bound.
+MAX_FEATURES = 1 << 18
+
+
+@dataclass(frozen=True)
+class TokenSpace:
+    """A vocabulary whose ``tokens`` each have a ``feature`` number below ``size``."""
+
+    tokens: DataFrame
+    size: int
+
+    @classmethod
+    def of(cls, tokens: DataFrame, max_features: int = MAX_FEATURES) -> "TokenSpace":
+        """Give every token a feature of its own or, if they are too many, share them by hash."""
+        tokens = materialize(tokens, "vocabulary")
+        n_tokens = tokens.count()
+        if n_tokens <= max_features:
+            feature = F.row_number().over(Window.orderBy("token")) - 1
+        else:
+            feature = F.pmod(F.hash("token"), max_features)
+        return cls(tokens.withColumn("feature", feature), min(n_tokens, max_features))
+
+    def author_vectors(self, weights: DataFrame) -> DataFrame:
+        """Per author with a known token: ``features``, from one ``weight`` per author and token.
+
+        An author's row has at most ``size`` entries, however much they wrote.
+        """
+        cells = weights.join(self.tokens, "token").select("user_id", "feature", "weight")
+        entries = F.sort_array(F.collect_list(F.struct("feature", "weight")))
+        return (
+            sum_by(cells, ["user_id", "feature"])
+            .groupBy("user_id")
+            .agg(entries.alias("entries"))
+            .select("user_id", _sparse_vector(self.size, F.col("entries")).alias("features"))
+        )
+
+
+def _sparse_vector(size: int, entries: Column) -> Column:
+    """Spark has no function for this, but it reads vectors from JSON without leaving the JVM."""
+    fields = F.struct(
+        F.lit(0).alias("type"),
+        F.lit(size).alias("size"),
+        entries["feature"].alias("indices"),
+        entries["weight"].alias("values"),
+    )
+    schema = StructType([StructField("vector", VectorUDT())])
+    return F.from_json(F.to_json(F.struct(fields.alias("vector"))), schema)["vector"]
