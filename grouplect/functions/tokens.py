@@ -20,9 +20,9 @@ TOKEN_CLASSES = {
     ),
     "url": r"[hH][tT][tT][pP][sS]?://[!$-_a-z]+",
     "emoticon": rf"[<>]?{_EYES}{_NOSE}?{_MOUTH}|{_MOUTH}{_NOSE}?{_EYES}[<>]?",
-    "tag": r"<[^>]++>",
+    "tag": r"<[^>]+>",
     "mention": rf"@[{_WORD}]+",
-    "hashtag": rf"#++[{_WORD}][{_WORD}'-]*[{_WORD}]",
+    "hashtag": rf"#+[{_WORD}][{_WORD}'-]*[{_WORD}]",
     "word": r"[A-Za-z][A-Za-z'_-]+[A-Za-z]",
     "number": rf"[+-]?{_DIGIT}+[,/.:-]{_DIGIT}+[+-]?",
     "run": rf"[{_WORD}]+",

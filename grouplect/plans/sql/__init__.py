@@ -6,11 +6,33 @@
 
 import re
 from graphlib import TopologicalSorter
+from html.entities import name2codepoint
 from pathlib import Path
+from string import Template
+
+from grouplect.functions.tokens import TOKEN_CLASSES
 
 _FOLDER = Path(__file__).parent
 
 
+def _quoted(text: str) -> str:
+    return "'" + text.replace("'", "''") + "'"
+
+
+_CLASS_TESTS = [
+    f"WHEN regexp_full_match(token, {_quoted(pattern)}) THEN '{name}'"
+    for name, pattern in TOKEN_CLASSES.items()
+]
+
+# What the files' $PLACEHOLDERS stand for.
+_CONSTANTS = {
+    "HTML4_CODE_POINTS": f"MAP {name2codepoint}",
+    "TOKEN_PATTERN": _quoted("|".join(TOKEN_CLASSES.values())),
+    "URL_PATTERN": _quoted(TOKEN_CLASSES["url"]),
+    "TOKEN_CLASS": f"CASE {' '.join(_CLASS_TESTS)} END",
+}
+
+
 def names() -> set[str]:
     """What there is SQL for."""
     return {path.stem for path in _FOLDER.glob("*.sql")}
@@ -31,4 +53,5 @@ def statement(name: str) -> str:
 
 
 def _source(name: str) -> str:
-    return (_FOLDER / f"{name}.sql").read_text(encoding="utf-8")
+    template = Template((_FOLDER / f"{name}.sql").read_text(encoding="utf-8"))
+    return template.safe_substitute(_CONSTANTS)
