@@ -6,32 +6,40 @@ value, and it treats some syntax errors inside a field like a field of the wrong
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 _FLAWED = "_flawed"
+_END = "_end"
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def parse_record(line: Column, schema: StructType) -> Column:
-    """The line's fields. Trust them only where ``is_whole_record`` holds."""
-    flagged = StructType([*schema.fields, StructField(_FLAWED, StringType())])
-    return F.from_json(line, flagged, {**_STANDARD_JSON, "columnNameOfCorruptRecord": _FLAWED})
+    """The line's fields. Trust them only where ``is_whole_record`` holds.
 
+    The line's own hash, which no line can imitate, is slipped in before its last brace. Finding
+    it in the result proves that the object runs to the end of the line.
+    """
+    # Cutting bytes is a plain copy, whereas characters would have to be counted.
+    unclosed = F.substring(line.cast("binary"), 1, F.octet_length(line) - 1).cast("string")
+    sealed = F.concat(unclosed, F.lit(f',"{_END}":'), F.xxhash64(line).cast("string"), F.lit("}"))
+    return F.from_json(
+        F.when(line.endswith("}"), sealed).otherwise(line),
+        StructType(list(schema)).add(_END, "long").add(_FLAWED, "string"),
+        {**_STANDARD_JSON, "columnNameOfCorruptRecord": _FLAWED},
+    )
 
-def is_whole_record(line: Column, record: Column) -> Column:
-    """``is_json_value`` for a line from which ``parse_record`` has read an object.
 
-    A record that parsed without complaint only needs a quick check that nothing follows it.
-    """
-    nothing_follows = F.json_array_length(F.concat(F.lit("["), line, F.lit(",0]"))) == 2
-    return F.when(record[_FLAWED].isNull(), nothing_follows).otherwise(is_json_value(line))
+def is_whole_record(line: Column, record: Column) -> Column:
+    """``is_json_value`` for a line that has been parsed. Only unusual lines are read again."""
+    is_clean = record[_FLAWED].isNull() & (record[_END] == F.xxhash64(line))
+    return F.when(is_clean, True).otherwise(is_json_value(line))
 
 
 def is_json_value(line: Column) -> Column:
     """True if the line is one standard JSON value with only white space around it; never null.
 
-    The line is put in an array ahead of its own hash, which no line can imitate. It is one
-    value exactly if that hash comes back as the second and last element.
+    The line is put in an array ahead of its own hash. It is one value exactly if that hash
+    comes back as the second and last element.
     """
     end = F.xxhash64(line).cast("string")
     wrapped = F.concat(F.lit("["), line, F.lit(","), end, F.lit("]"))

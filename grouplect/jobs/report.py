@@ -14,6 +14,7 @@ from grouplect.operators.popularity import relative_popularity, top_tokens_per_g
 from grouplect.operators.support import target_support
 from grouplect.operators.text import token_rows
 from grouplect.operators.vocabulary import top_tokens_overall, vocabulary_totals
+from grouplect.sources.files import Folder
 from grouplect.sources.lookups import load_membership, load_targets
 from grouplect.sources.manifest import scan_manifest
 from grouplect.sources.scratch import materialize
@@ -59,6 +60,8 @@ def run_report(
     settings: ReportSettings = ReportSettings(),
 ) -> DataFrame:
     """Analyse the listed files, write the report to a new Parquet folder and return it."""
+    if Folder(spark, output_path).exists():
+        raise FileExistsError(f"{output_path} exists already")
     membership = load_membership(spark, membership_path)
     targets = load_targets(spark, targets_path)
     report = build_report(scan_manifest(spark, manifest_path), membership, targets, settings)

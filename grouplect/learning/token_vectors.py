@@ -24,17 +24,7 @@ def token_vectors(posts: DataFrame, window: int = 2, min_count: int = 40) -> Dat
     ``min_count`` contexts have no vector and are no context. Each distinct text counts once,
     so that a much reposted one does not define its words.
     """
-    following = F.slice("tokens", F.col("position") + 2, window)
-    forward = (
-        tokenize_posts(posts.select("text").distinct())
-        .select("tokens", F.posexplode("tokens").alias("position", "token"))
-        .select("token", F.explode(following).alias("context"))
-        .groupBy(F.least("token", "context").alias("a"), F.greatest("token", "context").alias("b"))
-        .agg(F.count("*").alias("n"))
-    )
-    pairs = materialize(forward, "contexts").selectExpr(
-        "stack(2, a, b, b, a) AS (token, context)", "n"
-    )
+    pairs = _context_counts(posts.select("text").distinct(), window)
     totals = sum_by(pairs.drop("context"), ["token"]).where(F.col("n") >= min_count)
     totals = materialize(totals, "context-totals")
 
@@ -67,3 +57,18 @@ def keyword_neighbours(vectors: DataFrame, targets: DataFrame, k: int = TOP_PER_
     return keywords.join(nearest, "keyword").select(
         "target_name", "keyword", "rank", "token", "cosine"
     )
+
+
+def _context_counts(texts: DataFrame, window: int) -> DataFrame:
+    """How often, ``n``, each ``token`` had each ``context``. Only half the matrix is counted."""
+    following = F.slice("tokens", F.col("position") + 2, window)
+    half = materialize(
+        tokenize_posts(texts)
+        .select("tokens", F.posexplode("tokens").alias("position", "token"))
+        .select("token", F.explode(following).alias("context"))
+        .groupBy(F.least("token", "context").alias("a"), F.greatest("token", "context").alias("b"))
+        .agg(F.count("*").alias("n")),
+        "contexts",
+    )
+    upper = half.selectExpr("a AS token", "b AS context", "if(a = b, 2 * n, n) AS n")
+    return upper.union(half.where("a != b").select("b", "a", "n"))

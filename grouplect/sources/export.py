@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from grouplect.sources.files import Folder
 from grouplect.sources.manifest import manifest_entries
 
+_BYTE_ORDER_MARK = "\ufeff"
+
 
 def export_capture(lines: DataFrame, manifest: DataFrame, location: str) -> str:
     """Write the lines as UTF-8 text and a manifest that lists them; return the manifest's path.
@@ -13,11 +15,10 @@ def export_capture(lines: DataFrame, manifest: DataFrame, location: str) -> str:
     Each captured file becomes a folder of parts, so that a huge one is written and read in
     parallel. Folders are named by a hash, as a path found in the data may point anywhere.
     """
-    text = F.coalesce("line_text", F.lit(""))
-    lines.select(_file_key(), text).write.partitionBy("file").text(f"{location}/lines")
-
+    _write_lines(lines, f"{location}/lines")
     folder = Folder(lines.sparkSession, location)
-    listed = [f"lines/file={key}" for (key,) in manifest_entries(manifest).select(_file_key()).collect()]
+    keys = manifest_entries(manifest).select(_file_key())
+    listed = [f"lines/file={key}" for (key,) in keys.collect()]
     for without_lines in set(listed) - {f"lines/{name}" for name in folder.names("lines")}:
         folder.publish_text(f"{without_lines}/empty.txt", "")
     folder.publish_text("manifest.txt", "".join(f"{path}\n" for path in listed))
@@ -32,5 +33,17 @@ def restore_file_paths(exported_lines: DataFrame, manifest: DataFrame) -> DataFr
     return keyed.join(paths, "file").select("file_path", "line_text")
 
 
+def _write_lines(lines: DataFrame, path: str) -> None:
+    # Readers drop a byte order mark from the start of a file. The rare line that begins with
+    # one therefore gets a part of its own, with a second mark for the reader to drop.
+    text = F.coalesce("line_text", F.lit(""))
+    is_marked = text.startswith(_BYTE_ORDER_MARK)
+    lines.select(
+        _file_key(),
+        F.when(is_marked, F.col("line_id").cast("string")).otherwise("main").alias("part"),
+        F.when(is_marked, F.concat(F.lit(_BYTE_ORDER_MARK), text)).otherwise(text).alias("text"),
+    ).write.partitionBy("file", "part").text(path)
+
+
 def _file_key() -> Column:
     return F.sha1("file_path").alias("file")

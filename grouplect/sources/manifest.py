@@ -31,5 +31,5 @@ def scan_manifest(spark: SparkSession, manifest_path: str) -> DataFrame:
     An entry may be a file, compressed or not, a folder or a glob. One that is listed twice is
     read twice, and one that does not exist is an error.
     """
-    lines = spark.read.text(read_manifest(spark, manifest_path))
+    lines = spark.read.text(read_manifest(spark, manifest_path), recursiveFileLookup=True)
     return lines.select("_metadata.file_path", F.col("value").alias("line_text"))
