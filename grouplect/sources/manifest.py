@@ -2,6 +2,8 @@
 
 import posixpath
 import re
+from collections import Counter, defaultdict
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,8 +30,17 @@ def read_manifest(spark: SparkSession, manifest_path: str) -> list[str]:
 def scan_manifest(spark: SparkSession, manifest_path: str) -> DataFrame:
     """Every line of the listed files: the ``file_path`` it was read from, and ``line_text``.
 
-    An entry may be a file, compressed or not, a folder or a glob. One that is listed twice is
-    read twice, and one that does not exist is an error.
+    An entry may be a file, compressed or not, a folder or a glob. One that is listed twice gives
+    its lines twice, although it is fetched only once. One that does not exist is an error.
     """
-    lines = spark.read.text(read_manifest(spark, manifest_path), recursiveFileLookup=True)
-    return lines.select("_metadata.file_path", F.col("value").alias("line_text"))
+    by_times_listed = defaultdict(list)
+    for path, times in Counter(read_manifest(spark, manifest_path)).items():
+        by_times_listed[times].append(path)
+    scans = [_read_lines(spark, paths, times) for times, paths in by_times_listed.items()]
+    return reduce(DataFrame.union, scans) if scans else _read_lines(spark, [], times=1)
+
+
+def _read_lines(spark: SparkSession, paths: list[str], times: int) -> DataFrame:
+    lines = spark.read.text(paths, recursiveFileLookup=True)
+    copies = F.explode(F.array_repeat("value", times))
+    return lines.select("_metadata.file_path", copies.alias("line_text"))
