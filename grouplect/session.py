@@ -9,7 +9,11 @@ TUNING = {
     # pays even where it costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Parsing and tokenizing cost far more than reading, so small inputs should use every core.
-    "spark.sql.files.openCostInBytes": "1m",
+    "spark.sql.files.openCostInBytes": "128k",
+    # Iterations and micro-batches repeat the same stages. These let them share compiled code.
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column slows down building the larger plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
