@@ -1,9 +1,10 @@
-"""Communities of high modularity, by a parallel form of the Louvain method (Blondel et al. 2008)."""
+"""Communities of high modularity, by a parallel Louvain method (Blondel et al. 2008)."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grouplect.graph.ties import contract, final_labels, named_by_smallest_user, undirected_ties
+from grouplect.operators.relational import skew_join
 from grouplect.sources.scratch import materialize
 
 
@@ -12,89 +13,92 @@ def repost_communities(edges: DataFrame, min_gain: float = 0.01) -> DataFrame:
 
     Nodes join the neighbouring community that suits them best, and communities then become the
     nodes of the next level. At the end single users may move again, which repairs early
-    mistakes. Both phases stop once modularity gains less than ``min_gain``. Nodes only ever
+    mistakes. Both phases stop once modularity gains no more than ``min_gain``. Nodes only ever
     join a neighbour, so no community spans two components, and the result is deterministic.
     """
     ties = materialize(undirected_ties(edges), "ties")
-    labels, quality = _merge_levels(ties, min_gain)
-    return named_by_smallest_user(_refine(ties, labels, quality, min_gain), "community_id").drop(
-        "size"
-    )
-
-
-def modularity(community_ties: DataFrame) -> float:
-    """Modularity of a partition, from the ties contracted to its communities."""
-    inside = F.when(F.col("node") == F.col("neighbour"), F.col("weight")).otherwise(0)
-    communities = community_ties.groupBy("node").agg(
-        F.sum(inside).alias("inside"), F.sum("weight").cast("double").alias("total")
-    )
-    value = communities.selectExpr("sum(inside) / sum(total) - sum(total * total) / pow(sum(total), 2)")
-    # Cutting off the last digits keeps the order of summation out of every comparison.
-    return round(value.first()[0] or 0.0, 9)
+    volume = ties.agg(F.sum("weight")).first()[0] or 1
+    labels, quality = _merge_levels(ties, volume, min_gain)
+    labels = _refine(ties, volume, labels, quality, min_gain)
+    return named_by_smallest_user(labels, "community_id").drop("size")
 
 
-def _merge_levels(ties: DataFrame, min_gain: float) -> tuple[DataFrame, float]:
+def _merge_levels(ties: DataFrame, volume: int, min_gain: float) -> tuple[DataFrame, float]:
     """Move and contract while it pays. Returns the users' labels and their modularity."""
-    levels, quality, gain = [], -1.0, 1.0
-    while gain >= min_gain:
+    levels, quality, gain = [], -1.0, float("inf")
+    while gain > min_gain:
         alone = ties.groupBy("node").agg(F.sum("weight").alias("strength"))
-        labels = _move(ties, alone.withColumn("label", F.col("node")), F.lit(False))
-        labels = _move(ties, labels, _half_of_the_nodes(seed=len(levels)))
+        labels = _move(ties, volume, alone.withColumn("label", F.col("node")), F.lit(False))
+        labels = _move(ties, volume, labels, _half_of_the_nodes(seed=len(levels)))
         ties = materialize(contract(ties, labels), "ties")
-        gain = modularity(ties) - quality
+        gain = _modularity(ties, volume) - quality
         if gain > 0:
             levels.append(labels)
             quality += gain
-    strengths = levels[0].select("node", "strength")
-    labels = final_labels(levels).select("node", "label").join(strengths, "node")
-    return materialize(labels, "communities"), quality
+    labels = final_labels([level.drop("strength") for level in levels])
+    return materialize(labels.join(levels[0].drop("label"), "node"), "labels"), quality
 
 
-def _refine(ties: DataFrame, labels: DataFrame, quality: float, min_gain: float) -> DataFrame:
-    seed, gain = 0, 1.0
-    while gain >= min_gain:
+def _refine(
+    ties: DataFrame, volume: int, labels: DataFrame, quality: float, min_gain: float
+) -> DataFrame:
+    seed, gain = 0, float("inf")
+    while gain > min_gain:
         seed += 1
-        moved = _move(ties, labels, _half_of_the_nodes(seed))
-        gain = modularity(contract(ties, moved)) - quality
+        moved = _move(ties, volume, labels, _half_of_the_nodes(seed))
+        gain = _modularity(contract(ties, moved), volume) - quality
         if gain > 0:
             labels = moved
             quality += gain
     return labels
 
 
-def _half_of_the_nodes(seed: int) -> Column:
-    return F.xxhash64("node", F.lit(seed)) < 0
-
-
-def _move(ties: DataFrame, labels: DataFrame, may_move_down: Column) -> DataFrame:
+def _move(ties: DataFrame, volume: int, labels: DataFrame, may_move_down: Column) -> DataFrame:
     """Let all nodes at once take the neighbouring label that adds the most modularity.
 
-    Two nodes that each chose the other's label would only swap. So a node may always move up to
-    a larger community, but down to a smaller one only where ``may_move_down`` holds.
+    A node's ``strength`` is the weight of its ties, a community's ``total`` that of its nodes,
+    and ``volume`` that of the whole graph. Two nodes that each chose the other's label would only
+    swap, so moving down to a smaller community is allowed only where ``may_move_down`` holds.
     """
     totals = labels.groupBy("label").agg(F.sum("strength").alias("total"))
-    placed = labels.join(totals, "label")
+    placed = skew_join(labels, totals, "label")
     offers = placed.selectExpr("node AS neighbour", "label AS offer", "total AS offer_total")
-    weight = F.when(F.col("node") != F.col("neighbour"), F.col("weight")).otherwise(0)
-    options = (
-        ties.join(offers, "neighbour")
+    pull = F.when(F.col("node") != F.col("neighbour"), F.col("weight")).otherwise(0)
+    pulls = (
+        skew_join(ties, offers, "neighbour")
         .groupBy("node", "offer", "offer_total")
-        .agg(F.sum(weight).alias("pull"))
-        .join(placed, "node")
-        .withColumn("share", F.col("strength") / ties.agg(F.sum("weight")).scalar())
+        .agg(F.sum(pull).alias("pull"))
     )
+    options = skew_join(pulls, placed, "node")
+
+    def gain(community_total: Column) -> Column:
+        return F.col("pull") - F.col("strength") / volume * community_total
+
+    def size(total: str, label: str) -> Column:
+        return F.struct(F.col(total).alias("total"), F.xxhash64(label).alias("lot"))
 
     is_own = F.col("offer") == F.col("label")
-    size = F.struct("total", F.xxhash64("label"))
-    offer_size = F.struct(F.col("offer_total").alias("total"), F.xxhash64("offer"))
-    offer_gain = F.col("pull") - F.col("share") * F.col("offer_total")
-    offer = F.struct(offer_gain.alias("gain"), offer_size.alias("size"), "offer")
-    choices = options.groupBy("node", "label", "strength", "total", "share").agg(
+    offer = F.struct(
+        gain(F.col("offer_total")).alias("gain"), size("offer_total", "offer").alias("size"), "offer"
+    )
+    choices = options.groupBy("node", "label", "strength", "total").agg(
         F.sum(F.when(is_own, F.col("pull")).otherwise(0)).alias("pull"),
         F.max(F.when(~is_own, offer)).alias("best"),
     )
-
-    staying_gain = F.col("pull") - F.col("share") * (F.col("total") - F.col("strength"))
-    moves = (F.col("best.gain") > staying_gain) & ((F.col("best.size") > size) | may_move_down)
-    label = F.when(moves, F.col("best.offer")).otherwise(F.col("label"))
+    pays = F.col("best.gain") > gain(F.col("total") - F.col("strength"))
+    is_allowed = (F.col("best.size") > size("total", "label")) | may_move_down
+    label = F.when(pays & is_allowed, F.col("best.offer")).otherwise(F.col("label"))
     return materialize(choices.select("node", label.alias("label"), "strength"), "labels")
+
+
+def _modularity(community_ties: DataFrame, volume: int) -> float:
+    """Modularity of a partition, from the ties contracted to its communities."""
+    inside = F.when(F.col("node") == F.col("neighbour"), F.col("weight")).otherwise(0)
+    term = F.sum(inside) / volume - (F.sum("weight") / volume) ** 2
+    # Decimals add up to the same value in any order, so partitioning cannot sway a decision.
+    terms = community_ties.groupBy("node").agg(term.cast("decimal(20, 18)").alias("term"))
+    return float(terms.agg(F.sum("term")).first()[0] or 0)
+
+
+def _half_of_the_nodes(seed: int) -> Column:
+    return F.xxhash64("node", F.lit(seed)) < 0

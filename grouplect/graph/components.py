@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grouplect.graph.ties import contract, final_labels, named_by_smallest_user, undirected_ties
+from grouplect.operators.relational import skew_join
 from grouplect.sources.scratch import materialize
 
 _HOPS_PER_LEVEL = 3
@@ -34,5 +35,6 @@ def _nearby_leaders(ties: DataFrame, seed: int) -> DataFrame:
     leader = F.min_by("label", F.xxhash64("label", F.lit(seed))).alias("label")
     labels = in_reach.withColumnRenamed("via", "label").groupBy("node").agg(leader)
     for _ in range(_HOPS_PER_LEVEL - 1):
-        labels = in_reach.join(labels.toDF("via", "label"), "via").groupBy("node").agg(leader)
+        offers = skew_join(in_reach, labels.toDF("via", "label"), "via")
+        labels = offers.groupBy("node").agg(leader)
     return labels

@@ -1,46 +1,64 @@
-"""Influence as weighted PageRank over reposts."""
+"""Influence as weighted PageRank over reposts.
+
+A user's score is an even *base* plus what they received from those who reposted them. Most users
+are never reposted and have just the base. So the iterations track one ``amount`` per reposted user
+and one for the base, whose ``user_id`` is null, and most edges are summed up only once.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grouplect.operators.relational import sum_by
+from grouplect.operators.relational import skew_join, sum_by, with_totals
 from grouplect.sources.scratch import materialize
 
+_ITERATIONS_PER_WRITE = 5
+
 
 def repost_influence(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Per user with an edge: ``influence``, which adds up to 1 over all users.
 
-    In each iteration users pass their score to those they reposted, in proportion to the weights;
-    users who reposted nobody spread it evenly.
-
-    A score is an even *base* plus what the user *received*. Most users are never reposted and
-    have just the base, so their edges are summed up once, and the iterations only follow the
-    edges that leave a reposted user.
+    In each iteration users pass their score to those they reposted, in proportion to the weights.
+    Users who reposted nobody spread it evenly over everyone.
     """
     edges = materialize(edges, "edges")
-    users = edges.select(F.explode(F.array("user_id", "source_user_id")).alias("user_id")).distinct()
-    n_users = users.count()
+    ends = edges.select(F.explode(F.array("user_id", "source_user_id")).alias("user_id"))
+    users = ends.distinct()
+    even_part = 1 / max(users.count(), 1)
+
+    shares = materialize(_shares(edges, damping), "shares")
+    amounts = edges.sparkSession.range(1).select(
+        F.lit(None).cast("string").alias("user_id"), F.lit(even_part).alias("amount")
+    )
+    for remaining in reversed(range(iterations)):
+        amounts = _pass_on(amounts, shares, even_part)
+        if remaining % _ITERATIONS_PER_WRITE == 0:
+            amounts = materialize(amounts, "amounts")
+
+    base = amounts.where(F.col("user_id").isNull()).agg(F.sum("amount").alias("base"))
+    scores = with_totals(users.join(amounts, "user_id", "left"), base)
+    return scores.selectExpr("user_id", "base + coalesce(amount, 0) AS influence")
 
+
+def _shares(edges: DataFrame, damping: float) -> DataFrame:
+    """The ``share`` of the ``giver``'s amount that reaches the ``receiver``; null gives the base."""
     out_weights = edges.groupBy("user_id").agg(F.sum("weight").alias("out_weight"))
-    shares = edges.join(out_weights, "user_id").select(
-        "user_id", "source_user_id", (damping * F.col("weight") / F.col("out_weight")).alias("share")
+    shares = skew_join(edges, out_weights, "user_id").select(
+        F.col("user_id").alias("giver"),
+        F.col("source_user_id").alias("receiver"),
+        (damping * F.col("weight") / F.col("out_weight")).alias("share"),
+    )
+    reposted = edges.selectExpr("source_user_id AS giver").distinct()
+    of_base = sum_by(shares.drop("giver"), ["receiver"])
+    return skew_join(shares, reposted, "giver").unionByName(of_base, allowMissingColumns=True)
+
+
+def _pass_on(amounts: DataFrame, shares: DataFrame, even_part: float) -> DataFrame:
+    """One iteration. The new base is everyone's even part of whatever nobody received."""
+    flows = shares.join(amounts, F.col("giver").eqNullSafe(F.col("user_id"))).select(
+        F.explode(F.array("receiver", F.lit(None))).alias("user_id"),
+        (F.col("share") * F.col("amount")).alias("flow"),
+    )
+    base = (1 - F.sum("flow")) * even_part
+    return flows.groupBy("user_id").agg(
+        F.when(F.col("user_id").isNull(), base).otherwise(F.sum("flow")).alias("amount")
     )
-    base_shares = materialize(sum_by(shares.drop("user_id"), ["source_user_id"]), "base-shares")
-    reposted = base_shares.selectExpr("source_user_id AS user_id")
-    onward_shares = materialize(shares.join(reposted, "user_id", "left_semi"), "onward-shares")
-
-    def with_base(rows: DataFrame, received: DataFrame) -> DataFrame:
-        unreceived = 1 - F.coalesce(F.sum("received"), F.lit(0.0))
-        return rows.withColumn("base", received.agg(F.try_divide(unreceived, F.lit(n_users))).scalar())
-
-    received = reposted.withColumn("received", F.lit(0.0))
-    for _ in range(iterations):
-        from_base = with_base(base_shares, received).selectExpr("source_user_id", "share * base")
-        passed_on = onward_shares.join(received, "user_id").selectExpr(
-            "source_user_id", "share * received"
-        )
-        flows = from_base.union(passed_on).toDF("user_id", "received")
-        received = materialize(sum_by(flows, ["user_id"]), "received")
-
-    scores = with_base(users, received).join(received, "user_id", "left")
-    return scores.selectExpr("user_id", "base + coalesce(received, 0) AS influence")

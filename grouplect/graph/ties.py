@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grouplect.operators.relational import sum_by
+from grouplect.operators.relational import skew_join, sum_by
 
 
 def undirected_ties(edges: DataFrame) -> DataFrame:
@@ -44,4 +44,4 @@ def final_labels(levels: Sequence[DataFrame]) -> DataFrame:
 def named_by_smallest_user(labels: DataFrame, name: str) -> DataFrame:
     """Per ``user_id``: the smallest user who shares the label, as ``name``, and their ``size``."""
     sets = labels.groupBy("label").agg(F.min("node").alias(name), F.count("*").alias("size"))
-    return labels.join(sets, "label").select(F.col("node").alias("user_id"), name, "size")
+    return skew_join(labels, sets, "label").selectExpr("node AS user_id", name, "size")

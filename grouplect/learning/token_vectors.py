@@ -9,13 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grouplect.defaults import TOP_PER_GROUP
-from grouplect.operators.relational import sum_by, top_k
+from grouplect.operators.relational import skew_join, sum_by, top_k
 from grouplect.operators.text import tokenize_posts
 from grouplect.sources.scratch import materialize
 
-# Raising context counts to this power keeps rare contexts from dominating the vectors.
-_CONTEXT_SMOOTHING = 0.75
-
 
 def token_vectors(posts: DataFrame, window: int = 2, min_count: int = 40) -> DataFrame:
     """Sparse vectors of length 1: ``token``, ``context`` and ``weight``.
@@ -28,17 +25,17 @@ def token_vectors(posts: DataFrame, window: int = 2, min_count: int = 40) -> Dat
     totals = sum_by(pairs.drop("context"), ["token"]).where(F.col("n") >= min_count)
     totals = materialize(totals, "context-totals")
 
-    smoothed = F.col("n") ** _CONTEXT_SMOOTHING
-    context_rates = totals.select("token", smoothed / totals.agg(F.sum(smoothed)).scalar())
+    # One is added to the expected count, or chance meetings of rare tokens would weigh the most.
+    expected = F.col("token_total") / totals.agg(F.sum("n")).scalar() * F.col("context_total")
     information = materialize(
         pairs.join(totals.toDF("token", "token_total"), "token")
-        .join(context_rates.toDF("context", "context_rate"), "context")
-        .selectExpr("token", "context", "ln(n / token_total / context_rate) AS weight")
+        .join(totals.toDF("context", "context_total"), "context")
+        .select("token", "context", F.log(F.col("n") / (expected + 1)).alias("weight"))
         .where(F.col("weight") > 0),
         "information",
     )
     lengths = information.groupBy("token").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("length"))
-    return information.join(lengths, "token").selectExpr(
+    return skew_join(information, lengths, "token").selectExpr(
         "token", "context", "weight / length AS weight"
     )
 

@@ -1,7 +1,7 @@
 """Learning tone from emoticons, to score the many posts that have none."""
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -27,24 +27,17 @@ def tone_examples(posts: DataFrame, n_folds: int = 5) -> DataFrame:
     )
 
 
-def train_tone_model(examples: DataFrame, penalty: float = 3.0) -> PipelineModel:
-    """Fit logistic regression on hashed tokens to the labelled examples that are not held out.
+def train_tone_model(examples: DataFrame) -> PipelineModel:
+    """Fit naive Bayes on hashed tokens, in one pass over the labelled examples not held out.
 
-    ``penalty`` is the L2 penalty on the summed loss, so it matters less the more data there is.
     One wordless post of each tone is added, which keeps the model defined on any input.
     """
     neutral = examples.sparkSession.range(1).select(
         F.explode(F.lit([SAD, HAPPY])).alias("label"), F.array().alias("tokens")
     )
     labelled = examples.where("label IS NOT NULL AND NOT held_out").select("label", "tokens")
-    training = labelled.unionByName(neutral)
-    stages = [
-        HashingTF(inputCol="tokens", outputCol="features", numFeatures=MAX_FEATURES, binary=True),
-        LogisticRegression(
-            regParam=penalty / training.count(), standardization=False, maxIter=30, tol=1e-3
-        ),
-    ]
-    return Pipeline(stages=stages).fit(training)
+    hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=MAX_FEATURES)
+    return Pipeline(stages=[hashing, NaiveBayes()]).fit(labelled.unionByName(neutral))
 
 
 def score_tone(examples: DataFrame, model: PipelineModel) -> DataFrame:

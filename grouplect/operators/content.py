@@ -16,8 +16,7 @@ from grouplect.operators.popularity import (
     users_per_group_token,
 )
 from grouplect.operators.relational import top_k, with_computed
-from grouplect.operators.text import phrase_rows
-from grouplect.operators.vocabulary import author_tokens, frequent_tokens
+from grouplect.operators.text import phrase_rows, token_rows
 
 _LINK_HOST = r"\A[hH][tT][tT][pP][sS]?://([^/:?#]*)"
 
@@ -98,19 +97,18 @@ def trending_tokens(
 
     Undated posts count towards the frequency threshold only.
     """
-    dated = posts.withColumn("post_date", utc_date(F.col("created_at")))
-    mentions = author_tokens(dated, by=["post_date"])
-    token_users = mentions.groupBy("token").agg(F.count_distinct("user_id").alias("n_users"))
-
-    # Undated rows form a day of their own until the window has run. Dropping them any earlier
-    # would give the two uses of the mentions different plans, and the feed would be read twice.
-    day_before = Window.partitionBy("token").orderBy(F.unix_date("post_date")).rangeBetween(-1, -1)
+    # Every post also counts on a null date, whose authors are then those of the whole feed.
+    dates = F.array_distinct(F.array(utc_date(F.col("created_at")), F.lit(None)))
+    days = Window.partitionBy("token").orderBy(F.unix_date("post_date").asc_nulls_first())
+    day_before = F.max("day_users").over(days.rangeBetween(-1, -1))
     daily = (
-        mentions.groupBy("token", "post_date")
-        .agg(F.count("*").alias("day_users"))
-        .withColumn("previous_users", F.coalesce(F.max("day_users").over(day_before), F.lit(0)))
-        .where(F.col("post_date").isNotNull())
-        .join(frequent_tokens(token_users, min_users), "token", "left_semi")
+        token_rows(posts.select("user_id", "text", dates.alias("dates")))
+        .withColumn("post_date", F.explode("dates"))
+        .groupBy("token", "post_date")
+        .agg(F.count_distinct("user_id").alias("day_users"))
+        .withColumns({"n_users": F.first("day_users").over(days), "previous_users": day_before})
+        .where(F.col("post_date").isNotNull() & (F.col("n_users") >= min_users))
+        .fillna(0, "previous_users")
         .withColumn("growth", (F.col("day_users") + 1) / (F.col("previous_users") + 1))
     )
     ranked = top_k(daily, ["post_date"], [F.desc("growth"), "token"], k)

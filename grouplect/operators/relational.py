@@ -15,6 +15,16 @@ def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
+def skew_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """An equi-join whose hot keys adaptive execution is free to split over many tasks.
+
+    Spark declines to split a join next to an aggregation on the same key, because the two share
+    a partitioning. Recomputing the key hides that, at the price of shuffling the lookup again.
+    """
+    joined = rows.join(with_computed(lookup, key, F.col(key)), key, how)
+    return with_computed(joined, key, F.col(key))
+
+
 def sum_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per key, with every other column added up under its own name."""
     sums = [F.sum(name).alias(name) for name in rows.columns if name not in keys]

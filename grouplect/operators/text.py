@@ -37,11 +37,14 @@ def token_rows(posts: DataFrame, with_marker: bool = False) -> DataFrame:
     like any token yields the number of posts or authors, wordless ones included, without a
     second pass over the feed.
     """
-    tokens = split_text(F.col("text"))
+    tokens, token = split_text(F.col("text")), fold_case(F.col("token"))
     if with_marker:
         tokens = F.array_append(F.coalesce(tokens, F.array()), F.lit(None).cast("string"))
+    else:
+        # Unless Spark can tell that a token is never null, every join on it folds it twice.
+        token = F.coalesce(token, F.lit(""))
     occurrences = normalize_posts(posts).withColumn("token", F.explode(tokens)).drop("text")
-    return occurrences.withColumn("token", fold_case(F.col("token")))
+    return occurrences.withColumn("token", token)
 
 
 def split_tokens(posts: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from grouplect.defaults import DEFAULT_GROUP, MIN_USERS, TOP_OVERALL
 from grouplect.operators.groups import assign_groups
-from grouplect.operators.relational import with_computed, with_totals
+from grouplect.operators.relational import skew_join, with_computed, with_totals
 from grouplect.operators.text import token_rows, tokenize_posts
 
 
@@ -64,7 +64,8 @@ def frequent_tokens(token_users: DataFrame, min_users: int = MIN_USERS) -> DataF
 def frequent_mentions(mentions: DataFrame, min_users: int = MIN_USERS) -> DataFrame:
     """The mentions of frequent tokens."""
     frequent = frequent_tokens(users_per_token(mentions), min_users)
-    return mentions.join(frequent, "token", "left_semi").select(*mentions.columns)
+    # Spark would push a semi join below the shuffle that both sides share, and read the feed twice.
+    return skew_join(mentions, frequent, "token").select(*mentions.columns)
 
 
 def vocabulary_size(tokens: DataFrame) -> DataFrame:
@@ -135,7 +136,7 @@ def token_user_pages(mentions: DataFrame, page_size: int = 1000) -> DataFrame:
     """
     long_lists = frequent_tokens(users_per_token(mentions), page_size + 1)
     n_pages = F.coalesce(F.ceil(F.col("n_users") / page_size), F.lit(1))
-    paged = mentions.join(long_lists, "token", "left").withColumn(
+    paged = skew_join(mentions, long_lists, "token", "left").withColumn(
         "page", F.pmod(F.xxhash64("user_id"), n_pages).cast("int")
     )
     return token_user_index(paged, by=["page"])

@@ -203,11 +203,11 @@ def test_token_vectors_hold_positive_mutual_information(spark):
             for context in tokens[max(i - 2, 0) : i] + tokens[i + 1 : i + 3]:
                 pairs[token, context] += 1
                 totals[token] += 1
-    smoothed = {token: n**0.75 for token, n in totals.items() if n >= 40}
+    known = {token: n for token, n in totals.items() if n >= 40}
     vectors = defaultdict(dict)
     for (token, context), n in pairs.items():
-        if token in smoothed and context in smoothed:
-            lift = n / totals[token] / (smoothed[context] / sum(smoothed.values()))
+        if token in known and context in known:
+            lift = n / (known[token] * known[context] / sum(known.values()) + 1)
             if lift > 1:
                 vectors[token][context] = math.log(lift)
     expected = [
