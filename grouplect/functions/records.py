@@ -35,6 +35,22 @@ def is_whole_record(line: Column, record: Column) -> Column:
     return F.when(is_clean, True).otherwise(is_json_value(line))
 
 
+def record_field(line: Column, record: Column, path: str, is_array: bool = False) -> Column:
+    """The field of a parsed line at a dotted path. Of a repeated key the last counts.
+
+    Where the last value has the wrong type, the parser keeps an earlier one instead. So in a
+    line that had a flaw, the path is followed again through values that are read as plain text.
+    """
+    keys = path.split(".")
+    value, written = record, line
+    for key in keys:
+        value, written = value[key], F.from_json(written, f"`{key}` STRING", _STANDARD_JSON)[key]
+    if len(keys) == 1 and not is_array:
+        return value
+    is_last = written.startswith("[") if is_array else written.isNotNull()
+    return F.when(record[_FLAWED].isNull() | is_last, value)
+
+
 def is_json_value(line: Column) -> Column:
     """True if the line is one standard JSON value with only white space around it; never null.
 

@@ -55,11 +55,14 @@ def token_class(token: Column) -> Column:
 
 
 def lower_case(text: Column) -> Column:
-    """Lower-case each code point on its own.
+    """Lower-case each code point on its own, whatever the context or the JVM's locale.
 
     Unicode's full mapping would turn İ into two code points and Σ into ς at the end of a word.
+    Without a collation, Spark would apply the locale's rules to any text that is not ASCII.
     """
-    return F.lower(F.replace(F.replace(text, F.lit("İ"), F.lit("i")), F.lit("Σ"), F.lit("σ")))
+    simple = F.replace(F.replace(text, F.lit("İ"), F.lit("i")), F.lit("Σ"), F.lit("σ"))
+    any_script = F.lower(F.collate(simple, "UNICODE")).cast("string")
+    return F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(any_script)
 
 
 def fold_case(token: Column) -> Column:

@@ -13,14 +13,18 @@ from grouplect.defaults import DEFAULT_GROUP, MIN_USERS, TOP_PER_GROUP
 from grouplect.functions.times import utc_date
 from grouplect.operators.groups import assign_groups
 from grouplect.operators.popularity import relative_popularity, top_tokens_per_group
+from grouplect.operators.relational import sum_by
 from grouplect.operators.targets import each_target
 from grouplect.operators.text import token_rows
 from grouplect.operators.vocabulary import author_tokens
+from grouplect.sources.scratch import materialize
 
 # HyperLogLog sketches with 2^14 registers have a relative standard error of 0.8%. They start out
 # as short lists, so the many rare tokens stay cheap and are counted almost exactly.
 SKETCH_BITS = 14
 
+_N_SHARDS = 1000
+
 
 def approx_corpus_counts(
     posts: DataFrame, membership: DataFrame, default_group: int = DEFAULT_GROUP
@@ -28,25 +32,23 @@ def approx_corpus_counts(
     """Per ``scope``, a group or "all": exact ``n_posts``, ``approx_users`` and ``approx_tokens``."""
     labelled = assign_groups(posts.select("user_id", "text"), membership, default_group)
     author = F.when(F.col("token").isNull(), F.col("user_id"))
-    per_group = (
+    partial = (
         token_rows(labelled, with_marker=True)
-        .groupBy("group_id")
+        .withColumn("shard", _task_shard())
+        .groupBy("group_id", "shard")
         .agg(
             F.count(author).alias("n_posts"),
             _sketch(author).alias("users"),
             _sketch(F.col("token")).alias("tokens"),
         )
     )
-    scopes = F.array(F.col("group_id").cast("string"), F.lit("all"))
-    return (
-        per_group.withColumn("scope", F.explode(scopes))
-        .groupBy("scope")
-        .agg(
-            F.sum("n_posts").alias("n_posts"),
-            F.hll_sketch_estimate(F.hll_union_agg("users")).alias("approx_users"),
-            F.hll_sketch_estimate(F.hll_union_agg("tokens")).alias("approx_tokens"),
-        )
-    )
+    totals = [
+        F.coalesce(F.sum("n_posts"), F.lit(0)).alias("n_posts"),
+        F.hll_sketch_estimate(F.hll_union_agg("users")).alias("approx_users"),
+        F.hll_sketch_estimate(F.hll_union_agg("tokens")).alias("approx_tokens"),
+    ]
+    per_group = partial.groupBy(F.col("group_id").cast("string").alias("scope")).agg(*totals)
+    return per_group.union(partial.agg(F.lit("all"), *totals))
 
 
 def approx_frequent_tokens(posts: DataFrame, min_users: int = MIN_USERS) -> DataFrame:
@@ -81,18 +83,21 @@ def approx_top_tokens_per_group(
 def approx_heavy_tokens(posts: DataFrame, min_share: float = 0.001) -> DataFrame:
     """Every token above ``min_share`` of all occurrences, and none below half of that share.
 
-    One frequent-items sketch per task replaces a count of the whole vocabulary. Its error is at
-    most 3.5 / capacity of all occurrences, which the capacity keeps under a quarter of the share.
+    One frequent-items sketch per task replaces a count of the whole vocabulary. The sketches'
+    errors add up to at most 4 / capacity of all occurrences, a quarter of the share.
     """
     capacity = round(16 / min_share)
-    candidates = f"approx_top_k(token, {round(2 / min_share)}, {capacity})"
-    return (
+    leaders = F.expr(f"approx_top_k(token, {capacity}, {capacity})")
+    summaries = materialize(
         token_rows(posts.select("text"))
-        .agg(F.expr(candidates).alias("candidates"), F.count("*").alias("n_occurrences"))
-        .select("n_occurrences", F.inline("candidates").alias("token", "approx_occurrences"))
-        .where(F.col("approx_occurrences") >= 0.75 * min_share * F.col("n_occurrences"))
-        .drop("n_occurrences")
+        .withColumn("shard", _task_shard())
+        .groupBy("shard")
+        .agg(leaders.alias("leaders"), F.count("*").alias("n_occurrences")),
+        "token-summaries",
     )
+    threshold = 0.75 * min_share * summaries.agg(F.sum("n_occurrences")).scalar()
+    counts = summaries.select(F.inline("leaders").alias("token", "approx_occurrences"))
+    return sum_by(counts, ["token"]).where(F.col("approx_occurrences") >= threshold)
 
 
 def approx_vocabulary_quantiles(
@@ -147,6 +152,11 @@ def approx_target_reach(sketches: DataFrame) -> DataFrame:
     )
 
 
+def _task_shard() -> Column:
+    """An extra key for a first merge of sketches, so that no task merges those of all others."""
+    return F.spark_partition_id() % _N_SHARDS
+
+
 def _sketch(value: Column) -> Column:
     # Values are hashed first because the sketch would skip an empty string.
     return F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), SKETCH_BITS)

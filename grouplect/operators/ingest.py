@@ -9,7 +9,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
-from grouplect.functions.records import has_any_key, is_json_value, is_whole_record, parse_record
+from grouplect.functions.records import (
+    has_any_key,
+    is_json_value,
+    is_whole_record,
+    parse_record,
+    record_field,
+)
 from grouplect.functions.times import parse_feed_time
 from grouplect.operators.relational import with_computed
 
@@ -143,12 +149,11 @@ def _narrowed(schema: StructType, paths: set[str]) -> StructType:
 
 
 def _field(name: str) -> Column:
-    value = F.col(f"record.{POST_FIELDS[name]}")
-    if name == "created_at":
-        return parse_feed_time(value)
-    if name in ("hashtags", "urls"):
+    is_array = name in ("hashtags", "urls")
+    value = record_field(F.col("line_text"), F.col("record"), POST_FIELDS[name], is_array)
+    if is_array:
         return F.coalesce(F.array_compact(value), F.array())
-    return value
+    return parse_feed_time(value) if name == "created_at" else value
 
 
 def _is_post() -> Column:

@@ -28,9 +28,21 @@ class Capture:
         """Every line as received. ``line_id`` is unique and rises in order of arrival."""
         return self._read("raw_lines", LINES_SCHEMA)
 
+    @property
+    def spread_lines(self) -> DataFrame:
+        """``lines`` for work that costs far more than reading them, such as parsing.
+
+        A capture so small that its splits would leave half the cores idle is dealt out to all of
+        them. A large one is never shuffled.
+        """
+        lines, n_cores = self.lines, self.spark.sparkContext.defaultParallelism
+        if 2 * lines.rdd.getNumPartitions() > n_cores:
+            return lines
+        return lines.repartition(n_cores, "line_id")
+
     def posts(self, *more_fields: str) -> DataFrame:
         """The posts among the lines: ``line_id``, ``user_id``, ``text`` and any further fields."""
-        return parse_posts(self.lines.drop("file_path"), [*REQUIRED_FIELDS, *more_fields])
+        return parse_posts(self.spread_lines.drop("file_path"), [*REQUIRED_FIELDS, *more_fields])
 
     @property
     def membership(self) -> DataFrame:

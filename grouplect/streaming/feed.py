@@ -12,8 +12,15 @@ from pyspark.sql.streaming import StreamingQuery
 from grouplect.sources.capture import LINES_SCHEMA
 from grouplect.sources.store import Store
 
-_STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Posts may come arbitrarily late, so state is never evicted. It is kept on disk, where it cannot
+# outgrow the heap, and each batch saves only its changes and does not count the keys.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 @dataclass(frozen=True)
@@ -54,7 +61,7 @@ class Feed:
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = rows.writeStream.outputMode("update").foreachBatch(commit).trigger(**trigger)
-        with _state_on_disk(self.spark):
+        with _defaults(self.spark, _STATE_SETTINGS):
             return writer.start(checkpointLocation=f"{store.location}/checkpoint")
 
 
@@ -89,16 +96,13 @@ def first_seen(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Queries started in the block keep their state in RocksDB, unless the session says otherwise.
-
-    Posts may come arbitrarily late, so state is never evicted and would outgrow the heap.
-    """
-    if spark.conf.get(_STATE_PROVIDER, None):
-        yield
-        return
-    spark.conf.set(_STATE_PROVIDER, _ROCKSDB)
+def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Fill in what the session leaves unset, just long enough for a starting query to copy it."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
     try:
         yield
     finally:
-        spark.conf.unset(_STATE_PROVIDER)
+        for key in unset:
+            spark.conf.unset(key)

@@ -22,7 +22,7 @@ def roughly(count):
 
 def test_corpus_counts(spark, capture):
     group_of = dict(sql_rows("author_groups", capture))
-    posts = defaultdict(list)
+    posts = defaultdict(list, all=[])
     for _, user, tokens in sql_rows("tokenize_posts", capture):
         for scope in ("all", str(group_of[user])):
             posts[scope].append((user, tokens))

@@ -40,6 +40,9 @@ KINDS = {
     '{"text":"a","user":[{"id_str":"u"}]}': "incomplete",
     '{"text":"a","text":null,"user":{"id_str":"u"}}': "incomplete",
     '{"text":"a","user":{"id_str":"u"},"user":{}}': "incomplete",
+    '{"text":"a","user":{"id_str":"u"},"user":5}': "incomplete",
+    '{"text":"a","user":5,"user":{"id_str":"u"}}': "post",
+    r'{"text":"a","user":"{\"id_str\":\"u\"}"}': "incomplete",
 }
 
 
@@ -90,7 +93,8 @@ def test_a_bad_field_spoils_no_other(spark):
     lines = [
         post_line("u", "", "1", 0, ("s", "v"), entities={"hashtags": "x", "urls": ["a", None, "a"]}),
         post_line("u", "", "2", retweeted_status={"user": 5, "id_str": "s"}, entities=[]),
-        '{"retweeted_status":"","entities":{"urls":{},"hashtags":["h"]},' + post_line("u")[1:],
+        '{"retweeted_status":"","entities":{"urls":["a"],"urls":{},"hashtags":["h"]},'
+        + post_line("u")[1:],
     ]
     fields = ["post_id", "created_at", "source_post_id", "source_user_id", "hashtags", "urls"]
     assert rows(ingest.parse_posts(lines_table(spark, lines), fields), "line_id", *fields) == [

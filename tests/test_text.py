@@ -70,6 +70,17 @@ def test_case_can_be_preserved(spark):
     assert rows(tokenized, "tokens") == [(["Vote", ":D"],)]
 
 
+def test_case_folding_ignores_the_locale(spark):
+    locale = spark.sparkContext._jvm.java.util.Locale
+    original = locale.getDefault()
+    locale.setDefault(locale.forLanguageTag("tr"))
+    try:
+        folded = rows(text.tokenize_posts(keyed_by_text(spark, ["ÉI HI"])), "tokens")
+    finally:
+        locale.setDefault(original)
+    assert folded == [(["éi", "hi"],)]
+
+
 def test_tokens_of_any_length_stay_whole(spark):
     long_tokens = ["http://" + "a%2F" * 25000, "." * 100000, "ab-" * 30000 + "c", "<" + " " * 99999 + ">"]
     tokenized = text.tokenize_posts(keyed_by_text(spark, long_tokens))
