@@ -79,7 +79,9 @@ def _move(ties: DataFrame, volume: int, labels: DataFrame, may_move_down: Column
 
     is_own = F.col("offer") == F.col("label")
     offer = F.struct(
-        gain(F.col("offer_total")).alias("gain"), size("offer_total", "offer").alias("size"), "offer"
+        gain(F.col("offer_total")).alias("gain"),
+        size("offer_total", "offer").alias("size"),
+        "offer",
     )
     choices = options.groupBy("node", "label", "strength", "total").agg(
         F.sum(F.when(is_own, F.col("pull")).otherwise(0)).alias("pull"),

@@ -25,8 +25,8 @@ def repost_components(edges: DataFrame) -> DataFrame:
         ties = materialize(contract(ties, levels[-1]).where("node != neighbour"), "ties")
         if ties.isEmpty():
             break
-    labels = materialize(final_labels(levels), "components")
-    return named_by_smallest_user(labels, "component_id").withColumnRenamed("size", "component_size")
+    named = named_by_smallest_user(materialize(final_labels(levels), "labels"), "component_id")
+    return named.withColumnRenamed("size", "component_size")
 
 
 def _nearby_leaders(ties: DataFrame, seed: int) -> DataFrame:

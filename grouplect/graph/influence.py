@@ -40,7 +40,7 @@ def repost_influence(edges: DataFrame, iterations: int = 20, damping: float = 0.
 
 
 def _shares(edges: DataFrame, damping: float) -> DataFrame:
-    """The ``share`` of the ``giver``'s amount that reaches the ``receiver``; null gives the base."""
+    """The ``share`` of a ``giver``'s amount that reaches a ``receiver``. Null is the base."""
     out_weights = edges.groupBy("user_id").agg(F.sum("weight").alias("out_weight"))
     shares = skew_join(edges, out_weights, "user_id").select(
         F.col("user_id").alias("giver"),

@@ -23,7 +23,9 @@ POSTS = Table(
     "post_date DATE, text STRING, source_post_id STRING",
     partition_by="post_date",
 )
-QUARANTINE = Table("quarantine", "line_id BIGINT, file_path STRING, line_text STRING, reason STRING")
+QUARANTINE = Table(
+    "quarantine", "line_id BIGINT, file_path STRING, line_text STRING, reason STRING"
+)
 
 _FIELDS = ["post_id", "user_id", "created_at", "text", "source_post_id"]
 

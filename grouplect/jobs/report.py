@@ -141,9 +141,8 @@ def _tally(lines: DataFrame, membership: DataFrame, default_group: int) -> DataF
 def _section(rows: DataFrame, name: str | Column, **sources: str) -> DataFrame:
     """Rows as report entries; ``sources`` says which of their columns fills which entry column."""
     values = {"section": F.lit(name)} | {key: F.col(source) for key, source in sources.items()}
-    return rows.select(
-        *[values.get(key, F.lit(None)).cast(kind).alias(key) for key, kind in _ENTRY_COLUMNS.items()]
-    )
+    columns = [values.get(key, F.lit(None)).cast(kind) for key, kind in _ENTRY_COLUMNS.items()]
+    return rows.select(columns).toDF(*_ENTRY_COLUMNS)
 
 
 def _one_section_per_column(totals: DataFrame) -> DataFrame:

@@ -41,7 +41,9 @@ def merge_sessions(sessions: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS)
     )
 
 
-def target_windows(tagged: DataFrame, length: str = "1 hour", slide: str = "15 minutes") -> DataFrame:
+def target_windows(
+    tagged: DataFrame, length: str = "1 hour", slide: str = "15 minutes"
+) -> DataFrame:
     """Per sliding window, given by ``window_start``, and target: ``n_posts`` that name it."""
     return (
         tagged.select("created_at", each_target())

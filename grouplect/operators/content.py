@@ -29,9 +29,9 @@ def top_phrases_per_group(
     default_group: int = DEFAULT_GROUP,
 ) -> DataFrame:
     """Each group's ``k`` most distinctive two-token phrases, scored like single tokens."""
-    phrase = ("first_token", "second_token")
-    mentions = phrase_rows(posts.select("user_id", "text")).distinct()
-    return distinctive_terms(assign_groups(mentions, membership, default_group), min_users, k, phrase)
+    phrases = phrase_rows(posts.select("user_id", "text")).distinct()
+    mentions = assign_groups(phrases, membership, default_group)
+    return distinctive_terms(mentions, min_users, k, term=["first_token", "second_token"])
 
 
 def top_hashtags_per_group(
@@ -66,7 +66,8 @@ def top_link_hosts_per_group(
         .groupBy("group_id", "host")
         .agg(F.count("*").alias("group_users"), F.sum("n_links").alias("n_links"))
     )
-    return _most_used(counts, "host", k).select("group_id", "rank", "host", "group_users", "n_links")
+    ranked = _most_used(counts, "host", k)
+    return ranked.select("group_id", "rank", "host", "group_users", "n_links")
 
 
 def most_reposted_posts(

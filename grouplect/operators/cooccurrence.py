@@ -105,7 +105,7 @@ def _pairs_in_posts(uses: DataFrame) -> DataFrame:
 
 
 def _in_both_directions(pairs: DataFrame, terms: DataFrame) -> DataFrame:
-    """Each pair both ways round, with the dictionary rows of its terms as ``a`` and ``b``."""
+    """Each pair in both orders, with the dictionary rows of its terms as ``a`` and ``b``."""
     values = pairs.drop("id_a", "id_b").columns
     entries = terms.select("id", F.struct("term", "term_users", "term_posts"))
     return (

@@ -29,7 +29,7 @@ _N_SHARDS = 1000
 def approx_corpus_counts(
     posts: DataFrame, membership: DataFrame, default_group: int = DEFAULT_GROUP
 ) -> DataFrame:
-    """Per ``scope``, a group or "all": exact ``n_posts``, ``approx_users`` and ``approx_tokens``."""
+    """Per ``scope``, a group or "all": exact ``n_posts``, ``approx_users``, ``approx_tokens``."""
     labelled = assign_groups(posts.select("user_id", "text"), membership, default_group)
     author = F.when(F.col("token").isNull(), F.col("user_id"))
     partial = (

@@ -42,7 +42,7 @@ def posts_per_group_as_of(
     of posts nor a flood of changes can overload a task, and the two are never multiplied.
     """
     # Posting times are whole seconds, so a change applies from the next whole second on.
-    effective_at = F.date_trunc("second", F.col("changed_at") + F.expr("INTERVAL 999999 MICROSECOND"))
+    effective_at = F.date_trunc("second", F.expr("changed_at + INTERVAL 999999 MICROSECONDS"))
     events = posts.select("user_id", F.col("created_at").alias("at")).unionByName(
         changes.select("user_id", effective_at.alias("at"), _decision().alias("decision")),
         allowMissingColumns=True,

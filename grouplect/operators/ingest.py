@@ -73,7 +73,8 @@ def classify_lines(lines: DataFrame, fields: Sequence[str] = ()) -> DataFrame:
     """Add each line's ``kind``, and the chosen ``POST_FIELDS``, which are null outside posts.
 
     A line that is not exactly one JSON value is ``MALFORMED``. A value without a top-level text
-    or id is a server ``MESSAGE``. The rest is a ``POST`` or, lacking text or author, ``INCOMPLETE``.
+    or id is a server ``MESSAGE``. Any other line is a ``POST``, or ``INCOMPLETE`` if it lacks the
+    text or the author.
     """
     kind = (
         F.when(_is_post(), POST)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from grouplect.defaults import DEFAULT_GROUP, MIN_USERS, TOP_OVERALL
 from grouplect.operators.groups import assign_groups
-from grouplect.operators.relational import skew_join, with_computed, with_totals
+from grouplect.operators.relational import skew_join, with_totals
 from grouplect.operators.text import token_rows, tokenize_posts
 
 
@@ -108,7 +108,7 @@ def token_occurrences(posts: DataFrame) -> DataFrame:
     Sorting a post's tokens puts repeats side by side, so posts are counted without shuffling
     anything but the sums.
     """
-    tokenized = with_computed(tokenize_posts(posts.select("text")), "tokens", F.sort_array("tokens"))
+    tokenized = tokenize_posts(posts).select(F.sort_array("tokens").alias("tokens"))
     is_repeat = F.col("token").eqNullSafe(F.get("tokens", F.col("position") - 1))
     return (
         tokenized.select("tokens", F.posexplode("tokens").alias("position", "token"))

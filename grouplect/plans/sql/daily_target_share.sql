@@ -1,6 +1,10 @@
 -- uses: target_posts, post_details
 WITH days AS (
-    SELECT created_at::DATE AS post_date, t.target_name, count(n.line_id) AS n_posts, count(*) AS total
+    SELECT
+        created_at::DATE AS post_date,
+        t.target_name,
+        count(n.line_id) AS n_posts,
+        count(*) AS total
     FROM (SELECT DISTINCT target_name FROM targets) t
     JOIN post_details p ON created_at IS NOT NULL
     LEFT JOIN target_posts n ON n.target_name = t.target_name AND n.line_id = p.line_id

@@ -19,7 +19,9 @@ SELECT
     line_id,
     user_id,
     list_reduce(
-        list_filter(found, lambda entity, i: list_position(found, entity) = i AND entity <> '&amp;'),
+        list_filter(
+            found, lambda entity, i: list_position(found, entity) = i AND entity <> '&amp;'
+        ),
         lambda result, entity: replace(
             replace(result, entity, coalesce(chr(($HTML4_CODE_POINTS)[entity[2:-2]]), entity)),
             '&amp;',

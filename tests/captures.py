@@ -24,8 +24,9 @@ SCHEMAS = {
 }
 
 _FILES = ["a b/ü.jsonl", "A b/ü.jsonl", "../up", "/abs/*.gz", "_hidden,{x}", "unlisted"]
-_COMMON = ["the", "Vote", "ADA", "@TeamBob", "canada", "!", "…", ":)", ":(", "&amp;", "İΣ", "😀", "ﬁ"]
-_RARE = ["&lt;b&gt;", "&#8230;", "https://X.example/Ada", "(800) 555-0199", ". . .", "8:30", "<", "\n"]
+_COMMON = "the Vote ADA @TeamBob canada ! … :) :( &amp; İΣ 😀 ﬁ".split()
+_RARE = "&lt;b&gt;|&#8230;|https://X.example/Ada|(800) 555-0199|. . .|8:30|<|\n".split("|")
+_LINKS = ["HTTP://A.example/x", "https://a.example:80", "https://Ü.example?", "http:///", "ftp://b"]
 _NOT_POSTS = [
     None,
     "",
@@ -68,15 +69,13 @@ def write_capture(folder, **tables):
 
 
 def write_odd_capture(folder):
-    """A capture full of ties, repeats and nulls, in which one author writes a third of the posts."""
+    """A capture full of ties, repeats and nulls, a third of it written by one author."""
     rng = random.Random(7)
     users = ["", "007", "ü", "99999999999999999999", *map(str, range(400))]
     line_ids = sorted(rng.sample(range(-5000, 5000), 2999)) + [2**62]
-    change_times = [None, at(-1), at(0), at(1800.5), at(1801), at(86400), at(_WEEK)]
-    changes = [
-        (rng.choice(["7", "new", *users[:60]]), rng.choice([None, 0, 1, 5]), rng.choice(change_times))
-        for _ in range(200)
-    ]
+    moved, new_groups = ["7", "new", *users[:60]], [None, 0, 1, 5]
+    times = [None, at(-1), at(0), at(1800.5), at(1801), at(86400), at(_WEEK)]
+    changes = [(rng.choice(moved), rng.choice(new_groups), rng.choice(times)) for _ in range(200)]
     return write_capture(
         folder,
         raw_lines=[(i, rng.choice(_FILES), _odd_line(rng, users)) for i in line_ids],
@@ -109,10 +108,9 @@ def _odd_line(rng, users):
     zone = timezone(timedelta(minutes=rng.choice([0, -300, 330])))
     written = instant.astimezone(zone).strftime("%a %b %d %H:%M:%S %z %Y")
     source = (rng.choice([None, "1", "1", str(rng.randrange(99))]), rng.choice([None, *users[:30]]))
-    links = ["HTTP://A.example/x", "https://a.example:80", "https://Ü.example?", "http:///", "ftp://b"]
     entities = {
         "hashtags": rng.choices(["Vote", "vote", "İΣ", "", None, f"t{rng.randrange(900)}"], k=3),
-        "urls": rng.choices([None, *links], k=2),
+        "urls": rng.choices([None, *_LINKS], k=2),
     }
     return post_line(
         user_id,

@@ -3,6 +3,7 @@
 import math
 from collections import defaultdict
 from datetime import timedelta
+from itertools import product
 
 import pytest
 
@@ -75,7 +76,7 @@ def test_vocabulary_quantiles(spark, capture):
         sizes[group_of[user]].append(n_tokens)
     found = rows(estimates.approx_vocabulary_quantiles(spark, capture))
 
-    assert [row[:2] for row in found] == [(g, p) for g in sorted(sizes) for p in (25, 50, 75, 90, 99)]
+    assert [row[:2] for row in found] == sorted(product(sizes, [25, 50, 75, 90, 99]))
     for group, pct, value in found:
         n = len(sizes[group])
         assert value in sizes[group]

@@ -90,7 +90,12 @@ def test_communities_beat_the_membership_and_stay_in_their_component(spark, samp
 
 @pytest.mark.parametrize(
     "query",
-    [graph.repost_influence, graph.repost_components, graph.repost_communities, graph.spread_groups],
+    [
+        graph.repost_influence,
+        graph.repost_components,
+        graph.repost_communities,
+        graph.spread_groups,
+    ],
 )
 def test_an_empty_graph_gives_no_rows(spark, empty_capture, query):
     assert query(spark, empty_capture).isEmpty()

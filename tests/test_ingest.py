@@ -58,8 +58,9 @@ def test_kinds_do_not_depend_on_the_fields_that_are_read(spark):
 
 def test_kinds_of_damaged_lines_agree_with_a_strict_parser(spark):
     rng = random.Random(1)
+    entities = {"hashtags": ["a", None], "n": [1.5]}
     intact = [
-        post_line("u", 'a "b"\n', "1", 0, ("2", "v"), entities={"hashtags": ["a", None], "n": [1.5]}),
+        post_line("u", 'a "b"\n', "1", 0, ("2", "v"), entities=entities),
         '{"entities":{"hashtags":5,"urls":[[]]},"user":{"n":[true],"id_str":12},"text":"q"}',
         '{"retweeted_status":[{"a":1}],"text":"z","user":{"id_str":"u"}}',
     ]
@@ -78,7 +79,7 @@ def test_kinds_of_damaged_lines_agree_with_a_strict_parser(spark):
 
 def test_strings_are_decoded_and_otherwise_unchanged(spark):
     lines = [
-        r'{"text":"a\/b é😀\n&amp; ","user":{"id_str":"007"}}',
+        r'{"text":"a\/b \u00e9\ud83d\ude00\n&amp; ","user":{"id_str":"007"}}',
         '{"text":"first","text":"last","user":{"id_str":"a","id_str":"b"}}',
         '{"text":-5,"user":{"id_str":99999999999999999999}}',
     ]
@@ -90,8 +91,9 @@ def test_strings_are_decoded_and_otherwise_unchanged(spark):
 
 
 def test_a_bad_field_spoils_no_other(spark):
+    entities = {"hashtags": "x", "urls": ["a", None, "a"]}
     lines = [
-        post_line("u", "", "1", 0, ("s", "v"), entities={"hashtags": "x", "urls": ["a", None, "a"]}),
+        post_line("u", "", "1", 0, ("s", "v"), entities=entities),
         post_line("u", "", "2", retweeted_status={"user": 5, "id_str": "s"}, entities=[]),
         '{"retweeted_status":"","entities":{"urls":["a"],"urls":{},"hashtags":["h"]},'
         + post_line("u")[1:],

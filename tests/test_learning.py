@@ -18,7 +18,14 @@ from grouplect.plans import learning
 from grouplect.sources.lookups import load_membership
 from tests import brute_force
 from tests.captures import sql_rows
-from tests.helpers import assert_same_rows, membership_table, posts_table, rows, table, targets_table
+from tests.helpers import (
+    assert_same_rows,
+    membership_table,
+    posts_table,
+    rows,
+    table,
+    targets_table,
+)
 
 
 @pytest.fixture(params=["sample_capture", "odd_capture"])
@@ -38,7 +45,8 @@ def words(prefix, count):
 
 def test_classifier_is_naive_bayes(spark, capture):
     vocabularies, members = vocabularies_and_members(capture)
-    predict = brute_force.naive_bayes(vocabularies, members, brute_force.frequent(vocabularies, 100))
+    features = brute_force.frequent(vocabularies, 100)
+    predict = brute_force.naive_bayes(vocabularies, members, features)
     expected = [(u, *predict(tokens)) for u, tokens in vocabularies.items() if u not in members]
     assert_same_rows(rows(learning.classify_unmapped_users(spark, capture)), expected)
 
@@ -50,7 +58,8 @@ def test_cross_validation_never_trains_on_the_tested_fold(spark, capture):
     for fold in range(5):
         training = {u: g for u, g in members.items() if zlib.crc32(u.encode()) % 5 != fold}
         predict = brute_force.naive_bayes(vocabularies, training, features)
-        confusion.update((members[u], predict(vocabularies[u])[0]) for u in members.keys() - training)
+        for user in members.keys() - training:
+            confusion[members[user], predict(vocabularies[user])[0]] += 1
     sizes = Counter(members.values())
     expected = [(*pair, n, n / sizes[pair[0]]) for pair, n in confusion.items()]
     assert_same_rows(rows(learning.cross_validate_groups(spark, capture)), expected)
@@ -58,7 +67,7 @@ def test_cross_validation_never_trains_on_the_tested_fold(spark, capture):
 
 def test_classifier_handles_ties_and_vanishing_scores(spark):
     left, right = " ".join(words("l", 600)), " ".join(words("r", 600))
-    posts = [("m1", left), ("m2", right), ("both", f"{left} {right}"), ("mute", ""), ("right", right)]
+    posts = {"m1": left, "m2": right, "both": f"{left} {right}", "mute": "", "right": right}.items()
     features = group_classifier.author_features(
         posts_table(spark, posts), membership_table(spark, {"m1": 2, "m2": 5})
     )
@@ -88,7 +97,7 @@ def test_clusters_are_stable_and_tighter_than_the_membership(spark, capture, tmp
     assert set(clusters) <= set(range(7))
     assert rows(load_membership(spark, f"{tmp_path}/membership.parquet")) == found
 
-    vectors = np.array([[token in vocabularies[user] for token in features] for user in users], float)
+    vectors = np.array([[token in vocabularies[u] for token in features] for u in users], float)
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
 
     def own_and_nearest_distance(labels):
@@ -103,9 +112,8 @@ def test_clusters_are_stable_and_tighter_than_the_membership(spark, capture, tmp
 
 
 def test_a_large_vocabulary_shares_features_without_losing_weight(spark):
-    weights = table(
-        spark, [("u", token, 2) for token in words("w", 50)], "user_id STRING, token STRING, weight INT"
-    )
+    cells = [("u", token, 2) for token in words("w", 50)]
+    weights = table(spark, cells, "user_id STRING, token STRING, weight INT")
     for max_features, size in [(100, 50), (8, 8)]:
         space = TokenSpace.of(weights.select("token"), max_features)
         vector = space.author_vectors(weights).first().features
@@ -149,7 +157,7 @@ def test_lookalikes_among_crowds_of_copies(spark):
     members = {user: 1 for user in vocabularies if user.startswith("member")}
     posts = posts_table(spark, [(user, " ".join(tokens)) for user, tokens in vocabularies.items()])
     found = rows(lookalike_members(posts, membership_table(spark, members)))
-    assert_good_lookalikes(found, {user: set(tokens) for user, tokens in vocabularies.items()}, members)
+    assert_good_lookalikes(found, {u: set(tokens) for u, tokens in vocabularies.items()}, members)
 
 
 def test_tone_model_ranks_held_out_posts(spark, sample_capture, tmp_path):
@@ -196,7 +204,8 @@ def test_topics_recover_planted_vocabularies(spark):
 
 def test_token_vectors_hold_positive_mutual_information(spark):
     rng = random.Random(4)
-    texts = [" ".join(rng.choices(words("w", 30), range(30), k=rng.randrange(9))) for _ in range(200)]
+    vocabulary = words("w", 30)
+    texts = [" ".join(rng.choices(vocabulary, range(30), k=rng.randrange(9))) for _ in range(200)]
     pairs, totals = Counter(), Counter()
     for tokens in map(str.split, set(texts)):
         for i, token in enumerate(tokens):
@@ -222,8 +231,9 @@ def test_token_vectors_hold_positive_mutual_information(spark):
 def test_a_nickname_is_the_nearest_neighbour(spark):
     rng = random.Random(6)
     names = {"a": ["ada", "countess"], "b": ["bob", "builder"]}
+    fillers = words("x", 9)
     texts = [
-        " ".join([*rng.sample(words(topic, 9), 2), rng.choice(names[topic]), rng.choice(words("x", 9))])
+        " ".join([*rng.sample(words(topic, 9), 2), rng.choice(names[topic]), rng.choice(fillers)])
         for topic in "ab" * 400
     ]
     vectors = token_vectors(posts_table(spark, [("u", text) for text in texts]))

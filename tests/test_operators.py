@@ -44,20 +44,21 @@ def test_pages_are_small_and_add_up_to_the_index(spark, odd_capture):
 
 @pytest.mark.parametrize("max_inline", [0, 100], ids=["joined", "inline"])
 def test_keywords_match_as_literal_substrings(spark, max_inline):
-    literals = ["", "a", "ada", "adams", "Ada", "a.a", "a_a", "%", "é", "😀", "a b", "e a", " ", "!\""]
+    literals = '|a|ada|adams|Ada|a.a|a_a|%|é|😀|a b|e a| |!"'.split("|")
     pairs = [(f"target {word}", word) for word in literals] + [("both", "ada"), ("both", "é")] * 2
     texts = ["", "Canada adaada", "a_a", "vote ada", "<a b>", "é😀 %", "http://x.example/Ada", '! "']
     targets = targets_table(spark, pairs)
     tokenized = tokenize_posts(posts_table(spark, [("u", text) for text in texts]))
 
-    named = rows(keywords.with_named_targets(tokenized, targets, max_inline), "tokens", "target_names")
+    tagged = keywords.with_named_targets(tokenized, targets, max_inline)
+    named = rows(tagged, "tokens", "target_names")
     assert len(named) == len(texts)
     for tokens, names in named:
         assert sorted(names) == sorted({n for n, word in pairs for t in tokens if word in t})
 
-    tokens = {(token,) for found, _ in named for token in found}
-    matches = keywords.with_keyword_matches(table(spark, tokens, "token STRING"), targets, max_inline)
-    assert rows(matches) == sorted({(t, n, word) for (t,) in tokens for n, word in pairs if word in t})
+    tokens = tokenized.selectExpr("explode(tokens) AS token").distinct()
+    expected = {(t, name, word) for (t,) in rows(tokens) for name, word in pairs if word in t}
+    assert rows(keywords.with_keyword_matches(tokens, targets, max_inline)) == sorted(expected)
 
 
 def test_pairs_of_a_long_post_are_all_counted_once(spark):

@@ -47,8 +47,8 @@ def section(report, name, *columns):
 def test_report(spark, paths):
     report = run_report(spark, *paths, ReportSettings(min_users=2, top_overall=4))
 
-    totals = [section(report, name, "n") for name in ("lines", "users", "tokens", "frequent_tokens")]
-    assert totals == [[(11,)], [(6,)], [(7,)], [(6,)]]
+    for name, n in {"lines": 11, "users": 6, "tokens": 7, "frequent_tokens": 6}.items():
+        assert section(report, name, "n") == [(n,)]
     assert section(report, "group_posts", "group_id", "n") == [(0, 3), (1, 2), (7, 2)]
     assert section(report, "overall", "item", "n") == [
         ("vote", 4),

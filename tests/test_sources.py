@@ -33,9 +33,10 @@ def test_a_missing_file_is_an_error(spark, tmp_path):
 
 
 def test_an_export_reads_back_unchanged(spark, tmp_path):
-    texts = ["﻿{}", "", " ", '"a",\\', "\0\x0b\x85 😀", "﻿", "same", "same"]
+    texts = ["\ufeff{}", "", " ", '"a",\\', "\0\x0b\x85 😀", "\ufeff", "same", "same"]
     manifest = table(spark, [("../x",)], "listed_path STRING")
-    manifest_path = export_capture(lines_table(spark, texts, "../x"), manifest, f"{tmp_path}/export")
+    lines = lines_table(spark, texts, "../x")
+    manifest_path = export_capture(lines, manifest, f"{tmp_path}/export")
     scanned = restore_file_paths(scan_manifest(spark, manifest_path), manifest)
     assert rows(scanned) == sorted(("../x", text) for text in texts)
     assert [path.name for path in tmp_path.iterdir()] == ["export"]

@@ -33,7 +33,7 @@ TOKENS = {
     "&#9999999;": ["&", "#9999999", ";"],
     "go😀😀": ["go", "😀", "😀"],
     "İZ ΛΟΓΟΣ ς": ["iz", "λογοσ", "ς"],
-    "é ½ a　b​": ["e", "́", "½", "a", "b", "​"],
+    "e\u0301 ½\xa0a\u3000b\u200b": ["e", "\u0301", "½", "a", "b", "\u200b"],
     " \n\t": [],
     "": [],
 }
@@ -44,7 +44,7 @@ ENTITIES = {
     "&apos; &GT;": "&apos; &GT;",
     "&#38;#60; &#60;": "< <",
     "&#60; &#38;#60;": "< &#60;",
-    "&#0;&#00000000000000000065;&#65279;&#1114111;": "\0A﻿\U0010ffff",
+    "&#0;&#00000000000000000065;&#65279;&#1114111;": "\0A\ufeff\U0010ffff",
     "&#55296;&#57343;&#1114112;&#99999999999999999999;": (
         "&#55296;&#57343;&#1114112;&#99999999999999999999;"
     ),
@@ -62,7 +62,8 @@ def random_texts(pieces, count):
 
 
 def test_tokens(spark):
-    assert dict(rows(text.tokenize_posts(keyed_by_text(spark, TOKENS)), "user_id", "tokens")) == TOKENS
+    tokenized = text.tokenize_posts(keyed_by_text(spark, TOKENS))
+    assert dict(rows(tokenized, "user_id", "tokens")) == TOKENS
 
 
 def test_case_can_be_preserved(spark):
@@ -82,14 +83,19 @@ def test_case_folding_ignores_the_locale(spark):
 
 
 def test_tokens_of_any_length_stay_whole(spark):
-    long_tokens = ["http://" + "a%2F" * 25000, "." * 100000, "ab-" * 30000 + "c", "<" + " " * 99999 + ">"]
+    long_tokens = [
+        "http://" + "a%2F" * 25000,
+        "." * 100000,
+        "ab-" * 30000 + "c",
+        "<" + " " * 99999 + ">",
+    ]
     tokenized = text.tokenize_posts(keyed_by_text(spark, long_tokens))
     assert all(tokens == [original] for original, tokens in rows(tokenized, "user_id", "tokens"))
 
 
 def test_tokens_and_classes_of_random_text_follow_the_grammar(spark):
-    pieces = [*"aDpoé_1580٣ .,!?:;=-+'*()<>@#/|\n 😀", "  ", "word", "555", "0199", "http://", "&lt;"]
-    texts = random_texts(pieces, 20000)
+    characters = "aDpoé_1580٣ .,!?:;=-+'*()<>@#/|\n\N{NO-BREAK SPACE}😀"
+    texts = random_texts([*characters, "  ", "word", "555", "0199", "http://", "&lt;"], 20000)
     expected = [
         (original, position, *token)
         for original in texts
