@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from grouplect.graph.ties import contract, final_labels, named_by_smallest_user, undirected_ties
 from grouplect.operators.relational import skew_join
-from grouplect.sources.scratch import materialize
+from grouplect.storage.scratch import materialize
 
 
 def repost_communities(edges: DataFrame, min_gain: float = 0.01) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from grouplect.defaults import DEFAULT_GROUP
 from grouplect.graph.ties import undirected_ties
-from grouplect.sources.scratch import materialize
+from grouplect.storage.scratch import materialize
 
 
 def spread_groups(
@@ -21,11 +21,9 @@ def spread_groups(
     never reached get the default group and null hops.
     """
     ties = materialize(undirected_ties(edges), "ties")
-    users = ties.select("node").distinct()
     members = membership.selectExpr("user_id AS node", "group_id", "0 AS hops")
-    waves = [members.join(users, "node", "left_semi")]
-
     open_ties = materialize(ties.join(members, "node", "left_anti"), "open-ties")
+    waves = [members]
     for hops in count(1):
         wave = materialize(_next_wave(open_ties, waves).withColumn("hops", F.lit(hops)), "wave")
         if wave.isEmpty():
@@ -33,7 +31,9 @@ def spread_groups(
         waves.append(wave)
 
     return (
-        users.join(reduce(DataFrame.unionByName, waves), "node", "left")
+        ties.select("node")
+        .distinct()
+        .join(reduce(DataFrame.unionByName, waves), "node", "left")
         .fillna(default_group, "group_id")
         .withColumnRenamed("node", "user_id")
     )

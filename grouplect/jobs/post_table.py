@@ -14,8 +14,8 @@ from grouplect.operators.ingest import (
     first_deliveries,
 )
 from grouplect.operators.relational import with_computed
-from grouplect.sources.scratch import materialize
-from grouplect.sources.store import Store, Table
+from grouplect.storage.scratch import materialize
+from grouplect.storage.store import Store, Table
 
 POSTS = Table(
     "posts",

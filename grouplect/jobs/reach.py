@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from grouplect.operators import estimates
 from grouplect.operators.targets import tag_posts
-from grouplect.sources.store import Store, Table
+from grouplect.storage.store import Store, Table
 
 DAILY_AUDIENCES = Table(
     "daily_audiences",

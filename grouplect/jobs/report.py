@@ -14,10 +14,10 @@ from grouplect.operators.popularity import relative_popularity, top_tokens_per_g
 from grouplect.operators.support import target_support
 from grouplect.operators.text import token_rows
 from grouplect.operators.vocabulary import top_tokens_overall, vocabulary_totals
-from grouplect.sources.files import Folder
 from grouplect.sources.lookups import load_membership, load_targets
 from grouplect.sources.manifest import scan_manifest
-from grouplect.sources.scratch import materialize
+from grouplect.storage.files import Folder
+from grouplect.storage.scratch import materialize
 
 _ENTRY_COLUMNS = {
     "section": "string",

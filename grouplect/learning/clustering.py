@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from grouplect.defaults import MIN_USERS
 from grouplect.learning.features import TokenSpace
 from grouplect.operators.vocabulary import author_tokens, frequent_tokens, users_per_token
-from grouplect.sources.scratch import materialize
+from grouplect.storage.scratch import materialize
 
 
 def cluster_users(

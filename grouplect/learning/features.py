@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from grouplect.operators.relational import sum_by
-from grouplect.sources.scratch import materialize
+from grouplect.storage.scratch import materialize
 
 # MLlib sends its dense models to every task, so their width needs a bound.
 MAX_FEATURES = 1 << 18

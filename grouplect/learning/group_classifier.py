@@ -15,7 +15,7 @@ from grouplect.functions.scores import author_fold
 from grouplect.operators.popularity import attach_token_totals, users_per_group_token
 from grouplect.operators.relational import for_each, sum_by, with_computed, with_totals
 from grouplect.operators.vocabulary import author_tokens
-from grouplect.sources.scratch import materialize
+from grouplect.storage.scratch import materialize
 
 MODEL_SCHEMA = "group_id INT, token STRING, log_weight DOUBLE"
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from grouplect.defaults import TOP_PER_GROUP
 from grouplect.operators.relational import skew_join, sum_by, top_k
 from grouplect.operators.text import tokenize_posts
-from grouplect.sources.scratch import materialize
+from grouplect.storage.scratch import materialize
 
 
 def token_vectors(posts: DataFrame, window: int = 2, min_count: int = 40) -> DataFrame:

@@ -9,7 +9,7 @@ from grouplect.operators.popularity import attach_token_totals, users_per_group_
 from grouplect.operators.relational import for_each, top_k, with_totals
 from grouplect.operators.text import split_tokens
 from grouplect.operators.vocabulary import author_tokens, user_mentions
-from grouplect.sources.scratch import materialize
+from grouplect.storage.scratch import materialize
 
 
 def log_odds_top_tokens(

@@ -11,7 +11,7 @@ from grouplect.defaults import MIN_USERS
 from grouplect.operators.content import post_hashtags
 from grouplect.operators.relational import top_k
 from grouplect.operators.text import tokenize_posts
-from grouplect.sources.scratch import materialize
+from grouplect.storage.scratch import materialize
 
 # One task pairs at most this many of a post's terms with the post's later ones.
 _TERMS_PER_PIECE = 64

@@ -17,7 +17,7 @@ from grouplect.operators.relational import sum_by
 from grouplect.operators.targets import each_target
 from grouplect.operators.text import token_rows
 from grouplect.operators.vocabulary import author_tokens
-from grouplect.sources.scratch import materialize
+from grouplect.storage.scratch import materialize
 
 # HyperLogLog sketches with 2^14 registers have a relative standard error of 0.8%. They start out
 # as short lists, so the many rare tokens stay cheap and are counted almost exactly.

@@ -7,7 +7,7 @@ from grouplect.defaults import DEFAULT_GROUP
 from grouplect.functions.times import utc_date
 from grouplect.operators.groups import assign_groups
 from grouplect.operators.relational import with_running_max
-from grouplect.sources.scratch import materialize
+from grouplect.storage.scratch import materialize
 
 
 def latest_decisions(changes: DataFrame) -> DataFrame:

@@ -112,6 +112,14 @@ def first_deliveries(posts: DataFrame) -> DataFrame:
     return posts.groupBy("post_id", own_line).agg(first).select("first.*")
 
 
+def original_posts(posts: DataFrame) -> DataFrame:
+    """What the authors wrote themselves: the ``first_deliveries`` that are not reposts."""
+    is_original = F.col("source_post_id").isNull()
+    # A repost can still be the first delivery of its id, but its text need not be shuffled.
+    slim = posts.withColumn("text", F.when(is_original, F.col("text")))
+    return first_deliveries(slim).where(is_original)
+
+
 def line_count(lines: DataFrame) -> DataFrame:
     """One row: ``n_lines``, blank and broken ones included."""
     return lines.agg(F.count("*").alias("n_lines"))

@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# Enough for every day of every year that has four digits.
+_MAX_AXIS_LENGTH = 4_000_000
+
 
 def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column that is evaluated once per row.
@@ -50,10 +53,14 @@ def with_totals(rows: DataFrame, totals: DataFrame) -> DataFrame:
 def for_each(rows: DataFrame, axis: DataFrame) -> DataFrame:
     """Repeat every row along the axis of a report, so that empty cells get a row too.
 
-    The axis travels to all tasks. It must be short by nature, like the groups or the days.
+    The axis travels to all tasks, so it must be short by nature, like the groups or the days.
+    One that is not fails the query.
     """
-    entries = axis.agg(F.collect_list(F.struct(*axis.columns))).scalar()
-    return rows.withColumn("axis", entries).select(*rows.columns, F.inline("axis"))
+    entries = F.collect_list(F.struct(*axis.columns))
+    too_long = F.raise_error(f"Too many values of {', '.join(axis.columns)} for a report")
+    checked = F.when(F.count("*") <= _MAX_AXIS_LENGTH, entries).otherwise(too_long)
+    whole_axis = axis.limit(_MAX_AXIS_LENGTH + 1).agg(checked).scalar()
+    return rows.withColumn("axis", whole_axis).select(*rows.columns, F.inline("axis"))
 
 
 def with_running_max(

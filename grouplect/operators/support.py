@@ -17,7 +17,7 @@ from grouplect.operators.popularity import (
 )
 from grouplect.operators.relational import for_each
 from grouplect.operators.vocabulary import user_mentions
-from grouplect.sources.scratch import materialize
+from grouplect.storage.scratch import materialize
 
 
 def match_keywords(

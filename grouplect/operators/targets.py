@@ -15,7 +15,7 @@ from grouplect.operators.keywords import with_keyword_matches, with_named_target
 from grouplect.operators.relational import for_each, top_k
 from grouplect.operators.support import target_names
 from grouplect.operators.text import tokenize_posts
-from grouplect.sources.scratch import materialize
+from grouplect.storage.scratch import materialize
 
 
 def tag_posts(posts: DataFrame, targets: DataFrame) -> DataFrame:

@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from grouplect.jobs import reach
 from grouplect.operators import estimates
 from grouplect.sources.capture import Capture
-from grouplect.sources.scratch import scratch_folder
-from grouplect.sources.store import Store
+from grouplect.storage.scratch import scratch_folder
+from grouplect.storage.store import Store
 
 
 def approx_corpus_counts(spark: SparkSession, data_dir: str) -> DataFrame:

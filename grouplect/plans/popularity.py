@@ -1,7 +1,6 @@
 """Queries about the vocabulary that sets the groups apart."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from grouplect.operators import contrast, ingest, popularity, vocabulary
 from grouplect.plans.vocabulary import user_mentions
@@ -31,8 +30,7 @@ def top_tokens_per_group(spark: SparkSession, data_dir: str) -> DataFrame:
 def original_top_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each group's ten most distinctive tokens, without reposts and repeated deliveries."""
     capture = Capture(spark, data_dir)
-    posts = ingest.first_deliveries(capture.posts("post_id", "source_post_id"))
-    originals = posts.where(F.col("source_post_id").isNull())
+    originals = ingest.original_posts(capture.posts("post_id", "source_post_id"))
     return popularity.distinctive_terms(vocabulary.user_mentions(originals, capture.membership))
 
 

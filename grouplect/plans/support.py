@@ -8,7 +8,7 @@ from grouplect.plans.popularity import top_tokens_per_group
 from grouplect.plans.vocabulary import user_mentions
 from grouplect.sources.capture import Capture
 from grouplect.sources.export import export_capture
-from grouplect.sources.scratch import scratch_folder
+from grouplect.storage.scratch import scratch_folder
 
 
 def group_support_report(

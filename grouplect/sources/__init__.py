@@ -1 +1 @@
-"""Inputs and outputs: capture tables, manifests, memberships, stored tables and scratch space."""
+"""The inputs: capture tables, manifests of text files, memberships and targets."""

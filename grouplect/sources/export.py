@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from grouplect.sources.files import Folder
 from grouplect.sources.manifest import manifest_entries
+from grouplect.storage.files import Folder
 
 _BYTE_ORDER_MARK = "\ufeff"
 

@@ -6,7 +6,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from grouplect.sources.files import Folder
+from grouplect.storage.files import Folder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 

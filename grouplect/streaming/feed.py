@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from grouplect.sources.capture import LINES_SCHEMA
-from grouplect.sources.store import Store
+from grouplect.storage.store import Store
 
 # Posts may come arbitrarily late, so state is never evicted. It is kept on disk, where it cannot
 # outgrow the heap, and each batch saves only its changes and does not count the keys.

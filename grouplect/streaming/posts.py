@@ -11,7 +11,7 @@ from grouplect.functions.times import HOUR
 from grouplect.operators.activity import match_reposts
 from grouplect.operators.groups import assign_groups
 from grouplect.operators.ingest import POST, classify_lines, parse_posts
-from grouplect.sources.store import Store, Table
+from grouplect.storage.store import Store, Table
 from grouplect.streaming.feed import Feed
 
 POSTS = Table("posts", "line_id BIGINT, user_id STRING, group_id INT, text STRING")

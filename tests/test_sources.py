@@ -9,7 +9,7 @@ from pyspark.errors import AnalysisException
 from grouplect.sources.export import export_capture, restore_file_paths
 from grouplect.sources.lookups import MembershipError, load_membership
 from grouplect.sources.manifest import scan_manifest
-from grouplect.sources.scratch import CHECKPOINT_DIR, materialize, scratch_folder
+from grouplect.storage.scratch import CHECKPOINT_DIR, materialize, scratch_folder
 from tests.helpers import lines_table, membership_table, rows, table
 
 
