@@ -72,6 +72,7 @@ def apply_delete_notices(store: Store, lines: DataFrame | None = None) -> None:
     """Remove the posts that delete notices withdraw, rewriting only the days that hold one.
 
     The notices are taken from ``lines``, or else from the messages that the load set aside.
+    The old files of those days stay on disk until the store's ``superseded_folders`` are purged.
     """
     if lines is None:
         lines = store.read(QUARANTINE).where(F.col("reason") == MESSAGE)

@@ -10,7 +10,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from grouplect.sources.capture import LINES_SCHEMA
-from grouplect.storage.store import Store
+from grouplect.storage.files import Folder
+from grouplect.storage.store import Store, Table
+
+_REPLAYED_LINES = Table("replayed_lines", LINES_SCHEMA)
 
 # Posts may come arbitrarily late, so state is never evicted. It is kept on disk, where it cannot
 # outgrow the heap, and each batch saves only its changes and does not count the keys.
@@ -29,12 +32,16 @@ class Feed:
 
     With an ``interval`` such as "1 minute" a job runs until it is stopped. Without one it works
     through what has arrived and ends. Either way the next start resumes where it left off.
+
+    A job's first start fixes how many partitions its state has: ``spark.sql.shuffle.partitions``
+    or, if the session does not set that, ``n_partitions``.
     """
 
     spark: SparkSession
     folder: str
     files_per_batch: int = 1000
     interval: str | None = None
+    n_partitions: int = 200
 
     @property
     def lines(self) -> DataFrame:
@@ -48,36 +55,41 @@ class Feed:
 
         Spark repeats the last batch after a failure. The store knows whether it has that one.
         """
+        checkpoint = Folder(self.spark, f"{store.location}/checkpoint")
+        if store.last_batch_id >= 0 and not checkpoint.exists():
+            raise FileNotFoundError(f"Without {checkpoint.location} the feed would count twice")
 
         def commit(batch: DataFrame, batch_id: int) -> None:
             if batch_id > store.last_batch_id:
                 with store.transaction(batch_id):
                     update(batch)
-            elif batch_id == store.last_batch_id:
+            else:
                 # The query's own state advances only when the batch is computed.
                 batch.write.save(format="noop", mode="append")
-            else:
-                raise RuntimeError(f"The checkpoint in {store.location} is older than its tables")
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = rows.writeStream.outputMode("update").foreachBatch(commit).trigger(**trigger)
-        with _defaults(self.spark, _STATE_SETTINGS):
+        settings = {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(self.n_partitions)}
+        with _defaults(self.spark, settings):
             return writer.start(checkpointLocation=f"{store.location}/checkpoint")
 
 
-def replay(spark: SparkSession, lines_path: str, staging_path: str, n_batches: int = 3) -> Feed:
+def replay(lines_path: str, store: Store, n_batches: int = 3) -> Feed:
     """A captured table of lines as a feed of several batches.
 
-    A table with enough files is streamed in place. Any other is first split, once, into
-    ``staging_path``.
+    A table with enough files is streamed in place. Any other is first split, once, into the store.
     """
+    spark = store.spark
     lines = spark.read.schema(LINES_SCHEMA).parquet(lines_path)
     n_files = len(lines.inputFiles())
     if n_files >= n_batches:
-        return Feed(spark, lines_path, math.ceil(n_files / n_batches))
-    files_per_batch = spark.sparkContext.defaultParallelism
-    lines.repartition(n_batches * files_per_batch, "line_id").write.parquet(staging_path, "ignore")
-    return Feed(spark, staging_path, files_per_batch)
+        return Feed(spark, lines_path, files_per_batch=math.ceil(n_files / n_batches))
+    n_cores = spark.sparkContext.defaultParallelism
+    if not store.has(_REPLAYED_LINES):
+        with store.transaction():
+            store.replace(_REPLAYED_LINES, lines.repartition(n_batches * n_cores, "line_id"))
+    (folder,) = store.paths(_REPLAYED_LINES)
+    return Feed(spark, folder, files_per_batch=n_cores, n_partitions=n_cores)
 
 
 def first_seen(rows: DataFrame) -> DataFrame:

@@ -128,4 +128,5 @@ def naive_bayes(vocabularies, training, features):
 
 
 def jaccard(a, b):
-    return len(a & b) / len(a | b)
+    shared = len(a & b)
+    return shared / (len(a) + len(b) - shared)

@@ -62,6 +62,8 @@ def arrow_rows(arrow_table):
 
 def assert_same_rows(actual, expected):
     """Equality in any order, up to rounding in floating-point values."""
+    if actual == expected:
+        return
     assert len(actual) == len(expected)
     for got, wanted in zip(sorted(actual, key=_sort_key), sorted(expected, key=_sort_key)):
         assert len(got) == len(wanted) and all(map(_is_close, got, wanted)), (got, wanted)
