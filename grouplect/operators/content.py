@@ -17,6 +17,7 @@ from grouplect.operators.popularity import (
 )
 from grouplect.operators.relational import top_k, with_computed
 from grouplect.operators.text import phrase_rows, token_rows
+from grouplect.operators.vocabulary import frequent_tokens_by
 
 _LINK_HOST = r"\A[hH][tT][tT][pP][sS]?://([^/:?#]*)"
 
@@ -98,18 +99,12 @@ def trending_tokens(
 
     Undated posts count towards the frequency threshold only.
     """
-    # Every post also counts on a null date, whose authors are then those of the whole feed.
-    dates = F.array_distinct(F.array(utc_date(F.col("created_at")), F.lit(None)))
-    days = Window.partitionBy("token").orderBy(F.unix_date("post_date").asc_nulls_first())
-    day_before = F.max("day_users").over(days.rangeBetween(-1, -1))
+    dated = posts.select("user_id", "text", utc_date(F.col("created_at")).alias("post_date"))
+    day_before = Window.partitionBy("token").orderBy(F.unix_date("post_date")).rangeBetween(-1, -1)
     daily = (
-        token_rows(posts.select("user_id", "text", dates.alias("dates")))
-        .withColumn("post_date", F.explode("dates"))
-        .groupBy("token", "post_date")
-        .agg(F.count_distinct("user_id").alias("day_users"))
-        .withColumns({"n_users": F.first("day_users").over(days), "previous_users": day_before})
-        .where(F.col("post_date").isNotNull() & (F.col("n_users") >= min_users))
-        .fillna(0, "previous_users")
+        frequent_tokens_by(token_rows(dated), "post_date", min_users)
+        .withColumnRenamed("facet_users", "day_users")
+        .withColumn("previous_users", F.coalesce(F.max("day_users").over(day_before), F.lit(0)))
         .withColumn("growth", (F.col("day_users") + 1) / (F.col("previous_users") + 1))
     )
     ranked = top_k(daily, ["post_date"], [F.desc("growth"), "token"], k)

@@ -25,8 +25,7 @@ def log_odds_top_tokens(
     divided by its standard error, with half an author added to each of the four cells.
     """
     mentions = user_mentions(posts, membership, default_group, with_marker=True)
-    counts, sizes = _counts_and_group_sizes(mentions, min_users)
-    sized = counts.join(with_totals(sizes, _all_authors(sizes)), "group_id")
+    sized = _with_group_sizes(*_counts_and_group_sizes(mentions, min_users))
 
     outside_users = F.col("n_users") - F.col("group_users")
     a = F.col("group_users") + 0.5
@@ -49,12 +48,9 @@ def token_group_chi_square(
     """
     mentions = author_tokens(posts, with_marker=True).join(membership, "user_id", "left")
     counts, sizes = _counts_and_group_sizes(mentions, min_users)
-    sizes = sizes.dropna(subset="group_id")
-
     observed = F.when(F.col("group_id").isNotNull(), F.col("group_users")).otherwise(0)
-    cells = with_totals(
-        counts.join(sizes, "group_id", "left"), _all_authors(sizes)
-    ).withColumn("n_members", F.sum(observed).over(Window.partitionBy("token")))
+    counts = counts.withColumn("n_members", F.sum(observed).over(Window.partitionBy("token")))
+    cells = _with_group_sizes(counts, sizes.dropna(subset="group_id"))
 
     rate = F.try_divide("n_members", "all_authors")
     expected = F.col("group_authors") * rate
@@ -129,5 +125,11 @@ def _counts_and_group_sizes(marked: DataFrame, min_users: int) -> tuple[DataFram
     return counts.where(~is_marker), sizes
 
 
-def _all_authors(sizes: DataFrame) -> DataFrame:
-    return sizes.agg(F.sum("group_authors").alias("all_authors"))
+def _with_group_sizes(counts: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Add ``group_authors`` and ``all_authors``. A join would shuffle all tokens to a few keys."""
+    totals = sizes.agg(
+        F.map_from_entries(F.collect_list(F.struct("group_id", "group_authors"))).alias("sizes"),
+        F.sum("group_authors").alias("all_authors"),
+    )
+    sized = with_totals(counts, totals)
+    return sized.withColumn("group_authors", F.try_element_at("sizes", "group_id")).drop("sizes")

@@ -1,7 +1,7 @@
 """Terms that appear in the same post.
 
-Terms that cannot reach the result are dropped before any are paired, pairs are formed only
-inside a post, and each task adds them up before the shuffle.
+Pairs are formed only inside a post, after terms that cannot reach the result have been dropped
+and posts with the same terms have been merged. Each task adds its pairs up before the shuffle.
 """
 
 from pyspark.sql import DataFrame
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from grouplect.defaults import MIN_USERS
 from grouplect.operators.content import post_hashtags
-from grouplect.operators.relational import top_k
+from grouplect.operators.relational import shuffle_partitions, top_k
 from grouplect.operators.text import tokenize_posts
 from grouplect.storage.scratch import materialize
 
@@ -23,9 +23,9 @@ def hashtag_pairs(posts: DataFrame, min_users: int = 2) -> DataFrame:
     ``strength`` is their ``n_users`` over the geometric mean of ``users_a`` and ``users_b``.
     """
     tagged = posts.where(F.size("hashtags") > 0).withColumn("terms", post_hashtags())
-    uses, terms = _shared_terms(tagged, min_users)
+    term_sets, terms = _numbered_terms(tagged, min_users)
     pairs = (
-        _pairs_in_posts(uses)
+        _pairs(term_sets.distinct())
         .groupBy("id_a", "id_b")
         .agg(F.count_distinct("user_id").alias("n_users"))
         .where(F.col("n_users") >= min_users)
@@ -52,11 +52,11 @@ def token_associations(
     ``n_posts`` hold both tokens, and ``overlap`` is their share of the posts that hold either.
     """
     tokenized = tokenize_posts(posts).withColumn("terms", F.array_distinct("tokens"))
-    uses, terms = _shared_terms(tokenized, min_users)
+    term_sets, terms = _numbered_terms(tokenized, min_users)
     pairs = (
-        _pairs_in_posts(uses.drop("user_id"))
+        _pairs(term_sets.groupBy("ids").count())
         .groupBy("id_a", "id_b")
-        .agg(F.count("*").alias("n_posts"))
+        .agg(F.sum("count").alias("n_posts"))
         .where(F.col("n_posts") >= min_posts)
     )
     scored = _in_both_directions(pairs, terms).selectExpr(
@@ -69,8 +69,11 @@ def token_associations(
     return ranked.select("token", "rank", "other_token", "n_posts", "overlap")
 
 
-def _shared_terms(posts: DataFrame, min_users: int) -> tuple[DataFrame, DataFrame]:
-    """Number the ``terms`` that have enough authors. Returns their uses and their dictionary."""
+def _numbered_terms(posts: DataFrame, min_users: int) -> tuple[DataFrame, DataFrame]:
+    """Number the ``terms`` that have enough authors.
+
+    Returns each post's ``user_id`` and sorted term ``ids``, and the dictionary of the terms.
+    """
     uses = materialize(posts.select("line_id", "user_id", "terms"), "post-terms").select(
         "line_id", "user_id", F.explode("terms").alias("term")
     )
@@ -81,26 +84,28 @@ def _shared_terms(posts: DataFrame, min_users: int) -> tuple[DataFrame, DataFram
         .withColumn("id", F.monotonically_increasing_id()),
         "terms",
     )
-    return uses.join(terms, "term").select("line_id", "user_id", "id"), terms
+    term_sets = (
+        uses.join(terms, "term")
+        .groupBy("line_id", "user_id")
+        .agg(F.sort_array(F.collect_list("id")).alias("ids"))
+        .where(F.size("ids") > 1)
+    )
+    return term_sets.drop("line_id"), terms
 
 
-def _pairs_in_posts(uses: DataFrame) -> DataFrame:
-    """Each two term ids of a post, as ``id_a`` below ``id_b``.
+def _pairs(term_sets: DataFrame) -> DataFrame:
+    """Replace ``ids`` by each two of them, ``id_a`` below ``id_b``.
 
-    A long post is cut into pieces that go to different tasks, so that it holds up none of them.
+    A long set is cut into pieces that go to different tasks, so that it holds up none of them.
     """
-    post = uses.drop("id").columns
-    n_tasks = int(uses.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     starts = F.sequence(F.lit(1), F.size("ids"), F.lit(_TERMS_PER_PIECE))
     return (
-        uses.groupBy(post)
-        .agg(F.sort_array(F.collect_list("id")).alias("ids"))
-        .withColumn("start", F.explode(starts))
+        term_sets.withColumn("start", F.explode(starts))
         .withColumn("ids", F.slice("ids", F.col("start"), F.size("ids")))
-        .repartition(n_tasks, "line_id", "start")
+        .repartition(shuffle_partitions(term_sets), *term_sets.columns)
         .select("*", F.posexplode(F.slice("ids", 1, _TERMS_PER_PIECE)).alias("position", "id_a"))
         .withColumn("id_b", F.explode(F.slice("ids", F.col("position") + 2, F.size("ids"))))
-        .select(*post, "id_a", "id_b")
+        .drop("ids", "start", "position")
     )
 
 

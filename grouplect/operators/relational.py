@@ -9,6 +9,11 @@ from pyspark.sql import functions as F
 _MAX_AXIS_LENGTH = 4_000_000
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """How many tasks the session spreads a large shuffle over."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column that is evaluated once per row.
 

@@ -15,6 +15,7 @@ from grouplect.operators.keywords import with_keyword_matches, with_named_target
 from grouplect.operators.relational import for_each, top_k
 from grouplect.operators.support import target_names
 from grouplect.operators.text import tokenize_posts
+from grouplect.operators.vocabulary import frequent_tokens_by
 from grouplect.storage.scratch import materialize
 
 
@@ -69,15 +70,11 @@ def target_context_tokens(
 
     Tokens that match one of the target's own keywords are left out.
     """
-    counts = (
-        tagged.select("user_id", "tokens", _each_target_and_total())
-        .select("target_name", "user_id", F.explode("tokens").alias("token"))
-        .groupBy("target_name", "token")
-        .agg(F.count_distinct("user_id").alias("target_users"))
-        .withColumn("n_users", F.max("target_users").over(Window.partitionBy("token")))
-        .where(F.col("target_name").isNotNull() & (F.col("n_users") >= min_users))
+    occurrences = tagged.withColumn("target_name", F.explode_outer("target_names")).select(
+        "target_name", "user_id", F.explode("tokens").alias("token")
     )
-    counts = materialize(counts, "target-counts")
+    counts = frequent_tokens_by(occurrences, "target_name", min_users)
+    counts = materialize(counts.withColumnRenamed("facet_users", "target_users"), "target-counts")
     own_tokens = with_keyword_matches(counts.select("token"), targets)
     candidates = counts.join(own_tokens, ["target_name", "token"], "left_anti")
 

@@ -6,7 +6,7 @@ it. Counting mentions counts authors, so a bot that floods the feed still counts
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from grouplect.defaults import DEFAULT_GROUP, MIN_USERS, TOP_OVERALL
@@ -68,6 +68,26 @@ def frequent_mentions(mentions: DataFrame, min_users: int = MIN_USERS) -> DataFr
     return skew_join(mentions, frequent, "token").select(*mentions.columns)
 
 
+def frequent_tokens_by(occurrences: DataFrame, facet: str, min_users: int = MIN_USERS) -> DataFrame:
+    """Per frequent token and value of ``facet``: ``facet_users`` there, and ``n_users`` in all.
+
+    An author may appear under several values, so the parts do not add up to the whole. Both come
+    from one shuffle, in which each mention carries its values; these must be few, like days or
+    targets. Occurrences with a null value count towards ``n_users`` only.
+    """
+    values_and_total = F.array_append(F.collect_set(facet), F.lit(None))
+    total = F.max("facet_users").over(Window.partitionBy("token"))
+    counts = (
+        occurrences.groupBy("user_id", "token")
+        .agg(values_and_total.alias("values"))
+        .select("token", F.explode("values").alias(facet))
+        .groupBy("token", facet)
+        .agg(F.count("*").alias("facet_users"))
+        .withColumn("n_users", total)
+    )
+    return frequent_tokens(counts, min_users).dropna(subset=facet)
+
+
 def vocabulary_size(tokens: DataFrame) -> DataFrame:
     """One row: ``n_tokens``, the number of distinct values of ``token``."""
     return tokens.agg(F.count_distinct("token").alias("n_tokens"))
