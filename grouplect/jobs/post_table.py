@@ -30,17 +30,6 @@ QUARANTINE = Table(
 _FIELDS = ["post_id", "user_id", "created_at", "text", "source_post_id"]
 
 
-def quarantine_rejects(lines: DataFrame, quarantine_path: str) -> DataFrame:
-    """Write the lines that are not posts to a new folder; return every ``line_id`` and ``kind``."""
-    is_reject = F.col("kind") != POST
-    classified = materialize(
-        classify_lines(lines).withColumn("line_text", F.when(is_reject, F.col("line_text"))),
-        "kinds",
-    )
-    classified.where(is_reject).write.parquet(quarantine_path)
-    return classified.select("line_id", "kind")
-
-
 def build_post_table(
     store: Store, lines: DataFrame, membership: DataFrame, default_group: int = DEFAULT_GROUP
 ) -> None:
