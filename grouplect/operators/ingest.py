@@ -99,10 +99,11 @@ def drop_control_messages(lines: DataFrame) -> DataFrame:
 
 def delete_notices(lines: DataFrame) -> DataFrame:
     """The distinct ``post_id`` values that the server has asked to withdraw."""
-    notice = parse_record(F.col("line_text"), DELETE_NOTICE_SCHEMA)
+    line = F.col("line_text")
     messages = drop_malformed(lines.where(~_claims_to_be_post()))
-    named = with_computed(messages, "post_id", notice["delete"]["status"]["id_str"])
-    return named.select("post_id").dropna().distinct()
+    notices = with_computed(messages, "notice", parse_record(line, DELETE_NOTICE_SCHEMA))
+    post_id = record_field(line, F.col("notice"), "delete.status.id_str")
+    return notices.select(post_id.alias("post_id")).dropna().distinct()
 
 
 def first_deliveries(posts: DataFrame) -> DataFrame:

@@ -6,7 +6,16 @@ from itertools import accumulate, combinations
 
 import pytest
 
-from grouplect.operators import audit, cooccurrence, groups, keywords, popularity, vocabulary
+from grouplect.operators import (
+    activity,
+    audit,
+    cooccurrence,
+    groups,
+    keywords,
+    popularity,
+    relational,
+    vocabulary,
+)
 from grouplect.operators.text import tokenize_posts
 from grouplect.sources.capture import Capture
 from tests.captures import sql_rows
@@ -79,3 +88,23 @@ def test_lateness_is_carried_across_stretches_of_huge_ids(spark):
         for line_id, second, latest in zip(line_ids, seconds, accumulate(seconds, max))
         if latest - second > 600
     ]
+
+
+def test_a_session_absorbs_those_that_lie_inside_it(spark):
+    spans = [(0, 20000), (3000, 3001), (9000, 9000), (21800, 21800), (23601, 23601)]
+    sessions = table(
+        spark,
+        [("u", at(first), at(last), 1) for first, last in spans],
+        "user_id STRING, first_at TIMESTAMP, last_at TIMESTAMP, n_posts BIGINT",
+    )
+    assert rows(activity.merge_sessions(sessions)) == [
+        ("u", at(0), at(21800), 4),
+        ("u", at(23601), at(23601), 1),
+    ]
+
+
+def test_an_overlong_report_axis_fails_instead_of_being_cut(spark, monkeypatch):
+    monkeypatch.setattr(relational, "_MAX_AXIS_LENGTH", 3)
+    assert len(rows(relational.for_each(spark.range(2), spark.range(3).toDF("day")))) == 6
+    with pytest.raises(Exception, match="Too many values of day"):
+        relational.for_each(spark.range(2), spark.range(4).toDF("day")).collect()
