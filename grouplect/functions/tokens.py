@@ -33,7 +33,12 @@ TOKEN_CLASSES = {
 # Blanks and plain words are most of any text, so they are settled before the classes are tried
 # one by one. No class could split a run of ASCII letters that ends at one of these characters.
 _PLAIN_WORD = r"\p{Alpha}+(?=[ .,!?])"
-_TOKEN = f"(?! )(?:{'|'.join([_PLAIN_WORD, *TOKEN_CLASSES.values()])})"
+
+# Inside a run of # or <, a hashtag or tag has just failed to match and would fail again. Trying
+# it at every character would take quadratic time.
+_INSIDE_RUN = "(?<=#)#|(?<=<<)<(?=<)"
+
+_TOKEN = f"(?! )(?:{'|'.join([_PLAIN_WORD, _INSIDE_RUN, *TOKEN_CLASSES.values()])})"
 
 
 def split_text(text: Column) -> Column:

@@ -93,9 +93,15 @@ def test_tokens_of_any_length_stay_whole(spark):
     assert all(tokens == [original] for original, tokens in rows(tokenized, "user_id", "tokens"))
 
 
+def test_huge_runs_of_one_mark_do_not_stall_a_task(spark):
+    tokenized = text.tokenize_posts(keyed_by_text(spark, ["#" * 300000, "<" * 300000]))
+    assert rows(tokenized.selectExpr("size(tokens)")) == [(300000,)] * 2
+
+
 def test_tokens_and_classes_of_random_text_follow_the_grammar(spark):
     characters = "aDpoé_1580٣ .,!?:;=-+'*()<>@#/|\n\N{NO-BREAK SPACE}😀"
     texts = random_texts([*characters, "  ", "word", "555", "0199", "http://", "&lt;"], 20000)
+    texts |= random_texts(["#", "##", "<", "<<", ">", ":", "(", "a", " ", "http://"], 10000)
     expected = [
         (original, position, *token)
         for original in texts
