@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import sys
 from collections.abc import Sequence
 from dataclasses import fields
 
@@ -61,8 +62,8 @@ def _query(args: argparse.Namespace) -> None:
 
 
 def _list(_: argparse.Namespace) -> None:
-    for name, query in QUERIES.items():
-        print(f"{name:30}{inspect.getdoc(query).splitlines()[0]}")
+    lines = [f"{name:30}{inspect.getdoc(query)}\n" for name, query in QUERIES.items()]
+    sys.stdout.write("".join(lines))
 
 
 def _keeps_tables(name: str) -> bool:

@@ -6,6 +6,7 @@ import pytest
 
 from grouplect import cli
 from grouplect.jobs.report import ReportSettings, run_report
+from grouplect.plans.catalog import QUERIES
 from grouplect.sources.lookups import MembershipError
 from tests.helpers import post_line, rows
 
@@ -105,3 +106,10 @@ def test_query_command(spark, odd_capture, tmp_path, monkeypatch):
     assert rows(spark.read.parquet(f"{tmp_path}/out")) == [(3000,)]
     with pytest.raises(SystemExit):
         cli.main(["query", "line_count", odd_capture, f"--location={tmp_path}"])
+
+
+def test_every_query_is_listed_and_documented(capsys):
+    cli.main(["list"])
+    listed = [line.split()[0] for line in capsys.readouterr().out.splitlines()]
+    assert listed == list(QUERIES)
+    assert all(query.__doc__ for query in QUERIES.values())
