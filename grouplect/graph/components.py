@@ -7,26 +7,35 @@ from pyspark.sql import functions as F
 
 from grouplect.graph.ties import contract, final_labels, named_by_smallest_user, undirected_ties
 from grouplect.operators.relational import skew_join
-from grouplect.storage.scratch import materialize
+from grouplect.storage.scratch import materialize, release
 
 _HOPS_PER_LEVEL = 3
 
 
 def repost_components(edges: DataFrame) -> DataFrame:
-    """Per user with an edge: ``component_id``, the smallest user linked to them, and the size.
+    """Per user with an edge: ``component_id``, the smallest user linked to them, and the size."""
+    named = named_by_smallest_user(component_labels(undirected_ties(edges)), "component_id")
+    return named.withColumnRenamed("size", "component_size")
+
+
+def component_labels(ties: DataFrame) -> DataFrame:
+    """Per ``node`` with a tie: a ``label`` that it shares with exactly the nodes it can reach.
 
     Nodes merge around the node with the lowest hash nearby, until no tie is left. The graph
     shrinks geometrically, so even a long chain takes only a logarithmic number of levels.
     """
-    ties = materialize(undirected_ties(edges), "ties")
+    ties = materialize(ties, "ties")
     levels = []
     for level in count():
         levels.append(materialize(_nearby_leaders(ties, seed=level), "leaders"))
-        ties = materialize(contract(ties, levels[-1]).where("node != neighbour"), "ties")
+        contracted = materialize(contract(ties, levels[-1]).where("node != neighbour"), "ties")
+        release(ties)
+        ties = contracted
         if ties.isEmpty():
             break
-    named = named_by_smallest_user(materialize(final_labels(levels), "labels"), "component_id")
-    return named.withColumnRenamed("size", "component_size")
+    labels = materialize(final_labels(levels), "labels")
+    release(ties, *levels)
+    return labels
 
 
 def _nearby_leaders(ties: DataFrame, seed: int) -> DataFrame:

@@ -27,19 +27,25 @@ class Folder:
         return self._fs.getContentSummary(self._path(name)).getLength()
 
     def read_text(self, name: str) -> str:
+        return self.read(name).decode()
+
+    def read(self, name: str) -> bytes:
         stream = self._fs.open(self._path(name))
         try:
-            return bytes(self._hadoop.io.IOUtils.readFullyToByteArray(stream)).decode()
+            return bytes(self._hadoop.io.IOUtils.readFullyToByteArray(stream))
         finally:
             stream.close()
 
     def publish_text(self, name: str, text: str) -> None:
+        self.publish(name, text.encode())
+
+    def publish(self, name: str, content: bytes) -> None:
         """Make a new file appear complete or not at all. An existing file is never replaced."""
         target = self._path(name)
         draft = self._hadoop.fs.Path(target.getParent(), f".draft-{uuid.uuid4().hex}")
         stream = self._fs.create(draft, False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
         if self._fs.exists(target) or not self._fs.rename(draft, target):

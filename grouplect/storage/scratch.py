@@ -1,14 +1,17 @@
 """Working space on shared storage, so that intermediate results survive lost executors."""
 
 import re
-import tempfile
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from grouplect.storage.files import Folder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+WAREHOUSE_DIR = "spark.sql.warehouse.dir"
+
+_folders_of_tables: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
@@ -26,17 +29,29 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     gives the planner the true size of the rows.
     """
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark, label)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = scratch_folder(spark, label)
+    rows.write.parquet(f"{folder}/rows")
+    table = spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+    _folders_of_tables[table] = folder
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Free tables that ``materialize`` returned and that nothing will read again.
+
+    Any other DataFrame, even one derived from such a table, is left alone.
+    """
+    for table in tables:
+        if folder := _folders_of_tables.pop(table, None):
+            Folder(table.sparkSession, folder).remove("rows")
 
 
 def _shared_root(spark: SparkSession) -> str:
+    """The checkpoint folder or else the warehouse, provided that every executor can reach it."""
     context = spark.sparkContext
-    configured = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
-    if configured:
+    if configured := spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir():
         return configured
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    warehouse = spark.conf.get(WAREHOUSE_DIR)
+    if warehouse.startswith(("file:", "/")) and not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="grouplect-"))
-    return context.getCheckpointDir()
+    return warehouse

@@ -1,14 +1,14 @@
 """The live feed as a streaming source, and the plumbing that every streaming job shares."""
 
 import math
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from grouplect.session import default_settings
 from grouplect.sources.capture import LINES_SCHEMA
 from grouplect.storage.files import Folder
 from grouplect.storage.store import Store, Table
@@ -70,7 +70,7 @@ class Feed:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = rows.writeStream.outputMode("update").foreachBatch(commit).trigger(**trigger)
         settings = {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(self.n_partitions)}
-        with _defaults(self.spark, settings):
+        with default_settings(self.spark, settings):
             return writer.start(checkpointLocation=f"{store.location}/checkpoint")
 
 
@@ -105,16 +105,3 @@ def first_seen(rows: DataFrame) -> DataFrame:
         .where("first_batch_at = last_batch_at")
         .select(rows.columns)
     )
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Fill in what the session leaves unset, just long enough for a starting query to copy it."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

@@ -1,7 +1,9 @@
 """Manifests, lookups and scratch space."""
 
+from pathlib import Path
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -9,7 +11,13 @@ from pyspark.errors import AnalysisException
 from grouplect.sources.export import export_capture, restore_file_paths
 from grouplect.sources.lookups import MembershipError, load_membership
 from grouplect.sources.manifest import scan_manifest
-from grouplect.storage.scratch import CHECKPOINT_DIR, materialize, scratch_folder
+from grouplect.storage.scratch import (
+    CHECKPOINT_DIR,
+    WAREHOUSE_DIR,
+    materialize,
+    release,
+    scratch_folder,
+)
 from tests.helpers import lines_table, membership_table, rows, table
 
 
@@ -66,5 +74,15 @@ def test_intermediate_rows_go_to_the_shared_folder(spark):
 
 def test_a_cluster_never_falls_back_on_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    settings = {WAREHOUSE_DIR: "file:/home/ada/spark-warehouse"}
     with pytest.raises(RuntimeError, match=CHECKPOINT_DIR):
-        scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "rows")
+        scratch_folder(SimpleNamespace(conf=settings, sparkContext=context), "rows")
+
+
+def test_only_a_materialized_table_itself_is_released(spark):
+    stored = materialize(spark.range(3), "numbers")
+    files = [Path(urlparse(address).path) for address in stored.inputFiles()]
+    release(stored.select("id"), spark.read.parquet(*stored.inputFiles()))
+    assert all(file.exists() for file in files)
+    release(stored)
+    assert not any(file.exists() for file in files)
