@@ -11,6 +11,8 @@ import pyarrow as pa
 # A character of a word, where words are separated by ASCII white space.
 NOT_BLANK = r"[^\x20\x09-\x0D]"
 
+_LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
+
 
 @dataclass(frozen=True)
 class Texts:
@@ -50,6 +52,10 @@ class Words:
     ends: np.ndarray
     bounds: np.ndarray
 
+    def where(self, is_kept: np.ndarray) -> "Words":
+        kept = np.flatnonzero(is_kept)
+        return Words(self.data, self.starts[kept], self.ends[kept], kept.searchsorted(self.bounds))
+
     def to_arrow(self) -> pa.Array:
         edges = np.zeros(2 * len(self.starts) + 1, np.int64)
         edges[1::2], edges[2::2] = self.starts, self.ends
@@ -113,6 +119,11 @@ def eight_bytes(data: bytes) -> np.ndarray:
     return np.ndarray(len(data), "<u8", data + bytes(8), strides=(1,))
 
 
+def leading_bytes(data: bytes, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Up to eight first bytes of each range, as an integer."""
+    return eight_bytes(data)[starts] & _LOW_BYTES.take(sizes, mode="clip")
+
+
 @cache
 def _byte_table(letter: str) -> bytes:
     return bytes(re.fullmatch(letter, chr(byte)) is not None for byte in range(256))

@@ -11,7 +11,7 @@ from grouplect.llm.arrays import (
     Texts,
     Words,
     bounds_of,
-    eight_bytes,
+    leading_bytes,
     mixed,
     owners,
     ranges,
@@ -19,7 +19,6 @@ from grouplect.llm.arrays import (
     window_hashes,
 )
 
-_LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -129,6 +128,6 @@ def _word_hashes(words: Words) -> np.ndarray:
     n_parts = (words.ends - words.starts + 7) >> 3
     starts = np.repeat(words.starts, n_parts) + 8 * ranges(np.zeros_like(n_parts), n_parts)
     n_left = np.repeat(words.ends, n_parts) - starts
-    parts = eight_bytes(words.data)[starts] & _LOW_BYTES[np.minimum(n_left, 8)]
+    parts = leading_bytes(words.data, starts, n_left)
     salted = mixed(mixed(parts) + n_left.view(np.uint64) * _GOLDEN_RATIO)
     return sums(salted.view(np.int64), bounds_of(n_parts)).view(np.uint64)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from grouplect.llm.arrays import Texts, sums
 from grouplect.llm.runtime import Columns, text_function, with_results
-from grouplect.llm.tokenizer import ID_TYPE, Tokenizer, load_tokenizer
+from grouplect.llm.tokenizer import Tokenizer, load_tokenizer
 
 _COUNTS = "n_bytes BIGINT, n_tokens BIGINT, n_whole_tokens BIGINT"
 
@@ -37,21 +37,14 @@ def whole_tokens(tokenizer: Tokenizer) -> pa.Array:
     the merges may never reach it.
     """
     strings = sorted(set(tokenizer.vocabulary_strings()))
-    encoded = zip(strings, tokenizer.encode_each(strings))
-    proved = [text.encode() for text, ids in encoded if len(ids) == ID_TYPE.itemsize]
+    sizes = tokenizer.encode_each(strings).sizes
+    proved = [text.encode() for text, size in zip(strings, sizes) if size == 1]
     return pa.array(proved, pa.large_binary())
 
 
 def _count(texts: Texts, tokenizer: Tokenizer, whole: pa.Array) -> Columns:
     pre_tokens = tokenizer.cut(texts)
-    coded = pre_tokens.to_arrow().dictionary_encode()
-    distinct, uses = coded.dictionary, coded.indices.to_numpy()
-    is_whole = pc.is_in(distinct, whole).to_numpy(zero_copy_only=False)
-    merged = tokenizer.merge(distinct.filter(~is_whole).to_pylist())
-    n_tokens = np.ones(len(distinct), np.int64)
-    n_tokens[~is_whole] = np.fromiter(map(len, merged), np.int64) // ID_TYPE.itemsize
-    return (
-        np.diff(texts.bounds),
-        sums(n_tokens[uses], pre_tokens.bounds),
-        sums(is_whole[uses], pre_tokens.bounds),
-    )
+    is_whole = pc.is_in(pre_tokens.to_arrow(), whole).to_numpy(zero_copy_only=False)
+    rest = pre_tokens.where(~is_whole)
+    n_whole = np.diff(pre_tokens.bounds - rest.bounds)
+    return np.diff(texts.bounds), n_whole + sums(tokenizer.merge(rest).sizes, rest.bounds), n_whole

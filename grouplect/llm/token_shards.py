@@ -10,7 +10,6 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -121,11 +120,10 @@ def _encoded(
     end = np.array(end_id, ID_TYPE).tobytes()
     for rows in (batch[part] for batch in batches for part in slices(batch["text"])):
         pre_tokens = tokenizer.cut(Texts.of(rows["text"]))
-        coded = pre_tokens.to_arrow().dictionary_encode()
-        merged = pa.array(tokenizer.merge(coded.dictionary.to_pylist()), pa.large_binary())
-        by_text = pa.LargeListArray.from_arrays(pre_tokens.bounds, merged.take(coded.indices))
-        joined = pc.binary_join(by_text, pa.scalar(b"", pa.large_binary()))
-        yield from zip(rows["doc_id"].to_pylist(), (ids + end for ids in joined.to_pylist()))
+        ids, sizes = tokenizer.merge(pre_tokens)
+        bounds = bounds_of(sizes)[pre_tokens.bounds].tolist()
+        packed = (ids[first:last].tobytes() + end for first, last in pairwise(bounds))
+        yield from zip(rows["doc_id"].to_pylist(), packed)
 
 
 def _shards(documents: Iterator[tuple[int | None, bytes]], shard_tokens: int) -> Iterator[Shard]:

@@ -7,14 +7,15 @@ import posixpath
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 from functools import cached_property, partial
-from itertools import islice, pairwise, product
+from itertools import chain, product
+from typing import NamedTuple
 
 import numpy as np
 import sentencepiece
 import tokenizers
 from pyspark.sql import SparkSession
 
-from grouplect.llm.arrays import Texts, Words
+from grouplect.llm.arrays import Texts, Words, bounds_of, leading_bytes, mixed, ranges, sums
 from grouplect.storage.files import Folder
 
 ID_TYPE = np.dtype("<u4")
@@ -22,48 +23,73 @@ ID_TYPE = np.dtype("<u4")
 # The file goes to every executor. The largest published ones have a few tens of megabytes.
 MAX_FILE_BYTES = 128 << 20
 
-# Bounds on what a worker remembers. Anything else is simply encoded again.
-_MEMO_ENTRIES = 500_000
-_MEMO_KEY_BYTES = 64
+# A worker remembers pre-tokens in a table of fixed size. A slot of 64 bytes has three 64-bit words
+# for the pre-token and its length, and ten 32-bit words for its number of ids and the ids.
+# Whatever does not fit, or has lost its slot to another, is simply encoded again.
+_MEMO_SLOTS = 1 << 21
+_KEY_BYTES, _SIZE_WORD, _SLOT_WORDS = 23, 6, 16
 
 # Every way of cutting is tried on all combinations of these text ends and gaps.
-_TRIAL_ENDS = ["", "a", "The", "it's", "'s", "12", "a.", "(", "é", "́", "Σ", "語", "▁", "\x00"]
-_TRIAL_GAPS = [" ", "  ", "\n", " \n ", "\t\v\f\r", "\xa0 ", "  "]
+_TRIAL_ENDS = ["", "a", "The", "it's", "'s", "12", "a.", "(", "é", "\u0301", "Σ", "語", "▁", "\x00"]
+_TRIAL_GAPS = [" ", "  ", "\n", " \n ", "\t\v\f\r", "\xa0 ", " \u2003"]
+
+
+class Encoded(NamedTuple):
+    """The ``ids`` of several texts end to end, and how many each has."""
+
+    ids: np.ndarray
+    sizes: np.ndarray
 
 
 class Tokenizer(ABC):
-    """A tokenizer file's content. Ids come packed as ``ID_TYPE``, without any added token."""
+    """A tokenizer file's content. It adds no begin or end token, and never truncates."""
 
     def __init__(self, content: bytes):
         self._content = content
-        self._memo: dict[bytes, bytes] = {}
         self.cut = self._finest_safe_cut()
 
     def __getstate__(self) -> dict:
-        return {"_content": self._content, "_memo": {}, "cut": self.cut}
+        return {"_content": self._content, "cut": self.cut}
 
     @abstractmethod
-    def encode_each(self, texts: list[str]) -> list[bytes]:
+    def encode_each(self, texts: list[str]) -> Encoded:
         """The ids that the tokenizer's own library gives each text."""
 
     @abstractmethod
     def vocabulary_strings(self) -> list[str]:
         """The text that each vocabulary entry stands for."""
 
-    def merge(self, pre_tokens: list[bytes]) -> list[bytes]:
+    def merge(self, pre_tokens: Words) -> Encoded:
         """The ids of each pre-token. The library merges those that are not remembered."""
-        memo = self._memo
-        found = list(map(memo.get, pre_tokens))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        texts = [pre_tokens[place].decode(errors="replace") for place in missing]
-        if len(memo) > _MEMO_ENTRIES:
-            # Common words were met early, so the older entries are the ones worth keeping.
-            memo = self._memo = dict(islice(memo.items(), 3 * _MEMO_ENTRIES // 4))
-        for place, ids in zip(missing, self.encode_each(texts)):
-            found[place] = ids
-            if len(pre_tokens[place]) <= _MEMO_KEY_BYTES:
-                memo[pre_tokens[place]] = ids
-        return found
+        keys, slots = _memo_keys(pre_tokens)
+        rows = self._memo.take(slots, axis=0)
+        held = rows.view(np.uint64).T
+        is_new = (held[0] != keys[0]) | (held[1] != keys[1]) | (held[2] != keys[2])
+        new, fresh = np.flatnonzero(is_new), self._encode_distinct(pre_tokens.where(is_new))
+
+        sizes = rows[:, _SIZE_WORD].astype(np.int64)
+        sizes[new] = fresh.sizes
+        first_ids = _SLOT_WORDS * np.arange(len(rows)) + _SIZE_WORD + 1
+        ids = rows.take(ranges(first_ids, sizes), mode="clip")
+        starts = bounds_of(sizes)
+        ids[ranges(starts[new], fresh.sizes)] = fresh.ids
+
+        is_short = pre_tokens.ends[new] - pre_tokens.starts[new] <= _KEY_BYTES
+        kept = new[is_short & (fresh.sizes < _SLOT_WORDS - _SIZE_WORD)]
+        held[:3, kept], rows[kept, _SIZE_WORD] = [key[kept] for key in keys], sizes[kept]
+        rows.put(ranges(first_ids[kept], sizes[kept]), ids[ranges(starts[kept], sizes[kept])])
+        self._memo[slots[kept]] = rows[kept]
+        return Encoded(ids, sizes)
+
+    @cached_property
+    def _memo(self) -> np.ndarray:
+        return np.zeros((_MEMO_SLOTS, _SLOT_WORDS), ID_TYPE)
+
+    def _encode_distinct(self, pre_tokens: Words) -> Encoded:
+        coded = pre_tokens.to_arrow().dictionary_encode()
+        distinct = [word.decode(errors="replace") for word in coded.dictionary.to_pylist()]
+        (ids, sizes), uses = self.encode_each(distinct), coded.indices.to_numpy()
+        return Encoded(ids[ranges(bounds_of(sizes)[uses], sizes[uses])], sizes[uses])
 
     def _finest_safe_cut(self) -> Callable[[Texts], Words]:
         """The first cut that splits no vocabulary entry and changes the ids of no trial text."""
@@ -72,8 +98,8 @@ class Tokenizer(ABC):
         texts, expected = Texts.from_bytes([t.encode() for t in trials]), self.encode_each(trials)
         for cut in (Texts.words, partial(_at_spaces, dropped=1), partial(_at_spaces, dropped=0)):
             words = cut(texts)
-            ids = self.encode_each([word.decode() for word in words.to_arrow().to_pylist()])
-            if [b"".join(ids[first:last]) for first, last in pairwise(words.bounds)] == expected:
+            ids, sizes = self._encode_distinct(words)
+            if all(map(np.array_equal, expected, (ids, sums(sizes, words.bounds)))):
                 return cut
         return _uncut
 
@@ -83,9 +109,10 @@ class _SentencePieceModel(Tokenizer):
     def _library(self) -> sentencepiece.SentencePieceProcessor:
         return sentencepiece.SentencePieceProcessor(model_proto=self._content)
 
-    def encode_each(self, texts: list[str]) -> list[bytes]:
+    def encode_each(self, texts: list[str]) -> Encoded:
         encoded = self._library.encode(texts, num_threads=1) if texts else []
-        return [np.array(ids, ID_TYPE).tobytes() for ids in encoded]
+        ids = np.fromiter(chain.from_iterable(encoded), ID_TYPE)
+        return Encoded(ids, np.fromiter(map(len, encoded), np.int64))
 
     def vocabulary_strings(self) -> list[str]:
         pieces = map(self._library.id_to_piece, range(self._library.vocab_size()))
@@ -102,15 +129,14 @@ class _TokenizersJson(Tokenizer):
         library.no_padding()
         return library
 
-    def encode_each(self, texts: list[str]) -> list[bytes]:
-        encoded = []
+    def encode_each(self, texts: list[str]) -> Encoded:
+        ids, sizes = [], np.zeros(len(texts), np.int64)
         for first in range(0, len(texts), self._TEXTS_PER_CALL):
-            some = texts[first : first + self._TEXTS_PER_CALL]
-            result = self._library.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(result.ids, ID_TYPE).tobytes()
-            bounds = np.searchsorted(result.word_ids, np.arange(len(some) + 1)) * ID_TYPE.itemsize
-            encoded += [ids[start:end] for start, end in pairwise(bounds.tolist())]
-        return encoded
+            some = slice(first, first + self._TEXTS_PER_CALL)
+            found = self._library.encode(texts[some], is_pretokenized=True, add_special_tokens=False)
+            ids += found.ids
+            np.add.at(sizes[some], np.array(found.word_ids, np.int64), 1)
+        return Encoded(np.array(ids, ID_TYPE), sizes)
 
     def vocabulary_strings(self) -> list[str]:
         word_end = getattr(self._library.model, "end_of_word_suffix", None) or ""
@@ -130,6 +156,17 @@ def load_tokenizer(spark: SparkSession, path: str) -> Tokenizer:
     return kind(folder.read(name))
 
 
+def _memo_keys(words: Words) -> tuple[list[np.ndarray], np.ndarray]:
+    """Each word as three integers, the last topped by its length plus one; and its slot."""
+    data = words.data + bytes(_KEY_BYTES)
+    sizes = np.minimum(words.ends - words.starts, _KEY_BYTES + 1)
+    in_key = np.minimum(sizes, _KEY_BYTES)
+    keys = [leading_bytes(data, words.starts + at, in_key - at) for at in (0, 8, 16)]
+    keys[2] |= (sizes + 1).view(np.uint64) << 56
+    slots = mixed(keys[0] + mixed(keys[1] + 3 * keys[2])) % _MEMO_SLOTS
+    return keys, slots.view(np.int64)
+
+
 def _at_spaces(texts: Texts, dropped: int) -> Words:
     """Cut before each space that follows a visible character and is not the end of its text.
 

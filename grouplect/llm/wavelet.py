@@ -3,6 +3,7 @@
 import struct
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import product
 
 import numpy as np
 import zstandard
@@ -12,6 +13,9 @@ from grouplect.llm.arrays import bounds_of
 _MAGIC = b"TOKENWM1"
 _HEADER = struct.Struct("<8s4q")
 
+# Ids that are reordered at once, few enough for the processor's cache.
+_IDS_AT_ONCE = 1 << 15
+
 
 class BitPlane:
     """Bits in 64-bit words. The directory for rank and select is built on first use, not stored."""
@@ -71,7 +75,8 @@ class WaveletMatrix:
         for shift in reversed(range(largest.bit_length())):
             bits = (ids & (1 << shift)) != 0
             planes.append(BitPlane.of(bits))
-            ids = np.concatenate([ids.compress(~bits), ids.compress(bits)])
+            sides = product((~bits, bits), _stretches(len(ids)))
+            ids = np.concatenate([ids[part].compress(side[part]) for side, part in sides])
         return cls(planes)
 
     def __len__(self) -> int:
@@ -109,8 +114,10 @@ class WaveletMatrix:
         ids = np.zeros(len(self), np.min_scalar_type((1 << len(self.planes)) - 1))
         for shift, plane in enumerate(reversed(self.planes)):
             bits, above = plane.unpacked(), np.empty_like(ids)
-            above[np.flatnonzero(~bits)] = ids[: plane.n_zeros]
-            above[np.flatnonzero(bits)] = ids[plane.n_zeros :] | (1 << shift)
+            ids[plane.n_zeros :] |= 1 << shift
+            for side, part in product((~bits, bits), _stretches(len(self))):
+                (places,) = side[part].nonzero()
+                above[part][places], ids = ids[: len(places)], ids[len(places) :]
             ids = above
         return ids
 
@@ -148,3 +155,7 @@ class Shard:
         doc_ids, sizes, words = np.split(body, np.cumsum([n_documents - n_unnamed, n_documents]))
         planes = [BitPlane(row, n_tokens) for row in words.view("<u8").reshape(n_planes, -1)]
         return cls([None] * n_unnamed + doc_ids.tolist(), bounds_of(sizes), WaveletMatrix(planes))
+
+
+def _stretches(size: int) -> list[slice]:
+    return [slice(start, start + _IDS_AT_ONCE) for start in range(0, size + 1, _IDS_AT_ONCE)]
