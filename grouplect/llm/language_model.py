@@ -32,8 +32,8 @@ _END_WORD = b""
 _TOKENS_AT_ONCE = 1 << 20
 
 _PARTIAL_SCORES = (
-    "doc_id BIGINT, n_tokens BIGINT, log_counts DOUBLE, gain DOUBLE, depth BIGINT, "
-    "rare_words ARRAY<BINARY>"
+    "doc_id BIGINT, n_tokens BIGINT, n_listed BIGINT, log_counts DOUBLE, gain DOUBLE, "
+    "depth BIGINT, rare_words ARRAY<BINARY>"
 )
 
 
@@ -113,8 +113,7 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     base_score = F.col("log_counts") + F.col("due") - F.col("n_tokens") * log_total
     score = base_score + F.col("gain")
     return (
-        scored.withColumn("n_listed", F.col("n_tokens") - F.size("rare_words"))
-        .join(known, "row", "left")
+        scored.join(known, "row", "left")
         .fillna(0, ["n_rare_known", "due"])
         .select(
             "doc_id",
@@ -193,11 +192,12 @@ def _unpacked(column: pa.Array | pa.ChunkedArray, kind: type) -> np.ndarray:
 def _score(batch: pa.RecordBatch, alphabet: pa.Array, tree: SuffixTree) -> Columns:
     symbols, bounds, rare_words = _symbols(batch["text"], alphabet)
     gains, depths = tree.log_gains(symbols.astype(np.int64))
-    log_counts = np.log10(np.append(tree.levels[0].counts, 0) + PSEUDO_COUNT)[symbols]
+    counts = np.append(tree.levels[0].counts, 0)[symbols]
     return (
         batch["doc_id"],
         np.diff(bounds),
-        np.add.reduceat(log_counts, bounds[:-1]),
+        sums(counts > 0, bounds),
+        np.add.reduceat(np.log10(counts + PSEUDO_COUNT), bounds[:-1]),
         np.add.reduceat(gains, bounds[:-1]),
         sums(depths, bounds),
         pa.ListArray.from_arrays(bounds_of(symbols == RARE)[bounds], rare_words.cast(pa.binary())),
