@@ -1,32 +1,29 @@
 """Learning the user groups from word use, without labels."""
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import Normalizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grouplect.defaults import MIN_USERS
-from grouplect.learning.features import TokenSpace
-from grouplect.operators.vocabulary import author_tokens, frequent_tokens, users_per_token
-from grouplect.storage.scratch import materialize
+from grouplect.learning.k_means import author_cells, fit_centres, nearest_centres
+from grouplect.operators.vocabulary import author_tokens, frequent_mentions
 
 
 def cluster_users(
-    posts: DataFrame, n_groups: int = 7, min_users: int = MIN_USERS, seed: int = 0
+    posts: DataFrame,
+    n_groups: int = 7,
+    min_users: int = MIN_USERS,
+    tolerance: float = 1e-3,
+    seed: int = 0,
 ) -> DataFrame:
     """A membership for the authors who used a frequent token: ``user_id``, ``group_id``.
 
     An author is the set of frequent tokens they used, as a vector of length 1, so that wordy
-    and terse authors compare fairly. The groups are the k-means clusters of these vectors.
+    and terse authors compare fairly. The groups are the k-means clusters of these vectors. They
+    are final once neither moving authors nor splitting and merging clusters cuts the summed
+    squared distance by more than ``tolerance`` of it.
     """
-    mentions = materialize(author_tokens(posts), "mentions")
-    space = TokenSpace.of(frequent_tokens(users_per_token(mentions), min_users))
-    if space.size == 0:
-        return mentions.limit(0).select("user_id", F.lit(0).alias("group_id"))
-
-    vectors = space.author_vectors(mentions.withColumn("weight", F.lit(1)))
-    unit_vectors = Normalizer(inputCol="features", outputCol="unit").transform(
-        materialize(vectors, "author-vectors")
-    )
-    k_means = KMeans(featuresCol="unit", predictionCol="group_id", k=n_groups, seed=seed, tol=1e-3)
-    return k_means.fit(unit_vectors).transform(unit_vectors).select("user_id", "group_id")
+    cells = author_cells(frequent_mentions(author_tokens(posts), min_users))
+    if cells.isEmpty():
+        return cells.select("user_id", F.lit(0).alias("group_id"))
+    centres = fit_centres(cells, n_groups, tolerance, seed)
+    return nearest_centres(cells, centres).toDF("user_id", "group_id")

@@ -1,16 +1,19 @@
-"""Learning tone from emoticons, to score the many posts that have none."""
+"""Learning tone from emoticons, to score the many posts that have none.
+
+The model is naive Bayes as a table of ``token`` and ``log_odds`` that is joined on the token, so
+it grows with the vocabulary. The odds before any word are those of the token ``PRIOR``.
+"""
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grouplect.functions.scores import HAPPY, HAPPY_TOKENS, SAD, SAD_TOKENS, author_fold, tone_label
-from grouplect.learning.features import MAX_FEATURES
+from grouplect.learning.group_classifier import PRIOR
+from grouplect.operators.relational import with_totals
 from grouplect.operators.text import tokenize_posts
 
+_TONES = {"happy": HAPPY, "sad": SAD}
+
 
 def tone_examples(posts: DataFrame, n_folds: int = 5) -> DataFrame:
     """Per post: its emoticon ``label`` or null, ``held_out``, and its other ``tokens``.
@@ -27,20 +30,31 @@ def tone_examples(posts: DataFrame, n_folds: int = 5) -> DataFrame:
     )
 
 
-def train_tone_model(examples: DataFrame) -> PipelineModel:
-    """Fit naive Bayes on hashed tokens, in one pass over the labelled examples not held out.
-
-    One wordless post of each tone is added, which keeps the model defined on any input.
-    """
-    neutral = examples.sparkSession.range(1).select(
-        F.explode(F.lit([SAD, HAPPY])).alias("label"), F.array().alias("tokens")
+def train_tone_model(examples: DataFrame) -> DataFrame:
+    """Count the labelled examples that are not held out, with add-one smoothing."""
+    counts = (
+        _token_rows(examples.where("label IS NOT NULL AND NOT held_out"))
+        .groupBy("token")
+        .agg(*[(F.count_if(F.col("label") == label) + 1).alias(n) for n, label in _TONES.items()])
+    )
+    is_word = F.col("token") != PRIOR
+    balance = [F.sum(F.when(is_word, F.col(name))) for name in _TONES]
+    odds = F.col("happy") / F.col("sad") / F.when(is_word, F.col("balance")).otherwise(1)
+    balanced = with_totals(counts, counts.agg(F.try_divide(*balance).alias("balance")))
+    # Decimals add up to the same value in any order, so equal posts get equal scores.
+    return balanced.select("token", F.log(odds).cast("decimal(8, 6)").alias("log_odds"))
+
+
+def score_tone(examples: DataFrame, model: DataFrame) -> DataFrame:
+    """Replace ``tokens`` by ``score``, the probability of a happy post. New tokens are neutral."""
+    log_odds = F.coalesce(F.sum("log_odds").cast("double"), F.lit(0.0))
+    return (
+        _token_rows(examples)
+        .join(model, "token", "left")
+        .groupBy(examples.drop("tokens").columns)
+        .agg((1 / (1 + F.exp(-log_odds))).alias("score"))
     )
-    labelled = examples.where("label IS NOT NULL AND NOT held_out").select("label", "tokens")
-    hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=MAX_FEATURES)
-    return Pipeline(stages=[hashing, NaiveBayes()]).fit(labelled.unionByName(neutral))
 
 
-def score_tone(examples: DataFrame, model: PipelineModel) -> DataFrame:
-    """Replace ``tokens`` by ``score``, the probability that the post is happy."""
-    score = vector_to_array("probability")[HAPPY].alias("score")
-    return model.transform(examples).select(*examples.drop("tokens").columns, score)
+def _token_rows(examples: DataFrame) -> DataFrame:
+    return examples.withColumn("token", F.explode(F.array_append("tokens", PRIOR))).drop("tokens")
