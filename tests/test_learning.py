@@ -4,18 +4,21 @@ import math
 import random
 import zlib
 from collections import Counter, defaultdict
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pytest
-from pyspark.ml import PipelineModel
 
-from grouplect.learning import group_classifier, tone
-from grouplect.learning.features import TokenSpace
+from grouplect.learning import group_classifier, lookalikes, tone
+from grouplect.learning.clustering import cluster_users
 from grouplect.learning.lookalikes import lookalike_members
 from grouplect.learning.token_vectors import keyword_neighbours, token_vectors
 from grouplect.learning.topics import group_topics
+from grouplect.operators.vocabulary import author_tokens
 from grouplect.plans import learning
+from grouplect.sources.capture import Capture
 from grouplect.sources.lookups import load_membership
+from grouplect.storage.scratch import materialize
 from tests import brute_force
 from tests.captures import sql_rows
 from tests.helpers import (
@@ -96,7 +99,11 @@ def test_clusters_are_stable_and_tighter_than_the_membership(spark, capture, tmp
     assert list(users) == sorted(u for u, tokens in vocabularies.items() if tokens & set(features))
     assert set(clusters) <= set(range(7))
     assert rows(load_membership(spark, f"{tmp_path}/membership.parquet")) == found
+    assert_tighter(found, vocabularies, features, members)
 
+
+def assert_tighter(found, vocabularies, features, members):
+    users, clusters = zip(*found)
     vectors = np.array([[token in vocabularies[u] for token in features] for u in users], float)
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
 
@@ -109,15 +116,25 @@ def test_clusters_are_stable_and_tighter_than_the_membership(spark, capture, tmp
     own, nearest = own_and_nearest_distance(clusters)
     assert np.mean(own <= nearest + 1e-12) >= 0.95
     assert own.sum() <= own_and_nearest_distance([members.get(u, 7) for u in users])[0].sum()
+    assert len(set(zip(map(bytes, vectors), clusters))) == len(set(map(bytes, vectors)))
 
 
-def test_a_large_vocabulary_shares_features_without_losing_weight(spark):
-    cells = [("u", token, 2) for token in words("w", 50)]
-    weights = table(spark, cells, "user_id STRING, token STRING, weight INT")
-    for max_features, size in [(100, 50), (8, 8)]:
-        space = TokenSpace.of(weights.select("token"), max_features)
-        vector = space.author_vectors(weights).first().features
-        assert (vector.size, vector.values.sum()) == (size, 100)
+def test_clusters_are_as_tight_as_planted_groups_of_uneven_size(spark):
+    sizes = [1200, 900, 600, 400, 300, 300, 300]
+    members = {f"{group}-{i}": group for group, size in enumerate(sizes) for i in range(size)}
+
+    def check(seed):
+        rng = random.Random(seed)
+        vocabularies = {
+            user: rng.sample(words(f"g{group}x", 10), 5) + rng.sample(words("s", 20), 4)
+            for user, group in members.items()
+        }
+        posts = posts_table(spark, [(u, " ".join(tokens)) for u, tokens in vocabularies.items()])
+        features = sorted(set().union(*vocabularies.values()))
+        assert_tighter(rows(cluster_users(posts)), vocabularies, features, members)
+
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(check, range(3)))
 
 
 def assert_good_lookalikes(found, vocabularies, members):
@@ -160,6 +177,16 @@ def test_lookalikes_among_crowds_of_copies(spark):
     assert_good_lookalikes(found, {u: set(tokens) for u, tokens in vocabularies.items()}, members)
 
 
+def test_every_near_copy_is_indexed_in_every_band(spark):
+    posts = posts_table(spark, [(str(i), " ".join([*words("s", 20), f"o{i}"])) for i in range(300)])
+    signed = lookalikes._signatures(author_tokens(posts)).dropDuplicates(["fingerprint"])
+    members = materialize(signed.withColumnRenamed("user_id", "member_id"), "members")
+    entries = [entry for level in lookalikes._index(members) for entry in rows(level)]
+    per_member = Counter(member for _, member in entries)
+    assert len(per_member) == members.count() and min(per_member.values()) >= 24
+    assert max(Counter(bucket for bucket, _ in entries).values()) <= 8
+
+
 def test_tone_model_ranks_held_out_posts(spark, sample_capture, tmp_path):
     scored = rows(learning.post_tone_model(spark, sample_capture, str(tmp_path)))
     posts = sql_rows("parse_posts", sample_capture)
@@ -172,7 +199,7 @@ def test_tone_model_ranks_held_out_posts(spark, sample_capture, tmp_path):
     assert min(len(happy), len(sad)) >= 50
     assert np.mean(np.sign(happy[:, None] - sad) + 1) / 2 >= 0.8
 
-    saved = PipelineModel.load(f"{tmp_path}/tone_model")
+    saved = spark.read.parquet(f"{tmp_path}/tone_model")
     _, user, text = posts[0]
     rescored = tone.score_tone(tone.tone_examples(posts_table(spark, [(user, text)])), saved)
     assert rescored.first().score == scored[0][3]
@@ -202,6 +229,17 @@ def test_topics_recover_planted_vocabularies(spark):
         assert len(leading.top_tokens) == 10 and set(leading.top_tokens) <= set(theme)
 
 
+def test_topics_of_a_capture_count_every_author(spark, sample_capture):
+    vocabularies, members = vocabularies_and_members(sample_capture)
+    found = learning.group_topics(spark, sample_capture).collect()
+    for group, size in Counter(members.get(user, 7) for user in vocabularies).items():
+        mixture = [row for row in found if row.group_id == group]
+        assert [row.n_authors for row in mixture] == [size] * 7
+        assert sum(row.weight for row in mixture) == pytest.approx(1)
+    assert len({tuple(row.top_tokens) for row in found}) == 7
+    assert {t for row in found for t in row.top_tokens} <= set(brute_force.frequent(vocabularies, 10))
+
+
 def test_token_vectors_hold_positive_mutual_information(spark):
     rng = random.Random(4)
     vocabulary = words("w", 30)
@@ -244,6 +282,22 @@ def test_a_nickname_is_the_nearest_neighbour(spark):
     ]
 
 
+def test_neighbours_in_a_capture_have_the_highest_cosines(spark, sample_capture):
+    vectors = defaultdict(dict)
+    for token, context, weight in rows(token_vectors(Capture(spark, sample_capture).posts())):
+        vectors[token][context] = weight
+
+    def cosine(one, other):
+        return sum(weight * vectors[one].get(key, 0) for key, weight in vectors[other].items())
+
+    found = rows(learning.keyword_neighbours(spark, sample_capture))
+    keywords = {keyword for _, keyword, *_ in found}
+    ranked = {k: sorted(cosine(k, other) for other in vectors if other != k) for k in keywords}
+    assert found
+    for _, keyword, rank, token, reported in found:
+        assert cosine(keyword, token) == pytest.approx(reported, abs=1e-6) == ranked[keyword][-rank]
+
+
 @pytest.mark.parametrize(
     "query",
     [
