@@ -1,8 +1,8 @@
 """Finding the targets' keywords inside tokens.
 
-A token matches a keyword that it contains as a literal, case-sensitive substring. A short list
-of keywords is compiled into the plan, which needs neither a join nor a shuffle. A long one is
-matched by an equi-join on each keyword's leading bytes. The results are the same.
+A token matches a keyword that it contains as a literal, case-sensitive substring. The keywords are
+a setting of the analysis and do not grow with the feed, so they are compiled into the plan, which
+needs neither a join nor a shuffle. A list too large for that fails the query.
 """
 
 import json
@@ -12,39 +12,17 @@ from pyspark.sql import functions as F
 
 from grouplect.operators.relational import with_computed
 
-MAX_INLINE_KEYWORDS = 256
+MAX_KEYWORDS = 100_000
 
-_ANCHOR_BYTES = 4
 
-
-def with_keyword_matches(
-    rows: DataFrame, targets: DataFrame, max_inline: int = MAX_INLINE_KEYWORDS
-) -> DataFrame:
+def with_keyword_matches(rows: DataFrame, targets: DataFrame) -> DataFrame:
     """Repeat each row for every distinct ``target_name`` and ``keyword`` its ``token`` matches."""
-    keywords = _short_list(targets, max_inline)
-    if keywords is None:
-        return _join_on_anchors(rows, targets)
-    return rows.select("*", F.inline(_contained_in(F.col("token"), keywords)))
-
+    return rows.select("*", F.inline(_contained_in(F.col("token"), _keywords(targets))))
 
-def with_named_targets(
-    tokenized: DataFrame, targets: DataFrame, max_inline: int = MAX_INLINE_KEYWORDS
-) -> DataFrame:
-    """Add ``target_names``, the distinct targets that one of a post's ``tokens`` matches.
 
-    Posts are told apart by ``line_id``.
-    """
-    keywords = _short_list(targets, max_inline)
-    if keywords is None:
-        tokens = tokenized.select("line_id", F.explode(F.array_distinct("tokens")).alias("token"))
-        named = (
-            _join_on_anchors(tokens, targets)
-            .groupBy("line_id")
-            .agg(F.collect_set("target_name").alias("target_names"))
-        )
-        return tokenized.join(named, "line_id", "left").select(
-            *tokenized.columns, F.coalesce("target_names", F.array()).alias("target_names")
-        )
+def with_named_targets(tokenized: DataFrame, targets: DataFrame) -> DataFrame:
+    """Add ``target_names``, the distinct targets that one of a post's ``tokens`` matches."""
+    keywords = _keywords(targets)
     joined = with_computed(tokenized, "joined", F.array_join("tokens", _separator(keywords)))
     names = F.array_distinct(_contained_in(F.col("joined"), keywords)["target_name"])
     return joined.select(
@@ -53,10 +31,11 @@ def with_named_targets(
     )
 
 
-def _short_list(targets: DataFrame, limit: int) -> list[dict[str, str]] | None:
-    """The distinct rows of the targets, or None if there are too many to compile in."""
-    head = targets.select("target_name", "keyword").limit(limit + 1).collect()
-    return [row.asDict() for row in sorted(set(head))] if len(head) <= limit else None
+def _keywords(targets: DataFrame) -> list[dict[str, str]]:
+    listed = targets.select("target_name", "keyword").limit(MAX_KEYWORDS + 1).collect()
+    if len(listed) > MAX_KEYWORDS:
+        raise ValueError(f"The targets may have at most {MAX_KEYWORDS} keywords")
+    return [row.asDict() for row in sorted(set(listed))]
 
 
 def _contained_in(text: Column, keywords: list[dict[str, str]]) -> Column:
@@ -69,25 +48,3 @@ def _separator(keywords: list[dict[str, str]]) -> str:
     """A character that is in no keyword, so that no match can run from one token into the next."""
     taken = {character for entry in keywords for character in entry["keyword"]}
     return min({chr(point) for point in range(32, 33 + len(taken))} - taken)
-
-
-def _join_on_anchors(rows: DataFrame, targets: DataFrame) -> DataFrame:
-    """Join the short byte runs of each token to the keywords that start with them, then verify."""
-    anchor = F.substring(F.col("keyword").cast("binary"), 1, _ANCHOR_BYTES)
-    keywords = targets.select("target_name", "keyword").distinct()
-    widths = keywords.agg(F.collect_set(F.length(anchor))).scalar()
-
-    token = F.col("token").cast("binary")
-
-    def runs_of(width: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.length(token) + 1)
-        return F.transform(starts, lambda start: F.hex(F.substring(token, start, width)))
-
-    runs = F.array_distinct(F.flatten(F.transform("widths", runs_of)))
-    return (
-        rows.withColumn("widths", widths)
-        .select(*rows.columns, F.explode(runs).alias("anchor"))
-        .join(keywords.withColumn("anchor", F.hex(anchor)), "anchor")
-        .where(F.col("token").contains(F.col("keyword")))
-        .select(*rows.columns, "target_name", "keyword")
-    )

@@ -51,15 +51,15 @@ def test_pages_are_small_and_add_up_to_the_index(spark, odd_capture):
     assert whole == sql_rows("token_user_index", odd_capture)
 
 
-@pytest.mark.parametrize("max_inline", [0, 100], ids=["joined", "inline"])
-def test_keywords_match_as_literal_substrings(spark, max_inline):
+@pytest.mark.parametrize("n_more", [0, 3000])
+def test_keywords_match_as_literal_substrings(spark, n_more):
     literals = '|a|ada|adams|Ada|a.a|a_a|%|é|😀|a b|e a| |!"'.split("|")
     pairs = [(f"target {word}", word) for word in literals] + [("both", "ada"), ("both", "é")] * 2
     texts = ["", "Canada adaada", "a_a", "vote ada", "<a b>", "é😀 %", "http://x.example/Ada", '! "']
-    targets = targets_table(spark, pairs)
-    tokenized = tokenize_posts(posts_table(spark, [("u", text) for text in texts]))
+    targets = targets_table(spark, pairs + [("other", f"word{i}") for i in range(n_more)])
+    tokenized = tokenize_posts(posts_table(spark, [("u", text) for text in texts]).select("text"))
 
-    tagged = keywords.with_named_targets(tokenized, targets, max_inline)
+    tagged = keywords.with_named_targets(tokenized, targets)
     named = rows(tagged, "tokens", "target_names")
     assert len(named) == len(texts)
     for tokens, names in named:
@@ -67,7 +67,7 @@ def test_keywords_match_as_literal_substrings(spark, max_inline):
 
     tokens = tokenized.selectExpr("explode(tokens) AS token").distinct()
     expected = {(t, name, word) for (t,) in rows(tokens) for name, word in pairs if word in t}
-    assert rows(keywords.with_keyword_matches(tokens, targets, max_inline)) == sorted(expected)
+    assert rows(keywords.with_keyword_matches(tokens, targets)) == sorted(expected)
 
 
 def test_pairs_of_a_long_post_are_all_counted_once(spark):
