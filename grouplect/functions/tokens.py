@@ -34,16 +34,31 @@ TOKEN_CLASSES = {
 # one by one. No class could split a run of ASCII letters that ends at one of these characters.
 _PLAIN_WORD = r"\p{Alpha}+(?=[ .,!?])"
 
-# Inside a run of # or <, a hashtag or tag has just failed to match and would fail again. Trying
-# it at every character would take quadratic time.
-_INSIDE_RUN = "(?<=#)#|(?<=<<)<(?=<)"
+# Inside a run of #, a hashtag has just failed to match and would fail again. Trying it at every
+# character would take quadratic time.
+_INSIDE_RUN = "(?<=#)#"
 
 _TOKEN = f"(?! )(?:{'|'.join([_PLAIN_WORD, _INSIDE_RUN, *TOKEN_CLASSES.values()])})"
 
+# So would trying a tag at every < that no > follows. The first tag that never closes takes the
+# rest of the text instead, which is then split without that class.
+_TOKEN_OR_REST = "|".join([_INSIDE_RUN, *(TOKEN_CLASSES | {"tag": "<[^>]+>?"}).values()])
+_TOKEN_BUT_TAG = "|".join([_INSIDE_RUN, *(TOKEN_CLASSES | {"tag": "(?!)"}).values()])
+
 
 def split_text(text: Column) -> Column:
     """The text's tokens in order, with their case kept."""
-    return F.regexp_extract_all(text, F.lit(_TOKEN), 0)
+
+    def matches(whole: Column, pattern: str) -> Column:
+        return F.regexp_extract_all(whole, F.lit(pattern), 0)
+
+    def finished(token: Column) -> Column:
+        is_rest = token.startswith("<") & ~token.contains(">")
+        return F.when(is_rest, matches(token, _TOKEN_BUT_TAG)).otherwise(F.array(token))
+
+    has_open_tag = text.contains("<") & F.substring_index(text, ">", -1).contains("<")
+    in_two_steps = F.flatten(F.transform(matches(text, _TOKEN_OR_REST), finished))
+    return F.when(has_open_tag, in_two_steps).otherwise(matches(text, _TOKEN))
 
 
 def token_class(token: Column) -> Column:

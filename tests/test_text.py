@@ -110,6 +110,11 @@ def test_tokens_and_classes_of_random_text_follow_the_grammar(spark):
     assert rows(text.split_tokens(keyed_by_text(spark, texts)).drop("line_id")) == sorted(expected)
 
 
+def test_scattered_unclosed_tags_take_linear_time(spark):
+    (tokens,) = text.tokenize_posts(keyed_by_text(spark, ["<b>" + "< a" * 300_000])).first()[2:]
+    assert tokens == ["<b>", *["<", "a"] * 300_000]
+
+
 def test_entities(spark):
     named = {f"&{name};": chr(point) for name, point in name2codepoint.items() if name != "amp"}
     expected = ENTITIES | named
