@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grouplect.defaults import DEFAULT_GROUP
-from grouplect.operators.relational import with_totals
+from grouplect.operators.relational import with_computed, with_totals
 
 
 def assign_groups(
@@ -19,6 +19,18 @@ def assign_groups(
     return rows.join(membership, "user_id", "left").select(*rows.columns, group_id)
 
 
+def label_posts(
+    posts: DataFrame, membership: DataFrame, default_group: int = DEFAULT_GROUP
+) -> DataFrame:
+    """``assign_groups`` for rows that are then aggregated by author and something else.
+
+    Spark would keep the join's partitioning for that aggregation, and so leave all posts of a busy
+    author in one task. Recomputing the key frees it to split them.
+    """
+    labelled = assign_groups(posts, membership, default_group)
+    return with_computed(labelled, "user_id", F.col("user_id"))
+
+
 def mapped_posts(posts: DataFrame, membership: DataFrame) -> DataFrame:
     """The posts of members, with their ``group_id``."""
     return posts.join(membership, "user_id").select(*posts.columns, "group_id")

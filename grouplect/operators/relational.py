@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,12 +34,41 @@ def skew_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner")
     return with_computed(joined, key, F.col(key))
 
 
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """An equi-join that splits every key by another column, without adaptive execution.
+
+    The lookup is repeated only for the salts in use. Pass stored rows, as they are read twice.
+    """
+    salted = rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), 8 * shuffle_partitions(rows)))
+    answers = salted.select(key, "salt").distinct().join(lookup, key)
+    return salted.join(answers, [key, "salt"], how).drop("salt")
+
+
 def sum_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per key, with every other column added up under its own name."""
     sums = [F.sum(name).alias(name) for name in rows.columns if name not in keys]
     return rows.groupBy(*keys).agg(*sums)
 
 
+def sorted_lists(rows: DataFrame, key: str, value: str) -> DataFrame:
+    """Per key: its non-null values in order, and their number.
+
+    The rows are cut into ranges of equal size, so a long list is sorted in stretches by many
+    tasks. The task that builds its row only lays those stretches end to end.
+    """
+    in_order = F.sort_array(F.collect_list(F.struct("stretch", "values")))["values"]
+    return (
+        rows.repartitionByRange(key, value)
+        .withColumn("stretch", F.spark_partition_id())
+        .groupBy(key, "stretch")
+        .agg(F.sort_array(F.collect_list(value)).alias("values"))
+        .groupBy(key)
+        .agg(F.flatten(in_order), F.sum(F.size("values")))
+    )
+
+
 def top_k(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:
     """The first ``k`` rows of each key, numbered from 1 in ``rank``.
 
@@ -68,6 +98,18 @@ def for_each(rows: DataFrame, axis: DataFrame) -> DataFrame:
     return rows.withColumn("axis", whole_axis).select(*rows.columns, F.inline("axis"))
 
 
+def in_equal_stretches(rows: DataFrame, order: str, n_stretches: int | None = None) -> DataFrame:
+    """Add ``stretch``, which rises with a numeric column and is cut at that column's quantiles."""
+    n_stretches = n_stretches or 4 * shuffle_partitions(rows)
+    fractions = [cut / n_stretches for cut in range(1, n_stretches)]
+    cuts = fractions and rows.approxQuantile(order, fractions, 0.5 / n_stretches)
+    if not cuts:
+        return rows.withColumn("stretch", F.lit(0))
+    splits = [float("-inf"), *sorted(set(cuts)), float("inf")]
+    cut = Bucketizer(splits=splits, inputCol=order, outputCol="stretch").transform(rows)
+    return cut.withColumn("stretch", F.col("stretch").cast("int"))
+
+
 def with_running_max(
     rows: DataFrame, name: str, value: str, order: str, block: str, by: Sequence[str] = ()
 ) -> DataFrame:

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from grouplect.defaults import DEFAULT_GROUP, MIN_USERS, TOP_OVERALL
-from grouplect.operators.groups import assign_groups
-from grouplect.operators.relational import skew_join, with_totals
+from grouplect.operators.groups import label_posts
+from grouplect.operators.relational import skew_join, sorted_lists, with_totals
 from grouplect.operators.text import token_rows, tokenize_posts
 
 
@@ -31,24 +31,20 @@ def user_mentions(
     by: Sequence[str] = (),
     with_marker: bool = False,
 ) -> DataFrame:
-    """``author_tokens`` with the author's ``group_id``."""
-    return assign_groups(author_tokens(posts, by, with_marker), membership, default_group)
+    """``author_tokens`` with the author's ``group_id``.
 
+    The group is joined to the posts, which are far fewer than their tokens. The mentions are
+    then shuffled only once, and a filter on the group spares the tokenizing of all other posts.
+    """
+    labelled = label_posts(posts, membership, default_group)
+    mentions = author_tokens(labelled, [*by, "group_id"], with_marker)
+    return mentions.select(*by, "user_id", "token", "group_id")
 
-def user_vocabulary(posts: DataFrame) -> DataFrame:
-    """Per author, wordless ones included: the sorted ``tokens`` ever used, and ``n_tokens``.
 
-    Repeats are removed across the cluster first, so an author's task receives no more than the
-    row it has to build.
-    """
-    return (
-        author_tokens(posts, with_marker=True)
-        .groupBy("user_id")
-        .agg(
-            F.sort_array(F.collect_list("token")).alias("tokens"),
-            F.count("token").alias("n_tokens"),
-        )
-    )
+def user_vocabulary(posts: DataFrame) -> DataFrame:
+    """Per author, wordless ones included: the sorted ``tokens`` ever used, and ``n_tokens``."""
+    vocabularies = sorted_lists(author_tokens(posts, with_marker=True), "user_id", "token")
+    return vocabularies.toDF("user_id", "tokens", "n_tokens")
 
 
 def users_per_token(mentions: DataFrame) -> DataFrame:
@@ -138,15 +134,13 @@ def token_occurrences(posts: DataFrame) -> DataFrame:
     )
 
 
-def token_user_index(mentions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Per token and key ``by``: the sorted ``user_ids`` of its authors, and ``n_users``.
+def token_user_index(mentions: DataFrame) -> DataFrame:
+    """Per token: the sorted ``user_ids`` of its authors, and ``n_users``.
 
     Every list has to fit in one row. For feeds where a stop word's does not, use
     ``token_user_pages``.
     """
-    return mentions.groupBy("token", *by).agg(
-        F.sort_array(F.collect_list("user_id")).alias("user_ids"), F.count("*").alias("n_users")
-    )
+    return sorted_lists(mentions, "token", "user_id").toDF("token", "user_ids", "n_users")
 
 
 def token_user_pages(mentions: DataFrame, page_size: int = 1000) -> DataFrame:
@@ -159,4 +153,6 @@ def token_user_pages(mentions: DataFrame, page_size: int = 1000) -> DataFrame:
     paged = skew_join(mentions, long_lists, "token", "left").withColumn(
         "page", F.pmod(F.xxhash64("user_id"), n_pages).cast("int")
     )
-    return token_user_index(paged, by=["page"])
+    return paged.groupBy("token", "page").agg(
+        F.sort_array(F.collect_list("user_id")).alias("user_ids"), F.count("*").alias("n_users")
+    )

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from grouplect.operators.groups import assign_groups
-from grouplect.operators.relational import skew_join
+from grouplect.operators.relational import salted_join, skew_join, sorted_lists
 from grouplect.plans.catalog import QUERIES
 from grouplect.sources.capture import Capture
 
@@ -104,3 +104,30 @@ def test_a_join_between_aggregations_on_its_key_is_split_too(skewed_posts):
     mismatches = per_author.where("n != count")
     assert "skew=true" in executed_plan(mismatches)
     assert mismatches.isEmpty()
+
+
+def test_a_salted_join_splits_a_bot_without_adaptive_execution(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    mentions = session.range(9000).selectExpr("if(id % 3 = 0, 0, id) AS user_id", "id AS token")
+    membership = session.range(100).selectExpr("id AS user_id", "1 AS group_id")
+    joined = salted_join(mentions, membership, "user_id", spread_by="token", how="left")
+    per_task = joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.count("group_id"))
+    _, sizes, n_labelled = zip(*per_task.collect())
+    assert (sum(sizes), sum(n_labelled)) == (9000, 3066) and max(sizes) < 1800
+
+
+@pytest.mark.parametrize("name", ["top_tokens_per_group", "target_support", "group_slice"])
+def test_mentions_are_shuffled_once_and_made_after_the_join(large_cluster, odd_capture, name):
+    plan = executed_plan(QUERIES[name](large_cluster, odd_capture))
+    after_splitting, before_splitting = plan.split(r"\p{Alpha}")
+    assert len(re.findall(r"Exchange hashpartitioning\([^)]*user_id", after_splitting)) == 1
+    assert "SortMergeJoin" in before_splitting and "= 0)" not in after_splitting
+
+
+def test_a_long_list_is_sorted_by_many_tasks(skewed_posts):
+    lists = sorted_lists(skewed_posts, "user_id", "text")
+    assert "rangepartitioning(user_id" in executed_plan(lists)
+    (texts,) = [texts for _, texts, n_texts in lists.collect() if n_texts == 30000]
+    assert texts == sorted(set(texts))
