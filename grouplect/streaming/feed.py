@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +14,7 @@ from grouplect.storage.files import Folder
 from grouplect.storage.store import Store, Table
 
 _REPLAYED_LINES = Table("replayed_lines", LINES_SCHEMA)
+_MAX_FILES_PER_CORE = 2
 
 # Posts may come arbitrarily late, so state is never evicted. It is kept on disk, where it cannot
 # outgrow the heap, and each batch saves only its changes and does not count the keys.
@@ -74,22 +75,25 @@ class Feed:
             return writer.start(checkpointLocation=f"{store.location}/checkpoint")
 
 
-def replay(lines_path: str, store: Store, n_batches: int = 3) -> Feed:
+def replay(
+    lines_path: str, store: Store, min_batches: int = 3, max_file_lines: int = 250_000
+) -> Feed:
     """A captured table of lines as a feed of several batches.
 
-    A table with enough files is streamed in place. Any other is first split, once, into the store.
+    The table is cut into files once, without a shuffle, and a batch is a few files per core.
+    A larger table therefore gives more batches, not larger ones.
     """
     spark = store.spark
-    lines = spark.read.schema(LINES_SCHEMA).parquet(lines_path)
-    n_files = len(lines.inputFiles())
-    if n_files >= n_batches:
-        return Feed(spark, lines_path, files_per_batch=math.ceil(n_files / n_batches))
     n_cores = spark.sparkContext.defaultParallelism
     if not store.has(_REPLAYED_LINES):
+        lines = spark.read.schema(LINES_SCHEMA).parquet(lines_path)
+        file_lines = min(max_file_lines, math.ceil(lines.count() / (min_batches * n_cores)))
         with store.transaction():
-            store.replace(_REPLAYED_LINES, lines.repartition(n_batches * n_cores, "line_id"))
+            store.replace(replace(_REPLAYED_LINES, max_file_rows=file_lines), lines)
     (folder,) = store.paths(_REPLAYED_LINES)
-    return Feed(spark, folder, files_per_batch=n_cores, n_partitions=n_cores)
+    n_files = len(store.read(_REPLAYED_LINES).inputFiles())
+    files_per_batch = min(math.ceil(n_files / min_batches), _MAX_FILES_PER_CORE * n_cores)
+    return Feed(spark, folder, files_per_batch, n_partitions=n_cores)
 
 
 def first_seen(rows: DataFrame) -> DataFrame:
@@ -105,3 +109,19 @@ def first_seen(rows: DataFrame) -> DataFrame:
         .where("first_batch_at = last_batch_at")
         .select(rows.columns)
     )
+
+
+def batch_counts(rows: DataFrame) -> DataFrame:
+    """Increments for each distinct row of a stream: ``n_copies``, and ``n_new`` once in all.
+
+    One aggregation counts every row both for its batch and for all time, so a batch is read once.
+    """
+    of_all_time = F.col("scope").isNull()
+    is_new = of_all_time & (F.min("batch_at") == F.max("batch_at"))
+    return (
+        rows.withColumn("batch_at", F.current_timestamp())
+        .withColumn("scope", F.explode(F.array("batch_at", F.lit(None))))
+        .groupBy(*rows.columns, "scope")
+        .agg(F.count("scope").alias("n_copies"), is_new.cast("int").alias("n_new"))
+        .drop("scope")
+    )

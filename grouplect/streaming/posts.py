@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from grouplect.defaults import DEFAULT_GROUP
-from grouplect.functions.times import HOUR
+from grouplect.functions.times import DAY, HOUR, time_slot
 from grouplect.operators.activity import match_reposts
 from grouplect.operators.groups import assign_groups
 from grouplect.operators.ingest import POST, classify_lines, parse_posts
+from grouplect.storage.scratch import materialize, release
 from grouplect.storage.store import Store, Table
 from grouplect.streaming.feed import Feed
 
@@ -26,7 +27,9 @@ REPOST_MATCHES = Table(
     "line_id BIGINT, source_line_id BIGINT, source_post_id STRING, delay_seconds BIGINT",
 )
 _SEEN_POSTS = Table(
-    "seen_posts", "line_id BIGINT, post_id STRING, source_post_id STRING, created_second BIGINT"
+    "seen_posts",
+    "line_id BIGINT, post_id STRING, source_post_id STRING, created_second BIGINT, day BIGINT",
+    partition_by="day",
 )
 
 _DEDUPLICATION_SALTS = 256
@@ -72,23 +75,34 @@ def repost_matches(feed: Feed, store: Store, within_seconds: int = HOUR) -> Stre
     """Append each repost and captured original to ``REPOST_MATCHES`` once both have arrived.
 
     A stream-to-stream join would pin all reposts of a viral post to one state partition. Each
-    batch is instead joined to the stored posts of its own period, which Spark can split.
+    batch is instead joined to the stored posts of just the days that its own posts can reach, in
+    a join that Spark can split.
     """
     posts = (
         parse_posts(feed.lines, ["post_id", "source_post_id", "created_at"])
         .withColumn("created_second", F.unix_seconds("created_at"))
+        .withColumn("day", time_slot(F.col("created_at"), DAY))
         .dropna(subset="created_second")
     )
 
     def update(batch: DataFrame) -> None:
-        earlier = store.read(_SEEN_POSTS)
-        new = store.append(_SEEN_POSTS, batch)
-        start, end = new.agg(
-            F.min("created_second") - within_seconds, F.max("created_second") + within_seconds
-        ).first()
-        earlier = earlier.where(F.col("created_second").between(start, end))
-        of_new_reposts = match_reposts(new, new.unionByName(earlier), within_seconds)
-        of_late_originals = match_reposts(earlier, new, within_seconds)
+        new = materialize(batch, "new-posts")
+        before_reposts, after_originals = _days_in_reach(new, within_seconds)
+        originals = store.read_partitions(_SEEN_POSTS, before_reposts)
+        reposts = store.read_partitions(_SEEN_POSTS, after_originals)
+        originals = originals.unionByName(store.append(_SEEN_POSTS, new))
+        of_new_reposts = match_reposts(new, originals, within_seconds)
+        of_late_originals = match_reposts(reposts, new, within_seconds)
         store.append(REPOST_MATCHES, of_new_reposts.unionByName(of_late_originals))
+        release(new)
 
     return feed.start_updating(store, posts, update)
+
+
+def _days_in_reach(posts: DataFrame, within_seconds: int) -> tuple[list[int], list[int]]:
+    """The days that may hold originals of these reposts, and reposts of these originals."""
+    is_repost = F.col("source_post_id").isNotNull()
+    reach = F.col("created_second") + F.when(is_repost, -within_seconds).otherwise(within_seconds)
+    days = posts.withColumn("day", F.explode(F.sequence("day", F.floor(reach / DAY))))
+    sides = [F.collect_set(F.when(side, F.col("day"))) for side in (is_repost, ~is_repost)]
+    return days.agg(*sides).first()
