@@ -1,4 +1,4 @@
-"""Command line: run the main report, or any ready-made query."""
+"""Command line: run the main report, import raw files, or run any ready-made query."""
 
 import argparse
 import inspect
@@ -6,9 +6,12 @@ import sys
 from collections.abc import Sequence
 from dataclasses import fields
 
+from grouplect.jobs.importing import import_raw_files
 from grouplect.jobs.report import ReportSettings, format_report, run_report
 from grouplect.plans.catalog import QUERIES
 from grouplect.session import build_session
+from grouplect.sources.capture import Capture
+from grouplect.sources.lookups import load_membership, load_targets
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -31,8 +34,16 @@ def _parser() -> argparse.ArgumentParser:
     for setting in fields(ReportSettings):
         option = "--" + setting.name.replace("_", "-")
         report.add_argument(option, type=int, default=setting.default, help="default: %(default)s")
+    report.add_argument("--globs", action="store_true", help="expand wildcards in the manifest")
     report.set_defaults(run=_report)
 
+    load = commands.add_parser("import", help="make the listed files a capture's raw_lines table")
+    load.add_argument("--manifest", required=True, help="text file with one path per line")
+    load.add_argument("data_dir", metavar="DATA_DIR", help="folder for the capture's tables")
+    load.add_argument("--membership", help="also store this table of user_id and group_id")
+    load.add_argument("--targets", help="also store this table of target_name and keyword")
+    load.set_defaults(run=_import)
+
     query = commands.add_parser("query", help="run a ready-made query on a capture's tables")
     query.add_argument("name", choices=QUERIES, metavar="NAME", help="see the list command")
     query.add_argument("data_dir", metavar="DATA_DIR", help="folder with the capture's tables")
@@ -46,12 +57,21 @@ def _parser() -> argparse.ArgumentParser:
 
 def _report(args: argparse.Namespace) -> None:
     settings = ReportSettings(*[getattr(args, setting.name) for setting in fields(ReportSettings)])
-    report = run_report(
-        build_session(), args.manifest, args.membership, args.targets, args.output, settings
-    )
+    paths = args.manifest, args.membership, args.targets, args.output
+    report = run_report(build_session(), *paths, settings, args.globs)
     print(*format_report(report.collect()), sep="\n")
 
 
+def _import(args: argparse.Namespace) -> None:
+    spark = build_session()
+    capture = Capture(spark, args.data_dir)
+    lines = import_raw_files(spark, args.manifest, capture.path("raw_lines"))
+    for table, load in {"membership": load_membership, "targets": load_targets}.items():
+        if source := getattr(args, table):
+            load(spark, source).write.parquet(capture.path(table))
+    print(f"Lines imported: {lines.count()}")
+
+
 def _query(args: argparse.Namespace) -> None:
     options = {"location": args.location} if args.location else {}
     result = QUERIES[args.name](build_session(), args.data_dir, **options)

@@ -4,6 +4,8 @@
 value, and it treats some syntax errors inside a field like a field of the wrong type.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -51,6 +53,18 @@ def record_field(line: Column, record: Column, path: str, is_array: bool = False
     return F.when(record[_FLAWED].isNull() | is_last, value)
 
 
+def json_integer(line: Column, path: str) -> Column:
+    """The 32-bit integer at a dotted path of a well-formed line, or null for any other value."""
+
+    def member(parent: Column, name: str, kind: str = "STRING") -> Column:
+        return F.from_json(parent, f"`{name}` {kind}", _STANDARD_JSON)[name]
+
+    *outer, key = path.split(".")
+    holder = reduce(member, outer, line)
+    value = member(holder, key, "INT")
+    return F.when(member(holder, key).try_cast("int") == value, value)
+
+
 def is_json_value(line: Column) -> Column:
     """True if the line is one standard JSON value with only white space around it; never null.
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from grouplect.defaults import DEFAULT_GROUP, MIN_USERS, TOP_OVERALL, TOP_PER_GROUP
-from grouplect.operators.groups import assign_groups
+from grouplect.operators.groups import label_posts
 from grouplect.operators.ingest import classify_lines
 from grouplect.operators.popularity import relative_popularity, top_tokens_per_group
 from grouplect.operators.support import target_support
@@ -58,13 +58,14 @@ def run_report(
     targets_path: str,
     output_path: str,
     settings: ReportSettings = ReportSettings(),
+    globs: bool = False,
 ) -> DataFrame:
     """Analyse the listed files, write the report to a new Parquet folder and return it."""
     if Folder(spark, output_path).exists():
         raise FileExistsError(f"{output_path} exists already")
     membership = load_membership(spark, membership_path)
     targets = load_targets(spark, targets_path)
-    report = build_report(scan_manifest(spark, manifest_path), membership, targets, settings)
+    report = build_report(scan_manifest(spark, manifest_path, globs), membership, targets, settings)
     report.write.parquet(output_path)
     return spark.read.schema(report.schema).parquet(output_path)
 
@@ -122,13 +123,11 @@ def _tally(lines: DataFrame, membership: DataFrame, default_group: int) -> DataF
     It has one row per group and token. The marker's row, whose token is null, holds the group's
     numbers of lines, posts and authors. Lines that are not posts fall to the default group.
     """
-    occurrences = (
-        token_rows(classify_lines(lines, ["user_id", "text"]), with_marker=True)
-        .groupBy("user_id", "token")
-        .agg(F.count("*").alias("n_lines"), F.count("user_id").alias("n_posts"))
-    )
+    labelled = label_posts(classify_lines(lines, ["user_id", "text"]), membership, default_group)
     return (
-        assign_groups(occurrences, membership, default_group)
+        token_rows(labelled, with_marker=True)
+        .groupBy("group_id", "user_id", "token")
+        .agg(F.count("*").alias("n_lines"), F.count("user_id").alias("n_posts"))
         .groupBy("group_id", "token")
         .agg(
             F.count("user_id").alias("group_users"),

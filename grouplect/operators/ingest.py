@@ -13,6 +13,7 @@ from grouplect.functions.records import (
     has_any_key,
     is_json_value,
     is_whole_record,
+    json_integer,
     parse_record,
     record_field,
 )
@@ -36,7 +37,9 @@ RECORD_SCHEMA = _object(
     id_str=_STRING,
     text=_STRING,
     user=_object(id_str=_STRING, name=_STRING, screen_name=_STRING),
-    retweeted_status=_object(id_str=_STRING, user=_object(id_str=_STRING)),
+    retweeted_status=_object(
+        created_at=_STRING, id_str=_STRING, text=_STRING, user=_object(id_str=_STRING)
+    ),
     entities=_object(hashtags=ArrayType(_STRING), urls=ArrayType(_STRING)),
 )
 DELETE_NOTICE_SCHEMA = _object(delete=_object(status=_object(id_str=_STRING)))
@@ -51,6 +54,8 @@ POST_FIELDS = {
     "text": "text",
     "source_post_id": "retweeted_status.id_str",
     "source_user_id": "retweeted_status.user.id_str",
+    "source_created_at": "retweeted_status.created_at",
+    "source_text": "retweeted_status.text",
     "hashtags": "entities.hashtags",
     "urls": "entities.urls",
 }
@@ -106,6 +111,39 @@ def delete_notices(lines: DataFrame) -> DataFrame:
     return notices.select(post_id.alias("post_id")).dropna().distinct()
 
 
+def withheld_so_far(message: Column) -> Column:
+    """The running total of withheld posts in a server message, or null if it is no limit notice."""
+    total = json_integer(message, "limit.track")
+    return F.when(total >= 0, total)
+
+
+def missed_source_posts(posts: DataFrame) -> DataFrame:
+    """The posts that were reposted but never captured, each from its first complete copy.
+
+    Returns ``post_id``, the copy's ``line_id``, ``user_id``, ``created_at`` and ``text``, and
+    ``n_reposters``, the distinct authors of all the post's reposts.
+    """
+    is_complete = F.col("source_text").isNotNull() & F.col("source_user_id").isNotNull()
+    copied = [F.col(f"source_{name}").alias(name) for name in ("user_id", "created_at", "text")]
+    copy = F.when(is_complete, F.struct("line_id", *copied))
+    evidence = posts.withColumn("copy", copy).selectExpr(
+        "stack(2, source_post_id, user_id, copy, post_id, NULL, NULL) AS (post_id, reposter, copy)"
+    )
+    return (
+        evidence.dropna(subset="post_id")
+        .groupBy("post_id", "reposter")
+        .agg(F.min("copy").alias("copy"))
+        .groupBy("post_id")
+        .agg(
+            F.min("copy").alias("copy"),
+            F.count("reposter").alias("n_reposters"),
+            F.bool_or(F.col("reposter").isNull()).alias("is_captured"),
+        )
+        .where("copy IS NOT NULL AND NOT is_captured")
+        .select("post_id", "copy.*", "n_reposters")
+    )
+
+
 def first_deliveries(posts: DataFrame) -> DataFrame:
     """Keep the lowest ``line_id`` of each ``post_id``, and every post that has no id."""
     own_line = F.when(F.col("post_id").isNull(), F.col("line_id")).alias("own_line")
@@ -163,7 +201,7 @@ def _field(name: str) -> Column:
     value = record_field(F.col("line_text"), F.col("record"), POST_FIELDS[name], is_array)
     if is_array:
         return F.coalesce(F.array_compact(value), F.array())
-    return parse_feed_time(value) if name == "created_at" else value
+    return parse_feed_time(value) if name.endswith("created_at") else value
 
 
 def _is_post() -> Column:

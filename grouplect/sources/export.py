@@ -1,49 +1,69 @@
 """Turning a capture's tables back into text files with a manifest."""
 
-from pyspark.sql import Column, DataFrame
+import re
+from collections.abc import Container
+from urllib.parse import quote, unquote
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from grouplect.sources.manifest import manifest_entries
+from grouplect.operators.relational import in_equal_stretches
+from grouplect.sources.manifest import locate, manifest_entries
 from grouplect.storage.files import Folder
 
 _BYTE_ORDER_MARK = "\ufeff"
+_FILES = "files/"
+_LINES_PER_STRETCH = 1_000_000
+_UNSAFE_CHARACTER = re.compile(r"[%+:\\\x00-\x1f]")
 
 
 def export_capture(lines: DataFrame, manifest: DataFrame, location: str) -> str:
-    """Write the lines as UTF-8 text and a manifest that lists them; return the manifest's path.
+    """Write the listed files as UTF-8 text, and a manifest of them; return the manifest's path.
 
-    Each captured file becomes a folder of parts, so that a huge one is written and read in
-    parallel. Folders are named by a hash, as a path found in the data may point anywhere.
+    Each file keeps its name, but becomes a folder of parts in order of name, so that a huge one
+    is written and read in parallel. Whatever in a path could lead elsewhere is percent-encoded.
     """
-    _write_lines(lines, f"{location}/lines")
+    entries = manifest_entries(manifest)
+    stretches = in_equal_stretches(lines, "line_id", lines.count() // _LINES_PER_STRETCH + 1)
+    _write_lines(stretches.join(entries, "file_path", "left_semi"), f"{location}/parts")
     folder = Folder(lines.sparkSession, location)
-    keys = manifest_entries(manifest).select(_file_key())
-    listed = [f"lines/file={key}" for (key,) in keys.collect()]
-    for without_lines in set(listed) - {f"lines/{name}" for name in folder.names("lines")}:
-        folder.publish_text(f"{without_lines}/empty.txt", "")
-    folder.publish_text("manifest.txt", "".join(f"{path}\n" for path in listed))
+    listed = entries.select("file_path", F.concat(F.lit("file="), F.sha1("file_path"))).collect()
+    keys, written = dict(listed), set(folder.names("parts"))
+    for path, key in keys.items():
+        if key in written:
+            folder.move(f"parts/{key}", _entry(path, keys))
+        else:
+            folder.publish_text(f"{_entry(path, keys)}/empty.txt", "")
+    folder.publish_text("manifest.txt", "".join(f"{_entry(path, keys)}\n" for path, _ in listed))
     return f"{folder.location}/manifest.txt"
 
 
-def restore_file_paths(exported_lines: DataFrame, manifest: DataFrame) -> DataFrame:
+def captured_path(entry: str) -> str:
+    """The ``file_path`` that an entry of an exported manifest was captured under."""
+    return unquote(entry.removeprefix(_FILES))
+
+
+def restore_file_paths(exported_lines: DataFrame, manifest_path: str) -> DataFrame:
     """Give lines that were scanned from an export the ``file_path`` they were captured under."""
-    paths = manifest_entries(manifest).distinct().select(_file_key(), "file_path")
-    folder_name = F.substring_index("file_path", "/file=", -1)
-    keyed = exported_lines.select(F.substring_index(folder_name, "/", 1).alias("file"), "line_text")
-    return keyed.join(paths, "file").select("file_path", "line_text")
+    start = len(locate(_FILES, manifest_path)) + 1
+    entry = F.regexp_replace(F.substr("file_path", F.lit(start)), r"/[^/]+/[^/]+\z", "")
+    return exported_lines.withColumn("file_path", F.url_decode(entry))
 
 
-def _write_lines(lines: DataFrame, path: str) -> None:
-    # Readers drop a byte order mark from the start of a file. The rare line that begins with
-    # one therefore gets a part of its own, with a second mark for the reader to drop.
-    text = F.coalesce("line_text", F.lit(""))
-    is_marked = text.startswith(_BYTE_ORDER_MARK)
-    lines.select(
-        _file_key(),
-        F.when(is_marked, F.col("line_id").cast("string")).otherwise("main").alias("part"),
-        F.when(is_marked, F.concat(F.lit(_BYTE_ORDER_MARK), text)).otherwise(text).alias("text"),
-    ).write.partitionBy("file", "part").text(path)
+def _entry(path: str, all_paths: Container[str]) -> str:
+    steps = path.split("/")
+    lies_in_a_file = any("/".join(steps[:depth]) in all_paths for depth in range(1, len(steps)))
+    escaped = _UNSAFE_CHARACTER.sub(lambda found: quote(found[0], safe=""), path)
+    if lies_in_a_file or {"", ".", ".."} & set(steps):
+        escaped = escaped.replace("/", "%2F").replace(".", "%2E")
+    return _FILES + escaped
 
 
-def _file_key() -> Column:
-    return F.sha1("file_path").alias("file")
+def _write_lines(stretches: DataFrame, path: str) -> None:
+    # Readers drop a byte order mark from the start of a part, so there it is written twice.
+    text = F.coalesce("line_text", F.lit(""))
+    is_first = F.row_number().over(Window.partitionBy("file", "part").orderBy("line_id")) == 1
+    mark = F.when(is_first & text.startswith(_BYTE_ORDER_MARK), _BYTE_ORDER_MARK).otherwise("")
+    stretches.withColumns(
+        {"file": F.sha1("file_path"), "part": F.lpad(F.col("stretch").cast("string"), 9, "0")}
+    ).select("file", "part", F.concat(mark, text)).write.partitionBy("file", "part").text(path)

@@ -1,5 +1,7 @@
 """Loading and checking the two tables that come from outside: membership and targets."""
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,8 @@ FORMAT_OPTIONS = {
     "json": {"mode": "FAILFAST"},
 }
 
+_FORMAT_ENDING = re.compile(r"\.(?:nd)?(orc|csv|json)l?(?:\.(?:gz|bz2|deflate|lz4|snappy|zst))?/*$")
+
 
 class MembershipError(ValueError):
     """The membership does not give each of its users exactly one group."""
@@ -49,8 +53,8 @@ def load_targets(spark: SparkSession, path: str, file_format: str | None = None)
 
 
 def _read(spark: SparkSession, path: str, file_format: str | None, schema: str) -> DataFrame:
-    """Without a format, go by the path's extension and fall back on Parquet."""
-    extension = path.rstrip("/").rpartition(".")[2]
-    file_format = file_format or (extension if extension in FORMAT_OPTIONS else "parquet")
+    """Without a format, go by the path's ending, compressed or not, and fall back on Parquet."""
+    ending = _FORMAT_ENDING.search(path.lower())
+    file_format = file_format or (ending[1] if ending else "parquet")
     options = FORMAT_OPTIONS.get(file_format, {})
     return spark.read.load(path, format=file_format, schema=schema, **options)

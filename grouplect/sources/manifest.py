@@ -2,13 +2,21 @@
 
 import posixpath
 import re
+import uuid
 from collections import Counter, defaultdict
 from functools import reduce
+from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
+from grouplect.storage.files import Folder
+
 _ABSOLUTE_PATH = re.compile(r"([A-Za-z][A-Za-z0-9+.-]*:)?/")
+_WILDCARD = re.compile(r"[*?\[\]{}\\]")
+
+# Names that Spark's file readers pass over in silence.
+_HIDDEN_NAME = re.compile(r"(^|/)[_.][^/]*/*$|\._COPYING_$")
 
 
 def manifest_entries(manifest: DataFrame) -> DataFrame:
@@ -18,29 +26,71 @@ def manifest_entries(manifest: DataFrame) -> DataFrame:
 
 
 def read_manifest(spark: SparkSession, manifest_path: str) -> list[str]:
-    """The listed paths, repeats included. Relative ones start at the manifest's own folder."""
-    manifest = spark.read.text(manifest_path).toDF("listed_path")
+    """The entries as listed, repeats included."""
+    manifest = read_lines(spark, [manifest_path]).selectExpr("line_text AS listed_path")
+    return [entry for (entry,) in manifest_entries(manifest).collect()]
+
+
+def locate(entry: str, manifest_path: str) -> str:
+    """Where a listed file lies. A relative path starts at the manifest's own folder."""
     folder = posixpath.dirname(manifest_path.rstrip("/"))
-    return [
-        path if _ABSOLUTE_PATH.match(path) else posixpath.join(folder, path)
-        for (path,) in manifest_entries(manifest).collect()
-    ]
+    return entry if _ABSOLUTE_PATH.match(entry) else posixpath.join(folder, entry)
 
 
-def scan_manifest(spark: SparkSession, manifest_path: str) -> DataFrame:
+def scan_manifest(spark: SparkSession, manifest_path: str, globs: bool = False) -> DataFrame:
     """Every line of the listed files: the ``file_path`` it was read from, and ``line_text``.
 
-    An entry may be a file, compressed or not, a folder or a glob. One that is listed twice gives
-    its lines twice, although it is fetched only once. One that does not exist is an error.
+    An entry is the exact path of a file, compressed or not, or of a folder. With ``globs`` its
+    wildcards are expanded instead. One that is listed twice gives its lines twice, although it
+    is fetched only once. One that does not exist is an error.
+    """
+    by_times_listed = defaultdict(list, {1: []})
+    for entry, times in Counter(read_manifest(spark, manifest_path)).items():
+        by_times_listed[times].append(locate(entry, manifest_path))
+    scans = [
+        read_lines(spark, paths, globs).select(
+            "file_path", F.explode(F.array_repeat("line_text", times)).alias("line_text")
+        )
+        for times, paths in by_times_listed.items()
+    ]
+    return reduce(DataFrame.union, scans)
+
+
+def read_lines(spark: SparkSession, paths: list[str], globs: bool = False) -> DataFrame:
+    """``file_path`` in full, the ``split_start`` in bytes, and ``line_text``, split after split.
+
+    A path whose name begins with ``_`` or ``.`` is read too, by mounting it under a visible name.
+    Such files *inside* a folder are markers and checksums by convention, and are not read.
     """
-    by_times_listed = defaultdict(list)
-    for path, times in Counter(read_manifest(spark, manifest_path)).items():
-        by_times_listed[times].append(path)
-    scans = [_read_lines(spark, paths, times) for times, paths in by_times_listed.items()]
-    return reduce(DataFrame.union, scans) if scans else _read_lines(spark, [], times=1)
+    hidden = {path for path in paths if _HIDDEN_NAME.search(path)}
+    visible = [p if globs else _WILDCARD.sub(r"\\\g<0>", p) for p in paths if p not in hidden]
+    lines = _scan(spark.read, visible)
+    return lines.union(_scan_hidden(spark, hidden)) if hidden else lines
+
+
+def _scan(reader: DataFrameReader, paths: list[str]) -> DataFrame:
+    address = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    lines = reader.text(paths, recursiveFileLookup=True)
+    return lines.select(address, "_metadata.file_block_start", "value").toDF(
+        "file_path", "split_start", "line_text"
+    )
+
+
+def _scan_hidden(spark: SparkSession, paths: set[str]) -> DataFrame:
+    view = uuid.uuid4().hex
+    reader, mounts = spark.read, []
+    for target in (Folder(spark, path) for path in paths):
+        if not target.exists():
+            raise FileNotFoundError(f"{target.location} does not exist")
+        point = _mount_point(target.location)
+        reader.option(f"fs.viewfs.mounttable.{view}.link.{point}", quote(target.location, ":/@"))
+        mounts.append(f"viewfs://{view}{point}")
+    address, inside = (F.regexp_extract("file_path", rf"{view}/(\w+)[^/]*(.*)", n) for n in (1, 2))
+    real_path = F.concat(F.unhex(address).cast("string"), inside)
+    return _scan(reader, mounts).withColumn("file_path", real_path)
 
 
-def _read_lines(spark: SparkSession, paths: list[str], times: int) -> DataFrame:
-    lines = spark.read.text(paths, recursiveFileLookup=True)
-    copies = F.explode(F.array_repeat("value", times))
-    return lines.select("_metadata.file_path", copies.alias("line_text"))
+def _mount_point(address: str) -> str:
+    """The address in hex, with the ending that tells how the file is compressed."""
+    ending = re.search(r"(\.[A-Za-z0-9]+)?$", address)[0]
+    return f"/{address.encode().hex()}{ending}"

@@ -1,6 +1,7 @@
 """The few file operations that DataFrames lack, on any storage that Spark can reach."""
 
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import SparkSession
 
@@ -41,15 +42,18 @@ class Folder:
 
     def publish(self, name: str, content: bytes) -> None:
         """Make a new file appear complete or not at all. An existing file is never replaced."""
-        target = self._path(name)
-        draft = self._hadoop.fs.Path(target.getParent(), f".draft-{uuid.uuid4().hex}")
+        draft = self._hadoop.fs.Path(self._path(name).getParent(), f".draft-{uuid.uuid4().hex}")
         stream = self._fs.create(draft, False)
         try:
             stream.write(bytearray(content))
         finally:
             stream.close()
-        if self._fs.exists(target) or not self._fs.rename(draft, target):
-            raise FileExistsError(f"{self.location}/{name} was written by someone else")
+        self._rename(draft, name)
+
+    def move(self, name: str, new_name: str) -> None:
+        """Give something that the caller wrote itself its final name, which must be free."""
+        self._fs.mkdirs(self._path(new_name).getParent())
+        self._rename(self._path(name), new_name)
 
     def make_temporary(self, name: str) -> None:
         """Create a folder that is removed when the application ends."""
@@ -62,5 +66,16 @@ class Folder:
         """Remove a folder that the caller created itself."""
         self._fs.delete(self._path(name), True)
 
+    def _rename(self, source, name: str) -> None:
+        if self.exists(name) or not self._fs.rename(source, self._path(name)):
+            raise FileExistsError(f"{self.location}/{name} was written by someone else")
+
     def _path(self, name: str):
         return self._hadoop.fs.Path(f"{self.location}/{name}")
+
+
+def full_addresses(spark: SparkSession, paths: Iterable[str]) -> list[str]:
+    """Each path with its scheme and from the root, in the one spelling that Spark reports."""
+    settings = spark._jsparkSession.sessionState().newHadoopConf()
+    parsed = map(spark.sparkContext._jvm.org.apache.hadoop.fs.Path, paths)
+    return [path.getFileSystem(settings).makeQualified(path).toString() for path in parsed]

@@ -22,7 +22,8 @@ def post_line(user_id, text="", post_id=None, second=None, source=None, **more):
     if second is not None:
         record["created_at"] = at(second).strftime("%a %b %d %H:%M:%S %z %Y")
     if source is not None:
-        record["retweeted_status"] = {"id_str": source[0], "user": {"id_str": source[1]}}
+        author = {"id_str": source[1]}
+        record["retweeted_status"] = {"id_str": source[0], "text": text, "user": author}
     return json.dumps(record | more)
 
 

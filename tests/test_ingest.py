@@ -2,7 +2,7 @@
 
 import random
 
-from grouplect.operators import ingest
+from grouplect.operators import audit, ingest
 from tests import brute_force
 from tests.helpers import at, lines_table, post_line, rows
 
@@ -143,3 +143,24 @@ def test_only_well_formed_messages_are_delete_notices(spark):
         '{"delete":{"status":{}}}',
     ]
     assert rows(ingest.delete_notices(lines_table(spark, lines))) == [("1",), ("2",)]
+
+
+def test_limit_notices_add_up_across_reconnects(spark):
+    tracks = ["5", "5", "9", "2", "2147483647", "0", '"7"', "7.0", "-1", "2147483648", "null"]
+    lines = [f'{{"limit":{{"track":{track}}}}}' for track in [*tracks, '7,"track":"x"']]
+    lines += ['[{"limit":{"track":7}}]', post_line("u", limit={"track": 7})]
+    withheld = 9 + 2147483647
+    assert rows(audit.withheld_posts_report(lines_table(spark, lines))) == [
+        ("f", 1, 6, 2, withheld, 1 / (1 + withheld))
+    ]
+
+
+def test_a_missed_post_is_recovered_from_its_first_complete_copy(spark):
+    def repost(user, post_id, text):
+        source = {"id_str": post_id, "text": text, "user": {"id_str": "o"}}
+        return post_line(user, retweeted_status=source)
+
+    lines = [repost("a", "1", None), repost("b", "1", ""), repost("b", "1", "later")]
+    lines += [repost("a", "2", "captured"), post_line("o", post_id="2"), repost("a", "3", None)]
+    posts = ingest.parse_posts(lines_table(spark, lines), list(ingest.POST_FIELDS))
+    assert rows(ingest.missed_source_posts(posts)) == [("1", 1, "o", None, "", 2)]

@@ -75,6 +75,17 @@ def test_report(spark, paths):
     assert rows(spark.read.parquet(paths[-1])) == rows(report)
 
 
+def test_every_listed_name_is_read_exactly(spark, paths, tmp_path):
+    names = ["a.jsonl", "_b.jsonl", ".c.jsonl", "d[1].jsonl", "e {f} %20+?", "_g h%+.gz", "_i/j"]
+    for number, name in enumerate([*names, "d1.jsonl"]):
+        content = b"\n" * 2**number
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_bytes(gzip.compress(content) if name.endswith(".gz") else content)
+    (tmp_path / "_manifest").write_text("\n".join(names))
+    report = run_report(spark, f"{tmp_path}/_manifest", *paths[1:])
+    assert section(report, "lines", "n") == [(2 ** len(names) - 1,)]
+
+
 def test_a_user_in_two_groups_stops_the_job(spark, paths, tmp_path):
     (tmp_path / "membership.csv").write_text("user_id,group_id\nsilent,0\nsilent,1")
     with pytest.raises(MembershipError, match="silent"):

@@ -1,6 +1,6 @@
 """Manifests, lookups and scratch space."""
 
-from pathlib import Path
+import gzip
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -26,7 +26,7 @@ def test_a_file_listed_twice_is_read_twice(spark, tmp_path):
     (tmp_path / "b,c.txt").write_text("two")
     (tmp_path / "unlisted.txt").write_text("three")
     (tmp_path / "list").write_text(f"a.txt\n \t\n  a.txt \r\nfile:{tmp_path}/b*.txt\n")
-    scanned = rows(scan_manifest(spark, f"{tmp_path}/list"))
+    scanned = rows(scan_manifest(spark, f"{tmp_path}/list", globs=True))
     assert [(Path(path).name, line) for path, line in scanned] == [
         *[("a.txt", "")] * 2,
         *[("a.txt", " one ")] * 2,
@@ -34,9 +34,10 @@ def test_a_file_listed_twice_is_read_twice(spark, tmp_path):
     ]
 
 
-def test_a_missing_file_is_an_error(spark, tmp_path):
-    (tmp_path / "list").write_text("missing.txt")
-    with pytest.raises(AnalysisException, match="missing.txt"):
+@pytest.mark.parametrize("name", ["missing.txt", "_missing.txt", "l*"])
+def test_a_missing_file_is_an_error(spark, tmp_path, name):
+    (tmp_path / "list").write_text(name)
+    with pytest.raises((AnalysisException, FileNotFoundError), match=name.rstrip("*")):
         scan_manifest(spark, f"{tmp_path}/list")
 
 
@@ -45,7 +46,7 @@ def test_an_export_reads_back_unchanged(spark, tmp_path):
     manifest = table(spark, [("../x",)], "listed_path STRING")
     lines = lines_table(spark, texts, "../x")
     manifest_path = export_capture(lines, manifest, f"{tmp_path}/export")
-    scanned = restore_file_paths(scan_manifest(spark, manifest_path), manifest)
+    scanned = restore_file_paths(scan_manifest(spark, manifest_path), manifest_path)
     assert rows(scanned) == sorted(("../x", text) for text in texts)
     assert [path.name for path in tmp_path.iterdir()] == ["export"]
 
@@ -58,6 +59,12 @@ def test_membership_formats_keep_ids_as_text(spark, tmp_path, file_format):
     assert dict(rows(load_membership(spark, path))) == members
 
 
+def test_lookups_are_recognized_by_their_ending(spark, tmp_path):
+    (tmp_path / "members.jsonl").write_text('{"user_id": "007", "group_id": 1}')
+    (tmp_path / "members.csv.gz").write_bytes(gzip.compress(b"user_id,group_id\n007,1"))
+    assert all(rows(load_membership(spark, str(p))) == [("007", 1)] for p in tmp_path.iterdir())
+
+
 @pytest.mark.parametrize("bad_rows", ["z,1\nz,2", "z,", ",1"])
 def test_an_ambiguous_membership_is_refused(spark, tmp_path, bad_rows):
     (tmp_path / "members.csv").write_text(f"user_id,group_id\na,0\na,0\n{bad_rows}")
