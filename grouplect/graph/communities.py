@@ -1,64 +1,95 @@
 """Communities of high modularity, by a parallel Louvain method (Blondel et al. 2008)."""
 
+import math
+from collections.abc import Iterator
+from itertools import count
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grouplect.graph.ties import contract, final_labels, named_by_smallest_user, undirected_ties
 from grouplect.operators.relational import skew_join
-from grouplect.storage.scratch import materialize
+from grouplect.storage.scratch import materialize, release
+
+# Moves before each contraction. Those still open then are made when the users move again.
+_MOVES_PER_LEVEL = 2
+
+_ROUNDING_ERROR = 1e-9
+
+
+class _Choices(NamedTuple):
+    """Every node's label and best other one, the labels' modularity, and who gains most."""
+
+    nodes: DataFrame
+    modularity: float
+    top_gain: float
+    leader: str | None
 
 
-def repost_communities(edges: DataFrame, min_gain: float = 0.01) -> DataFrame:
+def repost_communities(edges: DataFrame) -> DataFrame:
     """Per user with an edge: ``community_id``, the smallest user of their community.
 
     Nodes join the neighbouring community that suits them best, and communities then become the
-    nodes of the next level. At the end single users may move again, which repairs early
-    mistakes. Both phases stop once modularity gains no more than ``min_gain``. Nodes only ever
-    join a neighbour, so no community spans two components, and the result is deterministic.
+    nodes of the next level. After that single users move again, which repairs early mistakes.
+    The two phases alternate until no user and no community can raise the modularity by joining
+    another. Nodes only ever join a neighbour, so no community spans two components, and the result
+    is deterministic.
     """
     ties = materialize(undirected_ties(edges), "ties")
     volume = ties.agg(F.sum("weight")).first()[0] or 1
-    labels, quality = _merge_levels(ties, volume, min_gain)
-    labels = _refine(ties, volume, labels, quality, min_gain)
+    labels, community_ties, seeds = _each_alone(ties), ties.select("*"), count()
+    while levels := _merge_levels(community_ties, volume, seeds):
+        merged = final_labels([level.select("node", "label") for level in [labels, *levels]])
+        merged = materialize(merged.join(labels.select("node", "strength"), "node"), "labels")
+        settled, _ = _settle(ties, volume, merged, seeds)
+        release(labels, merged, *levels)
+        labels, community_ties = settled, materialize(contract(ties, settled), "ties")
     return named_by_smallest_user(labels, "community_id").drop("size")
 
 
-def _merge_levels(ties: DataFrame, volume: int, min_gain: float) -> tuple[DataFrame, float]:
-    """Move and contract while it pays. Returns the users' labels and their modularity."""
-    levels, quality, gain = [], -1.0, float("inf")
-    while gain > min_gain:
-        alone = ties.groupBy("node").agg(F.sum("weight").alias("strength"))
-        labels = _move(ties, volume, alone.withColumn("label", F.col("node")), F.lit(False))
-        labels = _move(ties, volume, labels, _half_of_the_nodes(seed=len(levels)))
-        ties = materialize(contract(ties, labels), "ties")
-        gain = _modularity(ties, volume) - quality
-        if gain > 0:
-            levels.append(labels)
-            quality += gain
-    labels = final_labels([level.drop("strength") for level in levels])
-    return materialize(labels.join(levels[0].drop("label"), "node"), "labels"), quality
-
-
-def _refine(
-    ties: DataFrame, volume: int, labels: DataFrame, quality: float, min_gain: float
-) -> DataFrame:
-    seed, gain = 0, float("inf")
-    while gain > min_gain:
-        seed += 1
-        moved = _move(ties, volume, labels, _half_of_the_nodes(seed))
-        gain = _modularity(contract(ties, moved), volume) - quality
-        if gain > 0:
-            labels = moved
-            quality += gain
-    return labels
-
-
-def _move(ties: DataFrame, volume: int, labels: DataFrame, may_move_down: Column) -> DataFrame:
-    """Let all nodes at once take the neighbouring label that adds the most modularity.
+def _merge_levels(ties: DataFrame, volume: int, seeds: Iterator[int]) -> list[DataFrame]:
+    """Move and contract until no node can gain. Returns each level's labels and frees the ties."""
+    levels = []
+    while True:
+        labels, n_moves = _settle(ties, volume, _each_alone(ties), seeds, _MOVES_PER_LEVEL)
+        if n_moves == 0:
+            release(ties, labels)
+            return levels
+        levels.append(labels)
+        finer, ties = ties, materialize(contract(ties, labels), "ties")
+        release(finer)
+
+
+def _settle(
+    ties: DataFrame, volume: int, labels: DataFrame, seeds: Iterator[int], max_moves=math.inf
+) -> tuple[DataFrame, int]:
+    """Let nodes move, many at once, until none can gain. Returns the labels and the moves made.
+
+    Nodes that move together can spoil each other's gain, or merely swap. So a node is less likely
+    to move to a smaller community than to a larger one, and a move that does not pay is undone and
+    tried with half as many nodes. The node with the top gain always moves; alone, that pays.
+    """
+    current, share, n_moves = _choices(ties, volume, labels), 1.0, 0
+    while current.top_gain > _ROUNDING_ERROR and n_moves < max_moves and share > _ROUNDING_ERROR:
+        lot = F.xxhash64("node", F.lit(str(next(seeds)))) / 2.0**64 + 0.5
+        is_drawn = lot < F.when(F.col("is_upward"), share).otherwise(share / 2)
+        moves = (F.col("gain") > _ROUNDING_ERROR) & (is_drawn | (F.col("node") == current.leader))
+        label = F.when(moves, F.col("offer")).otherwise(F.col("label")).alias("label")
+        trial = _choices(ties, volume, current.nodes.select("node", label, "strength"))
+        if trial.modularity > current.modularity:
+            current, trial, n_moves = trial, current, n_moves + 1
+        else:
+            share /= 2
+        release(trial.nodes)
+    return current.nodes, n_moves
+
+
+def _choices(ties: DataFrame, volume: int, labels: DataFrame) -> _Choices:
+    """Find for every node the neighbouring community that would add the most modularity.
 
     A node's ``strength`` is the weight of its ties, a community's ``total`` that of its nodes,
-    and ``volume`` that of the whole graph. Two nodes that each chose the other's label would only
-    swap, so moving down to a smaller community is allowed only where ``may_move_down`` holds.
+    and ``volume`` that of the whole graph.
     """
     totals = labels.groupBy("label").agg(F.sum("strength").alias("total"))
     placed = skew_join(labels, totals, "label")
@@ -67,11 +98,10 @@ def _move(ties: DataFrame, volume: int, labels: DataFrame, may_move_down: Column
     pulls = (
         skew_join(ties, offers, "neighbour")
         .groupBy("node", "offer", "offer_total")
-        .agg(F.sum(pull).alias("pull"))
+        .agg(F.sum(pull).alias("pull"), F.sum("weight").alias("weight"))
     )
-    options = skew_join(pulls, placed, "node")
 
-    def gain(community_total: Column) -> Column:
+    def worth(community_total: Column) -> Column:
         return F.col("pull") - F.col("strength") / volume * community_total
 
     def size(total: str, label: str) -> Column:
@@ -79,28 +109,33 @@ def _move(ties: DataFrame, volume: int, labels: DataFrame, may_move_down: Column
 
     is_own = F.col("offer") == F.col("label")
     offer = F.struct(
-        gain(F.col("offer_total")).alias("gain"),
+        worth(F.col("offer_total")).alias("worth"),
         size("offer_total", "offer").alias("size"),
         "offer",
     )
-    choices = options.groupBy("node", "label", "strength", "total").agg(
-        F.sum(F.when(is_own, F.col("pull")).otherwise(0)).alias("pull"),
-        F.max(F.when(~is_own, offer)).alias("best"),
+    own = [F.sum(F.when(is_own, F.col(n)).otherwise(0)).alias(n) for n in ("pull", "weight")]
+    part = (F.col("weight") - F.col("strength") / volume * F.col("total")) / volume
+    nodes = materialize(
+        skew_join(pulls, placed, "node")
+        .groupBy("node", "label", "strength", "total")
+        .agg(*own, F.max(F.when(~is_own, offer)).alias("best"))
+        .select(
+            "node",
+            "label",
+            "strength",
+            "best.offer",
+            (F.col("best.worth") - worth(F.col("total") - F.col("strength"))).alias("gain"),
+            (F.col("best.size") > size("total", "label")).alias("is_upward"),
+            # Decimals add up to the same value in any order, so partitioning sways no decision.
+            part.cast("decimal(28, 26)").alias("part"),
+        ),
+        "choices",
     )
-    pays = F.col("best.gain") > gain(F.col("total") - F.col("strength"))
-    is_allowed = (F.col("best.size") > size("total", "label")) | may_move_down
-    label = F.when(pays & is_allowed, F.col("best.offer")).otherwise(F.col("label"))
-    return materialize(choices.select("node", label.alias("label"), "strength"), "labels")
-
-
-def _modularity(community_ties: DataFrame, volume: int) -> float:
-    """Modularity of a partition, from the ties contracted to its communities."""
-    inside = F.when(F.col("node") == F.col("neighbour"), F.col("weight")).otherwise(0)
-    term = F.sum(inside) / volume - (F.sum("weight") / volume) ** 2
-    # Decimals add up to the same value in any order, so partitioning cannot sway a decision.
-    terms = community_ties.groupBy("node").agg(term.cast("decimal(20, 18)").alias("term"))
-    return float(terms.agg(F.sum("term")).first()[0] or 0)
+    top = F.max(F.struct("gain", "node"))
+    modularity, top_gain, leader = nodes.agg(F.sum("part"), top["gain"], top["node"]).first()
+    return _Choices(nodes, round(modularity or 0, 14), top_gain or 0, leader)
 
 
-def _half_of_the_nodes(seed: int) -> Column:
-    return F.xxhash64("node", F.lit(seed)) < 0
+def _each_alone(ties: DataFrame) -> DataFrame:
+    strengths = ties.groupBy("node").agg(F.sum("weight").alias("strength"))
+    return strengths.withColumn("label", F.col("node"))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grouplect.operators.relational import skew_join, sum_by, with_totals
-from grouplect.storage.scratch import materialize
+from grouplect.storage.scratch import materialize, release
 
 _ITERATIONS_PER_WRITE = 5
 
@@ -29,12 +29,15 @@ def repost_influence(edges: DataFrame, iterations: int = 20, damping: float = 0.
     amounts = edges.sparkSession.range(1).select(
         F.lit(None).cast("string").alias("user_id"), F.lit(even_part).alias("amount")
     )
-    for iteration in range(iterations):
-        if iteration % _ITERATIONS_PER_WRITE == 0:
-            amounts = materialize(amounts, "amounts")
+    written = amounts = materialize(amounts, "amounts")
+    for iteration in range(1, iterations + 1):
         amounts = _pass_on(amounts, shares, even_part)
+        if iteration % _ITERATIONS_PER_WRITE == 0 or iteration == iterations:
+            amounts = materialize(amounts, "amounts")
+            release(written)
+            written = amounts
+    release(shares)
 
-    amounts = materialize(amounts, "amounts")
     base = amounts.where(F.col("user_id").isNull()).agg(F.sum("amount").alias("base"))
     scores = with_totals(users.join(amounts, "user_id", "left"), base)
     return scores.selectExpr("user_id", "base + coalesce(amount, 0) AS influence")

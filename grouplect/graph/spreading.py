@@ -1,6 +1,5 @@
 """Extending the membership along reposts."""
 
-from functools import reduce
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -8,7 +7,7 @@ from pyspark.sql import functions as F
 
 from grouplect.defaults import DEFAULT_GROUP
 from grouplect.graph.ties import undirected_ties
-from grouplect.storage.scratch import materialize
+from grouplect.storage.scratch import materialize, release, scratch_folder
 
 
 def spread_groups(
@@ -20,33 +19,38 @@ def spread_groups(
     ties among the neighbours placed before, the lowest if equal, and keeps it. Users who are
     never reached get the default group and null hops.
     """
+    spark = edges.sparkSession
     ties = materialize(undirected_ties(edges), "ties")
-    members = membership.selectExpr("user_id AS node", "group_id", "0 AS hops")
-    open_ties = materialize(ties.join(members, "node", "left_anti"), "open-ties")
-    waves = [members]
+    wave = members = membership.selectExpr("user_id AS node", "group_id", "0 AS hops")
+    waves_folder, reader = scratch_folder(spark, "waves"), spark.read.schema(members.schema)
+    open_ties = ties.select("*")
     for hops in count(1):
-        wave = materialize(_next_wave(open_ties, waves).withColumn("hops", F.lit(hops)), "wave")
+        still_open = materialize(open_ties.join(wave, "node", "left_anti"), "open-ties")
+        release(open_ties)
+        open_ties = still_open
+        _next_wave(open_ties, wave, hops).write.parquet(f"{waves_folder}/{hops}")
+        wave = reader.parquet(f"{waves_folder}/{hops}")
         if wave.isEmpty():
             break
-        waves.append(wave)
+    release(open_ties)
 
+    placed = members.union(reader.parquet(waves_folder, recursiveFileLookup=True))
     return (
         ties.select("node")
         .distinct()
-        .join(reduce(DataFrame.unionByName, waves), "node", "left")
+        .join(placed, "node", "left")
         .fillna(default_group, "group_id")
         .withColumnRenamed("node", "user_id")
     )
 
 
-def _next_wave(ties: DataFrame, waves: list[DataFrame]) -> DataFrame:
-    """The unplaced neighbours of the last wave. Its placed ones all lie in the last two waves."""
-    placed = reduce(DataFrame.unionByName, waves[-2:])
+def _next_wave(open_ties: DataFrame, wave: DataFrame, hops: int) -> DataFrame:
+    """The unplaced neighbours of the last wave, with the group that pulls them hardest."""
     return (
-        ties.join(waves[-1].selectExpr("node AS neighbour", "group_id"), "neighbour")
+        open_ties.join(wave.selectExpr("node AS neighbour", "group_id"), "neighbour")
         .groupBy("node", "group_id")
         .agg(F.sum("weight").alias("weight"))
         .groupBy("node")
         .agg(F.min_by("group_id", F.struct(-F.col("weight"), "group_id")).alias("group_id"))
-        .join(placed, "node", "left_anti")
+        .withColumn("hops", F.lit(hops))
     )
