@@ -1,8 +1,8 @@
-"""Queries over the graph of who reposts whom."""
+"""Queries over the graph of who reposts or addresses whom."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from grouplect.graph import communities, components, influence, reposts, spreading
+from grouplect.graph import communities, components, influence, mentions, reposts, spreading
 from grouplect.operators.groups import assign_groups
 from grouplect.sources.capture import Capture
 
@@ -39,3 +39,9 @@ def spread_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """A group for unmapped accounts, spread from the members along reposts."""
     membership = Capture(spark, data_dir).membership
     return spreading.spread_groups(repost_graph(spark, data_dir), membership)
+
+
+def handle_mention_graph(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who addresses whom by @name, each name resolved to the account that bore it at the time."""
+    posts = Capture(spark, data_dir).posts("created_at", "screen_name", "source_post_id")
+    return mentions.handle_mention_graph(posts)

@@ -118,6 +118,6 @@ def _odd_line(rng, users):
         post_id=rng.choice([None, "1", *[str(rng.randrange(4000))] * 18]),
         source=source if rng.random() < 0.3 else None,
         created_at=rng.choice([None, "soon", "Sun Feb 30 10:15:00 +0000 2025", *[written] * 20]),
-        user={"id_str": user_id, "screen_name": rng.choice([None, "Ann", "bo"])},
+        user={"id_str": user_id, "screen_name": rng.choice([None, "Ann", "teamBOB"])},
         entities=rng.choice([None, 5, entities, entities]),
     )

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from itertools import combinations
 
 import pytest
@@ -9,11 +10,21 @@ import pytest
 from grouplect.graph.communities import repost_communities
 from grouplect.graph.components import repost_components
 from grouplect.graph.influence import repost_influence
+from grouplect.graph.mentions import handle_mention_graph
 from grouplect.graph.spreading import spread_groups
+from grouplect.operators.ingest import parse_posts
 from grouplect.plans import graph
 from tests import brute_force
 from tests.captures import sql_rows
-from tests.helpers import assert_same_rows, membership_table, rows, table
+from tests.helpers import (
+    assert_same_rows,
+    at,
+    lines_table,
+    membership_table,
+    post_line,
+    rows,
+    table,
+)
 
 
 def edges_table(spark, edges):
@@ -75,6 +86,59 @@ def test_communities_do_not_depend_on_partitioning(spark, edges):
     assert rows(repost_communities(frame)) == rows(repost_communities(frame.repartition(5)))
 
 
+def test_communities_are_as_good_as_planted_groups(spark):
+    def check(n_users, n_reposts, loyalty):
+        rng = random.Random(1)
+
+        def source(user):
+            is_loyal = rng.random() < loyalty
+            return rng.randrange(user % 7, n_users, 7) if is_loyal else rng.randrange(n_users)
+
+        reposts = Counter((user, source(user)) for user in range(n_users) for _ in range(n_reposts))
+        edges = [(str(a), str(b), weight) for (a, b), weight in reposts.items() if a != b]
+        found = dict(rows(repost_communities(edges_table(spark, edges))))
+        planted = brute_force.modularity(edges, lambda user: int(user) % 7)
+        assert brute_force.modularity(edges, found.get) >= planted - 1e-12
+
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(check, [1400, 2100], [8, 5], [0.6, 0.8]))
+
+
+def test_graph_queries_on_a_capture(spark, odd_capture):
+    edges = sql_rows("repost_graph", odd_capture)
+    membership = dict(sql_rows("load_membership", odd_capture))
+    assert_same_rows(
+        rows(graph.repost_influence(spark, odd_capture)),
+        [(u, membership.get(u, 7), score) for u, score in brute_force.page_rank(edges).items()],
+    )
+    smallest = brute_force.components(edges)
+    sizes = Counter(smallest.values())
+    assert rows(graph.repost_components(spark, odd_capture)) == sorted(
+        (user, name, sizes[name]) for user, name in smallest.items()
+    )
+    assert rows(graph.spread_groups(spark, odd_capture)) == sorted(
+        (user, *result) for user, result in brute_force.spread_groups(edges, membership).items()
+    )
+
+
+def test_a_name_means_whoever_bore_it_at_the_time(spark):
+    def line(user, second, text="", name=None, **more):
+        author = {"id_str": user, "screen_name": name}
+        return post_line(user, text, second=second, user=author, **more)
+
+    lines = [
+        line("old", 100, name="Ann"),
+        *[line("new", 90_000, name="ANN"), line("z", 90_000, name="ann")],
+        *[line("fan", second, "@ann &#64;Ann @nobody") for second in (0, 89_999, 90_000, 900_000)],
+        *[line("old", 200, "@ann"), line("fan", None, "@ann"), line("rt", 5, "@ann", source="12")],
+    ]
+    fields = ["user_id", "text", "created_at", "screen_name", "source_post_id"]
+    assert rows(handle_mention_graph(parse_posts(lines_table(spark, lines), fields))) == [
+        ("fan", "new", 2, at(90_000), at(900_000)),
+        ("fan", "old", 2, at(0), at(89_999)),
+    ]
+
+
 def test_communities_beat_the_membership_and_stay_in_their_component(spark, sample_capture):
     edges = sql_rows("repost_graph", sample_capture)
     membership = dict(sql_rows("load_membership", sample_capture))
