@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from grouplect.functions.tokens import lower_case
 from grouplect.llm.runtime import stored
 from grouplect.operators.relational import skew_join, with_computed
-from grouplect.storage.scratch import release
 
 # How a message is written out, given its role and its content.
 TEMPLATE = "<|%s|>\n%s<|end|>\n"
@@ -89,7 +88,7 @@ def format_conversations(
 
 
 def _parsed(messages: DataFrame) -> DataFrame:
-    """``id``, ``role``, ``content``, ``n_quoted_lines``, and ``lines`` of ``level`` and ``text``."""
+    """``id``, ``role``, ``content``, ``n_quoted_lines`` and, given a quote, all ``lines``."""
     role, text = F.coalesce("role", F.lit("unknown")), F.coalesce("text", F.lit(""))
     identity = F.struct("conv_id", "turn", F.xxhash64(role, text).alias("tie"))
     distinct = messages.select(identity.alias("id"), role.alias("role"), text.alias("text"))

@@ -133,7 +133,8 @@ def _smoothed_total(n_tokens: int, n_distinct: int) -> float:
 
 def _count_words(batch: pa.RecordBatch) -> Columns:
     words, counts = pc.value_counts(Texts.of(batch["text"]).lower().words().to_arrow()).flatten()
-    return pa.concat_arrays([words, pa.array([_END_WORD], words.type)]), np.append(counts, len(batch))
+    with_end = pa.concat_arrays([words, pa.array([_END_WORD], words.type)])
+    return with_end, np.append(counts, len(batch))
 
 
 def _symbols(column: pa.Array, alphabet: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:

@@ -51,7 +51,7 @@ class ShingleSets:
         return np.diff(self.bounds)
 
     def signatures(self, n_permutations: int) -> np.ndarray:
-        """Per set: its minimum under each permutation, then its maximum under each (Ji et al. 2013).
+        """Per set: its minimum under each permutation, then its maxima (Ji et al. 2013).
 
         Either extreme agrees between two sets with a probability of their Jaccard similarity, so
         every permutation yields two values. An empty set has zeros.

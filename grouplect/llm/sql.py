@@ -44,7 +44,8 @@ FROM docs LEFT JOIN hits USING (doc_id)
 """
 
 NEAR_DUPLICATES = f"""
-WITH RECURSIVE docs AS (SELECT doc_id, regexp_extract_all({_LOWERED}, {_WORD}) AS words FROM documents),
+WITH RECURSIVE
+docs AS (SELECT doc_id, regexp_extract_all({_LOWERED}, {_WORD}) AS words FROM documents),
 shingles AS MATERIALIZED (
     SELECT DISTINCT doc_id,
            unnest([concat_ws(' ', words[i], words[i + 1], words[i + 2])

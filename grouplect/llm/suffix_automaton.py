@@ -95,7 +95,7 @@ class SuffixAutomaton:
         self._longest = np.array(longest, np.int32)
 
     def _find_windows(self, item_ids: list[str], symbols: np.ndarray, bounds: np.ndarray) -> None:
-        """Read the items themselves, to learn which states are windows and which items hold them."""
+        """Read the items, to learn which states are windows and which items hold them."""
         sizes, items = np.diff(bounds), owners(bounds)
         states, lengths = self._walk(symbols, bounds[:-1][sizes > 0], bounds[1:][sizes > 0])
         window_sizes = np.minimum(sizes, self._window)[items]

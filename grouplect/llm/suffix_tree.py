@@ -44,7 +44,7 @@ def trace(levels: list[Level], symbols: np.ndarray) -> list[tuple[np.ndarray, np
 
 
 def longer_keys(levels: list[Level], symbols: np.ndarray) -> np.ndarray:
-    """Occurrences of sequences one longer than the levels, whose head and tail are both frequent."""
+    """Occurrences of sequences one longer than the levels, with a frequent head and tail."""
     tails, heads = trace(levels, symbols)[-1]
     return (heads << 32 | symbols).compress((heads >= 0) & (tails >= 0))
 

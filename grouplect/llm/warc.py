@@ -26,7 +26,9 @@ MAX_RECORD_BYTES = 1 << 30
 PAGE_ID_FIELD = "Page-ID"
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEAD = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 
 _ENTRIES = (
     "file STRING, start BIGINT, end BIGINT, damage STRING, record_type STRING, record_id STRING, "

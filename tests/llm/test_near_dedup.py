@@ -18,7 +18,8 @@ from tests.llm.corpora import DOCUMENTS, ODD_TEXTS, documents, edited, prose
 
 def shingles_of(text, n_words):
     words = (text or "").encode().lower().split()
-    return {tuple(words[at : at + n_words]) for at in range(max(len(words) - n_words + 1, 1))} - {()}
+    starts = range(max(len(words) - n_words + 1, 1))
+    return {tuple(words[at : at + n_words]) for at in starts} - {()}
 
 
 def classes_by_all_pairs(texts, n_words, threshold):

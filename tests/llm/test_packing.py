@@ -61,7 +61,8 @@ def test_pools_lose_no_token_and_break_no_rule_however_the_input_is_partitioned(
 
 
 def test_odd_rows(spark):
-    docs = [(None, 4, None, None), (1, None, None, None), (2, -3, None, None), *[(3, 2, "a", 1)] * 2]
+    docs = [(None, 4, None, None), (1, None, None, None), (2, -3, None, None)]
+    docs += [(3, 2, "a", 1)] * 2
     frame = table(spark, docs, LENGTHS).withColumns({"pool": F.lit("x"), "count": F.lit(9)})
     assert rows(pack_documents(frame, 10), "doc_id", "bin_id", "n_tokens") == [
         (None, 0, 4),

@@ -63,7 +63,7 @@ def test_odd_rows(spark):
     assert assess_quality(docs.limit(0)).isEmpty()
 
 
-def test_verdicts_agree_with_the_labels_and_need_neither_python_nor_a_shuffle(spark, sample_capture):
+def test_verdicts_agree_with_the_labels_and_need_no_python_or_shuffle(spark, sample_capture):
     report = queries.quality_report(spark, sample_capture)
     assert not re.search("Python|Arrow|Exchange", report._jdf.queryExecution().toString())
     labels = queries.read_table(spark, sample_capture, "labels")

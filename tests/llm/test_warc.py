@@ -108,7 +108,8 @@ def test_gaps_are_logged_and_later_records_recovered(spark, tmp_path):
     (tmp_path / "crawl" / "a.warc.gz").write_bytes(first + lost[20:] + last)
     (tmp_path / "crawl" / "b.warc").write_bytes(record(b"plain"))
     (tmp_path / "crawl" / "empty.warc").touch()
-    records = warc.quarantine_gaps(warc.scan_archives(spark, f"{tmp_path}/crawl"), f"{tmp_path}/log")
+    entries = warc.scan_archives(spark, f"{tmp_path}/crawl")
+    records = warc.quarantine_gaps(entries, f"{tmp_path}/log")
     assert rows(records, "payload") == [(b"first",), (b"last",), (b"plain",)]
     assert rows(spark.read.parquet(f"{tmp_path}/log")) == [
         (f"file:{tmp_path}/crawl/a.warc.gz", len(first), len(first + lost) - 20, "no version line")
