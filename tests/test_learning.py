@@ -21,14 +21,7 @@ from grouplect.sources.lookups import load_membership
 from grouplect.storage.scratch import materialize
 from tests import brute_force
 from tests.captures import sql_rows
-from tests.helpers import (
-    assert_same_rows,
-    membership_table,
-    posts_table,
-    rows,
-    table,
-    targets_table,
-)
+from tests.helpers import assert_same_rows, membership_table, posts_table, rows, targets_table
 
 
 @pytest.fixture(params=["sample_capture", "odd_capture"])
@@ -237,7 +230,8 @@ def test_topics_of_a_capture_count_every_author(spark, sample_capture):
         assert [row.n_authors for row in mixture] == [size] * 7
         assert sum(row.weight for row in mixture) == pytest.approx(1)
     assert len({tuple(row.top_tokens) for row in found}) == 7
-    assert {t for row in found for t in row.top_tokens} <= set(brute_force.frequent(vocabularies, 10))
+    leading = {token for row in found for token in row.top_tokens}
+    assert leading <= set(brute_force.frequent(vocabularies, 10))
 
 
 def test_token_vectors_hold_positive_mutual_information(spark):
