@@ -134,7 +134,7 @@ def _grouped_texts(buckets: DataFrame, texts: DataFrame, similarity: Similarity)
     """
     members = buckets.withColumn("is_large", F.col("size") > _SMALL_BUCKET)
     met = members.groupBy("doc_id", "is_large").agg(
-        F.min("first").alias("first"), F.collect_list("bucket").alias("buckets")
+        F.min("first").alias("first"), F.collect_set("bucket").alias("buckets")
     )
     homes = (
         met.select(F.explode("buckets").alias("bucket"), "is_large", "first")
@@ -152,7 +152,7 @@ def _grouped_texts(buckets: DataFrame, texts: DataFrame, similarity: Similarity)
         _n_blocks(similarity).alias("n_blocks"),
     )
     described = skew_join(placed.drop("company"), groups, "group")
-    grouped = stored(texts.join(described, "doc_id"), "grouped-texts")
+    grouped = stored(texts.join(described, "doc_id").distinct(), "grouped-texts")
     release(buckets, placed)
     return grouped
 

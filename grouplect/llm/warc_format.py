@@ -69,7 +69,9 @@ def sha1_in_hex(labelled: str) -> str | None:
     return None
 
 
-def salvage(stream: BinaryIO, size: int, max_record_bytes: int) -> Iterator[Record | Gap]:
+def salvage(
+    stream: BinaryIO, size: int, max_record_bytes: int, may_inflate: bool = True
+) -> Iterator[Record | Gap]:
     """The file's sound records and the gaps between them, which together cover every byte.
 
     After a failed check, reading resumes at the next gzip member or version line that passes.
@@ -78,7 +80,7 @@ def salvage(stream: BinaryIO, size: int, max_record_bytes: int) -> Iterator[Reco
     source, at, gap = _Source(stream, size), 0, None
     while at < size:
         try:
-            if source.read(at, len(_GZIP_MAGIC)) == _GZIP_MAGIC:
+            if may_inflate and source.read(at, len(_GZIP_MAGIC)) == _GZIP_MAGIC:
                 found = _read_member(source, at, max_record_bytes)
             else:
                 found = [_read_record(source, at, max_record_bytes)]
@@ -130,10 +132,10 @@ def _read_member(source: _Source, start: int, max_bytes: int) -> list[Record | G
         if content.tell() > max_bytes:
             raise _Damage("oversized gzip member")
         at += len(compressed) - len(inflater.unused_data)
-    size = content.tell()
     if not _VERSION_LINE.match(content.getbuffer()):
         raise _Damage("no version line")
-    return [replace(found, start=start, end=at) for found in salvage(content, size, size - 1)]
+    inside = salvage(content, content.tell(), max_bytes, may_inflate=False)
+    return [replace(found, start=start, end=at) for found in inside]
 
 
 def _read_record(source: _Source, start: int, max_bytes: int) -> Record:
