@@ -6,6 +6,8 @@ cleaned and ``n_chars`` brought up to date. Nulls in other columns pass through,
 processed whole, and an empty table stays empty.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from grouplect.llm.quality import assess_quality
 from grouplect.llm.queries import pack_texts, read_table
 from grouplect.llm.runtime import column, stored
 from grouplect.llm.substring_dedup import remove_repeats
+from grouplect.session import build_session
 from grouplect.storage.scratch import release
 
 
@@ -54,13 +57,18 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written as Parquet and read by the next."""
+def run(spark: SparkSession, sf_dir: str, location: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``. Each result is written as Parquet and read by the next.
+
+    The results are kept in ``location``, in a folder per stage. Without one they are temporary.
+    """
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        result = stored(stage(spark, docs, sf_dir), name)
-        release(docs)
-        docs = result
+        earlier, docs = docs, stage(spark, docs, sf_dir)
+        if location:
+            docs.write.parquet(f"{location}/{name}.parquet")
+        docs = read_table(spark, location, name) if location else stored(docs, name)
+        release(earlier)
     return docs
 
 
@@ -75,3 +83,10 @@ def _cleaned(results: DataFrame, like: DataFrame) -> DataFrame:
     return results.select(
         *[renewed.get(name, F.col("others")[name]).alias(name) for name in like.columns]
     )
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("sf_dir", metavar="CORPUS", help="folder with documents and benchmark")
+    parser.add_argument("location", metavar="OUTPUT", help="new folder for every stage's result")
+    run(build_session("corpus-pipeline"), **vars(parser.parse_args()))
