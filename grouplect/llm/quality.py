@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from grouplect.llm.runtime import with_results
+from grouplect.llm.runtime import let, with_results
 
 _WORD = r"[^\x20\x09-\x0D]+"
 _SYMBOL = r"[#*$%&|<>]"
@@ -76,9 +76,9 @@ def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Dat
     columns pass through, null or not, unless a result of their name replaces them.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
-    measured = with_results(docs, _let(_words(text), lambda words: _statistics(text, words)))
+    measured = with_results(docs, let(_words(text), lambda words: _statistics(text, words)))
     judged = F.transform(F.split(text, "\n"), lambda line: _judged(line, rules))
-    cleaned = with_results(measured, _let(judged, _cleaning))
+    cleaned = with_results(measured, let(judged, _cleaning))
 
     is_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     base_failed = (F.col("n_words") < rules.min_words) | is_repetitive
@@ -94,7 +94,7 @@ def _judged(line: Column, rules: QualityRules) -> Column:
             def holds_one(lowered: Column) -> Column:
                 return reduce(lambda a, b: a | b, map(lowered.contains, phrases), F.lit(False))
 
-            return (n_words <= rules.max_notice_words) & _let(F.lower(line), holds_one)
+            return (n_words <= rules.max_notice_words) & let(F.lower(line), holds_one)
 
         def is_menu(n_separators: Column) -> Column:
             is_dense = n_words - n_separators <= rules.max_menu_entry_words * (n_separators + 1)
@@ -103,13 +103,13 @@ def _judged(line: Column, rules: QualityRules) -> Column:
         is_noisy = _count(line, _PUNCTUATION_NOISE) > rules.max_noise_per_word * n_words
         return (
             F.when(n_words == 0, None)
-            .when(_let(_count(line, _MENU_SEPARATOR), is_menu), NAVIGATION)
+            .when(let(_count(line, _MENU_SEPARATOR), is_menu), NAVIGATION)
             .when(is_notice(rules.navigation_phrases), NAVIGATION)
             .when(is_notice(rules.boilerplate_phrases), BOILERPLATE)
             .when(~line.rlike(_SENTENCE_END) | is_noisy, PUNCTUATION)
         )
 
-    return F.struct(line.alias("line"), _let(_count(line, _WORD), fault).alias("fault"))
+    return F.struct(line.alias("line"), let(_count(line, _WORD), fault).alias("fault"))
 
 
 def _cleaning(judged: Column) -> Column:
@@ -133,7 +133,7 @@ def _statistics(text: Column, words: Column) -> Column:
         "n_words": F.size(words),
         "word_chars": F.length(F.array_join(words, "")),
         "n_symbols": _count(text, _SYMBOL),
-        "n_dup_lines": _let(worded_lines, lambda all: F.size(all) - F.size(F.array_distinct(all))),
+        "n_dup_lines": let(worded_lines, lambda ls: F.size(ls) - F.size(F.array_distinct(ls))),
         "n_repeat_words": F.when(F.size(words) > 3, _n_repeat_words(words)).otherwise(0),
     }
     return F.struct(*[value.cast("bigint").alias(name) for name, value in values.items()])
@@ -156,7 +156,7 @@ def _n_repeat_words(words: Column) -> Column:
         return F.size(F.array_distinct(F.flatten(covered)))
 
     starts = F.sequence(F.lit(0), F.size(words) - 3)
-    return _let(F.sort_array(F.transform(starts, run_at)), n_covered)
+    return let(F.sort_array(F.transform(starts, run_at)), n_covered)
 
 
 def _words(text: Column) -> Column:
@@ -165,8 +165,3 @@ def _words(text: Column) -> Column:
 
 def _count(text: Column, pattern: str) -> Column:
     return F.regexp_count(text, F.lit(pattern))
-
-
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with the value computed once, however often the body uses it."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -43,6 +43,11 @@ def with_results(rows: DataFrame, results: Column) -> DataFrame:
     return rows.select(*passed, F.inline(F.array(results)))
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with the value computed once, however often the body uses it."""
+    return F.transform(F.array(value), body)[0]
+
+
 def column(name: str) -> Column:
     """The column with exactly this name, even if it holds dots or backticks."""
     return F.col("`" + name.replace("`", "``") + "`")
