@@ -4,7 +4,9 @@ Pairs are formed only inside a post, after terms that cannot reach the result ha
 and posts with the same terms have been merged. Each task adds its pairs up before the shuffle.
 """
 
-from pyspark.sql import DataFrame
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grouplect.defaults import MIN_USERS
@@ -16,6 +18,9 @@ from grouplect.storage.scratch import materialize
 # One task pairs at most this many of a post's terms with the post's later ones.
 _TERMS_PER_PIECE = 64
 
+# Tokens are peers if the rarer one is in at least this share of the other's number of posts.
+_PEER_RATIO = 1 / 16
+
 
 def hashtag_pairs(posts: DataFrame, min_users: int = 2) -> DataFrame:
     """Two hashtags that at least ``min_users`` authors put in one post.
@@ -23,9 +28,9 @@ def hashtag_pairs(posts: DataFrame, min_users: int = 2) -> DataFrame:
     ``strength`` is their ``n_users`` over the geometric mean of ``users_a`` and ``users_b``.
     """
     tagged = posts.where(F.size("hashtags") > 0).withColumn("terms", post_hashtags())
-    term_sets, terms = _numbered_terms(tagged, min_users)
+    uses, terms = _numbered_terms(tagged, min_users)
     pairs = (
-        _pairs(term_sets.distinct())
+        _pairs(_term_sets(uses, terms).distinct())
         .groupBy("id_a", "id_b")
         .agg(F.count_distinct("user_id").alias("n_users"))
         .where(F.col("n_users") >= min_users)
@@ -50,30 +55,49 @@ def token_associations(
     """Per frequent token: the ``k`` others whose posts overlap most with its own.
 
     ``n_posts`` hold both tokens, and ``overlap`` is their share of the posts that hold either.
+
+    The overlap is at most the smaller number of posts over the larger. So tokens of similar
+    frequency are paired first, and any other pair is shuffled only if that bound reaches what one
+    of its tokens already has in place ``k``.
     """
     tokenized = tokenize_posts(posts).withColumn("terms", F.array_distinct("tokens"))
-    term_sets, terms = _numbered_terms(tokenized, min_users)
-    pairs = (
-        _pairs(term_sets.groupBy("ids").count())
-        .groupBy("id_a", "id_b")
-        .agg(F.sum("count").alias("n_posts"))
-        .where(F.col("n_posts") >= min_posts)
-    )
-    scored = _in_both_directions(pairs, terms).selectExpr(
-        "a.term AS token",
-        "b.term AS other_token",
-        "n_posts",
-        "n_posts / (a.term_posts + b.term_posts - n_posts) AS overlap",
+    uses, terms = _numbered_terms(tokenized, min_users)
+    ceiling = F.col("id_a.term_posts") / F.col("id_b.term_posts")
+
+    def counted(entries: DataFrame, is_wanted: Column) -> DataFrame:
+        term_sets = _term_sets(uses, entries).groupBy("ids").count()
+        return (
+            _pairs(term_sets)
+            .where(is_wanted)
+            .groupBy(F.col("id_a.id").alias("id_a"), F.col("id_b.id").alias("id_b"))
+            .agg(F.sum("count").alias("n_posts"))
+            .where(F.col("n_posts") >= min_posts)
+        )
+
+    def scored(pairs: DataFrame) -> DataFrame:
+        return _in_both_directions(pairs, terms).selectExpr(
+            "a.term AS token",
+            "b.term AS other_token",
+            "n_posts",
+            "n_posts / (a.term_posts + b.term_posts - n_posts) AS overlap",
+        )
+
+    best = partial(top_k, by=["token"], order=[F.desc("overlap"), "other_token"], k=k)
+    peers = counted(terms.withColumn("id", F.struct("term_posts", "id")), ceiling >= _PEER_RATIO)
+    leaders = materialize(best(scored(peers)), "peers")
+
+    floors = leaders.where(F.col("rank") == k).selectExpr("token AS term", "overlap AS floor")
+    floored = terms.join(floors, "term", "left").fillna(0, "floor")
+    others = counted(
+        floored.withColumn("id", F.struct("term_posts", "id", "floor")),
+        (ceiling < _PEER_RATIO) & (ceiling >= F.least("id_a.floor", "id_b.floor")),
     )
-    ranked = top_k(scored, ["token"], [F.desc("overlap"), "other_token"], k)
+    ranked = best(leaders.drop("rank").union(scored(others)))
     return ranked.select("token", "rank", "other_token", "n_posts", "overlap")
 
 
 def _numbered_terms(posts: DataFrame, min_users: int) -> tuple[DataFrame, DataFrame]:
-    """Number the ``terms`` that have enough authors.
-
-    Returns each post's ``user_id`` and sorted term ``ids``, and the dictionary of the terms.
-    """
+    """Every use of the posts' ``terms``, and a dictionary of the terms with enough authors."""
     uses = materialize(posts.select("line_id", "user_id", "terms"), "post-terms").select(
         "line_id", "user_id", F.explode("terms").alias("term")
     )
@@ -84,13 +108,18 @@ def _numbered_terms(posts: DataFrame, min_users: int) -> tuple[DataFrame, DataFr
         .withColumn("id", F.monotonically_increasing_id()),
         "terms",
     )
-    term_sets = (
+    return uses, terms
+
+
+def _term_sets(uses: DataFrame, terms: DataFrame) -> DataFrame:
+    """Per post with several terms of the dictionary: its ``user_id`` and their sorted ``ids``."""
+    return (
         uses.join(terms, "term")
         .groupBy("line_id", "user_id")
         .agg(F.sort_array(F.collect_list("id")).alias("ids"))
         .where(F.size("ids") > 1)
+        .drop("line_id")
     )
-    return term_sets.drop("line_id"), terms
 
 
 def _pairs(term_sets: DataFrame) -> DataFrame:

@@ -1,7 +1,8 @@
 """Sketch-based forms of the counts.
 
 The exact jobs shuffle every distinct pair of author and token. These shuffle one sketch of
-bounded size per key and task instead.
+bounded size per key and task instead. Those that count by group first join the posts to the
+membership, which shuffles their text unless the membership is small enough to broadcast.
 """
 
 from collections.abc import Sequence

@@ -6,6 +6,8 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 from pyspark.sql import functions as F
 
+from grouplect.graph.ties import contract
+from grouplect.learning.tone import score_tone
 from grouplect.operators.groups import assign_groups
 from grouplect.operators.relational import salted_join, skew_join, sorted_lists
 from grouplect.plans.catalog import QUERIES
@@ -131,3 +133,17 @@ def test_a_long_list_is_sorted_by_many_tasks(skewed_posts):
     assert "rangepartitioning(user_id" in executed_plan(lists)
     (texts,) = [texts for _, texts, n_texts in lists.collect() if n_texts == 30000]
     assert texts == sorted(set(texts))
+
+
+def test_a_hub_is_split_when_the_graph_is_contracted(large_cluster, skewed_posts):
+    ties = skewed_posts.selectExpr("user_id AS node", "text AS neighbour", "1 AS weight")
+    labels = large_cluster.range(9000).selectExpr(
+        "explode(array(string(id), md5(string(id)))) AS node", "string(id % 7) AS label"
+    )
+    assert "skew=true" in executed_plan(contract(ties, labels))
+
+
+def test_a_stop_word_is_split_when_posts_are_scored(large_cluster, skewed_posts):
+    examples = skewed_posts.selectExpr("text AS line_id", "array(user_id) AS tokens")
+    model = large_cluster.range(9000).selectExpr("string(id) AS token", "0.5 AS log_odds")
+    assert "skew=true" in executed_plan(score_tone(examples, model).agg(F.max("score")))
