@@ -135,12 +135,12 @@ def _piece_texts(candidates: DataFrame, texts: DataFrame) -> DataFrame:
         .groupBy("place.key")
         .agg(F.collect_list(wanted).alias("wanted"))
     )
-    sources = texts.select("key", "text").join(wishes, "key").dropDuplicates(["key"])
+    sources = wishes.join(texts.select("key", "text"), "key").dropDuplicates(["key"])
     return stored(map_slices(sources, _fetch_pieces, _PIECE_TEXTS), "piece-texts")
 
 
 def _search_shards(pieces: DataFrame, width: int, shard_bytes: int) -> DataFrame:
-    n_bytes = pieces.selectExpr("sum(n_bytes * least(copies, 2))").first()[0] or 1
+    n_bytes = pieces.agg(F.sum("n_bytes")).first()[0] or 1
     sharded = pieces.withColumn("shard", F.pmod("key.high", math.ceil(n_bytes / shard_bytes)))
     search = partial(_search_shard, width=width)
     return map_groups(sharded, ["shard"], search, f"key {_KEY}, start INT, end INT")
@@ -202,10 +202,19 @@ def _fetch_pieces(batch: pa.RecordBatch) -> Columns:
 
 
 def _search_shard(shard: pa.Table, width: int) -> Columns:
+    keys, sizes = shard["key"].combine_chunks(), shard["n_bytes"].to_numpy()
+    anchors, has_copies = keys.field("high").to_numpy(), shard["copies"].to_numpy() > 1
+    # A piece with copies repeats from end to end, and is needed only as a partner for the others.
+    whole = np.flatnonzero(has_copies)
+    searched = np.flatnonzero(np.isin(anchors, anchors[~has_copies]))
+    rows, starts, ends = _repeated_windows(shard["text"].take(searched).to_pylist(), width)
+    spans = Spans(searched[rows], starts, ends).merged(Spans(whole, 0 * whole, sizes[whole]))
+    return keys.take(spans.rows), spans.starts, spans.ends
+
+
+def _repeated_windows(pieces: list[bytes], width: int) -> Spans:
     """A window repeats if it shares ``width`` symbols with a neighbour in the suffix array."""
-    pieces = shard["text"].to_pylist()
-    second_copies = shard["text"].filter(shard["copies"].to_numpy() > 1).to_pylist()
-    texts = Texts.from_bytes([piece + b"\0" for piece in pieces + second_copies])
+    texts = Texts.from_bytes([piece + b"\0" for piece in [*pieces, b""]])
     symbols = np.frombuffer(texts.data, np.uint8).astype(np.int16) + _FIRST_BYTE
     symbols[texts.bounds[1:] - 1] = _GAP
     symbols[-1] = _END
@@ -216,11 +225,9 @@ def _search_shard(shard: pa.Table, width: int) -> Columns:
     repeats = np.zeros(len(symbols), bool)
     repeats[matches] = repeats[previous[matches]] = True
 
-    bounds = texts.bounds[: len(pieces) + 1]
-    firsts, stops = runs(repeats[: bounds[-1]], bounds)
-    rows = np.searchsorted(bounds, firsts, "right") - 1
-    keys = shard["key"].combine_chunks().take(rows)
-    return keys, firsts - bounds[rows], stops - bounds[rows] + width - 1
+    firsts, stops = runs(repeats, texts.bounds)
+    rows = np.searchsorted(texts.bounds, firsts, "right") - 1
+    return Spans(rows, firsts - texts.bounds[rows], stops - texts.bounds[rows] + width - 1)
 
 
 def _cut_out(column: pa.Array, found: pa.Array) -> Columns:

@@ -8,8 +8,7 @@ import numpy as np
 
 from grouplect.llm.arrays import bounds_of, ranges
 
-# From this many suffixes per symbol on, moving a bucket at once beats moving them one by one.
-_WIDE_BUCKET = 64
+_EMPTY = -1
 
 
 def suffix_array(symbols: np.ndarray) -> np.ndarray:
@@ -71,7 +70,7 @@ def _name_substrings(symbols: np.ndarray, leftmost: np.ndarray, order: np.ndarra
 
 
 def _induce(symbols: np.ndarray, is_smaller: np.ndarray, leftmost: np.ndarray) -> np.ndarray:
-    """Sort the larger suffixes upwards from the sorted leftmost ones, then the smaller downwards."""
+    """Sort the larger suffixes upwards from the leftmost ones, then the smaller downwards."""
     larger = _sweep(symbols, ~is_smaller, leftmost)
     smaller = _sweep(symbols.max() - symbols, np.append(is_smaller[:-1], False), larger[::-1])
     smaller = np.append(smaller, len(symbols) - 1)[::-1]
@@ -92,32 +91,21 @@ def _sweep(buckets: np.ndarray, is_wanted: np.ndarray, seeds: np.ndarray) -> np.
     counted = (buckets.compress(is_wanted), buckets[seeds])
     sizes = np.column_stack([np.bincount(some, minlength=n_buckets) for some in counted])
     holds_seed = np.repeat(np.tile([False, True], n_buckets), sizes.ravel())
-    queue = np.zeros(len(holds_seed), np.int64)
+    queue = np.full(len(holds_seed), _EMPTY, np.int64)
     queue[holds_seed] = seeds
-    bucket_before = np.roll(np.where(is_wanted, buckets, -1), 1)
-    is_wide = len(buckets) >= n_buckets * max(_WIDE_BUCKET, n_buckets)
-    fill = _fill_by_bucket if is_wide else _fill_by_suffix
-    fill(queue, bucket_before, bounds_of(sizes.sum(axis=1)))
+    heads = bounds_of(sizes.sum(axis=1))
+
+    # Everything up to the first empty slot is in its final place, and can be passed in one go.
+    at, reach = 0, 1
+    while at < len(queue):
+        ahead = queue[at : at + reach]
+        before = ahead[: (ahead == _EMPTY).argmax() or reach] - 1
+        at, reach = at + len(before), 2 * len(before) + 1024
+        induced = before.compress(is_wanted[before])
+        targets = buckets[induced]
+        order = targets.argsort(kind="stable")
+        targets = targets[order].astype(np.int64)
+        n_ahead = np.arange(len(order)) - targets.searchsorted(targets)
+        queue[heads[targets] + n_ahead] = induced[order]
+        np.add.at(heads, targets, 1)
     return queue.compress(~holds_seed)
-
-
-def _fill_by_suffix(queue: np.ndarray, bucket_before: np.ndarray, bounds: np.ndarray) -> None:
-    slots, buckets, heads = memoryview(queue), memoryview(bucket_before), bounds.tolist()
-    for suffix in slots:
-        bucket = buckets[suffix]
-        if bucket >= 0:
-            slots[heads[bucket]] = suffix - 1
-            heads[bucket] += 1
-
-
-def _fill_by_bucket(queue: np.ndarray, bucket_before: np.ndarray, bounds: np.ndarray) -> None:
-    heads, at = bounds[:-1].copy(), 0
-    for bucket, end in enumerate(bounds[1:].tolist()):
-        while at < end:
-            passed = queue[at : heads[bucket] if at < heads[bucket] else end]
-            at += len(passed)
-            targets = bucket_before[passed]
-            counts = np.bincount(targets + 1, minlength=len(bounds))
-            induced = passed[np.argsort(targets, kind="stable")[counts[0] :]] - 1
-            queue[ranges(heads, counts[1:])] = induced
-            heads += counts[1:]
