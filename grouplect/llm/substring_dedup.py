@@ -45,7 +45,9 @@ _WINDOWS_AT_ONCE = 1 << 15
 _END, _GAP, _FIRST_BYTE = range(3)
 
 _KEY = "STRUCT<high: BIGINT, low: BIGINT>"
-_PIECES = f"key {_KEY}, copies BIGINT, start INT, end INT, anchor BIGINT, digest BIGINT"
+_PIECES = (
+    f"key {_KEY}, copies BIGINT, start INT, end INT, anchor BIGINT, digest BIGINT, recurs BOOLEAN"
+)
 _PIECE_TEXTS = f"key {_KEY}, copies BIGINT, is_crowded BOOLEAN, n_bytes INT, text BINARY"
 _REMOVAL = f"n_removed BIGINT, removed_spans {SPANS_TYPE}, kept_bytes BINARY, clean_text STRING"
 
@@ -112,10 +114,11 @@ def _shared_pieces(texts: DataFrame, width: int, anchor_size: int, max_pieces: f
     """Where the pieces lie whose anchor occurs more than once, and whether it is crowded."""
     cut = partial(_cut_into_pieces, width=width, anchor_size=anchor_size)
     pieces = stored(map_slices(texts, cut, _PIECES), "pieces")
+    is_shared = (F.sum("copies") > 1) | F.bool_or("recurs")
     shared = (
         pieces.groupBy("anchor")
-        .agg(F.sum("copies").alias("uses"), (F.count("*") > max_pieces).alias("is_crowded"))
-        .where("uses > 1")
+        .agg(is_shared.alias("is_shared"), (F.count("*") > max_pieces).alias("is_crowded"))
+        .where("is_shared")
     )
     piece = _key(F.col("anchor"), F.col("digest")).alias("piece")
     candidates = skew_join(pieces, shared, "anchor")
@@ -152,7 +155,8 @@ def _key(high: Column, low: Column) -> Column:
 
 def _cut_into_pieces(batch: pa.RecordBatch, width: int, anchor_size: int) -> Columns:
     texts = Texts.of(batch["text"])
-    firsts, anchors = map(np.concatenate, zip(*_anchor_changes(texts, width, anchor_size)))
+    found = _anchor_changes(texts, width, anchor_size)
+    firsts, anchors, recurrences = map(np.concatenate, zip(*found))
     rows = np.searchsorted(texts.bounds, firsts, "right") - 1
     stops = np.minimum(np.append(firsts, len(texts.data))[1:], texts.bounds[rows + 1] - width + 1)
 
@@ -172,13 +176,14 @@ def _cut_into_pieces(batch: pa.RecordBatch, width: int, anchor_size: int) -> Col
         ends - offsets,
         anchors[run].view(np.int64),
         digests.view(np.int64),
+        recurrences.searchsorted(starts) < recurrences.searchsorted(ends - width + 1),
     )
 
 
 def _anchor_changes(
     texts: Texts, width: int, anchor_size: int
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The windows that begin a text or have another anchor than the one before, with anchors."""
+) -> Iterator[tuple[np.ndarray, ...]]:
+    """The windows that begin a text or a new anchor, their anchors, and those where one recurs."""
     begins_text = np.zeros(len(texts.data) + 1, bool)
     begins_text[texts.bounds] = True
     before = np.zeros(1, np.uint64)
@@ -188,7 +193,8 @@ def _anchor_changes(
         anchors = sliding(hashes, width - anchor_size + 1, np.minimum)
         is_new = anchors != np.append(before, anchors)[: len(anchors)]
         changes = np.flatnonzero(is_new | begins_text[at : at + len(anchors)])
-        yield at + changes, anchors[changes]
+        recurs = ~is_new & (hashes[width - anchor_size :] == anchors)
+        yield at + changes, anchors[changes], at + np.flatnonzero(recurs)
         before = anchors[-1:]
 
 
