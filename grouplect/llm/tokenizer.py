@@ -4,10 +4,11 @@ Words repeat, so encoding each distinct pre-token once costs far less than encod
 """
 
 import posixpath
+import re
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 from functools import cached_property, partial
-from itertools import chain, product
+from itertools import chain, filterfalse, product
 from typing import NamedTuple
 
 import numpy as np
@@ -30,8 +31,9 @@ _MEMO_SLOTS = 1 << 21
 _KEY_BYTES, _SIZE_WORD, _SLOT_WORDS = 23, 6, 16
 
 # Every way of cutting is tried on all combinations of these text ends and gaps.
-_TRIAL_ENDS = ["", "a", "The", "it's", "'s", "12", "a.", "(", "é", "\u0301", "Σ", "語", "▁", "\x00"]
+_TRIAL_ENDS = ["", "a", "The", "it's", "'s", "12", "a.", "é,", "é", "\u0301", "Σ", "語", "▁", "\x00"]
 _TRIAL_GAPS = [" ", "  ", "\n", " \n ", "\t\v\f\r", "\xa0 ", " \u2003"]
+_MAY_BE_CUT = re.compile(r".[\s.,]", re.DOTALL)
 
 
 class Encoded(NamedTuple):
@@ -40,6 +42,10 @@ class Encoded(NamedTuple):
     ids: np.ndarray
     sizes: np.ndarray
 
+    def take(self, places: np.ndarray) -> "Encoded":
+        sizes = self.sizes[places]
+        return Encoded(self.ids[ranges(bounds_of(self.sizes)[places], sizes)], sizes)
+
 
 class Tokenizer(ABC):
     """A tokenizer file's content. It adds no begin or end token, and never truncates."""
@@ -88,15 +94,17 @@ class Tokenizer(ABC):
     def _encode_distinct(self, pre_tokens: Words) -> Encoded:
         coded = pre_tokens.to_arrow().dictionary_encode()
         distinct = [word.decode(errors="replace") for word in coded.dictionary.to_pylist()]
-        (ids, sizes), uses = self.encode_each(distinct), coded.indices.to_numpy()
-        return Encoded(ids[ranges(bounds_of(sizes)[uses], sizes[uses])], sizes[uses])
+        return self._encode_pre_tokens(distinct).take(coded.indices.to_numpy())
+
+    def _encode_pre_tokens(self, pre_tokens: list[str]) -> Encoded:
+        return self.encode_each(pre_tokens)
 
     def _finest_safe_cut(self) -> Callable[[Texts], Words]:
         """The first cut that splits no vocabulary entry and changes the ids of no trial text."""
         trials = ["".join(parts) for parts in product(_TRIAL_ENDS, _TRIAL_GAPS, _TRIAL_ENDS)]
-        trials += [text for text in self.vocabulary_strings() if len(f"{text}a".split()) > 1]
+        trials += [text for text in self.vocabulary_strings() if _MAY_BE_CUT.search(text)]
         texts, expected = Texts.from_bytes([t.encode() for t in trials]), self.encode_each(trials)
-        for cut in (Texts.words, partial(_at_spaces, dropped=1), partial(_at_spaces, dropped=0)):
+        for cut in (_before_stops, Texts.words, *[partial(_at_spaces, dropped=n) for n in (1, 0)]):
             words = cut(texts)
             ids, sizes = self._encode_distinct(words)
             if all(map(np.array_equal, expected, (ids, sums(sizes, words.bounds)))):
@@ -130,18 +138,45 @@ class _TokenizersJson(Tokenizer):
         return library
 
     def encode_each(self, texts: list[str]) -> Encoded:
+        encode = partial(self._library.encode, is_pretokenized=True, add_special_tokens=False)
         ids, sizes = [], np.zeros(len(texts), np.int64)
         for first in range(0, len(texts), self._TEXTS_PER_CALL):
             some = slice(first, first + self._TEXTS_PER_CALL)
-            found = self._library.encode(texts[some], is_pretokenized=True, add_special_tokens=False)
+            found = encode(texts[some])
             ids += found.ids
             np.add.at(sizes[some], np.array(found.word_ids, np.int64), 1)
         return Encoded(np.array(ids, ID_TYPE), sizes)
 
     def vocabulary_strings(self) -> list[str]:
-        word_end = getattr(self._library.model, "end_of_word_suffix", None) or ""
         decoder = self._library.decoder or tokenizers.decoders.ByteLevel()
-        return [decoder.decode([name.removesuffix(word_end)]) for name in self._library.get_vocab()]
+        names = [name.removesuffix(self._word_end) for name in self._library.get_vocab()]
+        return [decoder.decode([name]) for name in names]
+
+    @property
+    def _word_end(self) -> str:
+        return getattr(self._library.model, "end_of_word_suffix", None) or ""
+
+    @cached_property
+    def _word_end_ids(self) -> np.ndarray:
+        entries = self._library.get_vocab().items()
+        return np.array([token for name, token in entries if name.endswith(self._word_end)])
+
+    def _encode_pre_tokens(self, pre_tokens: list[str]) -> Encoded:
+        """Where ids mark the ends of words, plain words go as running text, which is faster."""
+        if not self._word_end:
+            return self.encode_each(pre_tokens)
+        plain = list(filter(str.isalpha, pre_tokens))
+        firsts = range(0, len(plain), self._TEXTS_PER_CALL)
+        lines = [" ".join(plain[first : first + self._TEXTS_PER_CALL]) for first in firsts]
+        encode = partial(self._library.encode_batch_fast, add_special_tokens=False)
+        ids = np.fromiter(chain.from_iterable(encode([line])[0].ids for line in lines), ID_TYPE)
+        sizes = np.diff(np.flatnonzero(np.isin(ids, self._word_end_ids)), prepend=-1)
+        if len(sizes) != len(plain):
+            return self.encode_each(pre_tokens)
+        others = self.encode_each(list(filterfalse(str.isalpha, pre_tokens)))
+        is_other = ~np.fromiter(map(str.isalpha, pre_tokens), bool)
+        places = np.argsort(np.argsort(is_other, kind="stable"))
+        return Encoded(np.append(ids, others.ids), np.append(sizes, others.sizes)).take(places)
 
 
 def load_tokenizer(spark: SparkSession, path: str) -> Tokenizer:
@@ -167,6 +202,19 @@ def _memo_keys(words: Words) -> tuple[list[np.ndarray], np.ndarray]:
     return keys, slots.view(np.int64)
 
 
+def _before_stops(texts: Texts) -> Words:
+    """Cut at white space, and between a Latin letter and a full stop or comma that ends a word."""
+    words, data = texts.words(), np.frombuffer(bytes(2) + texts.data, np.uint8)
+    stopped = np.flatnonzero(np.isin(data[words.ends + 1], list(b".,")))
+    stopped = stopped[words.ends[stopped] - words.starts[stopped] > 1]
+    lead, last = data[words.ends[stopped] - 1], data[words.ends[stopped]] | 0x20
+    # In UTF-8, C3 begins the accented letters, and the signs for times and divided by.
+    split = stopped[(ord("a") <= last) & (last <= ord("z")) | (lead == 0xC3) & (last != 0xB7)]
+    stops = words.ends[split] - 1
+    starts, ends = np.insert(words.starts, split + 1, stops), np.insert(words.ends, split, stops)
+    return Words(texts.data, starts, ends, words.bounds + split.searchsorted(words.bounds))
+
+
 def _at_spaces(texts: Texts, dropped: int) -> Words:
     """Cut before each space that follows a visible character and is not the end of its text.
 
