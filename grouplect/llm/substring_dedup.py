@@ -19,7 +19,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from grouplect.llm.arrays import Texts, eight_bytes, ranges, runs, sliding, sums, window_hashes
@@ -97,19 +97,33 @@ def _repeated_spans(
     max_pieces = shard_bytes // (2 * width) if longer else math.inf
     candidates = _shared_pieces(texts, width, anchor_size, max_pieces)
     pieces = _piece_texts(candidates, texts)
-    found = [_search_shards(pieces.where("NOT is_crowded"), width, shard_bytes)]
+    in_pieces = _search_shards(pieces.where("NOT is_crowded"), width, shard_bytes)
     crowded = pieces.where("is_crowded").select("key", "copies", "text")
+    tables = [candidates, pieces]
     if not crowded.isEmpty():
-        found.append(_repeated_spans(crowded, width, longer, shard_bytes))
+        tables.append(_repeated_spans(crowded, width, longer, shard_bytes))
+        in_pieces = in_pieces.unionByName(_merged(tables[-1]))
 
-    in_pieces = found[0] if len(found) == 1 else found[0].unionByName(found[1])
     placed = candidates.join(in_pieces.toDF("piece", "first", "last"), "piece")
     spans = placed.selectExpr("key", "start + first AS start", "start + last AS end")
     spans = stored(spans, "repeats")
-    release(candidates, pieces, *found)
+    release(*tables)
     return spans
 
 
+def _merged(spans: DataFrame) -> DataFrame:
+    """The longest runs that each key's spans cover, so that a piece's copies get few spans each."""
+    in_order = Window.partitionBy("key").orderBy("start")
+    reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        spans.withColumn("opens", F.col("start") > reach)
+        .withColumn("run", F.count_if("opens").over(in_order))
+        .groupBy("key", "run")
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"))
+        .drop("run")
+    )
+
+
 def _shared_pieces(texts: DataFrame, width: int, anchor_size: int, max_pieces: float) -> DataFrame:
     """Where the pieces lie whose anchor occurs more than once, and whether it is crowded."""
     cut = partial(_cut_into_pieces, width=width, anchor_size=anchor_size)
