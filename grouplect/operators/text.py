@@ -43,8 +43,9 @@ def token_rows(posts: DataFrame, with_marker: bool = False) -> DataFrame:
     else:
         # Unless Spark can tell that a token is never null, every join on it folds it twice.
         token = F.coalesce(token, F.lit(""))
-    occurrences = normalize_posts(posts).withColumn("token", F.explode(tokens)).drop("text")
-    return occurrences.withColumn("token", token)
+    # Splitting cannot be compiled, so it gets a step of its own and the work per token can be.
+    split = with_computed(normalize_posts(posts), "token", tokens).drop("text")
+    return split.withColumn("token", F.explode("token")).withColumn("token", token)
 
 
 def split_tokens(posts: DataFrame) -> DataFrame:

@@ -83,7 +83,9 @@ def test_communities_are_the_cliques_of_a_ring(spark):
 
 def test_communities_do_not_depend_on_partitioning(spark, edges):
     frame = edges_table(spark, edges)
-    assert rows(repost_communities(frame)) == rows(repost_communities(frame.repartition(5)))
+    with ThreadPoolExecutor() as pool:
+        in_one, in_five = pool.map(repost_communities, [frame, frame.repartition(5)])
+    assert rows(in_one) == rows(in_five)
 
 
 def test_communities_are_as_good_as_planted_groups(spark):
