@@ -36,10 +36,14 @@ class Texts:
         """With A to Z in lower case, which moves no byte."""
         return Texts(self.data.lower(), self.bounds)
 
-    def words(self, letter: str = NOT_BLANK) -> "Words":
-        """The longest runs of a character class that treats all non-ASCII characters alike."""
-        inside = np.frombuffer(self.data.translate(_byte_table(letter)), bool)
-        starts, ends = runs(inside, self.bounds)
+    def matching(self, letter: str) -> np.ndarray:
+        """Which bytes lie in a character class that treats all non-ASCII characters alike."""
+        return np.frombuffer(self.data.translate(_byte_table(letter)), bool)
+
+    def words(self, letter: str = NOT_BLANK, cuts: np.ndarray | None = None) -> "Words":
+        """The longest runs of such a class, broken also before the bytes at ``cuts``."""
+        breaks = self.bounds if cuts is None else np.append(self.bounds, cuts)
+        starts, ends = runs(self.matching(letter), breaks)
         return Words(self.data, starts, ends, np.searchsorted(starts, self.bounds))
 
 

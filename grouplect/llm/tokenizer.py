@@ -31,9 +31,11 @@ _MEMO_SLOTS = 1 << 21
 _KEY_BYTES, _SIZE_WORD, _SLOT_WORDS = 23, 6, 16
 
 # Every way of cutting is tried on all combinations of these text ends and gaps.
-_TRIAL_ENDS = ["", "a", "The", "it's", "'s", "12", "a.", "é,", "é", "\u0301", "Σ", "語", "▁", "\x00"]
+_TRIAL_ENDS = ["", "a", "The", "it's", "'s", "12", "a.b", "é!", "\u0301", "Σ", "語", "▁", "\x00"]
 _TRIAL_GAPS = [" ", "  ", "\n", " \n ", "\t\v\f\r", "\xa0 ", " \u2003"]
-_MAY_BE_CUT = re.compile(r".[\s.,]", re.DOTALL)
+
+_MARK = r"[-.,;:!?#$%&*)/\"]"
+_MAY_BE_CUT = re.compile(rf".\s|\w{_MARK}", re.DOTALL)
 
 
 class Encoded(NamedTuple):
@@ -104,7 +106,7 @@ class Tokenizer(ABC):
         trials = ["".join(parts) for parts in product(_TRIAL_ENDS, _TRIAL_GAPS, _TRIAL_ENDS)]
         trials += [text for text in self.vocabulary_strings() if _MAY_BE_CUT.search(text)]
         texts, expected = Texts.from_bytes([t.encode() for t in trials]), self.encode_each(trials)
-        for cut in (_before_stops, Texts.words, *[partial(_at_spaces, dropped=n) for n in (1, 0)]):
+        for cut in (_before_marks, Texts.words, *[partial(_at_spaces, dropped=n) for n in (1, 0)]):
             words = cut(texts)
             ids, sizes = self._encode_distinct(words)
             if all(map(np.array_equal, expected, (ids, sums(sizes, words.bounds)))):
@@ -202,17 +204,14 @@ def _memo_keys(words: Words) -> tuple[list[np.ndarray], np.ndarray]:
     return keys, slots.view(np.int64)
 
 
-def _before_stops(texts: Texts) -> Words:
-    """Cut at white space, and between a Latin letter and a full stop or comma that ends a word."""
-    words, data = texts.words(), np.frombuffer(bytes(2) + texts.data, np.uint8)
-    stopped = np.flatnonzero(np.isin(data[words.ends + 1], list(b".,")))
-    stopped = stopped[words.ends[stopped] - words.starts[stopped] > 1]
-    lead, last = data[words.ends[stopped] - 1], data[words.ends[stopped]] | 0x20
+def _before_marks(texts: Texts) -> Words:
+    """Cut at white space, and between a Latin letter and a punctuation mark."""
+    marks = np.flatnonzero(texts.matching(_MARK))
+    data = np.frombuffer(bytes(2) + texts.data, np.uint8)
+    lead, last = data[marks], data[marks + 1] | 0x20
     # In UTF-8, C3 begins the accented letters, and the signs for times and divided by.
-    split = stopped[(ord("a") <= last) & (last <= ord("z")) | (lead == 0xC3) & (last != 0xB7)]
-    stops = words.ends[split] - 1
-    starts, ends = np.insert(words.starts, split + 1, stops), np.insert(words.ends, split, stops)
-    return Words(texts.data, starts, ends, words.bounds + split.searchsorted(words.bounds))
+    follows_letter = (ord("a") <= last) & (last <= ord("z")) | (lead == 0xC3) & (last != 0xB7)
+    return texts.words(cuts=marks[follows_letter])
 
 
 def _at_spaces(texts: Texts, dropped: int) -> Words:
