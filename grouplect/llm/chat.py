@@ -8,15 +8,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from grouplect.functions.tokens import lower_case
-from grouplect.llm.runtime import stored
+from grouplect.llm.runtime import let, stored
 from grouplect.operators.relational import skew_join, with_computed
 
 # How a message is written out, given its role and its content.
 TEMPLATE = "<|%s|>\n%s<|end|>\n"
 
 _QUOTE_MARKS = r"\A[ \t>]*"
-_ATTRIBUTION = r"(?m)^.*\b(?:wrote|writes|said):[ \t]*\n(?=\s*>)"
-_PASSAGE_END = r"(?<=[.!?])\s|(?<=[。！？])|\n\n"
+_ATTRIBUTION = r"(?m)^.*+(?<=\b(?:wrote|writes|said): {0,9})\n(?=\s*>)"
+_SENTENCE_ENDS = ".!?。！？"
 
 # Turns of a conversation that one task puts in order.
 _BLOCK_TURNS = 256
@@ -34,13 +34,7 @@ def link_quotations(messages: DataFrame) -> DataFrame:
     Ids are structs of ``conv_id``, ``turn`` and a hash that orders messages with the same turn.
     """
     parsed = stored(_parsed(messages), "messages")
-    return (
-        parsed.drop("lines")
-        .join(_quoted_parents(parsed), "id", "left")
-        .join(_predecessors(parsed.select("id")), "id")
-        .withColumn("parent", F.coalesce("original", "previous"))
-        .drop("original", "previous")
-    )
+    return parsed.drop("quotes").join(_parents(parsed), "id").distinct()
 
 
 def format_conversations(
@@ -59,14 +53,17 @@ def format_conversations(
     different messages with the same turn all stay, in a fixed order. An empty table gives no rows,
     and other columns are ignored.
     """
-    linked = stored(link_quotations(messages), "replies")
+    parsed = stored(_parsed(messages), "messages")
+    parents = stored(_parents(parsed), "replies")
     entry = F.struct(
         "id.turn", "role", "content", F.col("parent.turn").alias("reply_to"), "quote_level"
     )
     in_order = F.sort_array(F.collect_list(F.struct("place", entry.alias("entry"))))["entry"]
     written = F.transform("messages", lambda m: F.format_string(template, m["role"], m["content"]))
     return (
-        linked.join(_places_in_branches(linked), "id")
+        parsed.drop("quotes")
+        .join(parents.join(_places_in_branches(parents), "id"), "id")
+        .distinct()
         .groupBy("head", F.floor(F.col("place") / part_messages).alias("part"))
         .agg(
             F.count("*").alias("n_messages"),
@@ -88,10 +85,10 @@ def format_conversations(
 
 
 def _parsed(messages: DataFrame) -> DataFrame:
-    """``id``, ``role``, ``content``, ``n_quoted_lines`` and, given a quote, all ``lines``."""
+    """``id``, ``role``, ``content``, ``n_quoted_lines`` and the passages it ``quotes``."""
     role, text = F.coalesce("role", F.lit("unknown")), F.coalesce("text", F.lit(""))
     identity = F.struct("conv_id", "turn", F.xxhash64(role, text).alias("tie"))
-    distinct = messages.select(identity.alias("id"), role.alias("role"), text.alias("text"))
+    named = messages.select(identity.alias("id"), role.alias("role"), text.alias("text"))
 
     def lines_of(stretch: Column, number: Column) -> Column:
         def levelled(line: Column) -> Column:
@@ -101,38 +98,48 @@ def _parsed(messages: DataFrame) -> DataFrame:
 
         return F.transform(F.split(stretch, "\n"), levelled)
 
+    def quoted_on(level: Column) -> Column:
+        def on_level(line: Column) -> Column:
+            return F.when(line["level"] == level, line["text"]).otherwise("")
+
+        passages = _passages(F.array_join(F.transform("lines", on_level), "\n"))
+        return F.transform(passages, lambda passage: passage.withField("level", level))
+
     plain = F.regexp_replace(F.regexp_replace("text", r"\r\n?", "\n"), _ATTRIBUTION, "")
     between_fences = F.split(F.concat(F.lit("\n"), plain), "\n(?=```)")
     lines = F.flatten(F.transform(between_fences, lines_of))
     own = F.filter("lines", lambda line: line["level"] == 0)["text"]
-    return with_computed(distinct.distinct(), "lines", lines).select(
+    levels = F.array_remove(F.array_distinct(F.col("lines")["level"]), 0)
+    return with_computed(named, "lines", lines).select(
         "id",
         "role",
         F.btrim(F.array_join(own, "\n"), F.lit("\n")).alias("content"),
         (F.size("lines") - F.size(own)).alias("n_quoted_lines"),
-        F.when(F.size("lines") > F.size(own), F.col("lines")).alias("lines"),
+        F.flatten(F.transform(levels, quoted_on)).alias("quotes"),
     )
 
 
-def _quoted_parents(parsed: DataFrame) -> DataFrame:
-    """``id``, ``original`` and ``quote_level`` of the messages that quote an earlier one."""
+def _parents(parsed: DataFrame) -> DataFrame:
+    """Per distinct ``id``: its ``parent``, and the ``quote_level`` if a quote names it."""
+    return (
+        _predecessors(parsed.select("id").distinct())
+        .join(_quoted_parents(parsed), "id", "left")
+        .select("id", F.coalesce("original", "previous").alias("parent"), "quote_level")
+    )
 
-    def on_level(line: Column) -> Column:
-        unmarked = F.regexp_replace(line["text"], _QUOTE_MARKS, "")
-        return F.when(line["level"] == F.col("level"), unmarked).otherwise("")
 
-    levels = F.array_remove(F.array_distinct(F.col("lines")["level"]), 0)
-    quoted_text = F.array_join(F.transform("lines", on_level), "\n").alias("content")
-    quoted = parsed.withColumn("level", F.explode(levels)).select("id", "level", quoted_text)
+def _quoted_parents(parsed: DataFrame) -> DataFrame:
+    """``id``, ``original`` and ``quote_level`` of the messages that quote an earlier one."""
+    quoted = parsed.select("id", F.inline("quotes"))
     written = (
-        _passages(parsed.select("id", "content"))
-        .groupBy("passage")
+        parsed.select("id", F.inline(_passages(F.col("content"))))
+        .groupBy("passage", "id.conv_id")
         .agg(F.min("id").alias("original"))
     )
     support = F.struct((-F.col("level")).alias("height"), "n_chars", "original")
     return (
-        skew_join(_passages(quoted), written.hint("merge"), "passage")
-        .where(F.col("original") < F.col("id"))
+        skew_join(quoted, written.hint("merge"), "passage")
+        .where("conv_id <=> id.conv_id AND original < id")
         .groupBy("id", "level", "original")
         .agg(F.sum("n_chars").alias("n_chars"))
         .groupBy("id")
@@ -141,18 +148,20 @@ def _quoted_parents(parsed: DataFrame) -> DataFrame:
     )
 
 
-def _passages(texts: DataFrame) -> DataFrame:
-    """Replace ``content`` by a row per sentence and per line: its hash and its ``n_chars``."""
-    pieces = F.array_union(F.split("content", _PASSAGE_END), F.split("content", "\n"))
-    normal = F.trim(F.regexp_replace(lower_case(F.col("piece")), r"[^\p{L}\p{M}\p{N}]+", " "))
-    exploded = texts.withColumn("piece", F.explode(pieces)).drop("content")
-    return (
-        with_computed(exploded, "piece", normal)
-        .where("piece != ''")
-        .withColumn("passage", F.struct("id.conv_id", F.xxhash64("piece").alias("hash")))
-        .withColumn("n_chars", F.length("piece"))
-        .drop("piece")
-    )
+def _passages(text: Column) -> Column:
+    """Each sentence and each line: a hash of its letters and digits, and their ``n_chars``."""
+    bare = F.regexp_replace(lower_case(text), rf"[^\p{{L}}\p{{M}}\p{{N}}{_SENTENCE_ENDS}\n]+", "")
+
+    def pieces(bare: Column) -> Column:
+        unwrapped = F.replace(F.replace(bare, F.lit("\n\n"), F.lit(".")), F.lit("\n"))
+        lines = F.split(F.regexp_replace(bare, f"[{_SENTENCE_ENDS}]", ""), "\n")
+        return F.array_remove(F.array_union(F.split(unwrapped, f"[{_SENTENCE_ENDS}]"), lines), "")
+
+    def described(piece: Column) -> Column:
+        passage = F.xxhash64("id.conv_id", piece).alias("passage")
+        return F.struct(passage, F.length(piece).alias("n_chars"))
+
+    return F.transform(let(bare, pieces), described)
 
 
 def _predecessors(ids: DataFrame) -> DataFrame:
@@ -172,15 +181,15 @@ def _predecessors(ids: DataFrame) -> DataFrame:
     )
 
 
-def _places_in_branches(linked: DataFrame) -> DataFrame:
+def _places_in_branches(parents: DataFrame) -> DataFrame:
     """Per ``id``: the ``head`` of its branch and its ``place`` there, by pointer doubling.
 
     Each step doubles how far back a message points, so the longest branch costs only the
     logarithm of its length in steps, and no two unsettled messages point at the same one.
     """
-    continuing = linked.dropna(subset="parent").groupBy("parent").agg(F.min("id").alias("id"))
+    continuing = parents.dropna(subset="parent").groupBy("parent").agg(F.min("id").alias("id"))
     pointers = stored(
-        linked.select("id")
+        parents.select("id")
         .join(continuing, "id", "left")
         .selectExpr(
             "id",
