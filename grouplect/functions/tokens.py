@@ -52,13 +52,14 @@ def split_text(text: Column) -> Column:
     def matches(whole: Column, pattern: str) -> Column:
         return F.regexp_extract_all(whole, F.lit(pattern), 0)
 
-    def finished(token: Column) -> Column:
-        is_rest = token.startswith("<") & ~token.contains(">")
-        return F.when(is_rest, matches(token, _TOKEN_BUT_TAG)).otherwise(F.array(token))
-
+    # Matching the rare text again is cheaper than a lambda, which would keep Spark from compiling.
+    with_rest = matches(text, _TOKEN_OR_REST)
+    leading = F.slice(with_rest, 1, F.size(with_rest) - 1)
+    last = F.try_element_at(with_rest, F.lit(-1))
     has_open_tag = text.contains("<") & F.substring_index(text, ">", -1).contains("<")
-    in_two_steps = F.flatten(F.transform(matches(text, _TOKEN_OR_REST), finished))
-    return F.when(has_open_tag, in_two_steps).otherwise(matches(text, _TOKEN))
+    has_rest = F.when(has_open_tag, last.startswith("<") & ~last.contains(">"))
+    in_two_steps = F.concat(leading, matches(last, _TOKEN_BUT_TAG))
+    return F.when(has_rest, in_two_steps).otherwise(matches(text, _TOKEN))
 
 
 def token_class(token: Column) -> Column:
@@ -89,3 +90,11 @@ def fold_case(token: Column) -> Column:
     """Lower-case a token unless it holds a link, whose path is case-sensitive."""
     holds_link = token.contains("://") & token.rlike(TOKEN_CLASSES["url"])
     return F.when(holds_link, token).otherwise(lower_case(token))
+
+
+def folds_whole(text: Column) -> Column:
+    """True if lower-casing the text before it is split equals ``fold_case`` on every token.
+
+    The grammar treats A to Z like a to z, so this holds for any ASCII text without a link.
+    """
+    return (F.octet_length(text) == F.length(text)) & ~text.contains("://")

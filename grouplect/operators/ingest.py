@@ -1,9 +1,11 @@
 """From raw lines to posts: validation, parsing and the first counts.
 
 Every operator takes a table with a ``line_text`` column and passes its other columns through.
+The parsing expressions are large, so each is built once and shared by all plans and micro-batches.
 """
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -81,14 +83,8 @@ def classify_lines(lines: DataFrame, fields: Sequence[str] = ()) -> DataFrame:
     or id is a server ``MESSAGE``. Any other line is a ``POST``, or ``INCOMPLETE`` if it lacks the
     text or the author.
     """
-    kind = (
-        F.when(_is_post(), POST)
-        .when(~is_json_value(F.col("line_text")), MALFORMED)
-        .when(_claims_to_be_post(), INCOMPLETE)
-        .otherwise(MESSAGE)
-    )
     values = [F.when(F.col("kind") == POST, _field(name)).alias(name) for name in fields]
-    classified = with_computed(_with_record(lines, fields), "kind", kind)
+    classified = with_computed(_with_record(lines, fields), "kind", _kind())
     return classified.select(*lines.columns, "kind", *values)
 
 
@@ -179,9 +175,13 @@ def corpus_counts(lines: DataFrame) -> DataFrame:
 
 
 def _with_record(lines: DataFrame, fields: Sequence[str]) -> DataFrame:
+    return with_computed(lines, "record", _record(*fields))
+
+
+@cache
+def _record(*fields: str) -> Column:
     paths = {POST_FIELDS[name] for name in (*REQUIRED_FIELDS, *fields)}
-    record = parse_record(F.col("line_text"), _narrowed(RECORD_SCHEMA, paths))
-    return with_computed(lines, "record", record)
+    return parse_record(F.col("line_text"), _narrowed(RECORD_SCHEMA, paths))
 
 
 def _narrowed(schema: StructType, paths: set[str]) -> StructType:
@@ -196,6 +196,7 @@ def _narrowed(schema: StructType, paths: set[str]) -> StructType:
     return kept
 
 
+@cache
 def _field(name: str) -> Column:
     is_array = name in ("hashtags", "urls")
     value = record_field(F.col("line_text"), F.col("record"), POST_FIELDS[name], is_array)
@@ -204,6 +205,17 @@ def _field(name: str) -> Column:
     return parse_feed_time(value) if name.endswith("created_at") else value
 
 
+@cache
+def _kind() -> Column:
+    return (
+        F.when(_is_post(), POST)
+        .when(~is_json_value(F.col("line_text")), MALFORMED)
+        .when(_claims_to_be_post(), INCOMPLETE)
+        .otherwise(MESSAGE)
+    )
+
+
+@cache
 def _is_post() -> Column:
     is_complete = _field("user_id").isNotNull() & _field("text").isNotNull()
     return is_complete & is_whole_record(F.col("line_text"), F.col("record"))

@@ -1,23 +1,30 @@
 """From a table with a ``text`` column to tokens. The other columns pass through."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+from functools import cache
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grouplect.functions.entities import decode_entities
-from grouplect.functions.tokens import fold_case, split_text, token_class
+from grouplect.functions.tokens import fold_case, folds_whole, split_text, token_class
 from grouplect.operators.relational import with_computed
 
 
 def normalize_posts(posts: DataFrame) -> DataFrame:
     """Decode the HTML entities in ``text``."""
-    return posts.withColumn("text", decode_entities(F.col("text")))
+    return posts.withColumn("text", _applied(decode_entities, "text"))
 
 
 def tokenize_posts(posts: DataFrame, preserve_case: bool = False) -> DataFrame:
     """Replace ``text`` by ``tokens``, the list of its tokens in order."""
-    split = normalize_posts(posts).withColumn("tokens", split_text(F.col("text"))).drop("text")
-    tokenized = split if preserve_case else fold_token_case(split)
-    return with_computed(tokenized, "tokens", F.col("tokens"))
+    texts, tokens = normalize_posts(posts), F.col("tokens")
+    if not preserve_case:
+        is_plain = folds_whole(F.col("text"))
+        texts = texts.withColumn("text", F.when(is_plain, F.lower("text")).otherwise(F.col("text")))
+        tokens = F.when(is_plain, tokens).otherwise(F.transform(tokens, fold_case))
+    split = texts.withColumn("tokens", _applied(split_text, "text"))
+    return with_computed(split, "tokens", tokens).drop("text")
 
 
 def fold_token_case(tokenized: DataFrame) -> DataFrame:
@@ -37,23 +44,22 @@ def token_rows(posts: DataFrame, with_marker: bool = False) -> DataFrame:
     like any token yields the number of posts or authors, wordless ones included, without a
     second pass over the feed.
     """
-    tokens, token = split_text(F.col("text")), fold_case(F.col("token"))
+    tokens, token = _applied(split_text, "text"), _applied(fold_case, "token")
     if with_marker:
         tokens = F.array_append(F.coalesce(tokens, F.array()), F.lit(None).cast("string"))
     else:
         # Unless Spark can tell that a token is never null, every join on it folds it twice.
         token = F.coalesce(token, F.lit(""))
-    # Splitting cannot be compiled, so it gets a step of its own and the work per token can be.
-    split = with_computed(normalize_posts(posts), "token", tokens).drop("text")
-    return split.withColumn("token", F.explode("token")).withColumn("token", token)
+    split = normalize_posts(posts).withColumn("token", F.explode(tokens)).drop("text")
+    return split.withColumn("token", token)
 
 
 def split_tokens(posts: DataFrame) -> DataFrame:
     """One row per token with its case kept: ``position`` from 1, ``token``, ``token_class``."""
-    numbered = F.posexplode(split_text(F.col("text"))).alias("position", "token")
+    numbered = F.posexplode(_applied(split_text, "text")).alias("position", "token")
     tokens = normalize_posts(posts).select("*", numbered).drop("text")
     return tokens.withColumns(
-        {"position": F.col("position") + 1, "token_class": token_class(F.col("token"))}
+        {"position": F.col("position") + 1, "token_class": _applied(token_class, "token")}
     )
 
 
@@ -67,3 +73,9 @@ def phrase_rows(posts: DataFrame) -> DataFrame:
         .withColumn("first_token", F.get("tokens", F.col("position") - 1))
         .drop("tokens", "position")
     )
+
+
+@cache
+def _applied(function: Callable[[Column], Column], name: str) -> Column:
+    """Building one of these takes thousands of calls into the JVM, so all plans share it."""
+    return function(F.col(name))

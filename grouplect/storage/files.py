@@ -11,7 +11,8 @@ class Folder:
 
     def __init__(self, spark: SparkSession, location: str):
         self._hadoop = spark.sparkContext._jvm.org.apache.hadoop
-        root = self._hadoop.fs.Path(location)
+        self._new_path = self._hadoop.fs.Path
+        root = self._new_path(location)
         self._fs = root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self.location = self._fs.makeQualified(root).toString()
 
@@ -42,7 +43,7 @@ class Folder:
 
     def publish(self, name: str, content: bytes) -> None:
         """Make a new file appear complete or not at all. An existing file is never replaced."""
-        draft = self._hadoop.fs.Path(self._path(name).getParent(), f".draft-{uuid.uuid4().hex}")
+        draft = self._new_path(self._path(name).getParent(), f".draft-{uuid.uuid4().hex}")
         stream = self._fs.create(draft, False)
         try:
             stream.write(bytearray(content))
@@ -71,7 +72,7 @@ class Folder:
             raise FileExistsError(f"{self.location}/{name} was written by someone else")
 
     def _path(self, name: str):
-        return self._hadoop.fs.Path(f"{self.location}/{name}")
+        return self._new_path(f"{self.location}/{name}")
 
 
 def full_addresses(spark: SparkSession, paths: Iterable[str]) -> list[str]:

@@ -110,6 +110,13 @@ def test_tokens_and_classes_of_random_text_follow_the_grammar(spark):
     assert rows(text.split_tokens(keyed_by_text(spark, texts)).drop("line_id")) == sorted(expected)
 
 
+def test_folding_a_whole_text_equals_folding_each_token(spark):
+    pieces = [*"aADdPpOoXÉ_18 .,:;=-'()<>@#/", "\N{KELVIN SIGN}", "İ", "Word", "HTTP://", "&#68;"]
+    posts = keyed_by_text(spark, random_texts(pieces, 20000))
+    one_by_one = text.fold_token_case(text.tokenize_posts(posts, preserve_case=True))
+    assert rows(text.tokenize_posts(posts)) == rows(one_by_one)
+
+
 def test_scattered_unclosed_tags_take_linear_time(spark):
     (tokens,) = text.tokenize_posts(keyed_by_text(spark, ["<b>" + "< a" * 300_000])).first()[2:]
     assert tokens == ["<b>", *["<", "a"] * 300_000]
