@@ -1,6 +1,7 @@
 """Finding and removing passages of test items in training documents."""
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import pairwise
 
 import numpy as np
@@ -10,9 +11,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grouplect.llm.arrays import Texts, sums
-from grouplect.llm.runtime import Columns, stored, text_function, with_results
+from grouplect.llm.runtime import Columns, column, stored, text_function, with_results
 from grouplect.llm.spans import SPANS_TYPE, Spans, as_text
 from grouplect.llm.suffix_automaton import SuffixAutomaton
+from grouplect.operators.relational import skew_join
 from grouplect.storage.scratch import release
 
 # A character of a word once A to Z are in lower case: a to z, a digit, or anything beyond ASCII.
@@ -26,6 +28,9 @@ _FINDINGS = (
     f"hit_spans {SPANS_TYPE}, clean_text STRING"
 )
 
+# The findings that one automaton hands on to the last.
+_HITS = ("longest_match", "item_ids", "hit_spans")
+
 
 def find_contamination(
     docs: DataFrame,
@@ -42,8 +47,9 @@ def find_contamination(
     ``longest_match`` among the hits, the sorted ``item_ids`` as strings, ``hit_spans`` in bytes,
     the ``clean_text`` without them, and ``contaminated``: hits reach ``max_hit_percent``.
 
-    Nothing is shuffled. Items beyond ``automaton_bytes`` go into further automata, each of which
-    takes a pass over the documents; the results are the same.
+    One automaton needs no shuffle. Items beyond ``automaton_bytes`` go into further automata, with
+    the same results. Each of those reads the texts once more and stores only its hits, which are
+    joined to the documents in the last pass, so the corpus is never rewritten.
 
     A null or empty text has no words and stays as it is, and a long one is read whole. Repeated
     documents get the same result. Wordless items match nothing, rows with the same ``item_id``
@@ -51,14 +57,13 @@ def find_contamination(
     empty table stays empty. Other columns pass through unless a result of their name replaces them.
     """
     spark = docs.sparkSession
-    found = with_results(docs, F.lit(None).cast(f"STRUCT<{_FINDINGS}>"))
-    so_far = docs
-    for number, automaton in enumerate(_automata(items, window, automaton_bytes)):
-        if number > 0:
-            earlier, so_far = so_far, stored(found, "contamination")
-            release(earlier)
-            found = so_far
-        found = with_results(found, _findings(spark, spark.sparkContext.broadcast(automaton)))
+    automata = map(spark.sparkContext.broadcast, _automata(items, window, automaton_bytes))
+    automaton, hits = next(automata), []
+    for following in automata:
+        hits.append(_stored_hits(docs, automaton))
+        automaton.destroy()
+        automaton = following
+    found = with_results(_with_hits(docs, hits), _findings(spark, automaton))
     is_covered = 100 * F.col("n_hit") >= max_hit_percent * F.col("n_words")
     return found.withColumns(
         {
@@ -88,20 +93,43 @@ def _automata(items: DataFrame, window: int, max_bytes: int) -> Iterator[SuffixA
     yield build()
 
 
+def _stored_hits(docs: DataFrame, automaton: Broadcast) -> DataFrame:
+    """The hits of every distinct text that has any, under its ``digest``."""
+    texts = _with_hits(docs.select("text"), [])
+    found = with_results(texts, _findings(docs.sparkSession, automaton)).where("n_hit > 0")
+    return stored(found.select(_digest(), *_HITS).distinct(), "hits")
+
+
+def _with_hits(docs: DataFrame, tables: list[DataFrame]) -> DataFrame:
+    """Add each text's hits in all the tables, or nulls. A table has at most one row per text."""
+    if not tables:
+        return with_results(docs, F.lit(None).cast(f"STRUCT<{_FINDINGS}>"))
+    lists = [F.flatten(F.collect_list(name)).alias(name) for name in ("item_ids", "hit_spans")]
+    per_text = reduce(DataFrame.union, tables).groupBy("digest")
+    hits = stored(per_text.agg(F.max("longest_match").alias("longest_match"), *lists), "hits")
+    release(*tables)
+    keyed = docs.select(_digest(), F.struct(*map(column, docs.drop(*_HITS).columns)).alias("row"))
+    return skew_join(keyed, hits, "digest", "left").select("row.*", *_HITS)
+
+
+def _digest() -> Column:
+    return F.unhex(F.sha2("text", 256)).alias("digest")
+
+
 def _findings(spark: SparkSession, automaton: Broadcast) -> Column:
     search = text_function(spark, lambda *columns: _search(automaton.value, *columns), _FINDINGS)
-    return search("text", "longest_match", "item_ids", "hit_spans")
+    return search("text", *_HITS)
 
 
 def _search(
     automaton: SuffixAutomaton,
-    column: pa.Array,
+    text_column: pa.Array,
     earlier_longest: pa.Array,
     earlier_items: pa.Array,
     earlier_spans: pa.Array,
 ) -> Columns:
     """The findings of earlier automata, together with this one's."""
-    texts = Texts.of(column)
+    texts = Texts.of(text_column)
     words = texts.lower().words(WORD_LETTER)
     states, lengths = automaton.match(words)
     windows, sizes = automaton.windows(states, lengths)
