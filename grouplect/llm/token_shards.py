@@ -24,6 +24,9 @@ from grouplect.storage.files import Folder
 
 SHARD_TOKENS = 1 << 22
 
+# Rows with one doc_id, or with none, are dealt to tasks by this many of their first characters.
+_TIE_CHARS = 64
+
 _WRITTEN = "file STRING, part INT, number INT, n_documents BIGINT, n_tokens BIGINT"
 _INDEX = "file STRING, start BIGINT, n_documents BIGINT, n_tokens BIGINT"
 
@@ -57,7 +60,7 @@ def write_token_shards(
 
     in_order = (
         docs.select("doc_id", "text")
-        .repartitionByRange(shuffle_partitions(docs), "doc_id")
+        .repartitionByRange(shuffle_partitions(docs), "doc_id", F.left("text", F.lit(_TIE_CHARS)))
         .sortWithinPartitions("doc_id", "text")
     )
     written = stored(map_partitions(in_order, write, _WRITTEN), "shards")

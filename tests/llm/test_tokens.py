@@ -133,6 +133,20 @@ def test_shards_read_back_in_order_and_can_be_searched(spark, texts, tmp_path):
         token_shards.write_token_shards(docs, location, tokenizer_path(name), 1)
 
 
+def test_rows_without_an_id_are_shared_among_tasks_and_stay_in_order(spark, tmp_path):
+    rng, name = random.Random(4), FILES[2]
+    alike = [f"{'long ' * 20}{number}" for number in range(50)]
+    unnamed = sorted([*alike, *(prose(rng, 30) for _ in range(800))], key=str.encode)
+    docs = table(spark, [(None, text) for text in unnamed[::-1]], DOCUMENTS).repartition(3)
+    token_shards.write_token_shards(docs, f"{tmp_path}/corpus", tokenizer_path(name), 1)
+
+    assert max(pq.read_table(f"{tmp_path}/corpus/index")["n_documents"].to_pylist()) < 250
+    found = rows(token_shards.read_token_shards(spark, f"{tmp_path}/corpus"), "start", "ids")
+    assert [ids for _, ids in found] == [
+        np.array([*library_encoder(name)(text), 1], "<u4").tobytes() for text in unnamed
+    ]
+
+
 @pytest.mark.parametrize("corpus", ["sample_capture", "empty_corpus"])
 def test_token_queries(request, spark, corpus):
     folder = request.getfixturevalue(corpus)
