@@ -185,7 +185,8 @@ def _places_in_branches(parents: DataFrame) -> DataFrame:
     """Per ``id``: the ``head`` of its branch and its ``place`` there, by pointer doubling.
 
     Each step doubles how far back a message points, so the longest branch costs only the
-    logarithm of its length in steps, and no two unsettled messages point at the same one.
+    logarithm of its length in steps, and no two unsettled messages point at the same one. A
+    settled message that none points at is never needed again, so short branches soon drop out.
     """
     continuing = parents.dropna(subset="parent").groupBy("parent").agg(F.min("id").alias("id"))
     pointers = stored(
@@ -201,10 +202,12 @@ def _places_in_branches(parents: DataFrame) -> DataFrame:
     )
     settled = pointers.where("is_settled")
     while not (pending := pointers.where("NOT is_settled")).isEmpty():
-        onward = settled.union(pending).toDF("head", "next_head", "distance", "arrives")
-        jumped = pending.join(onward, "head").selectExpr(
-            "id", "next_head AS head", "place + distance AS place", "arrives AS is_settled"
+        onward = pointers.toDF("head", "next_head", "distance", "arrives")
+        both_ends = pending.join(onward, "head").selectExpr(
+            "stack(2, id, next_head, place + distance, arrives, true, "
+            "head, next_head, distance, arrives, false) AS (id, head, place, is_settled, has_moved)"
         )
-        pointers = stored(jumped, "branches")
-        settled = settled.union(pointers.where("is_settled"))
+        step = stored(both_ends.where("has_moved OR is_settled"), "branches")
+        pointers = step.drop("has_moved")
+        settled = settled.union(step.where("has_moved AND is_settled").drop("has_moved"))
     return settled.drop("is_settled")

@@ -4,8 +4,9 @@ import re
 
 from pyspark.sql import functions as F
 
-from grouplect.llm import queries
+from grouplect.llm import chat, queries
 from grouplect.llm.chat import format_conversations, link_quotations
+from grouplect.llm.runtime import stored
 from tests.helpers import rows, table
 
 MESSAGES = "conv_id BIGINT, turn BIGINT, role STRING, text STRING"
@@ -61,6 +62,23 @@ def test_a_long_conversation_goes_on_in_parts(spark):
     ]
 
 
+def test_a_long_conversation_does_not_keep_the_short_ones_in_the_loop(spark, monkeypatch):
+    tables = []
+
+    def recorded(table_rows, label):
+        tables.append((set(table_rows.inputFiles()), stored(table_rows, label)))
+        return tables[-1][1]
+
+    monkeypatch.setattr(chat, "stored", recorded)
+    lengths = [17, *[1, 2, 3, 4] * 50]
+    turns = [(number, turn, "a", "Ok.") for number, n in enumerate(lengths) for turn in range(n)]
+    formatted = format_conversations(table(spark, turns, MESSAGES))
+    expected = [(number, list(range(n))) for number, n in enumerate(lengths)]
+    assert rows(formatted, "conv_id", "messages.turn") == expected
+    (_, before_last), (read_last, _) = tables[-2:]
+    assert read_last == set(before_last.inputFiles()) and before_last.count() == 17
+
+
 def test_odd_rows(spark):
     long = "word " * 100_000 + "%s"
     given_rows = [(None, 1, None, None), (None, None, "a", long), *[(1, 0, "a", "x")] * 2]
