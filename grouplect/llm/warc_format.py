@@ -5,8 +5,10 @@ import hashlib
 import re
 import zlib
 from collections.abc import Iterator
+from contextlib import suppress
 from dataclasses import dataclass, replace
 from io import BytesIO
+from itertools import takewhile
 from typing import BinaryIO
 
 _GZIP_MAGIC = b"\x1f\x8b\x08"
@@ -15,6 +17,7 @@ _VERSION_LINE = re.compile(rb"WARC/[01]\.\d{1,2}\r\n")
 _RESUME_POINT = re.compile(re.escape(_GZIP_MAGIC) + b"|" + _VERSION_LINE.pattern)
 _FIELD = re.compile(r"([\w!#$%&'*+.^`|~-]+):(.*)", re.ASCII)
 _MANDATORY_FIELDS = {"warc-type", "warc-record-id", "warc-date", "content-length"}
+_DIGEST = re.compile(r"(md5|sha-?(?:1|256|512)):([0-9a-z]+)=*")
 
 _MAX_HEADER_BYTES = 1 << 20
 _BUFFER_BYTES = 4 << 20
@@ -64,9 +67,8 @@ def labelled_sha1(content: bytes) -> str:
 
 def sha1_in_hex(labelled: str) -> str | None:
     """A SHA-1 digest field, in base 32 or 16, as bare hex digits. None for any other field."""
-    if found := re.fullmatch("sha1:(?:([a-z2-7]{32})|([0-9a-f]{40}))", labelled.lower()):
-        return found[2] or base64.b32decode(found[1].upper()).hex()
-    return None
+    algorithm, digest = _parse_digest(labelled)
+    return digest.hex() if algorithm == "sha1" else None
 
 
 def salvage(
@@ -76,6 +78,7 @@ def salvage(
 
     After a failed check, reading resumes at the next gzip member or version line that passes.
     Records that share a gzip member, and damage between them, all have that member's offsets.
+    If the file ends inside such a member, only what lies from its last record on is lost.
     """
     source, at, gap = _Source(stream, size), 0, None
     while at < size:
@@ -124,7 +127,7 @@ def _read_member(source: _Source, start: int, max_bytes: int) -> list[Record | G
     while not inflater.eof:
         compressed = source.read(at, _STEP_BYTES)
         if not compressed:
-            raise _Damage("truncated gzip member")
+            return _before_the_cut(source, start, content, max_bytes)
         try:
             content.write(inflater.decompress(compressed))
         except zlib.error:
@@ -138,6 +141,29 @@ def _read_member(source: _Source, start: int, max_bytes: int) -> list[Record | G
     return [replace(found, start=start, end=at) for found in inside]
 
 
+def _before_the_cut(
+    source: _Source, start: int, content: BytesIO, max_bytes: int
+) -> list[Record | Gap]:
+    """The leading records of a member that never ends, and a gap for the bytes behind them."""
+    inside = list(salvage(content, content.tell(), max_bytes, may_inflate=False))
+    leading = list(takewhile(lambda found: isinstance(found, Record), inside[:-1]))
+    if not leading:
+        raise _Damage("truncated gzip member")
+    end = _end_of_output(source, start, leading[-1].end)
+    rest = Gap(end, source.next_resume_point(end), "truncated gzip member")
+    return [*[replace(record, start=start, end=end) for record in leading], rest]
+
+
+def _end_of_output(source: _Source, at: int, n_bytes: int) -> int:
+    """How far the member at an offset must be read to give its first ``n_bytes``."""
+    inflater = zlib.decompressobj(wbits=31)
+    while n_bytes:
+        compressed = source.read(at, _STEP_BYTES)
+        n_bytes -= len(inflater.decompress(compressed, n_bytes))
+        at += len(compressed) - len(inflater.unconsumed_tail)
+    return at
+
+
 def _read_record(source: _Source, start: int, max_bytes: int) -> Record:
     head = source.read(start, 2048)
     version = _VERSION_LINE.match(head)
@@ -155,12 +181,24 @@ def _read_record(source: _Source, start: int, max_bytes: int) -> Record:
     if length > max_bytes:
         raise _Damage("oversized record")
     block = source.read(block_start, length)
-    stated = sha1_in_hex(fields.get("warc-block-digest", ""))
-    if stated and stated != hashlib.sha1(block).hexdigest():
+    algorithm, stated = _parse_digest(fields.get("warc-block-digest", ""))
+    if algorithm and stated != hashlib.new(algorithm, block, usedforsecurity=False).digest():
         raise _Damage("wrong block digest")
     return Record(start, block_start + length + len(_RECORD_END), fields, block)
 
 
+def _parse_digest(labelled: str) -> tuple[str | None, bytes]:
+    """The algorithm and value of a digest field in base 32 or 16. No algorithm if it is neither."""
+    if found := _DIGEST.fullmatch(labelled.lower()):
+        algorithm, digits = found[1].replace("-", ""), found[2].upper()
+        size = hashlib.new(algorithm, usedforsecurity=False).digest_size
+        decode = base64.b16decode if len(digits) == 2 * size else base64.b32decode
+        with suppress(ValueError):
+            if len(digest := decode(digits + "=" * (-len(digits) % 8))) == size:
+                return algorithm, digest
+    return None, b""
+
+
 def _parse_fields(header: str) -> dict[str, str]:
     fields = {}
     for line in re.sub(r"\r\n[ \t]+", " ", header).split("\r\n"):

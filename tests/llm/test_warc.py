@@ -1,8 +1,10 @@
 """Web archives: exact round trips, and salvage. The pages and all damage are made up."""
 
+import base64
 import gzip
 import hashlib
 import random
+import zlib
 from io import BytesIO
 from itertools import accumulate, pairwise
 
@@ -12,7 +14,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from grouplect.llm import warc
-from grouplect.llm.warc_format import Gap, Record, record_bytes, salvage
+from grouplect.llm.warc_format import Gap, Record, labelled_sha1, record_bytes, salvage
 from tests.helpers import rows, table
 from tests.llm.corpora import ODD_TEXTS, prose
 
@@ -74,6 +76,40 @@ def test_records_inside_a_payload_stay_there_and_one_member_may_hold_many():
     assert blocks_of(salvaged(gzip.compress(b"".join(map(record, BLOCKS))))) == BLOCKS
 
 
+@pytest.mark.parametrize("encode", [base64.b16encode, base64.b32encode])
+@pytest.mark.parametrize("label", ["md5", "sha1", "SHA-1", "sha256", "sha-256", "sha512"])
+def test_block_digests_of_other_writers_are_checked(label, encode):
+    digest = hashlib.new(label.lower().replace("-", ""), b"my block").digest()
+    stated = label.encode() + b":" + encode(digest)
+    sound = record(b"my block").replace(labelled_sha1(b"my block").encode(), stated)
+    assert blocks_of(salvaged(sound)) == [b"my block"]
+    damaged = sound.replace(b"my block", b"my clock")
+    assert salvaged(damaged) == [Gap(0, len(damaged), "wrong block digest")]
+
+
+@pytest.mark.parametrize("stated", [b"", b"crc32:0a1b2c3d", b"sha1:ABCDEFGH", b"md5:kAFQ0zST7A=="])
+def test_a_digest_in_an_unknown_form_does_not_condemn_its_record(stated):
+    content = record(b"abc").replace(labelled_sha1(b"abc").encode(), stated)
+    assert blocks_of(salvaged(content)) == [b"abc"]
+
+
+@pytest.mark.parametrize("level", [0, 1, 9])
+def test_an_archive_compressed_whole_keeps_the_records_before_a_cut(level):
+    rng = random.Random(level)
+    blocks = [prose(rng, rng.randrange(1, 600)).encode() for _ in range(40)]
+    starts = list(accumulate((len(record(block)) for block in blocks[:-1]), initial=0))
+    whole = gzip.compress(b"".join(map(record, blocks)), level)
+    for size in [*range(20, len(whole), 997), len(whole) - 8, len(whole) - 1]:
+        n_inflated = len(zlib.decompressobj(wbits=31).decompress(whole[:size]))
+        begun = [block for block, start in zip(blocks, starts) if start < n_inflated]
+        found = salvaged(whole[:size])
+        # Without compression, the search for version lines also finds a complete last record.
+        assert blocks_of(found) == begun[:-1] or level == 0 and blocks_of(found) == begun
+        assert "truncated gzip member" in [gap.reason for gap in found if isinstance(gap, Gap)]
+        firsts, ends = zip(*dict.fromkeys((item.start, item.end) for item in found))
+        assert (0, *ends) == (*firsts, size)
+
+
 def test_pages_read_back_exactly(spark, tmp_path):
     shared, long = "é" * 500, prose(random.Random(1), 200_000)
     pages = [
