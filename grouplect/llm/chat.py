@@ -34,7 +34,7 @@ def link_quotations(messages: DataFrame) -> DataFrame:
     Ids are structs of ``conv_id``, ``turn`` and a hash that orders messages with the same turn.
     """
     parsed = stored(_parsed(messages), "messages")
-    return parsed.drop("quotes").join(_parents(parsed), "id").distinct()
+    return _contents(parsed).join(_parents(parsed), "id")
 
 
 def format_conversations(
@@ -61,9 +61,8 @@ def format_conversations(
     in_order = F.sort_array(F.collect_list(F.struct("place", entry.alias("entry"))))["entry"]
     written = F.transform("messages", lambda m: F.format_string(template, m["role"], m["content"]))
     return (
-        parsed.drop("quotes")
+        _contents(parsed)
         .join(parents.join(_places_in_branches(parents), "id"), "id")
-        .distinct()
         .groupBy("head", F.floor(F.col("place") / part_messages).alias("part"))
         .agg(
             F.count("*").alias("n_messages"),
@@ -119,6 +118,11 @@ def _parsed(messages: DataFrame) -> DataFrame:
     )
 
 
+def _contents(parsed: DataFrame) -> DataFrame:
+    """Each message once. Repeats collapse before the shuffle, which a join on ``id`` shares."""
+    return parsed.drop("quotes").dropDuplicates(["id"])
+
+
 def _parents(parsed: DataFrame) -> DataFrame:
     """Per distinct ``id``: its ``parent``, and the ``quote_level`` if a quote names it."""
     return (

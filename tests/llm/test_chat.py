@@ -79,6 +79,14 @@ def test_a_long_conversation_does_not_keep_the_short_ones_in_the_loop(spark, mon
     assert read_last == set(before_last.inputFiles()) and before_last.count() == 17
 
 
+def test_repeats_of_a_message_collapse_before_its_text_is_shuffled(spark):
+    messages = thread(spark).withColumn("repeat", F.explode(F.sequence(F.lit(1), F.lit(50))))
+    linked = link_quotations(messages)
+    assert len(linked.collect()) == len(THREAD) + 1
+    plan = linked._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"Exchange hashpartitioning\(id#.*\n.*partial_first\(content", plan)
+
+
 def test_odd_rows(spark):
     long = "word " * 100_000 + "%s"
     given_rows = [(None, 1, None, None), (None, None, "a", long), *[(1, 0, "a", "x")] * 2]
