@@ -1,9 +1,8 @@
 """Scoring documents with a variable-length language model learned from the corpus.
 
 Tokens are the words between ASCII white space, with A to Z in lower case, and one end per text.
-The root of the model is the whole vocabulary, which grows with the corpus and so stays a table.
-The suffix tree above it holds only sequences that make up ``min_probability`` of all tokens. There
-can be no more than the inverse of that per length, so the tree is safe to send to every executor.
+The vocabulary and the suffix tree above it grow with the corpus, so they stay tables to which the
+sequences of a text are joined. Only the commonest sequences are looked up on every executor.
 """
 
 import math
@@ -13,13 +12,14 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from grouplect.llm.arrays import Texts, bounds_of, mixed, sums
+from grouplect.llm.arrays import Texts, bounds_of, mixed
 from grouplect.llm.runtime import Columns, map_groups, map_slices, stored
-from grouplect.llm.suffix_tree import END, RARE, Level, SuffixTree, longer_keys
-from grouplect.operators.relational import sum_by
+from grouplect.llm.sequences import SequenceFilter, Tokens
+from grouplect.llm.suffix_tree import SuffixTree
+from grouplect.operators.relational import skew_join, sum_by
 from grouplect.storage.scratch import release
 
 # Added to the count of every token, and of one more that stands for all unknown words.
@@ -31,33 +31,34 @@ _END_WORD = b""
 # Tokens whose sequences one task counts at once.
 _TOKENS_AT_ONCE = 1 << 20
 
+# What a sequence adds to a text each time it occurs. Decimals add up alike in any order.
+_TERMS = {"n_known": "int", "due": "decimal(18, 15)", "gain": "decimal(18, 15)", "depth": "int"}
+
 _PARTIAL_SCORES = (
-    "doc_id BIGINT, n_tokens BIGINT, n_listed BIGINT, log_counts DOUBLE, gain DOUBLE, "
-    "depth BIGINT, rare_words ARRAY<BINARY>"
+    "doc_id BIGINT, n_tokens BIGINT, n_known DOUBLE, due DOUBLE, gain DOUBLE, depth DOUBLE, "
+    "others ARRAY<BINARY>"
 )
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Every ``word`` of the ``vocabulary`` has a ``count``; the frequent ones form the alphabet."""
+    """``terms`` has what each ``sequence`` adds to a score, with its ``length`` and ``count``.
+
+    ``contexts`` has, per depth, each ``context`` that was tested and whether it ``is_state``.
+    """
 
-    vocabulary: DataFrame
+    terms: DataFrame
+    contexts: list[DataFrame]
     n_tokens: int
     n_distinct: int
-    alphabet: pa.Array
-    tree: SuffixTree
 
 
 def train_language_model(
-    docs: DataFrame,
-    max_depth: int = 3,
-    min_probability: float = 1e-6,
-    min_count: int = 3,
-    prior_weight: float = 10.0,
+    docs: DataFrame, max_depth: int = 3, min_count: int = 3, prior_weight: float = 10.0
 ) -> LanguageModel:
     """Count all tokens of all texts, and grow contexts of up to ``max_depth`` words.
 
-    A sequence is frequent with ``min_probability`` of the tokens and ``min_count`` occurrences.
+    A sequence is frequent with ``min_count`` occurrences, however large the corpus is.
     A context is retained if its divergence from its suffix pays for its parameters by the
     Bayesian information criterion.
 
@@ -65,60 +66,68 @@ def train_language_model(
     empty table gives a model that knows nothing. Only ``text`` is read.
     """
     texts = docs.select("text")
-    counted = map_slices(texts, _count_words, "word BINARY, count BIGINT", max_bytes=8 << 20)
-    vocabulary = stored(sum_by(counted, ["word"]), "vocabulary")
+    counted = map_slices(texts, _count_words, "sequence BINARY, count BIGINT", max_bytes=8 << 20)
+    vocabulary = stored(sum_by(counted, ["sequence"]), "vocabulary")
     n_tokens, n_distinct = vocabulary.selectExpr("coalesce(sum(count), 0)", "count(*)").first()
-    needed = max(min_count, math.ceil(min_probability * n_tokens))
-
-    is_listed = (F.col("count") >= needed) | (F.col("word") == _END_WORD)
-    frequent = vocabulary.where(is_listed).toArrow().sort_by("word")
-    alphabet = frequent["word"].cast(pa.large_binary()).combine_chunks()
-    counts = frequent["count"].to_numpy() if n_tokens else np.zeros(1, np.int64)
-    levels = [Level(np.arange(len(counts)), counts)]
-
-    encoded = _encoded(texts, alphabet)
-    while len(levels) <= max_depth and len(levels[-1].keys):
-        levels.append(_next_level(encoded, levels, needed))
-    release(encoded)
-
-    root = (counts + PSEUDO_COUNT) / _smoothed_total(n_tokens, n_distinct)
-    tree = SuffixTree(levels, root, math.log(n_tokens + 1) / 2, prior_weight)
-    return LanguageModel(vocabulary, n_tokens, n_distinct, alphabet, tree)
 
-
-def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    count = F.col("count")
+    levels = [vocabulary.where(count >= min_count)]
+    for length in range(2, max_depth + 2):
+        levels.append(_next_level(texts, levels[-1], length, min_count))
+
+    probability = (count + PSEUDO_COUNT) / _smoothed_total(n_tokens, n_distinct)
+    root = levels[0].withColumn("probability", probability)
+    tree = SuffixTree.grow(root, levels[1:], math.log(n_tokens + 1) / 2, prior_weight)
+    release(*levels)
+
+    # Every word is first scored as unknown. Those in the vocabulary have more due.
+    words = vocabulary.withColumns(
+        {"length": F.lit(1), "n_known": F.lit(1), "due": F.log10(count / PSEUDO_COUNT + 1)}
+    ).withColumns({"gain": F.lit(0.0), "depth": F.lit(0)})
+    totals = [F.zeroifnull(F.sum(name)).cast(kind).alias(name) for name, kind in _TERMS.items()]
+    terms = stored(tree.gains(words).groupBy("sequence", "length", "count").agg(*totals), "terms")
+    release(vocabulary, *tree.successors)
+    return LanguageModel(terms, tree.contexts, n_tokens, n_distinct)
+
+
+def score_documents(
+    docs: DataFrame, model: LanguageModel, broadcast_share: float = 1e-6
+) -> DataFrame:
     """Per row: ``doc_id`` and ``score``, the log10 probability of its whole text.
 
     Each token is predicted by the longest state that ends just before it. Also given are
     ``n_tokens``, those of them ``n_known`` from training, the ``base_score`` without any context,
     the ``perplexity``, and the ``mean_depth`` of the states used.
 
+    Sequences that make up ``broadcast_share`` of the training tokens go to every executor; there
+    are no more than its inverse per length. The others are joined, with the same results.
+
     A null or empty text is one end. Each row is scored alone, even if its ``doc_id`` is null or
     repeated. An empty table gives no rows, and other columns are ignored.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((model.alphabet, model.tree))
+    is_common = F.col("count") >= math.ceil(broadcast_share * model.n_tokens)
+    lookups = [_lookup(model.terms, n, is_common) for n in range(1, len(model.contexts) + 2)]
+    shared = docs.sparkSession.sparkContext.broadcast(lookups)
     texts = docs.select(F.col("doc_id").cast("bigint"), "text")
-    scored = map_slices(texts, lambda batch: _score(batch, *shared.value), _PARTIAL_SCORES)
+    scored = map_slices(texts, lambda batch: _score(batch, shared.value), _PARTIAL_SCORES)
     scored = stored(scored.withColumn("row", F.monotonically_increasing_id()), "scores")
 
-    # Rare words have been scored as unknown. Those in the vocabulary get their due here.
-    due = F.log10(F.col("count") / PSEUDO_COUNT + 1).cast("decimal(18, 15)")
-    known = (
-        scored.select("row", F.explode("rare_words").alias("word"))
-        .join(model.vocabulary.hint("merge"), "word")
+    others = scored.select("row", F.explode("others").alias("sequence"))
+    joined = (
+        skew_join(others, model.terms.where(~is_common).hint("merge"), "sequence")
         .groupBy("row")
-        .agg(F.count("*").alias("n_rare_known"), F.sum(due).cast("double").alias("due"))
+        .agg(F.struct(*[F.sum(name).cast("double").alias(name) for name in _TERMS]).alias("more"))
     )
-    log_total = math.log10(_smoothed_total(model.n_tokens, model.n_distinct))
-    base_score = F.col("log_counts") + F.col("due") - F.col("n_tokens") * log_total
+    log_unknown = math.log10(PSEUDO_COUNT / _smoothed_total(model.n_tokens, model.n_distinct))
+    base_score = F.col("due") + F.col("n_tokens") * log_unknown
     score = base_score + F.col("gain")
     return (
-        scored.join(known, "row", "left")
-        .fillna(0, ["n_rare_known", "due"])
+        scored.join(joined, "row", "left")
+        .withColumns({name: F.col(name) + F.zeroifnull(F.col("more")[name]) for name in _TERMS})
         .select(
             "doc_id",
             "n_tokens",
-            (F.col("n_listed") + F.col("n_rare_known")).alias("n_known"),
+            F.col("n_known").cast("bigint"),
             base_score.alias("base_score"),
             score.alias("score"),
             F.pow(10, -score / F.col("n_tokens")).alias("perplexity"),
@@ -137,69 +146,68 @@ def _count_words(batch: pa.RecordBatch) -> Columns:
     return with_end, np.append(counts, len(batch))
 
 
-def _symbols(column: pa.Array, alphabet: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
-    """The symbols of all texts, where each text's begin, and the words that are ``RARE``."""
-    words = Texts.of(column).lower().words()
-    spelled = words.to_arrow()
-    numbers = pc.index_in(spelled, alphabet)
-    symbols = np.insert(numbers.fill_null(RARE).to_numpy(), words.bounds[1:], END)
-    return symbols, words.bounds + np.arange(len(words.bounds)), spelled.filter(numbers.is_null())
-
-
-def _encoded(texts: DataFrame, alphabet: pa.Array) -> DataFrame:
-    """The texts as packed ``symbols``, stored so that each level need not split them again."""
-    shared = texts.sparkSession.sparkContext.broadcast(alphabet)
-
-    def encode(batch: pa.RecordBatch) -> Columns:
-        symbols, bounds, _ = _symbols(batch["text"], shared.value)
-        return [[symbols[first:last].tobytes() for first, last in pairwise(bounds.tolist())]]
-
-    return stored(map_slices(texts, encode, "symbols BINARY"), "symbols")
-
-
-def _next_level(encoded: DataFrame, levels: list[Level], needed: int) -> Level:
+def _next_level(texts: DataFrame, shorter: DataFrame, length: int, min_count: int) -> DataFrame:
     """The frequent sequences that are one longer, counted exactly.
 
-    Tasks add up their own counts and send them on in packed blocks, one per range of hashes.
+    Their heads and tails must be among the ``shorter`` ones. Tasks add up their own counts and
+    send them on in packed blocks, one per range of hashes.
     """
-    shared = encoded.sparkSession.sparkContext.broadcast(levels)
-    n_ranges = int(levels[-1].counts.sum()) // _TOKENS_AT_ONCE + 1
+    shared = texts.sparkSession.sparkContext.broadcast(SequenceFilter.of(shorter, length - 1))
+    n_ranges = (shorter.agg(F.sum("count")).first()[0] or 0) // _TOKENS_AT_ONCE + 1
 
     def count(batch: pa.RecordBatch) -> Columns:
-        symbols = _unpacked(batch["symbols"], np.int32).astype(np.int64)
-        keys, counts = np.unique(longer_keys(shared.value, symbols), return_counts=True)
-        homes = (mixed(keys.view(np.uint64)) % n_ranges).astype(np.min_scalar_type(n_ranges))
+        tokens = Tokens(batch["text"])
+        has_tail = shared.value.may_hold(tokens.hashes(length - 1))
+        places = np.flatnonzero(tokens.ends(length) & has_tail & np.roll(has_tail, 1))
+        coded = tokens.spelled(places, length).dictionary_encode()
+        codes = coded.indices.to_numpy()
+        homes = np.zeros(len(coded.dictionary), np.min_scalar_type(n_ranges))
+        homes[codes] = mixed(tokens.hashes(length)[places]) % n_ranges
         order = np.argsort(homes, kind="stable")
         filled, sizes = np.unique(homes, return_counts=True)
-        blocks = [order[first:last] for first, last in pairwise(bounds_of(sizes).tolist())]
-        packed_counts = [counts[block].astype(np.int32).tobytes() for block in blocks]
-        return filled.astype(np.int64), [keys[block].tobytes() for block in blocks], packed_counts
+        bounds, counts = bounds_of(sizes), np.bincount(codes)[order].astype(np.int32)
+        blocks = pa.LargeListArray.from_arrays(bounds, coded.dictionary.take(order))
+        return (
+            filled.astype(np.int64),
+            pc.binary_join(blocks, pa.scalar(b"\n", pa.large_binary())),
+            [counts[first:last].tobytes() for first, last in pairwise(bounds.tolist())],
+        )
 
     def add_up(blocks: pa.Table) -> Columns:
-        keys, slots = np.unique(_unpacked(blocks["keys"], np.int64), return_inverse=True)
-        counts = np.bincount(slots, _unpacked(blocks["counts"], np.int32)).astype(np.int64)
-        return keys[counts >= needed], counts[counts >= needed]
-
-    schema = "range BIGINT, keys BINARY, counts BINARY"
-    blocks = map_slices(encoded, count, schema, "symbols", max_bytes=4 * _TOKENS_AT_ONCE)
-    found = map_groups(blocks, ["range"], add_up, "key BIGINT, count BIGINT").toArrow()
-    return Level(*[values.to_numpy() for values in found.sort_by("key").columns])
-
-
-def _unpacked(column: pa.Array | pa.ChunkedArray, kind: type) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), kind)
-
-
-def _score(batch: pa.RecordBatch, alphabet: pa.Array, tree: SuffixTree) -> Columns:
-    symbols, bounds, rare_words = _symbols(batch["text"], alphabet)
-    gains, depths = tree.log_gains(symbols.astype(np.int64))
-    counts = np.append(tree.levels[0].counts, 0)[symbols]
-    return (
-        batch["doc_id"],
-        np.diff(bounds),
-        sums(counts > 0, bounds),
-        np.add.reduceat(np.log10(counts + PSEUDO_COUNT), bounds[:-1]),
-        np.add.reduceat(gains, bounds[:-1]),
-        sums(depths, bounds),
-        pa.ListArray.from_arrays(bounds_of(symbols == RARE)[bounds], rare_words.cast(pa.binary())),
-    )
+        packed = blocks["sequences"].cast(pa.large_binary()).combine_chunks()
+        coded = pc.split_pattern(packed, b"\n").flatten().dictionary_encode()
+        parts = np.frombuffer(b"".join(blocks["counts"].to_pylist()), np.int32)
+        counts = np.bincount(coded.indices.to_numpy(), parts).astype(np.int64)
+        return coded.dictionary.filter(counts >= min_count), counts[counts >= min_count]
+
+    schema = "range BIGINT, sequences BINARY, counts BINARY"
+    blocks = map_slices(texts, count, schema, max_bytes=4 * _TOKENS_AT_ONCE)
+    return stored(map_groups(blocks, ["range"], add_up, "sequence BINARY, count BIGINT"), "level")
+
+
+def _lookup(terms: DataFrame, length: int, is_common: Column) -> tuple[SequenceFilter, pa.Table]:
+    """The filter for all sequences of one length, and the terms of the common ones."""
+    listed = terms.where(F.col("length") == length)
+    values = [F.col(name).cast("double") for name in _TERMS]
+    common = listed.where(is_common).select("sequence", *values).toArrow().combine_chunks()
+    return SequenceFilter.of(listed, length), common
+
+
+def _score(batch: pa.RecordBatch, lookups: list[tuple[SequenceFilter, pa.Table]]) -> Columns:
+    """Per text: the sums of its common sequences' terms, and the others that may have any."""
+    tokens, rows, others = Tokens(batch["text"]), [], []
+    totals = np.zeros((len(_TERMS), len(batch)))
+    for length, (listed, common) in enumerate(lookups, 1):
+        places = np.flatnonzero(tokens.ends(length) & listed.may_hold(tokens.hashes(length)))
+        spelled, owners = tokens.spelled(places, length), tokens.rows[places]
+        numbers = pc.index_in(spelled, common["sequence"].cast(spelled.type))
+        is_found = numbers.is_valid().to_numpy(zero_copy_only=False)
+        found = common.select(list(_TERMS)).take(numbers.drop_null())
+        for total, values in zip(totals, found.columns):
+            total += np.bincount(owners[is_found], values.to_numpy(), len(batch))
+        rows.append(owners[~is_found])
+        others.append(spelled.filter(~is_found))
+    rows = np.concatenate(rows)
+    by_row = pa.concat_arrays(others).take(np.argsort(rows, kind="stable")).cast(pa.binary())
+    lists = pa.ListArray.from_arrays(bounds_of(np.bincount(rows, minlength=len(batch))), by_row)
+    return batch["doc_id"], np.diff(tokens.bounds) - 1, *totals, lists

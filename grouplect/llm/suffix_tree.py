@@ -1,126 +1,126 @@
-"""A probabilistic suffix tree (Ron, Singer and Tishby 1996) over frequent words.
+"""A probabilistic suffix tree (Ron, Singer and Tishby 1996), kept in tables.
 
-Texts are arrays of symbols: ``END`` after each text, ``RARE`` for a word outside the tree's
-alphabet, and else the word's number in it. ``END`` is also the context of a text's first word.
+A context's frequent successors are smoothed towards the prediction of its suffix. The other words
+share the rest in the suffix's proportions, so every distribution adds up to 1.
+
+The suffix of a state is a state too. The log probability that the longest state gives a token is
+thus the root's, plus what each state on the way gains over its suffix. Such a gain depends on one
+sequence alone, so a text's gain is a sum over the sequences in it.
 """
 
 from dataclasses import dataclass
-from functools import cached_property
+from functools import reduce
 
-import numpy as np
-import pandas as pd
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-END, RARE = 0, -1
+from grouplect.llm.runtime import stored
+from grouplect.operators.relational import skew_join
+from grouplect.storage.scratch import release
 
+# Shares are added as multiples of its inverse, so that the order of rows cannot tip a test.
+_SCALE = float(1 << 56)
 
-@dataclass(frozen=True)
-class Level:
-    """The frequent sequences of one length, numbered in the order of their ``keys``.
 
-    A key holds the sequence's last symbol in its low half, and above it the number of the rest.
-    """
-
-    keys: np.ndarray
-    counts: np.ndarray
+@dataclass(frozen=True)
+class SuffixTree:
+    """Per depth: each ``context`` and whether it ``is_state``, and their frequent successors."""
 
-    @cached_property
-    def _index(self) -> pd.Index:
-        return pd.Index(self.keys)
+    contexts: list[DataFrame]
+    successors: list[DataFrame]
 
-    def find(self, keys: np.ndarray) -> np.ndarray:
-        """The number of each key, or -1. Negative keys stand for no sequence."""
-        found, valid = np.full(len(keys), -1), np.flatnonzero(keys >= 0)
-        found[valid] = self._index.get_indexer(keys[valid])
-        return found
+    @classmethod
+    def grow(
+        cls, root: DataFrame, levels: list[DataFrame], min_divergence: float, prior_weight: float
+    ) -> "SuffixTree":
+        """``levels`` have each ``sequence`` and its ``count``, for two tokens and ever more.
 
+        ``root`` has those of single tokens, and their ``probability`` without any context.
+        A context is a state if its count times its Kullback-Leibler divergence from its suffix
+        exceeds ``min_divergence`` per frequent successor, or if it is the suffix of a state.
+        The prediction of the suffix weighs as much as ``prior_weight`` observations.
+        """
+        shorter = root.withColumns({"observed": root.probability, "smoothed": root.probability})
+        successors, contexts = [], []
+        for depth, level in enumerate(levels, 1):
+            shorter = stored(_predictions(level, shorter, depth, prior_weight), "successors")
+            successors.append(shorter)
+        for depth in range(len(levels), 0, -1):
+            tested = _tested(successors[depth - 1], min_divergence)
+            if contexts:
+                tested = _with_suffixes(tested, contexts[0].where("is_state"), depth)
+            contexts.insert(0, stored(tested, "contexts"))
+        return cls(contexts, successors)
+
+    def gains(self, words: DataFrame) -> DataFrame:
+        """``words`` and further rows of ``sequence``, ``length``, ``count``, ``gain``, ``depth``.
+
+        A state adds 1 to the depth, and the gain of a word that it does not list. The sequence of
+        a state and a listed successor makes up the difference.
+        """
+        parts = [words]
+        for depth, (contexts, successors) in enumerate(zip(self.contexts, self.successors), 1):
+            states = contexts.where("is_state")
+            own = states.selectExpr("context AS sequence", "count", "rest AS gain", "1 AS depth")
+            listed = skew_join(successors, states.select("context", "rest"), "context").selectExpr(
+                "sequence", "count", "log10(smoothed / prior) - rest AS gain"
+            )
+            parts.append(own.withColumn("length", F.lit(depth)))
+            parts.append(listed.withColumn("length", F.lit(depth + 1)))
+        return reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), parts)
+
+
+def _predictions(
+    level: DataFrame, shorter: DataFrame, depth: int, prior_weight: float
+) -> DataFrame:
+    """Each sequence's ``observed`` and ``smoothed`` share of its ``context``.
+
+    The same shares after the context's suffix are ``expected`` and ``prior``.
+    """
+    heads = shorter.selectExpr("sequence AS context", "count AS n_context")
+    tails = shorter.selectExpr("sequence AS tail", "observed AS expected", "smoothed AS prior")
+    with_tails = skew_join(level.withColumn("tail", _part("sequence", -depth)), tails, "tail")
+    keyed = with_tails.drop("tail").withColumn("context", _part("sequence", depth))
+    count, n_context = F.col("count"), F.col("n_context")
+    return skew_join(keyed, heads, "context").withColumns(
+        {
+            "observed": count / n_context,
+            "smoothed": (count + prior_weight * F.col("prior")) / (n_context + prior_weight),
+        }
+    )
+
+
+def _tested(successors: DataFrame, min_divergence: float) -> DataFrame:
+    """Test every context, with all its infrequent successors taken as one outcome.
+
+    Its ``rest`` is the log10 of what it multiplies the probabilities of those by.
+    """
+    observed, n_context = F.col("observed"), F.max("n_context")
+    listed = _total(observed * F.log(observed / F.col("expected")))
+    divergence = listed + _rest("observed") * F.log(_rest("observed") / _rest("expected"))
+    return successors.groupBy("context").agg(
+        n_context.alias("count"),
+        (n_context * divergence > min_divergence * F.count("*")).alias("is_state"),
+        F.log10(_rest("smoothed") / _rest("prior")).alias("rest"),
+    )
 
-def trace(levels: list[Level], symbols: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Per length and place: the sequence that ends there, and the one just before it; or -1."""
-    steps = [(symbols, np.roll(symbols, 1))]
-    for level in levels[1:]:
-        sequences = level.find(steps[-1][1] << 32 | symbols)
-        steps.append((sequences, np.roll(np.where(symbols == END, -1, sequences), 1)))
-    return steps
 
+def _with_suffixes(tested: DataFrame, longer_states: DataFrame, depth: int) -> DataFrame:
+    suffixes = longer_states.select(_part("context", -depth).alias("context")).distinct()
+    marked = tested.join(suffixes.withColumn("is_suffix", F.lit(True)), "context", "left")
+    is_state = F.col("is_state") | F.col("is_suffix").isNotNull()
+    return marked.withColumn("is_state", is_state).drop("is_suffix")
 
-def longer_keys(levels: list[Level], symbols: np.ndarray) -> np.ndarray:
-    """Occurrences of sequences one longer than the levels, with a frequent head and tail."""
-    tails, heads = trace(levels, symbols)[-1]
-    return (heads << 32 | symbols).compress((heads >= 0) & (tails >= 0))
 
+def _part(sequence: str, n_tokens: int) -> Column:
+    """The first tokens of a sequence, or the last ones for a negative number."""
+    return F.substring_index(F.col(sequence).cast("string"), " ", n_tokens).cast("binary")
 
-class SuffixTree:
-    """Contexts that predict the next word better than their suffix does, and their predictions.
 
-    A context's frequent successors are smoothed towards the prediction of its suffix, which
-    weighs as much as ``prior_weight`` observations. The other words share the rest in the
-    suffix's proportions, so every distribution adds up to 1.
-    """
+def _total(shares: Column) -> Column:
+    return F.sum(F.rint(shares * _SCALE).cast("bigint")) / _SCALE
 
-    def __init__(
-        self, levels: list[Level], root: np.ndarray, min_divergence: float, prior_weight: float
-    ):
-        """``root`` has the alphabet's probabilities without any context.
 
-        A context is a state if its count times its Kullback-Leibler divergence from its suffix
-        exceeds ``min_divergence`` per frequent successor, or if it is the suffix of a state.
-        """
-        self.levels = levels
-        tails = _tails(levels)
-        self.is_state = _states(levels, tails, root, min_divergence)
-        self._log_gains, self._log_rests = [], []
-        shorter = root
-        for contexts, level, tail in zip(levels, levels[1:], tails[1:]):
-            heads, expected = level.keys >> 32, shorter[tail]
-            weights = contexts.counts[heads] + prior_weight
-            smoothed = (level.counts + prior_weight * expected) / weights
-            rest, expected_rest = (_rest(heads, p, contexts) for p in (smoothed, expected))
-            self._log_gains.append(np.log10(smoothed / root[level.keys & 0xFFFFFFFF]))
-            self._log_rests.append(np.log10(rest / expected_rest))
-            shorter = smoothed
-
-    def log_gains(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Per symbol: how much its longest state raises its log10 probability, and that length."""
-        gains, depths = np.zeros(len(symbols)), np.zeros(len(symbols), np.int64)
-        steps = trace(self.levels, symbols)
-        for depth, is_state in enumerate(self.is_state):
-            contexts, sequences = steps[depth][1], steps[depth + 1][0]
-            places = np.flatnonzero(np.append(is_state, False)[contexts])
-            depths[places] += 1
-            gains[places] += self._log_rests[depth][contexts[places]]
-            listed = places[sequences[places] >= 0]
-            gains[listed] = self._log_gains[depth][sequences[listed]]
-        return gains, depths
-
-
-def _tails(levels: list[Level]) -> list[np.ndarray]:
-    """Per level: the number of each sequence without its first symbol."""
-    tails = [np.zeros(len(levels[0].keys), np.int64)]
-    for shorter, level in zip(levels, levels[1:]):
-        tail_keys = tails[-1][level.keys >> 32] << 32 | level.keys & 0xFFFFFFFF
-        tails.append(np.searchsorted(shorter.keys, tail_keys))
-    return tails
-
-
-def _states(
-    levels: list[Level], tails: list[np.ndarray], root: np.ndarray, min_divergence: float
-) -> list[np.ndarray]:
-    """Test every context, with all its infrequent successors taken as one outcome."""
-    is_state, shorter = [], root
-    for contexts, level, tail in zip(levels, levels[1:], tails[1:]):
-        heads, expected, size = level.keys >> 32, shorter[tail], len(contexts.keys)
-        observed = level.counts / contexts.counts[heads]
-        rest, expected_rest = (_rest(heads, p, contexts) for p in (observed, expected))
-        listed = np.bincount(heads, observed * np.log(observed / expected), size)
-        divergence = listed + rest * np.log(rest / expected_rest)
-        n_successors = np.bincount(heads, minlength=size)
-        is_state.append(contexts.counts * divergence > min_divergence * n_successors)
-        shorter = observed
-    for depth in reversed(range(1, len(is_state))):
-        is_state[depth - 1][tails[depth][is_state[depth]]] = True
-    return is_state
-
-
-def _rest(heads: np.ndarray, probabilities: np.ndarray, contexts: Level) -> np.ndarray:
-    """Per context: the probability that its frequent successors leave, kept above rounding."""
-    return np.maximum(1 - np.bincount(heads, probabilities, len(contexts.keys)), 1e-15)
+def _rest(shares: str) -> Column:
+    """The probability that a context's frequent successors leave, kept above rounding."""
+    return F.greatest(1 - _total(F.col(shares)), F.lit(1e-15))

@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from grouplect.llm import language_model, queries
+from grouplect.llm import language_model, queries, sequences
 from grouplect.llm.language_model import score_documents, train_language_model
 from tests.helpers import assert_same_rows, rows, table
 from tests.llm.corpora import DOCUMENTS, ODD_TEXTS, documents
@@ -90,7 +90,27 @@ def test_scores_equal_the_dictionary_model(spark, texts, monkeypatch):
     for history in [(b"",), (b"so",), (b"and", b"of", b"the"), (b"king", b"of", b"the")]:
         assert sum(probability(history, word) for word in outcomes) == pytest.approx(1)
     assert probability((b"king", b"of", b"the"), b"hill") > 0.95
-    assert all(0 < is_state.sum() < len(is_state) for is_state in model.tree.is_state)
+    assert len(model.contexts) == 3
+    assert all(0 < tested.where("is_state").count() < tested.count() for tested in model.contexts)
+
+
+def test_joined_sequences_score_like_broadcast_ones_even_with_full_filters(
+    spark, texts, monkeypatch
+):
+    docs = documents(spark, texts)
+    model = train_language_model(docs.where("doc_id % 2 = 0"))
+    broadcast = rows(score_documents(docs, model, broadcast_share=0))
+    assert_same_rows(rows(score_documents(docs, model, broadcast_share=0.01)), broadcast)
+    monkeypatch.setattr(sequences, "_MAX_CELLS", 1)
+    assert_same_rows(rows(score_documents(docs, model, broadcast_share=1)), broadcast)
+
+
+def test_a_phrase_seen_three_times_is_learned_among_millions_of_tokens(spark):
+    model = train_language_model(documents(spark, ["a " * 100_000] * 31 + ["hong kong"] * 3))
+    scored = score_documents(documents(spark, ["hong kong"]), model).first()
+    assert model.n_tokens > 3_000_000
+    assert scored.mean_depth == 1
+    assert scored.score > scored.base_score + 10
 
 
 def test_contexts_help_on_held_out_documents(spark, sample_capture):
