@@ -90,7 +90,7 @@ def scan_archives(
     Each row has its ``file`` and its ``start`` and ``end`` there. A gap has only ``damage``, the
     check that failed. A record has ``record_type``, ``record_id``, ``target_uri``, all ``fields``
     by lower-case name, the ``payload``, and its SHA-1 in hex as ``payload_digest``; a revisit has
-    the digest that it states. A record or gzip member beyond ``max_record_bytes`` is a gap.
+    the digest that it states. A single record beyond ``max_record_bytes`` is a gap.
 
     Files are streamed, one per task at a time. Empty files and folders give no rows.
     """

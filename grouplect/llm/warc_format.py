@@ -4,11 +4,12 @@ import base64
 import hashlib
 import re
 import zlib
+from collections import deque
 from collections.abc import Iterator
 from contextlib import suppress
 from dataclasses import dataclass, replace
 from io import BytesIO
-from itertools import takewhile
+from itertools import chain, takewhile
 from typing import BinaryIO
 
 _GZIP_MAGIC = b"\x1f\x8b\x08"
@@ -19,6 +20,8 @@ _FIELD = re.compile(r"([\w!#$%&'*+.^`|~-]+):(.*)", re.ASCII)
 _MANDATORY_FIELDS = {"warc-type", "warc-record-id", "warc-date", "content-length"}
 _DIGEST = re.compile(r"(md5|sha-?(?:1|256|512)):([0-9a-z]+)=*")
 
+_CORRUPT, _TRUNCATED = "corrupt gzip member", "truncated gzip member"
+
 _MAX_HEADER_BYTES = 1 << 20
 _BUFFER_BYTES = 4 << 20
 _STEP_BYTES = 16 << 10
@@ -78,7 +81,8 @@ def salvage(
 
     After a failed check, reading resumes at the next gzip member or version line that passes.
     Records that share a gzip member, and damage between them, all have that member's offsets.
-    If the file ends inside such a member, only what lies from its last record on is lost.
+    Such a member may have any size. If the file ends inside it, only what lies from its last record
+    on is lost. If it is corrupt, the records that inflate and match their block digest are kept.
     """
     source, at, gap = _Source(stream, size), 0, None
     while at < size:
@@ -93,8 +97,9 @@ def salvage(
             continue
         if gap:
             yield replace(gap, end=at)
-        yield from found
-        at, gap = found[-1].end, None
+        for item in found:
+            yield item
+        at, gap = item.end, None
     if gap:
         yield gap
 
@@ -112,7 +117,8 @@ class _Source:
             return b""
         if at < self._start or end > self._start + len(self._buffer):
             self._stream.seek(at)
-            self._start, self._buffer = at, self._stream.read(max(end - at, _BUFFER_BYTES))
+            n_buffered = min(max(n_bytes, _BUFFER_BYTES), self.size - at)
+            self._start, self._buffer = at, self._stream.read(n_buffered)
         return self._buffer[at - self._start : end - self._start]
 
     def next_resume_point(self, at: int) -> int:
@@ -122,46 +128,121 @@ class _Source:
         return self.size
 
 
-def _read_member(source: _Source, start: int, max_bytes: int) -> list[Record | Gap]:
-    inflater, content, at = zlib.decompressobj(wbits=31), BytesIO(), start
+class _Inflation:
+    """A member that has been read up to offset ``at``, and has given ``n_bytes`` so far."""
+
+    def __init__(self, source: _Source, at: int, end: int, n_bytes: int = 0, inflater=None):
+        self._source, self._end, self.at, self.n_bytes = source, end, at, n_bytes
+        self._inflater = inflater or zlib.decompressobj(wbits=31)
+
+    def copy(self) -> "_Inflation":
+        return _Inflation(self._source, self.at, self._end, self.n_bytes, self._inflater.copy())
+
+    def parts_until(self, n_bytes: int) -> Iterator[bytes]:
+        while self.n_bytes < n_bytes:
+            compressed = self._source.read(self.at, min(_STEP_BYTES, self._end - self.at))
+            part = self._inflater.decompress(compressed, n_bytes - self.n_bytes)
+            if not compressed and not part:
+                raise EOFError("The archive changed while it was read")
+            self.at += len(compressed) - len(self._inflater.unconsumed_tail)
+            self.n_bytes += len(part)
+            yield part
+
+    def skip_to(self, n_bytes: int) -> "_Inflation":
+        deque(self.parts_until(n_bytes), maxlen=0)
+        return self
+
+
+class _Inflated:
+    """A member's content as a file. Going back resumes at a recent read, or else at the start."""
+
+    def __init__(self, source: _Source, start: int, end: int):
+        self._first, self._recent = _Inflation(source, start, end), deque(maxlen=8)
+        self._at = 0
+
+    def seek(self, at: int) -> None:
+        self._at = at
+
+    def read(self, n_bytes: int) -> bytes:
+        behind = (state for state in self._recent if state.n_bytes <= self._at)
+        nearest = max(behind, key=lambda state: state.n_bytes, default=self._first)
+        reading = nearest.copy().skip_to(self._at)
+        self._recent.extend([reading.copy(), reading])
+        self._at += n_bytes
+        return b"".join(reading.parts_until(self._at))
+
+
+@dataclass(frozen=True)
+class _Member:
+    """The bytes between two offsets inflate to ``size`` bytes of ``content``."""
+
+    start: int
+    end: int
+    size: int
+    content: BytesIO | _Inflated
+    damage: str | None
+
+    def items(self, max_bytes: int) -> Iterator[Record | Gap]:
+        """With offsets in the content. In a corrupt member, only a digest vouches for a block."""
+        for item in salvage(self.content, self.size, max_bytes, may_inflate=False):
+            is_doubtful = self.damage == _CORRUPT and isinstance(item, Record)
+            if is_doubtful and not _parse_digest(item.fields.get("warc-block-digest", ""))[0]:
+                yield Gap(item.start, item.end, _CORRUPT)
+            else:
+                yield item
+
+
+def _measure_member(source: _Source, start: int, bytewise_from: int) -> _Member:
+    """Inflate a member as far as it goes. Its content is held only if it fits one buffer."""
+    inflater, held, at, size, damage = zlib.decompressobj(wbits=31), BytesIO(), start, 0, None
     while not inflater.eof:
-        compressed = source.read(at, _STEP_BYTES)
+        compressed = source.read(at, _STEP_BYTES if at < bytewise_from else 1)
         if not compressed:
-            return _before_the_cut(source, start, content, max_bytes)
+            damage = _TRUNCATED
+            break
         try:
-            content.write(inflater.decompress(compressed))
+            part = inflater.decompress(compressed)
         except zlib.error:
-            raise _Damage("corrupt gzip member") from None
-        if content.tell() > max_bytes:
-            raise _Damage("oversized gzip member")
-        at += len(compressed) - len(inflater.unused_data)
-    if not _VERSION_LINE.match(content.getbuffer()):
-        raise _Damage("no version line")
-    inside = salvage(content, content.tell(), max_bytes, may_inflate=False)
-    return [replace(found, start=start, end=at) for found in inside]
-
-
-def _before_the_cut(
-    source: _Source, start: int, content: BytesIO, max_bytes: int
-) -> list[Record | Gap]:
-    """The leading records of a member that never ends, and a gap for the bytes behind them."""
-    inside = list(salvage(content, content.tell(), max_bytes, may_inflate=False))
-    leading = list(takewhile(lambda found: isinstance(found, Record), inside[:-1]))
-    if not leading:
-        raise _Damage("truncated gzip member")
-    end = _end_of_output(source, start, leading[-1].end)
-    rest = Gap(end, source.next_resume_point(end), "truncated gzip member")
-    return [*[replace(record, start=start, end=end) for record in leading], rest]
-
-
-def _end_of_output(source: _Source, at: int, n_bytes: int) -> int:
-    """How far the member at an offset must be read to give its first ``n_bytes``."""
-    inflater = zlib.decompressobj(wbits=31)
-    while n_bytes:
-        compressed = source.read(at, _STEP_BYTES)
-        n_bytes -= len(inflater.decompress(compressed, n_bytes))
-        at += len(compressed) - len(inflater.unconsumed_tail)
-    return at
+            # A failing step gives no output, so it is taken again byte by byte.
+            if at < bytewise_from:
+                return _measure_member(source, start, at)
+            damage = _CORRUPT
+            break
+        at, size = at + len(compressed) - len(inflater.unused_data), size + len(part)
+        if size <= _BUFFER_BYTES:
+            held.write(part)
+    content = held if size <= _BUFFER_BYTES else _Inflated(source, start, at)
+    return _Member(start, at, size, content, damage)
+
+
+def _read_member(source: _Source, start: int, max_bytes: int) -> Iterator[Record | Gap]:
+    member = _measure_member(source, start, source.size)
+    if member.damage:
+        return _before_the_damage(source, member, max_bytes)
+    inside = member.items(max_bytes)
+    first = next(inside, Gap(0, 0, "no version line"))
+    if first == Gap(0, member.size, "no version line"):
+        raise _Damage(first.reason)
+    if first == Gap(0, member.size, "oversized record"):
+        raise _Damage("oversized gzip member")
+    return (replace(item, start=start, end=member.end) for item in chain([first], inside))
+
+
+def _before_the_damage(source: _Source, member: _Member, max_bytes: int) -> Iterator[Record | Gap]:
+    """What a damaged member holds up to its last sound record, and a gap for the bytes behind."""
+    n_bytes = 0
+    for item in member.items(max_bytes):
+        # The damage is charged to a member's only record, and a cut to its last.
+        is_charged = item.end == member.size and (item.start == 0 or member.damage == _TRUNCATED)
+        if isinstance(item, Record) and not is_charged:
+            n_bytes = item.end
+    if not n_bytes:
+        raise _Damage(member.damage)
+    # With a byte still to give, the inflater cannot run on into a member that follows.
+    end = _Inflation(source, member.start, member.end).skip_to(n_bytes - 1).at
+    leading = takewhile(lambda item: item.end <= n_bytes, member.items(max_bytes))
+    rest = Gap(end, source.next_resume_point(end), member.damage)
+    return chain((replace(item, start=member.start, end=end) for item in leading), [rest])
 
 
 def _read_record(source: _Source, start: int, max_bytes: int) -> Record:

@@ -4,6 +4,7 @@ import base64
 import gzip
 import hashlib
 import random
+import tracemalloc
 import zlib
 from io import BytesIO
 from itertools import accumulate, pairwise
@@ -13,7 +14,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from grouplect.llm import warc
+from grouplect.llm import warc, warc_format
 from grouplect.llm.warc_format import Gap, Record, labelled_sha1, record_bytes, salvage
 from tests.helpers import rows, table
 from tests.llm.corpora import ODD_TEXTS, prose
@@ -110,6 +111,43 @@ def test_an_archive_compressed_whole_keeps_the_records_before_a_cut(level):
         assert (0, *ends) == (*firsts, size)
 
 
+@pytest.fixture(params=[3000, 4 << 20], ids=["streamed", "held"])
+def many_blocks(request, monkeypatch):
+    monkeypatch.setattr(warc_format, "_BUFFER_BYTES", request.param)
+    rng = random.Random(2)
+    return [prose(rng, rng.randrange(1, 900)).encode() for _ in range(60)]
+
+
+def test_the_size_limit_holds_for_single_records_of_a_member(many_blocks):
+    blocks = [*many_blocks[:30], bytes(20_000), *many_blocks[30:]]
+    whole = gzip.compress(b"".join(map(record, blocks)))
+    found = salvaged(whole, max_record_bytes=10_000)
+    assert blocks_of(found) == many_blocks
+    assert found[30] == Gap(0, len(whole), "oversized record")
+
+
+def test_a_large_member_is_never_held_whole():
+    whole = gzip.compress(record(bytes(1 << 20)) * 200, 1)
+    tracemalloc.start()
+    sizes = [len(item.block) for item in salvage(BytesIO(whole), len(whole), 1 << 30)]
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert sizes == [1 << 20] * 200 and peak < 64 << 20
+
+
+def test_a_corrupt_member_keeps_the_records_that_a_digest_vouches_for(many_blocks):
+    # Made up for the test: a block without a digest, an altered one, and two broken endings.
+    unproved = record(b"abc").replace(b"WARC-Block-Digest", b"Other")
+    altered = record(b"my block").replace(b"my block", b"my clock")
+    content = b"".join([record(many_blocks[0]), unproved, altered, *map(record, many_blocks[1:])])
+    deflater = zlib.compressobj(wbits=31)
+    bad_block = deflater.compress(content) + deflater.flush(zlib.Z_FULL_FLUSH) + b"\xff" * 9
+    for damaged in (bad_block, gzip.compress(content)[:-8] + bytes(8)):
+        found = salvaged(damaged + gzip.compress(record(b"next")))
+        assert blocks_of(found) == [*many_blocks, b"next"]
+        assert found[-2] == Gap(found[0].end, len(damaged), "corrupt gzip member")
+
+
 def test_pages_read_back_exactly(spark, tmp_path):
     shared, long = "é" * 500, prose(random.Random(1), 200_000)
     pages = [
