@@ -26,6 +26,7 @@ SHARD_TOKENIZER = "word_bpe_49k.json"
 SHARD_END_ID = 1
 TOKEN_LIMIT = 4096
 SEQUENCE_TOKENS = 2048
+NEAR_COPIES = Similarity(shingle_words=3, threshold=0.85)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -34,18 +35,27 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def pack_texts(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Pack documents by their token counts plus an end token. Equal texts form a cluster."""
-    counted = count_tokens(docs, _tokenizer_path(tokenizer_dir, COUNTING_TOKENIZER))
-    lengths = counted.selectExpr(
-        "doc_id", "n_tokens + 1 AS n_tokens", "source", "xxhash64(text) AS cluster"
-    )
-    return pack_documents(lengths, SEQUENCE_TOKENS)
+    return pack_documents(_lengths(docs, tokenizer_dir), SEQUENCE_TOKENS)
 
 
 def packed_sequences(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
-    """Where every piece of every document lies in the training sequences."""
-    return pack_texts(read_table(spark, data_dir, "documents"), tokenizer_dir)
+    """Where every piece of every document lies in the training sequences.
+
+    A class of near duplicates forms a cluster, and so do equal texts without words.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    # A row without an id goes by the hash of its text, so that it gets a class too.
+    named = docs.selectExpr("coalesce(bigint(doc_id), xxhash64(text)) AS doc_id", "text")
+    classes = near_duplicate_classes(named, NEAR_COPIES).where("n_shingles > 0")
+    lengths = (
+        _lengths(docs, tokenizer_dir)
+        .withColumn("name", F.coalesce(F.col("doc_id").cast("bigint"), "cluster"))
+        .join(classes.selectExpr("doc_id AS name", "component_id").distinct(), "name", "left")
+        .withColumn("cluster", F.coalesce("component_id", "cluster"))
+    )
+    return pack_documents(lengths, SEQUENCE_TOKENS)
 
 
 def archived_pages(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
@@ -101,7 +111,7 @@ def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's class of near duplicates, on three-word shingles at a similarity of 0.85."""
     docs = read_table(spark, data_dir, "documents")
-    return near_duplicate_classes(docs, Similarity(shingle_words=3, threshold=0.85))
+    return near_duplicate_classes(docs, NEAR_COPIES)
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,6 +171,13 @@ def sharded_tokens(
     )
 
 
+def _lengths(docs: DataFrame, tokenizer_dir: str | None) -> DataFrame:
+    counted = count_tokens(docs, _tokenizer_path(tokenizer_dir, COUNTING_TOKENIZER))
+    return counted.selectExpr(
+        "doc_id", "n_tokens + 1 AS n_tokens", "source", "xxhash64(text) AS cluster"
+    )
+
+
 def _tokenizer_path(folder: str | None, name: str) -> str:
     """A folder without a scheme is on the machine that starts the job."""
     path = f"{folder or os.environ['TOKENIZER_DIR']}/{name}"

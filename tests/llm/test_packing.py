@@ -7,7 +7,9 @@ from itertools import accumulate
 from pyspark.sql import functions as F
 
 from grouplect.llm.packing import pack_documents
+from grouplect.llm.queries import packed_sequences
 from tests.helpers import rows, table
+from tests.llm.corpora import prose
 
 LENGTHS = "doc_id BIGINT, n_tokens BIGINT, source STRING, cluster INT"
 
@@ -72,3 +74,17 @@ def test_odd_rows(spark):
         (3, 1, 2),
     ]
     assert pack_documents(frame.limit(0), 10).isEmpty()
+
+
+def test_near_copies_from_different_sources_never_share_a_sequence(spark, tmp_path):
+    story = prose(random.Random(3), 40)
+    copies = [(1, story), (2, story.replace("a", "A")), (3, story.replace(" ", "  "))]
+    copies += [(4, f"{story} more"), (4, f"{story} more"), (None, f"{story} again")]
+    others = [(5, "something else"), (6, ""), (7, "")]
+    docs = [(*doc, f"source{i}") for i, doc in enumerate(copies + others)]
+    frame = table(spark, docs, "doc_id BIGINT, text STRING, source STRING")
+    frame.write.parquet(f"{tmp_path}/documents.parquet")
+    _, bins = zip(*rows(packed_sequences(spark, str(tmp_path)), "source", "bin_id"))
+    assert len(bins) == len(docs)
+    assert len(set(bins[: len(copies)])) == len(set(bins)) == len(copies)
+    assert bins[-1] != bins[-2]
