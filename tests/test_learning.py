@@ -170,6 +170,16 @@ def test_lookalikes_among_crowds_of_copies(spark):
     assert_good_lookalikes(found, {u: set(tokens) for u, tokens in vocabularies.items()}, members)
 
 
+def test_a_member_hidden_in_a_crowd_of_thousands_is_found(spark):
+    viral = words("v", 14)
+    crowd = {f"member{i}": viral + words(f"m{i}x", 12) for i in range(3000)} | {"plain": viral}
+    authors = {f"author{i}": viral + words(f"a{i}x", 6) for i in range(40)}
+    texts = [(user, " ".join(tokens)) for user, tokens in (crowd | authors).items()]
+    membership = membership_table(spark, dict.fromkeys(crowd, 1))
+    found = rows(lookalike_members(posts_table(spark, texts), membership))
+    assert found == [(author, "plain", 1, 0.7) for author in sorted(authors)]
+
+
 def test_every_near_copy_is_indexed_in_every_band(spark):
     posts = posts_table(spark, [(str(i), " ".join([*words("s", 20), f"o{i}"])) for i in range(300)])
     signed = lookalikes._signatures(author_tokens(posts)).dropDuplicates(["fingerprint"])
