@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 
 from grouplect.llm.runtime import let, with_results
 
-_WORD = r"[^\x20\x09-\x0D]+"
+# Java's white space is ASCII: the space and the characters from tab to carriage return.
+_WORD = r"\S++"
 _SYMBOL = r"[#*$%&|<>]"
 
 # The end of a sentence or a lead-in, with any closing quotes or brackets.
 _SENTENCE_END = r"""[.!?:…؟۔।]["'”’»)\]]*+(?!\S)|[。！？]"""
-_PUNCTUATION_NOISE = r"[#*$%&<>{}^~=]|!!|\?\?"
+# A symbol, "!!" or "??". One leading class rules out other characters faster than three branches.
+_PUNCTUATION_NOISE = r"[#*$%&<>{}^~=!?](?:(?<![!?])|(?<=!)!|(?<=\?)\?)"
 _MENU_SEPARATOR = r"[|»›>•·](?= )"
 
 PUNCTUATION, NAVIGATION, BOILERPLATE = "punctuation", "navigation", "boilerplate"
@@ -140,7 +142,20 @@ def _statistics(text: Column, words: Column) -> Column:
 
 
 def _n_repeat_words(words: Column) -> Column:
-    """Sorting the three-word runs puts equal ones side by side, so nothing is quadratic."""
+    """Sorting the three-word runs puts equal ones side by side, so nothing is quadratic.
+
+    Numbers sort far faster than strings, so only the runs that share a hash are spelled out.
+    """
+
+    def hash_and_start(start: Column) -> Column:
+        hashed = F.xxhash64(words[start], words[start + 1], words[start + 2])
+        return F.shiftleft(hashed, 32).bitwiseOR(start)
+
+    def starts_sharing_a_hash(keys: Column) -> Column:
+        later = F.sequence(F.lit(1), F.size(keys) - 1)
+        shared = F.filter(later, lambda n: F.shiftright(keys[n].bitwiseXOR(keys[n - 1]), 32) == 0)
+        both = F.flatten(F.transform(shared, lambda n: F.array(keys[n - 1], keys[n])))
+        return F.transform(F.array_distinct(both), lambda key: key.bitwiseAND(0xFFFFFFFF))
 
     def run_at(start: Column) -> Column:
         run = F.concat_ws(" ", words[start], words[start + 1], words[start + 2])
@@ -150,12 +165,13 @@ def _n_repeat_words(words: Column) -> Column:
         def places(n: Column) -> Column:
             return F.sequence(runs[n]["start"], runs[n]["start"] + 2)
 
-        later = F.sequence(F.lit(1), F.size(runs) - 1)
+        later = F.slice(F.transform(runs, lambda _, n: n), 2, F.size(runs))
         repeats = F.filter(later, lambda n: runs[n]["run"] == runs[n - 1]["run"])
         covered = F.transform(repeats, lambda n: F.concat(places(n - 1), places(n)))
         return F.size(F.array_distinct(F.flatten(covered)))
 
-    starts = F.sequence(F.lit(0), F.size(words) - 3)
+    keys = F.transform(F.sequence(F.lit(0), F.size(words) - 3), hash_and_start)
+    starts = let(F.sort_array(keys), starts_sharing_a_hash).cast("array<int>")
     return let(F.sort_array(F.transform(starts, run_at)), n_covered)
 
 

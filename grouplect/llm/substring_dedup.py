@@ -7,7 +7,8 @@ strings always meet in the same one:
    so equal windows have equal anchors. Neighbouring windows with one anchor form a *piece*.
 2. A piece whose anchor occurs nowhere else cannot repeat, and its bytes are never moved.
 3. The other pieces go to shards by anchor, and a shard's suffix array finds its repeated windows.
-   Copies of a piece, known by anchor and a 64-bit digest, travel as one.
+   Copies of a piece, known by anchor and a 64-bit digest, travel as one. Sorting is the costly
+   step, so windows whose hash occurs once in the shard, and which cannot repeat, are spared it.
 4. The pieces of a crowded anchor are cut again by longer anchors. The longest is the window
    itself, which only copies share, so no shard can outgrow a task.
 """
@@ -227,11 +228,26 @@ def _search_shard(shard: pa.Table, width: int) -> Columns:
     # A piece with copies repeats from end to end, and is needed only as a partner for the others.
     whole = np.flatnonzero(has_copies)
     searched = np.flatnonzero(np.isin(anchors, anchors[~has_copies]))
-    rows, starts, ends = _repeated_windows(shard["text"].take(searched).to_pylist(), width)
-    spans = Spans(searched[rows], starts, ends).merged(Spans(whole, 0 * whole, sizes[whole]))
+    pieces = shard["text"].take(searched).to_pylist()
+    suspects = _suspect_spans(Texts.from_bytes(pieces), width)
+    stretches = [pieces[row][start:end] for row, start, end in zip(*suspects)]
+    rows, starts, ends = _repeated_windows(stretches, width)
+    offsets = suspects.starts[rows]
+    spans = Spans(searched[suspects.rows[rows]], offsets + starts, offsets + ends)
+    spans = spans.merged(Spans(whole, 0 * whole, sizes[whole]))
     return keys.take(spans.rows), spans.starts, spans.ends
 
 
+def _suspect_spans(texts: Texts, width: int) -> Spans:
+    """The bytes of the windows that share their hash with another one. No others can repeat."""
+    places = ranges(texts.bounds[:-1], np.diff(texts.bounds) - width + 1)
+    hashes = window_hashes(eight_bytes(texts.data)[:-7].copy(), width, covered=8)[places]
+    _, kinds, counts = np.unique(hashes, return_inverse=True, return_counts=True)
+    is_suspect = np.zeros(len(texts.data), bool)
+    is_suspect[places[counts[kinds] > 1]] = True
+    return _window_spans(is_suspect, texts.bounds, width).merged()
+
+
 def _repeated_windows(pieces: list[bytes], width: int) -> Spans:
     """A window repeats if it shares ``width`` symbols with a neighbour in the suffix array."""
     texts = Texts.from_bytes([piece + b"\0" for piece in [*pieces, b""]])
@@ -244,10 +260,14 @@ def _repeated_windows(pieces: list[bytes], width: int) -> Spans:
     matches = long[long + width < texts.bounds[np.searchsorted(texts.bounds, long, "right")]]
     repeats = np.zeros(len(symbols), bool)
     repeats[matches] = repeats[previous[matches]] = True
+    return _window_spans(repeats, texts.bounds, width)
 
-    firsts, stops = runs(repeats, texts.bounds)
-    rows = np.searchsorted(texts.bounds, firsts, "right") - 1
-    return Spans(rows, firsts - texts.bounds[rows], stops - texts.bounds[rows] + width - 1)
+
+def _window_spans(starts_window: np.ndarray, bounds: np.ndarray, width: int) -> Spans:
+    """The bytes that each run of marked windows covers."""
+    firsts, stops = runs(starts_window, bounds)
+    rows = np.searchsorted(bounds, firsts, "right") - 1
+    return Spans(rows, firsts - bounds[rows], stops - bounds[rows] + width - 1)
 
 
 def _cut_out(column: pa.Array, found: pa.Array) -> Columns:

@@ -5,7 +5,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from grouplect.llm import queries
+from grouplect.llm import quality, queries
 from grouplect.llm.quality import QualityRules, assess_quality
 from tests.helpers import rows, table
 from tests.llm.corpora import DOCUMENTS, documents, prose
@@ -70,3 +70,13 @@ def test_verdicts_agree_with_the_labels_and_need_no_python_or_shuffle(spark, sam
     judged = report.where("NOT base_failed").join(labels, "doc_id")
     kept_share = dict(rows(judged.groupBy("quality").agg(F.avg(F.col("kept").cast("int")))))
     assert kept_share[1] >= 0.98 and kept_share[0] <= 0.1
+
+
+def test_words_and_noise_follow_their_plain_definitions(spark):
+    rng = random.Random(3)
+    texts = ["".join(rng.choices("a!!??#=\t\n\v\f\r \x1c\x85\xa0\u2003", k=40)) for _ in range(200)]
+    counts = [quality._count("text", each) for each in (quality._WORD, quality._PUNCTUATION_NOISE)]
+    plain = [r"[^\x20\x09-\x0D]+", r"[#*$%&<>{}^~=]|!!|\?\?"]
+    assert rows(documents(spark, texts), "doc_id", *counts) == [
+        (i, *[len(re.findall(pattern, text)) for pattern in plain]) for i, text in enumerate(texts)
+    ]

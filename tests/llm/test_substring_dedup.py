@@ -7,13 +7,14 @@ from collections import Counter
 from os.path import commonprefix
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from grouplect.llm import queries
+from grouplect.llm import queries, substring_dedup
 from grouplect.llm.substring_dedup import remove_repeats
 from grouplect.llm.suffix_array import permuted_common_prefixes, suffix_array
 from tests.helpers import rows, table
@@ -102,3 +103,24 @@ def test_the_query_equals_brute_force(request, spark, corpus):
         (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
         for doc_id, size, (spans, kept) in zip(docs["doc_id"], sizes, expected)
     ]
+
+
+def test_bytes_that_cannot_repeat_are_not_sorted(monkeypatch):
+    rng, n_sorted = random.Random(1), []
+    passage = rng.randbytes(60)
+    texts = [rng.randbytes(500) + edge + passage + edge for edge in (b"a", b"b")]
+    shard = pa.Table.from_pylist(
+        [
+            {"key": {"high": 1, "low": low}, "copies": 1, "n_bytes": len(text), "text": text}
+            for low, text in enumerate([*texts, rng.randbytes(500)])
+        ]
+    )
+
+    def counting(symbols):
+        n_sorted.append(len(symbols))
+        return suffix_array(symbols)
+
+    monkeypatch.setattr(substring_dedup, "suffix_array", counting)
+    _, starts, ends = substring_dedup._search_shard(shard, 50)
+    assert list(zip(starts, ends)) == [(501, 561)] * 2
+    assert n_sorted == [2 * 61 + 1]
