@@ -3,41 +3,49 @@
 Tokens are the words between ASCII white space, with A to Z in lower case, and one end per text.
 The vocabulary and the suffix tree above it grow with the corpus, so they stay tables to which the
 sequences of a text are joined. Only the commonest sequences are looked up on every executor.
+Sequences are known by 64-bit hashes, so two with the same hash would be counted as one.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grouplect.llm.arrays import Texts, bounds_of, mixed
-from grouplect.llm.runtime import Columns, map_groups, map_slices, stored
-from grouplect.llm.sequences import SequenceFilter, Tokens
+from grouplect.llm.parcels import PARCELS, packed, unpacked
+from grouplect.llm.runtime import Columns, map_groups, map_partitions, map_slices, slices, stored
+from grouplect.llm.sequences import SequenceFilter, Tokens, extended
 from grouplect.llm.suffix_tree import SuffixTree
-from grouplect.operators.relational import skew_join, sum_by
+from grouplect.operators.relational import sum_by
 from grouplect.storage.scratch import release
 
 # Added to the count of every token, and of one more that stands for all unknown words.
 PSEUDO_COUNT = 0.1
 
-# How the vocabulary lists the end of a text. No word is empty.
-_END_WORD = b""
-
 # Tokens whose sequences one task counts at once.
 _TOKENS_AT_ONCE = 1 << 20
 
-# What a sequence adds to a text each time it occurs. Decimals add up alike in any order.
-_TERMS = {"n_known": "int", "due": "decimal(18, 15)", "gain": "decimal(18, 15)", "depth": "int"}
+# Sequences, of the texts and of the model together, that one task joins.
+_JOINED_AT_ONCE = 1 << 22
+
+# What a sequence adds to a text each time it occurs.
+_TERMS = {"n_known": "int", "due": "double", "gain": "double", "depth": "int"}
+_TERM_FIELDS = [(name, "<i4" if kind == "int" else "<f8") for name, kind in _TERMS.items()]
+_SUMS = ", ".join(f"{name} DOUBLE" for name in _TERMS)
+
+_COUNT = np.dtype([("context", "<u8"), ("tail", "<u8"), ("count", "<i4")])
+_ENTRY = np.dtype([("sequence", "<i8"), *_TERM_FIELDS])
+_QUESTION = np.dtype([("sequence", "<i8"), ("row", "<i8")])
+_ANSWER = np.dtype([("row", "<i8"), *_TERM_FIELDS])
 
-_PARTIAL_SCORES = (
-    "doc_id BIGINT, n_tokens BIGINT, n_known DOUBLE, due DOUBLE, gain DOUBLE, depth DOUBLE, "
-    "others ARRAY<BINARY>"
-)
+_PARTIAL_SCORES = f"doc_id BIGINT, n_tokens BIGINT, {_SUMS}, n_others BIGINT, others BINARY"
 
 
 @dataclass(frozen=True)
@@ -66,7 +74,7 @@ def train_language_model(
     empty table gives a model that knows nothing. Only ``text`` is read.
     """
     texts = docs.select("text")
-    counted = map_slices(texts, _count_words, "sequence BINARY, count BIGINT", max_bytes=8 << 20)
+    counted = map_slices(texts, _count_words, "sequence BIGINT, count BIGINT", max_bytes=8 << 20)
     vocabulary = stored(sum_by(counted, ["sequence"]), "vocabulary")
     n_tokens, n_distinct = vocabulary.selectExpr("coalesce(sum(count), 0)", "count(*)").first()
 
@@ -112,12 +120,8 @@ def score_documents(
     scored = map_slices(texts, lambda batch: _score(batch, shared.value), _PARTIAL_SCORES)
     scored = stored(scored.withColumn("row", F.monotonically_increasing_id()), "scores")
 
-    others = scored.select("row", F.explode("others").alias("sequence"))
-    joined = (
-        skew_join(others, model.terms.where(~is_common).hint("merge"), "sequence")
-        .groupBy("row")
-        .agg(F.struct(*[F.sum(name).cast("double").alias(name) for name in _TERMS]).alias("more"))
-    )
+    joined = _joined_terms(scored, model.terms.where(~is_common))
+    joined = joined.select("row", F.struct(*_TERMS).alias("more"))
     log_unknown = math.log10(PSEUDO_COUNT / _smoothed_total(model.n_tokens, model.n_distinct))
     base_score = F.col("due") + F.col("n_tokens") * log_unknown
     score = base_score + F.col("gain")
@@ -141,73 +145,145 @@ def _smoothed_total(n_tokens: int, n_distinct: int) -> float:
 
 
 def _count_words(batch: pa.RecordBatch) -> Columns:
-    words, counts = pc.value_counts(Texts.of(batch["text"]).lower().words().to_arrow()).flatten()
-    with_end = pa.concat_arrays([words, pa.array([_END_WORD], words.type)])
-    return with_end, np.append(counts, len(batch))
+    tokens = Tokens(batch["text"])
+    return np.unique(tokens.hashes(1)[tokens.ends(1)].view(np.int64), return_counts=True)
 
 
 def _next_level(texts: DataFrame, shorter: DataFrame, length: int, min_count: int) -> DataFrame:
-    """The frequent sequences that are one longer, counted exactly.
+    """The frequent sequences that are one longer, with every occurrence counted.
 
-    Their heads and tails must be among the ``shorter`` ones. Tasks add up their own counts and
-    send them on in packed blocks, one per range of hashes.
+    Their contexts and tails must be among the ``shorter`` ones. Tasks add up their own counts and
+    send them on in parcels.
     """
-    shared = texts.sparkSession.sparkContext.broadcast(SequenceFilter.of(shorter, length - 1))
+    shared = texts.sparkSession.sparkContext.broadcast(SequenceFilter.of(shorter))
     n_ranges = (shorter.agg(F.sum("count")).first()[0] or 0) // _TOKENS_AT_ONCE + 1
 
     def count(batch: pa.RecordBatch) -> Columns:
         tokens = Tokens(batch["text"])
-        has_tail = shared.value.may_hold(tokens.hashes(length - 1))
+        hashes = tokens.hashes(length - 1)
+        has_tail = shared.value.may_hold(hashes)
         places = np.flatnonzero(tokens.ends(length) & has_tail & np.roll(has_tail, 1))
-        coded = tokens.spelled(places, length).dictionary_encode()
-        codes = coded.indices.to_numpy()
-        homes = np.zeros(len(coded.dictionary), np.min_scalar_type(n_ranges))
-        homes[codes] = mixed(tokens.hashes(length)[places]) % n_ranges
-        order = np.argsort(homes, kind="stable")
-        filled, sizes = np.unique(homes, return_counts=True)
-        bounds, counts = bounds_of(sizes), np.bincount(codes)[order].astype(np.int32)
-        blocks = pa.LargeListArray.from_arrays(bounds, coded.dictionary.take(order))
-        return (
-            filled.astype(np.int64),
-            pc.binary_join(blocks, pa.scalar(b"\n", pa.large_binary())),
-            [counts[first:last].tobytes() for first, last in pairwise(bounds.tolist())],
-        )
+        sequences, *fields = _added_up(hashes[places - 1], hashes[places])
+        return packed(_COUNT, fields, sequences, n_ranges)
+
+    def add_up(parcels: pa.Table) -> Columns:
+        *hashes, counts = _added_up(*unpacked(_COUNT, parcels))
+        frequent = np.flatnonzero(counts >= min_count)
+        return [values[frequent].astype(np.int64) for values in (*hashes, counts)]
+
+    schema = "sequence BIGINT, context BIGINT, tail BIGINT, count BIGINT"
+    parcels = map_slices(texts, count, PARCELS, max_bytes=4 * _TOKENS_AT_ONCE)
+    return stored(map_groups(parcels, ["range"], add_up, schema), "level")
+
+
+def _added_up(
+    contexts: np.ndarray, tails: np.ndarray, counts: np.ndarray | None = None
+) -> tuple[np.ndarray, ...]:
+    """Each distinct sequence, with its context, its tail and its count."""
+    codes, sequences = pd.factorize(extended(contexts, tails))
+    places = np.empty(len(sequences), np.int64)
+    places[codes] = np.arange(len(codes))
+    return sequences, contexts[places], tails[places], np.bincount(codes, counts)
 
-    def add_up(blocks: pa.Table) -> Columns:
-        packed = blocks["sequences"].cast(pa.large_binary()).combine_chunks()
-        coded = pc.split_pattern(packed, b"\n").flatten().dictionary_encode()
-        parts = np.frombuffer(b"".join(blocks["counts"].to_pylist()), np.int32)
-        counts = np.bincount(coded.indices.to_numpy(), parts).astype(np.int64)
-        return coded.dictionary.filter(counts >= min_count), counts[counts >= min_count]
 
-    schema = "range BIGINT, sequences BINARY, counts BINARY"
-    blocks = map_slices(texts, count, schema, max_bytes=4 * _TOKENS_AT_ONCE)
-    return stored(map_groups(blocks, ["range"], add_up, "sequence BINARY, count BIGINT"), "level")
+@dataclass(frozen=True)
+class _Entries:
+    """Some sequences of a model, and per term their values."""
+
+    sequences: pd.Index
+    terms: list[np.ndarray]
+
+    @classmethod
+    def of(cls, sequences: np.ndarray, *terms: np.ndarray) -> "_Entries":
+        return cls(pd.Index(sequences), list(terms))
 
+    def add_to(self, totals: np.ndarray, rows: np.ndarray, sequences: np.ndarray) -> np.ndarray:
+        """Add each sequence's terms to the totals of its row. Returns which ones were found."""
+        numbers = self.sequences.get_indexer(sequences)
+        is_found = numbers >= 0
+        rows, numbers = rows.compress(is_found), numbers.compress(is_found)
+        for total, values in zip(totals, self.terms):
+            total += np.bincount(rows, values[numbers], len(total))
+        return is_found
 
-def _lookup(terms: DataFrame, length: int, is_common: Column) -> tuple[SequenceFilter, pa.Table]:
-    """The filter for all sequences of one length, and the terms of the common ones."""
+
+def _lookup(terms: DataFrame, length: int, is_common: Column) -> tuple[SequenceFilter, _Entries]:
+    """The filter for the rarer sequences of one length, and the terms of the common ones."""
     listed = terms.where(F.col("length") == length)
-    values = [F.col(name).cast("double") for name in _TERMS]
-    common = listed.where(is_common).select("sequence", *values).toArrow().combine_chunks()
-    return SequenceFilter.of(listed, length), common
+    common = listed.where(is_common).select("sequence", *_TERMS).toArrow()
+    entries = _Entries.of(*[values.to_numpy() for values in common.columns])
+    return SequenceFilter.of(listed.where(~is_common)), entries
 
 
-def _score(batch: pa.RecordBatch, lookups: list[tuple[SequenceFilter, pa.Table]]) -> Columns:
+def _score(batch: pa.RecordBatch, lookups: list[tuple[SequenceFilter, _Entries]]) -> Columns:
     """Per text: the sums of its common sequences' terms, and the others that may have any."""
-    tokens, rows, others = Tokens(batch["text"]), [], []
+    tokens = Tokens(batch["text"])
     totals = np.zeros((len(_TERMS), len(batch)))
-    for length, (listed, common) in enumerate(lookups, 1):
-        places = np.flatnonzero(tokens.ends(length) & listed.may_hold(tokens.hashes(length)))
-        spelled, owners = tokens.spelled(places, length), tokens.rows[places]
-        numbers = pc.index_in(spelled, common["sequence"].cast(spelled.type))
-        is_found = numbers.is_valid().to_numpy(zero_copy_only=False)
-        found = common.select(list(_TERMS)).take(numbers.drop_null())
-        for total, values in zip(totals, found.columns):
-            total += np.bincount(owners[is_found], values.to_numpy(), len(batch))
-        rows.append(owners[~is_found])
-        others.append(spelled.filter(~is_found))
+    rows, others = [], []
+    for length, (rarer, common) in enumerate(lookups, 1):
+        is_end = tokens.ends(length)
+        hashes, owners = tokens.hashes(length)[is_end], tokens.rows[is_end]
+        missing = np.flatnonzero(~common.add_to(totals, owners, hashes.view(np.int64)))
+        missing = missing.compress(rarer.may_hold(hashes[missing]))
+        rows.append(owners[missing])
+        others.append(hashes[missing])
     rows = np.concatenate(rows)
-    by_row = pa.concat_arrays(others).take(np.argsort(rows, kind="stable")).cast(pa.binary())
-    lists = pa.ListArray.from_arrays(bounds_of(np.bincount(rows, minlength=len(batch))), by_row)
-    return batch["doc_id"], np.diff(tokens.bounds) - 1, *totals, lists
+    sizes = np.bincount(rows, minlength=len(batch))
+    by_row = np.concatenate(others)[np.argsort(rows, kind="stable")]
+    lists = [part.tobytes() for part in np.split(by_row, bounds_of(sizes)[1:-1])]
+    return batch["doc_id"], np.diff(tokens.bounds) - 1, *totals, sizes, lists
+
+
+def _joined_terms(scored: DataFrame, terms: DataFrame) -> DataFrame:
+    """Per ``row``: the sums of the terms of its ``others``.
+
+    A task holds the model's entries for one range of hashes, and the texts' questions stream past.
+    """
+    n_sequences = (scored.agg(F.sum("n_others")).first()[0] or 0) + terms.count()
+    n_cores = scored.sparkSession.sparkContext.defaultParallelism
+    n_ranges = max(n_sequences // _JOINED_AT_ONCE + 1, n_cores)
+
+    def list_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            fields = [values.to_numpy() for values in batch.columns]
+            yield packed(_ENTRY, fields, fields[0].view(np.uint64), n_ranges)
+
+    def ask(batch: pa.RecordBatch) -> Columns:
+        others = Texts.of(batch["others"])
+        sequences = np.frombuffer(others.data, np.int64)
+        rows = batch["row"].to_numpy().repeat(np.diff(others.bounds) // sequences.itemsize)
+        return packed(_QUESTION, [sequences, rows], sequences.view(np.uint64), n_ranges)
+
+    entries = map_partitions(terms.select("sequence", *_TERMS), list_entries, PARCELS)
+    questions = map_slices(scored.select("row", "others"), ask, PARCELS, "others", 8 << 20)
+    parcels = (
+        entries.withColumn("is_question", F.lit(False))
+        .union(questions.withColumn("is_question", F.lit(True)))
+        .repartitionById(n_ranges, "range")
+        .sortWithinPartitions("is_question")
+    )
+    answers = map_partitions(parcels, partial(_answer, n_ranges=n_ranges), f"{PARCELS}, origin INT")
+    return stored(map_groups(answers, ["range"], _sum_answers, f"row BIGINT, {_SUMS}"), "joined")
+
+
+def _answer(batches: Iterator[pa.RecordBatch], n_ranges: int) -> Iterator[Columns]:
+    listed, entries = [], None
+    for batch in batches:
+        if entries is None:
+            listed.append(unpacked(_ENTRY, batch.filter(pc.invert(batch["is_question"]))))
+        questions = batch[len(batch) - batch["is_question"].true_count :]
+        for part in slices(questions["records"], 8 << 20):
+            entries = entries or _Entries.of(*map(np.concatenate, zip(*listed)))
+            sequences, rows = unpacked(_QUESTION, questions[part])
+            codes, rows = pd.factorize(rows)
+            totals = np.zeros((len(_TERMS), len(rows)))
+            entries.add_to(totals, codes, sequences)
+            homes, records = packed(_ANSWER, [rows, *totals], mixed(rows.view(np.uint64)), n_ranges)
+            yield homes, records, pa.repeat(batch["range"][0], len(homes))
+
+
+def _sum_answers(parcels: pa.Table) -> Columns:
+    """Add up by origin, so that the order of arrival cannot change a score's last digits."""
+    rows, *terms = unpacked(_ANSWER, parcels.sort_by("origin"))
+    codes, rows = pd.factorize(rows)
+    return rows, *[np.bincount(codes, values) for values in terms]

@@ -1,49 +1,55 @@
 """Sequences of tokens, and a filter that rules out most of those that a table lacks.
 
-A sequence is spelled as its tokens with a space between them. The empty token stands before and
-after each text. Hashes only route and rule out sequences; their spellings are what is compared.
+The empty token stands before and after each text. A sequence is known by a 64-bit hash, which
+follows from those of its *context*, all tokens but the last, and its *tail*, all but the first.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grouplect.llm.arrays import Texts, mixed, owners
-from grouplect.llm.runtime import Columns, map_slices
+from grouplect.llm.arrays import Texts, Words, leading_bytes, mixed, owners
+from grouplect.llm.runtime import Columns, map_partitions
 
 # A filter takes at most 32 MiB. A fuller one rules out fewer sequences, but never a listed one.
 _MAX_CELLS = 1 << 22
 
+_EMPTY_TOKEN = np.uint64(0x9E3779B97F4A7C15)
+
+# Words up to this long are hashed all at once, the few longer ones one by one.
+_SHORT_WORD_BYTES = 32
+
 
 class Tokens:
     """The tokens of many texts. Those of text ``i`` have the places from ``bounds[i]`` on."""
 
     def __init__(self, column: pa.Array):
         words = Texts.of(column).lower().words()
-        coded = words.to_arrow().dictionary_encode()
-        self._words = pa.concat_arrays([pa.array([b""], pa.large_binary()), coded.dictionary])
-        self._codes = np.insert(coded.indices.to_numpy() + 1, words.bounds.repeat(2)[1:-1], 0)
-        self._hashes = _word_hashes(self._words)[self._codes]
+        self._hashes = [np.insert(_word_hashes(words), words.bounds.repeat(2)[1:-1], _EMPTY_TOKEN)]
         self.bounds = words.bounds + 2 * np.arange(len(words.bounds))
         self.rows = owners(self.bounds)
 
     def hashes(self, length: int) -> np.ndarray:
         """Per place: the hash of the ``length`` tokens that end there."""
-        return _chained([np.roll(self._hashes, back) for back in reversed(range(length))])
+        while len(self._hashes) < length:
+            self._hashes.append(extended(np.roll(self._hashes[-1], 1), self._hashes[-1]))
+        return self._hashes[length - 1]
 
     def ends(self, length: int) -> np.ndarray:
         """Per place: whether a sequence of one text ends there. None ends before the first word."""
-        return np.arange(len(self.rows)) - self.bounds[self.rows] >= max(length - 1, 1)
+        is_end = np.ones(len(self.rows) + length, bool)
+        is_end[np.add.outer(self.bounds, np.arange(max(length - 1, 1)))] = False
+        return is_end[:-length]
+
 
-    def spelled(self, places: np.ndarray, length: int) -> pa.Array:
-        """The sequences that end at these places."""
-        parts = [self._words.take(self._codes[places - back]) for back in reversed(range(length))]
-        return pc.binary_join_element_wise(*parts, pa.scalar(b" ", pa.large_binary()))
+def extended(contexts: np.ndarray, tails: np.ndarray) -> np.ndarray:
+    """The hashes of the sequences with these contexts and tails."""
+    return mixed(mixed(contexts) + tails)
 
 
 @dataclass(frozen=True)
@@ -53,17 +59,18 @@ class SequenceFilter:
     cells: np.ndarray
 
     @classmethod
-    def of(cls, listed: DataFrame, length: int) -> "SequenceFilter":
-        """The filter for every ``sequence`` of a table. They all have ``length`` tokens."""
+    def of(cls, listed: DataFrame) -> "SequenceFilter":
+        """The filter for every ``sequence`` of a table."""
         n_cells = min(listed.count() // 3 + 1, _MAX_CELLS)
 
-        def mark(batch: pa.RecordBatch) -> Columns:
-            coded = pc.split_pattern(batch["sequence"], b" ").flatten().dictionary_encode()
-            hashes = _word_hashes(coded.dictionary)[coded.indices.to_numpy()]
-            numbers, bits = _marks(_chained(hashes.reshape(-1, length).T), n_cells)
-            return numbers, bits.view(np.int64)
+        def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+            cells = np.zeros(n_cells, np.uint64)
+            for batch in batches:
+                hashes = batch["sequence"].to_numpy().view(np.uint64)
+                np.bitwise_or.at(cells, *_marks(hashes, n_cells))
+            yield np.flatnonzero(cells), cells[cells != 0].view(np.int64)
 
-        marks = map_slices(listed.select("sequence"), mark, "cell BIGINT, bits BIGINT", "sequence")
+        marks = map_partitions(listed.select("sequence"), mark, "cell BIGINT, bits BIGINT")
         filled = marks.groupBy("cell").agg(F.bit_or("bits").alias("bits")).toArrow()
         cells = np.zeros(n_cells, np.int64)
         cells[filled["cell"].to_numpy()] = filled["bits"].to_numpy()
@@ -74,15 +81,15 @@ class SequenceFilter:
         return self.cells[numbers] & bits == bits
 
 
-def _word_hashes(words: pa.Array) -> np.ndarray:
-    spelled = words.to_numpy(zero_copy_only=False)
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, spelled), np.uint64, len(words))
-
-
-def _chained(parts: list[np.ndarray] | np.ndarray) -> np.ndarray:
-    hashes = parts[0]
-    for following in parts[1:]:
-        hashes = mixed(hashes) + following
+def _word_hashes(words: Words) -> np.ndarray:
+    starts, sizes = words.starts, words.ends - words.starts
+    hashes = mixed(leading_bytes(words.data, starts, sizes) + sizes.view(np.uint64) * _EMPTY_TOKEN)
+    for done in range(8, _SHORT_WORD_BYTES, 8):
+        longer = np.flatnonzero(sizes > done)
+        following = leading_bytes(words.data, starts[longer] + done, sizes[longer] - done)
+        hashes[longer] = mixed(hashes[longer] + following)
+    for word in np.flatnonzero(sizes > _SHORT_WORD_BYTES):
+        hashes[word] = xxhash.xxh3_64_intdigest(words.data[starts[word] : words.ends[word]])
     return hashes
 
 

@@ -33,22 +33,24 @@ class SuffixTree:
     def grow(
         cls, root: DataFrame, levels: list[DataFrame], min_divergence: float, prior_weight: float
     ) -> "SuffixTree":
-        """``levels`` have each ``sequence`` and its ``count``, for two tokens and ever more.
+        """``levels`` have ``sequence``, ``context``, ``tail`` and ``count``, from two tokens up.
 
         ``root`` has those of single tokens, and their ``probability`` without any context.
         A context is a state if its count times its Kullback-Leibler divergence from its suffix
         exceeds ``min_divergence`` per frequent successor, or if it is the suffix of a state.
         The prediction of the suffix weighs as much as ``prior_weight`` observations.
         """
-        shorter = root.withColumns({"observed": root.probability, "smoothed": root.probability})
+        shorter = root.withColumns(
+            {"observed": root.probability, "smoothed": root.probability, "tail": F.lit(0)}
+        )
         successors, contexts = [], []
-        for depth, level in enumerate(levels, 1):
-            shorter = stored(_predictions(level, shorter, depth, prior_weight), "successors")
+        for level in levels:
+            shorter = stored(_predictions(level, shorter, prior_weight), "successors")
             successors.append(shorter)
         for depth in range(len(levels), 0, -1):
             tested = _tested(successors[depth - 1], min_divergence)
             if contexts:
-                tested = _with_suffixes(tested, contexts[0].where("is_state"), depth)
+                tested = _with_suffixes(tested, contexts[0].where("is_state"))
             contexts.insert(0, stored(tested, "contexts"))
         return cls(contexts, successors)
 
@@ -70,17 +72,14 @@ class SuffixTree:
         return reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), parts)
 
 
-def _predictions(
-    level: DataFrame, shorter: DataFrame, depth: int, prior_weight: float
-) -> DataFrame:
+def _predictions(level: DataFrame, shorter: DataFrame, prior_weight: float) -> DataFrame:
     """Each sequence's ``observed`` and ``smoothed`` share of its ``context``.
 
-    The same shares after the context's suffix are ``expected`` and ``prior``.
+    The same shares after the context's ``suffix`` are ``expected`` and ``prior``.
     """
-    heads = shorter.selectExpr("sequence AS context", "count AS n_context")
+    heads = shorter.selectExpr("sequence AS context", "count AS n_context", "tail AS suffix")
     tails = shorter.selectExpr("sequence AS tail", "observed AS expected", "smoothed AS prior")
-    with_tails = skew_join(level.withColumn("tail", _part("sequence", -depth)), tails, "tail")
-    keyed = with_tails.drop("tail").withColumn("context", _part("sequence", depth))
+    keyed = skew_join(level, tails, "tail")
     count, n_context = F.col("count"), F.col("n_context")
     return skew_join(keyed, heads, "context").withColumns(
         {
@@ -100,23 +99,19 @@ def _tested(successors: DataFrame, min_divergence: float) -> DataFrame:
     divergence = listed + _rest("observed") * F.log(_rest("observed") / _rest("expected"))
     return successors.groupBy("context").agg(
         n_context.alias("count"),
+        F.max("suffix").alias("suffix"),
         (n_context * divergence > min_divergence * F.count("*")).alias("is_state"),
         F.log10(_rest("smoothed") / _rest("prior")).alias("rest"),
     )
 
 
-def _with_suffixes(tested: DataFrame, longer_states: DataFrame, depth: int) -> DataFrame:
-    suffixes = longer_states.select(_part("context", -depth).alias("context")).distinct()
+def _with_suffixes(tested: DataFrame, longer_states: DataFrame) -> DataFrame:
+    suffixes = longer_states.selectExpr("suffix AS context").distinct()
     marked = tested.join(suffixes.withColumn("is_suffix", F.lit(True)), "context", "left")
     is_state = F.col("is_state") | F.col("is_suffix").isNotNull()
     return marked.withColumn("is_state", is_state).drop("is_suffix")
 
 
-def _part(sequence: str, n_tokens: int) -> Column:
-    """The first tokens of a sequence, or the last ones for a negative number."""
-    return F.substring_index(F.col(sequence).cast("string"), " ", n_tokens).cast("binary")
-
-
 def _total(shares: Column) -> Column:
     return F.sum(F.rint(shares * _SCALE).cast("bigint")) / _SCALE
 

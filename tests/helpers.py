@@ -2,6 +2,7 @@
 
 import json
 import math
+import uuid
 from datetime import datetime, timedelta, timezone
 
 from grouplect.sources.capture import LINES_SCHEMA, MEMBERSHIP_SCHEMA, TARGETS_SCHEMA
@@ -61,6 +62,21 @@ def arrow_rows(arrow_table):
     return sorted(zip(*columns), key=_sort_key)
 
 
+def shuffled_rows(spark, work):
+    """The result of ``work``, and how many rows its jobs wrote to shuffles."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        result = work()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
+    return result, sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+
+
 def assert_same_rows(actual, expected):
     """Equality in any order, up to rounding in floating-point values."""
     if actual == expected:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from grouplect.llm import language_model, queries, sequences
 from grouplect.llm.language_model import score_documents, train_language_model
-from tests.helpers import assert_same_rows, rows, table
+from tests.helpers import assert_same_rows, rows, shuffled_rows, table
 from tests.llm.corpora import DOCUMENTS, ODD_TEXTS, documents
 
 
@@ -130,3 +130,15 @@ def test_odd_rows_and_a_model_that_knows_nothing(spark):
     ]
     unknown = score_documents(docs, train_language_model(docs.limit(0)))
     assert rows(unknown, "n_known", "score") == [(0, 0.0)] * 4
+
+
+def test_scoring_does_not_shuffle_a_row_per_token(spark):
+    rng = random.Random(7)
+    words = ["x" * size + last for size in range(40) for last in "ab\0"]
+    docs = documents(spark, [" ".join(rng.choices(words, k=5000)) for _ in range(4)])
+    model = train_language_model(docs, max_depth=1)
+    known, n_shuffled = shuffled_rows(
+        spark, lambda: rows(score_documents(docs, model, broadcast_share=1), "n_known")
+    )
+    assert model.n_distinct == len(words) + 1
+    assert known == [(5001,)] * 4 and 0 < n_shuffled < 10_000
