@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from grouplect.defaults import DEFAULT_GROUP, MIN_USERS, TOP_OVERALL
+from grouplect.operators.dealing import in_small_tasks
 from grouplect.operators.groups import label_posts
 from grouplect.operators.relational import skew_join, sorted_lists, with_totals
 from grouplect.operators.text import token_rows, tokenize_posts
@@ -21,7 +22,7 @@ def author_tokens(posts: DataFrame, by: Sequence[str] = (), with_marker: bool =
     The shuffle is keyed on the whole pair, so neither a busy author nor a common token gathers
     in one task. ``with_marker`` adds a pair with a null token for every author.
     """
-    return token_rows(posts.select(*by, "user_id", "text"), with_marker).distinct()
+    return token_rows(in_small_tasks(posts.select(*by, "user_id", "text")), with_marker).distinct()
 
 
 def user_mentions(

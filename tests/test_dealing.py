@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from grouplect.jobs.mention_table import MENTIONS
-from grouplect.operators import dealing
+from grouplect.operators import dealing, text, vocabulary
 from tests.helpers import rows
 
 
@@ -23,3 +23,16 @@ def test_stored_mentions_are_combined_in_small_tasks(one_split):
     combined = MENTIONS.combine(one_split.selectExpr("user_id", "text AS token", *ones))
     assert rows(combined, "n_posts") == [(2,)] * 2000
     assert max(rows(combined.groupBy(F.spark_partition_id()).count(), "count")) < (200,)
+
+
+def test_a_large_split_is_tokenized_in_small_tasks(one_split, monkeypatch):
+    sizes = []
+
+    def measuring(posts, with_marker):
+        sizes.extend(rows(posts.groupBy(F.spark_partition_id()).count(), "count"))
+        return text.token_rows(posts, with_marker)
+
+    monkeypatch.setattr(vocabulary, "token_rows", measuring)
+    mentions = rows(vocabulary.author_tokens(one_split))
+    assert mentions == sorted((str(user), "word") for user in range(2000))
+    assert max(sizes) <= (100,)
