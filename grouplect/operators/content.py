@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from grouplect.defaults import DEFAULT_GROUP, MIN_USERS, TOP_PER_GROUP
 from grouplect.functions.times import utc_date
 from grouplect.functions.tokens import lower_case
+from grouplect.operators.authors import count_authors, deal_by_author
 from grouplect.operators.groups import assign_groups
 from grouplect.operators.popularity import (
     attach_token_totals,
-    distinctive_terms,
     group_share,
+    relative_popularity,
+    top_tokens_per_group,
     users_per_group_token,
 )
 from grouplect.operators.relational import top_k, with_computed
@@ -30,9 +32,10 @@ def top_phrases_per_group(
     default_group: int = DEFAULT_GROUP,
 ) -> DataFrame:
     """Each group's ``k`` most distinctive two-token phrases, scored like single tokens."""
-    phrases = phrase_rows(posts.select("user_id", "text")).distinct()
-    mentions = assign_groups(phrases, membership, default_group)
-    return distinctive_terms(mentions, min_users, k, term=["first_token", "second_token"])
+    phrase = ["first_token", "second_token"]
+    labelled = assign_groups(posts.select("user_id", "text"), membership, default_group)
+    counts = count_authors(phrase_rows(deal_by_author(labelled)), phrase, "group_id", "group_users")
+    return top_tokens_per_group(relative_popularity(counts, min_users, phrase), k, phrase)
 
 
 def top_hashtags_per_group(
