@@ -2,7 +2,7 @@
 
 import pytest
 
-from grouplect.operators import authors, content
+from grouplect.operators import authors, content, vocabulary
 from tests.helpers import membership_table, posts_table, rows, shuffled_rows
 
 WORDS = [f"w{number:02}" for number in range(50)]
@@ -27,3 +27,11 @@ def test_phrases_are_counted_where_their_authors_are(spark, posts):
     found, n_shuffled = shuffled_rows(spark, lambda: rows(ranked.drop("popularity")))
     assert found == [(1, 1, "w00", "w01", 1, 401), (7, 1, "w00", "w01", 400, 401)]
     assert 0 < n_shuffled < 5000
+
+
+def test_stored_mentions_shuffle_only_those_of_busy_authors(spark, posts):
+    found, n_shuffled = shuffled_rows(
+        spark, lambda: rows(vocabulary.author_tokens(posts, stored=True))
+    )
+    assert found == rows(vocabulary.author_tokens(posts))
+    assert 0 < n_shuffled < 5000
