@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grouplect.defaults import MIN_USERS
-from grouplect.learning.k_means import author_cells, fit_centres, nearest_centres
+from grouplect.learning.blocks import AuthorBlocks
+from grouplect.learning.k_means import fit_centres, nearest_centres
 from grouplect.operators.vocabulary import author_tokens, frequent_mentions
+from grouplect.storage.scratch import materialize
 
 
 def cluster_users(
@@ -22,8 +24,9 @@ def cluster_users(
     are final once neither moving authors nor splitting and merging clusters cuts the summed
     squared distance by more than ``tolerance`` of it.
     """
-    cells = author_cells(frequent_mentions(author_tokens(posts), min_users))
-    if cells.isEmpty():
-        return cells.select("user_id", F.lit(0).alias("group_id"))
-    centres = fit_centres(cells, n_groups, tolerance, seed)
-    return nearest_centres(cells, centres).toDF("user_id", "group_id")
+    mentions = frequent_mentions(author_tokens(posts), min_users)
+    with AuthorBlocks.of(mentions.withColumn("weight", F.lit(1))) as blocks:
+        if blocks.uses.isEmpty():
+            return posts.sparkSession.createDataFrame([], "user_id STRING, group_id INT")
+        centres = fit_centres(blocks, n_groups, tolerance, seed)
+        return materialize(nearest_centres(blocks, centres).toDF("user_id", "group_id"), "groups")

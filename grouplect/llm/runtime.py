@@ -1,12 +1,7 @@
 """What the corpus operators share: Arrow tasks of bounded size, and stored intermediate tables."""
 
-import io
-import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
-from pathlib import Path
-from threading import Lock
-from weakref import WeakSet
 
 import numpy as np
 import pyarrow as pa
@@ -17,17 +12,14 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from grouplect.session import default_settings
-from grouplect.storage.files import Folder
-from grouplect.storage.scratch import materialize, scratch_folder
+from grouplect.storage.scratch import materialize
+from grouplect.storage.shipping import ship_library
 
 # Text that a task works on at once. Its working arrays take some tens of times as much.
 SLICE_BYTES = 2 << 20
 
 Columns = Iterable[np.ndarray | pa.Array | list]
 
-_contexts_with_library = WeakSet()
-_shipping = Lock()
-
 
 def stored(rows: DataFrame, label: str) -> DataFrame:
     """``materialize``, freeing the shuffle files at once because the table replaces them."""
@@ -113,22 +105,5 @@ def _batch(columns: Columns, layout: pa.Schema) -> pa.RecordBatch:
 
 
 def _prepare(spark: SparkSession, schema: str) -> pa.Schema:
-    with _shipping:
-        if spark.sparkContext not in _contexts_with_library:
-            _ship_library(spark)
-            _contexts_with_library.add(spark.sparkContext)
+    ship_library(spark)
     return to_arrow_schema(StructType.fromDDL(schema))
-
-
-def _ship_library(spark: SparkSession) -> None:
-    """Let executors import this library without installing it, unless it came as an archive."""
-    package = Path(__file__).resolve().parents[1]
-    if not package.is_dir():
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for source in package.rglob("*.py"):
-            archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-    folder = Folder(spark, scratch_folder(spark, "library"))
-    folder.publish("grouplect-library.zip", content.getvalue())
-    spark.sparkContext.addPyFile(f"{folder.location}/grouplect-library.zip")
