@@ -24,7 +24,7 @@ def cluster_users(
     are final once neither moving authors nor splitting and merging clusters cuts the summed
     squared distance by more than ``tolerance`` of it.
     """
-    mentions = frequent_mentions(author_tokens(posts), min_users)
+    mentions = frequent_mentions(author_tokens(posts, stored=True), min_users)
     with AuthorBlocks.of(mentions.withColumn("weight", F.lit(1))) as blocks:
         if blocks.uses.isEmpty():
             return posts.sparkSession.createDataFrame([], "user_id STRING, group_id INT")
