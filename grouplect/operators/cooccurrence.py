@@ -4,13 +4,12 @@ Pairs are formed only inside a post, after terms that cannot reach the result ha
 and posts with the same terms have been merged. Each task adds its pairs up before the shuffle.
 """
 
-from functools import partial
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grouplect.defaults import MIN_USERS
 from grouplect.operators.content import post_hashtags
+from grouplect.operators.dealing import in_small_tasks, task_count
 from grouplect.operators.relational import shuffle_partitions, top_k
 from grouplect.operators.text import tokenize_posts
 from grouplect.storage.scratch import materialize
@@ -18,8 +17,8 @@ from grouplect.storage.scratch import materialize
 # One task pairs at most this many of a post's terms with the post's later ones.
 _TERMS_PER_PIECE = 64
 
-# Tokens are peers if the rarer one is in at least this share of the other's number of posts.
-_PEER_RATIO = 1 / 16
+# Posts have several times as many pairs as tokens, so counting pairs takes more tasks.
+_PAIRING_TASKS = 4
 
 
 def hashtag_pairs(posts: DataFrame, min_users: int = 2) -> DataFrame:
@@ -56,55 +55,55 @@ def token_associations(
 
     ``n_posts`` hold both tokens, and ``overlap`` is their share of the posts that hold either.
 
-    The overlap is at most the smaller number of posts over the larger. So tokens of similar
-    frequency are paired first, and any other pair is shuffled only if that bound reaches what one
-    of its tokens already has in place ``k``.
+    A pair is counted by the task of its rarer token, which gets the commoner tokens of each post as
+    one list. Pairs that stay below ``min_posts``, as nearly all do, are thus never shuffled as rows.
     """
     tokenized = tokenize_posts(posts).withColumn("terms", F.array_distinct("tokens"))
     uses, terms = _numbered_terms(tokenized, min_users)
-    ceiling = F.col("id_a.term_posts") / F.col("id_b.term_posts")
-
-    def counted(entries: DataFrame, is_wanted: Column) -> DataFrame:
-        term_sets = _term_sets(uses, entries).groupBy("ids").count()
-        return (
-            _pairs(term_sets)
-            .where(is_wanted)
-            .groupBy(F.col("id_a.id").alias("id_a"), F.col("id_b.id").alias("id_b"))
-            .agg(F.sum("count").alias("n_posts"))
-            .where(F.col("n_posts") >= min_posts)
-        )
+    term_sets = _term_sets(uses, terms).groupBy("ids").count()
+    pairs = _frequent_pairs(term_sets, min_posts, _PAIRING_TASKS * task_count(posts))
+    scored = _in_both_directions(pairs, terms).selectExpr(
+        "a.term AS token",
+        "b.term AS other_token",
+        "n_posts",
+        "n_posts / (a.term_posts + b.term_posts - n_posts) AS overlap",
+    )
+    ranked = top_k(scored, ["token"], [F.desc("overlap"), "other_token"], k)
+    return ranked.select("token", "rank", "other_token", "n_posts", "overlap")
 
-    def scored(pairs: DataFrame) -> DataFrame:
-        return _in_both_directions(pairs, terms).selectExpr(
-            "a.term AS token",
-            "b.term AS other_token",
-            "n_posts",
-            "n_posts / (a.term_posts + b.term_posts - n_posts) AS overlap",
-        )
 
-    best = partial(top_k, by=["token"], order=[F.desc("overlap"), "other_token"], k=k)
-    peers = counted(terms.withColumn("id", F.struct("term_posts", "id")), ceiling >= _PEER_RATIO)
-    leaders = materialize(best(scored(peers)), "peers")
+def _frequent_pairs(term_sets: DataFrame, min_posts: int, n_tasks: int) -> DataFrame:
+    """``id_a``, ``id_b`` and ``n_posts`` of the pairs in at least ``min_posts`` posts.
 
-    floors = leaders.where(F.col("rank") == k).selectExpr("token AS term", "overlap AS floor")
-    floored = terms.join(floors, "term", "left").fillna(0, "floor")
-    others = counted(
-        floored.withColumn("id", F.struct("term_posts", "id", "floor")),
-        (ceiling < _PEER_RATIO) & (ceiling >= F.least("id_a.floor", "id_b.floor")),
+    The n-th commonest term has at most an n-th of all uses, and is spread over that share of the
+    tasks. Only the counts of such terms are incomplete when a task is done.
+    """
+    n_lanes = F.ceil(n_tasks / (F.col("id_b") + 1))
+    return (
+        term_sets.select("*", F.posexplode("ids").alias("position", "id_b"))
+        .where(F.col("position") > 0)
+        .withColumn("lane", F.when(n_lanes > 1, F.pmod(F.xxhash64("ids"), n_lanes)).otherwise(0))
+        .select("id_b", "lane", "count", F.slice("ids", 1, F.col("position")).alias("commoner"))
+        .repartition(n_tasks, "id_b", "lane")
+        .withColumn("id_a", F.explode_outer("commoner"))
+        .groupBy("id_b", "lane", "id_a")
+        .agg(F.sum("count").alias("n_posts"))
+        .where((n_lanes > 1) | (F.col("n_posts") >= min_posts))
+        .groupBy("id_a", "id_b")
+        .agg(F.sum("n_posts").alias("n_posts"))
+        .where(F.col("n_posts") >= min_posts)
     )
-    ranked = best(leaders.drop("rank").union(scored(others)))
-    return ranked.select("token", "rank", "other_token", "n_posts", "overlap")
 
 
 def _numbered_terms(posts: DataFrame, min_users: int) -> tuple[DataFrame, DataFrame]:
-    """Every use of the posts' ``terms``, and a dictionary of the terms with enough authors."""
-    uses = materialize(posts.select("line_id", "user_id", "terms"), "post-terms").select(
-        "line_id", "user_id", F.explode("terms").alias("term")
-    )
+    """Every use of the posts' ``terms``, and those with enough authors, the commonest first."""
+    stored = materialize(posts.select("line_id", "user_id", "terms"), "post-terms")
+    uses = in_small_tasks(stored).select("line_id", "user_id", F.explode("terms").alias("term"))
     terms = materialize(
         uses.groupBy("term")
         .agg(F.count_distinct("user_id").alias("term_users"), F.count("*").alias("term_posts"))
         .where(F.col("term_users") >= min_users)
+        .orderBy(F.desc("term_posts"), "term")
         .withColumn("id", F.monotonically_increasing_id()),
         "terms",
     )
