@@ -56,7 +56,7 @@ def token_associations(
     ``n_posts`` hold both tokens, and ``overlap`` is their share of the posts that hold either.
 
     A pair is counted by the task of its rarer token, which gets the commoner tokens of each post as
-    one list. Pairs that stay below ``min_posts``, as nearly all do, are thus never shuffled as rows.
+    one list. Pairs that stay below ``min_posts``, as nearly all do, need no further shuffle.
     """
     tokenized = tokenize_posts(posts).withColumn("terms", F.array_distinct("tokens"))
     uses, terms = _numbered_terms(tokenized, min_users)

@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 from grouplect.defaults import DEFAULT_GROUP, MIN_USERS, TOP_PER_GROUP
 from grouplect.functions.scores import HAPPY, SAD, popularity, tone_label
 from grouplect.functions.times import utc_date
+from grouplect.operators.authors import DEALT_BY, count_authors, deal_by_author
 from grouplect.operators.groups import assign_groups
 from grouplect.operators.keywords import with_keyword_matches, with_named_targets
 from grouplect.operators.relational import for_each, top_k
 from grouplect.operators.support import target_names
 from grouplect.operators.text import tokenize_posts
-from grouplect.operators.vocabulary import frequent_tokens_by
-from grouplect.storage.scratch import materialize
+from grouplect.operators.vocabulary import frequent_tokens
+from grouplect.storage.scratch import materialize, release
 
 
 def tag_posts(posts: DataFrame, targets: DataFrame) -> DataFrame:
@@ -70,11 +71,17 @@ def target_context_tokens(
 
     Tokens that match one of the target's own keywords are left out.
     """
-    occurrences = tagged.withColumn("target_name", F.explode_outer("target_names")).select(
-        "target_name", "user_id", F.explode("tokens").alias("token")
+    posts = materialize(tagged.select("user_id", "tokens", "target_names"), "tagged")
+    occurrences = (
+        deal_by_author(posts, is_stored=True)
+        .select(*DEALT_BY, "user_id", "tokens", _each_target_and_total())
+        .withColumn("token", F.explode("tokens"))
     )
-    counts = frequent_tokens_by(occurrences, "target_name", min_users)
-    counts = materialize(counts.withColumnRenamed("facet_users", "target_users"), "target-counts")
+    counts = count_authors(occurrences, ["token"], "target_name", "target_users")
+    counts = counts.withColumn("n_users", F.max("target_users").over(Window.partitionBy("token")))
+    counts = frequent_tokens(counts, min_users).dropna(subset="target_name")
+    counts = materialize(counts, "target-counts")
+    release(posts)
     own_tokens = with_keyword_matches(counts.select("token"), targets)
     candidates = counts.join(own_tokens, ["target_name", "token"], "left_anti")
 

@@ -2,8 +2,8 @@
 
 import pytest
 
-from grouplect.operators import authors, content, vocabulary
-from tests.helpers import membership_table, posts_table, rows, shuffled_rows
+from grouplect.operators import authors, content, targets, vocabulary
+from tests.helpers import membership_table, posts_table, rows, shuffled_rows, targets_table
 
 WORDS = [f"w{number:02}" for number in range(50)]
 
@@ -35,3 +35,13 @@ def test_stored_mentions_shuffle_only_those_of_busy_authors(spark, posts):
     )
     assert found == rows(vocabulary.author_tokens(posts))
     assert 0 < n_shuffled < 5000
+
+
+def test_context_tokens_are_counted_where_their_authors_are(spark, posts):
+    keywords = targets_table(spark, [("Ada", "w00")])
+    tagged = targets.tag_posts(posts, keywords)
+    found, n_shuffled = shuffled_rows(
+        spark, lambda: rows(targets.target_context_tokens(tagged, keywords, k=1))
+    )
+    assert found == [("Ada", 1, "w01", 401, 401, 0)]
+    assert 0 < n_shuffled < 5000
