@@ -1,31 +1,20 @@
 """Communities of high modularity, by a parallel Louvain method (Blondel et al. 2008)."""
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 from itertools import count
-from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from grouplect.graph.moves import ROUNDING_ERROR, Move, TieBlocks, labels_of
 from grouplect.graph.ties import contract, final_labels, named_by_smallest_user, undirected_ties
-from grouplect.operators.relational import skew_join
-from grouplect.storage.scratch import materialize, release
+from grouplect.storage.scratch import release, stored
 
 # Moves before each contraction. Those still open then are made when the users move again.
 _MOVES_PER_LEVEL = 2
 
-_ROUNDING_ERROR = 1e-9
-
-
-class _Choices(NamedTuple):
-    """Every node's label and best other one, the labels' modularity, and who gains most."""
-
-    nodes: DataFrame
-    modularity: float
-    top_gain: float
-    leader: str | None
-
 
 def repost_communities(edges: DataFrame) -> DataFrame:
     """Per user with an edge: ``community_id``, the smallest user of their community.
@@ -36,33 +25,56 @@ def repost_communities(edges: DataFrame) -> DataFrame:
     another. Nodes only ever join a neighbour, so no community spans two components, and the result
     is deterministic.
     """
-    ties = materialize(undirected_ties(edges), "ties")
-    volume = ties.agg(F.sum("weight")).first()[0] or 1
-    labels, community_ties, seeds = _each_alone(ties), ties.select("*"), count()
-    while levels := _merge_levels(community_ties, volume, seeds):
+    named_ties = stored(undirected_ties(edges), "ties")
+    volume = named_ties.agg(F.sum("weight")).first()[0] or 1
+    users = stored(_numbered_users(named_ties), "users")
+    numbers = users.selectExpr("user_id AS node", "node AS label")
+    ties = stored(contract(named_ties.fillna(0, "weight"), numbers), "ties")
+    release(named_ties)
+
+    settle = partial(_settle, users=users.drop("user_id"), volume=volume, seeds=count())
+    labels, community_ties = _each_alone(ties), ties.select("*")
+    while levels := _merge_levels(community_ties, settle):
         merged = final_labels([level.select("node", "label") for level in [labels, *levels]])
-        merged = materialize(merged.join(labels.select("node", "strength"), "node"), "labels")
-        settled, _ = _settle(ties, volume, merged, seeds)
-        release(labels, merged, *levels)
-        labels, community_ties = settled, materialize(contract(ties, settled), "ties")
-    return named_by_smallest_user(labels, "community_id").drop("size")
+        settled, _ = settle(ties, merged.join(labels.select("node", "strength"), "node"))
+        release(labels, *levels)
+        labels, community_ties = settled, stored(contract(ties, settled), "ties")
+    named = labels.join(users, "node").selectExpr("user_id AS node", "label")
+    return named_by_smallest_user(named, "community_id").drop("size")
+
+
+def _numbered_users(ties: DataFrame) -> DataFrame:
+    """Per ``user_id``: a ``rank`` that rises with it, and a ``node`` number in order of ``lot``."""
+    return (
+        ties.selectExpr("node AS user_id")
+        .distinct()
+        .orderBy("user_id")
+        .withColumns({"rank": F.monotonically_increasing_id(), "lot": F.xxhash64("user_id")})
+        .orderBy("lot", "user_id")
+        .withColumn("node", F.monotonically_increasing_id())
+    )
 
 
-def _merge_levels(ties: DataFrame, volume: int, seeds: Iterator[int]) -> list[DataFrame]:
+def _merge_levels(ties: DataFrame, settle: Callable[..., tuple[DataFrame, int]]) -> list[DataFrame]:
     """Move and contract until no node can gain. Returns each level's labels and frees the ties."""
     levels = []
     while True:
-        labels, n_moves = _settle(ties, volume, _each_alone(ties), seeds, _MOVES_PER_LEVEL)
+        labels, n_moves = settle(ties, _each_alone(ties), max_moves=_MOVES_PER_LEVEL)
         if n_moves == 0:
             release(ties, labels)
             return levels
         levels.append(labels)
-        finer, ties = ties, materialize(contract(ties, labels), "ties")
+        finer, ties = ties, stored(contract(ties, labels), "ties")
         release(finer)
 
 
 def _settle(
-    ties: DataFrame, volume: int, labels: DataFrame, seeds: Iterator[int], max_moves=math.inf
+    ties: DataFrame,
+    labels: DataFrame,
+    users: DataFrame,
+    volume: int,
+    seeds: Iterator[int],
+    max_moves=math.inf,
 ) -> tuple[DataFrame, int]:
     """Let nodes move, many at once, until none can gain. Returns the labels and the moves made.
 
@@ -70,70 +82,18 @@ def _settle(
     to move to a smaller community than to a larger one, and a move that does not pay is undone and
     tried with half as many nodes. The node with the top gain always moves; alone, that pays.
     """
-    current, share, n_moves = _choices(ties, volume, labels), 1.0, 0
-    while current.top_gain > _ROUNDING_ERROR and n_moves < max_moves and share > _ROUNDING_ERROR:
-        lot = F.xxhash64("node", F.lit(str(next(seeds)))) / 2.0**64 + 0.5
-        is_drawn = lot < F.when(F.col("is_upward"), share).otherwise(share / 2)
-        moves = (F.col("gain") > _ROUNDING_ERROR) & (is_drawn | (F.col("node") == current.leader))
-        label = F.when(moves, F.col("offer")).otherwise(F.col("label")).alias("label")
-        trial = _choices(ties, volume, current.nodes.select("node", label, "strength"))
-        if trial.modularity > current.modularity:
-            current, trial, n_moves = trial, current, n_moves + 1
-        else:
-            share /= 2
-        release(trial.nodes)
-    return current.nodes, n_moves
-
-
-def _choices(ties: DataFrame, volume: int, labels: DataFrame) -> _Choices:
-    """Find for every node the neighbouring community that would add the most modularity.
-
-    A node's ``strength`` is the weight of its ties, a community's ``total`` that of its nodes,
-    and ``volume`` that of the whole graph.
-    """
-    totals = labels.groupBy("label").agg(F.sum("strength").alias("total"))
-    placed = skew_join(labels, totals, "label")
-    offers = placed.selectExpr("node AS neighbour", "label AS offer", "total AS offer_total")
-    pull = F.when(F.col("node") != F.col("neighbour"), F.col("weight")).otherwise(0)
-    pulls = (
-        skew_join(ties, offers, "neighbour")
-        .groupBy("node", "offer", "offer_total")
-        .agg(F.sum(pull).alias("pull"), F.sum("weight").alias("weight"))
-    )
-
-    def worth(community_total: Column) -> Column:
-        return F.col("pull") - F.col("strength") / volume * community_total
-
-    def size(total: str, label: str) -> Column:
-        return F.struct(F.col(total).alias("total"), F.xxhash64(label).alias("lot"))
-
-    is_own = F.col("offer") == F.col("label")
-    offer = F.struct(
-        worth(F.col("offer_total")).alias("worth"),
-        size("offer_total", "offer").alias("size"),
-        "offer",
-    )
-    own = [F.sum(F.when(is_own, F.col(n)).otherwise(0)).alias(n) for n in ("pull", "weight")]
-    part = (F.col("weight") - F.col("strength") / volume * F.col("total")) / volume
-    nodes = materialize(
-        skew_join(pulls, placed, "node")
-        .groupBy("node", "label", "strength", "total")
-        .agg(*own, F.max(F.when(~is_own, offer)).alias("best"))
-        .select(
-            "node",
-            "label",
-            "strength",
-            "best.offer",
-            (F.col("best.worth") - worth(F.col("total") - F.col("strength"))).alias("gain"),
-            (F.col("best.size") > size("total", "label")).alias("is_upward"),
-            # Decimals add up to the same value in any order, so partitioning sways no decision.
-            part.cast("decimal(28, 26)").alias("part"),
-        ),
-        "choices",
-    )
-    top = F.max(F.struct("gain", "node"))
-    modularity, top_gain, leader = nodes.agg(F.sum("part"), top["gain"], top["node"]).first()
-    return _Choices(nodes, round(modularity or 0, 14), top_gain or 0, leader)
+    with TieBlocks.of(ties, labels.join(users, "node"), volume) as blocks:
+        current, share, n_moves = blocks.choices(), 1.0, 0
+        while current.top_gain > ROUNDING_ERROR and n_moves < max_moves and share > ROUNDING_ERROR:
+            trial = blocks.choices(current, Move(share, next(seeds), current.leader))
+            if trial.modularity > current.modularity:
+                current, trial, n_moves = trial, current, n_moves + 1
+            else:
+                share /= 2
+            release(trial.states)
+    settled = stored(labels_of(current), "labels")
+    release(current.states)
+    return settled, n_moves
 
 
 def _each_alone(ties: DataFrame) -> DataFrame:

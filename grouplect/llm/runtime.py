@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from grouplect.session import default_settings
-from grouplect.storage.scratch import materialize
+from grouplect.storage import scratch
 from grouplect.storage.shipping import ship_library
 
 # Text that a task works on at once. Its working arrays take some tens of times as much.
@@ -20,12 +19,7 @@ SLICE_BYTES = 2 << 20
 
 Columns = Iterable[np.ndarray | pa.Array | list]
 
-
-def stored(rows: DataFrame, label: str) -> DataFrame:
-    """``materialize``, freeing the shuffle files at once because the table replaces them."""
-    cleanup = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
-    with default_settings(rows.sparkSession, cleanup):
-        return materialize(rows, label)
+stored = scratch.stored
 
 
 def with_results(rows: DataFrame, results: Column) -> DataFrame:
