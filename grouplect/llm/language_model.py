@@ -9,7 +9,7 @@ Sequences are known by 64-bit hashes, so two with the same hash would be counted
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pandas as pd
@@ -35,6 +35,9 @@ _TOKENS_AT_ONCE = 1 << 20
 # Sequences, of the texts and of the model together, that one task joins.
 _JOINED_AT_ONCE = 1 << 22
 
+# A large join is made in this many turns, of which only one has its shuffle on disk at a time.
+_MAX_TURNS = 4
+
 # What a sequence adds to a text each time it occurs.
 _TERMS = {"n_known": "int", "due": "double", "gain": "double", "depth": "int"}
 _TERM_FIELDS = [(name, "<i4" if kind == "int" else "<f8") for name, kind in _TERMS.items()]
@@ -237,11 +240,32 @@ def _score(batch: pa.RecordBatch, lookups: list[tuple[SequenceFilter, _Entries]]
 def _joined_terms(scored: DataFrame, terms: DataFrame) -> DataFrame:
     """Per ``row``: the sums of the terms of its ``others``.
 
-    A task holds the model's entries for one range of hashes, and the texts' questions stream past.
+    Every sequence is joined in one of several turns, whose sums are added in a fixed order.
     """
     n_sequences = (scored.agg(F.sum("n_others")).first()[0] or 0) + terms.count()
+    n_tasks = n_sequences // _JOINED_AT_ONCE + 1
+    n_turns = min(n_tasks, _MAX_TURNS)
     n_cores = scored.sparkSession.sparkContext.defaultParallelism
-    n_ranges = max(n_sequences // _JOINED_AT_ONCE + 1, n_cores)
+    n_ranges = max(math.ceil(n_tasks / n_turns), n_cores)
+    turns = [
+        _joined_in_turn(scored, terms, turn, n_turns, n_ranges).withColumn("turn", F.lit(turn))
+        for turn in range(n_turns)
+    ]
+
+    def total(name: str) -> Column:
+        parts = [F.max(F.when(F.col("turn") == turn, F.col(name))) for turn in range(n_turns)]
+        return sum(map(F.zeroifnull, parts)).alias(name)
+
+    return reduce(DataFrame.union, turns).groupBy("row").agg(*map(total, _TERMS))
+
+
+def _joined_in_turn(
+    scored: DataFrame, terms: DataFrame, turn: int, n_turns: int, n_ranges: int
+) -> DataFrame:
+    """Those sums over the sequences whose hash leaves the remainder ``turn``.
+
+    A task holds the model's entries for one range of hashes, and the texts' questions stream past.
+    """
 
     def list_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
@@ -252,9 +276,12 @@ def _joined_terms(scored: DataFrame, terms: DataFrame) -> DataFrame:
         others = Texts.of(batch["others"])
         sequences = np.frombuffer(others.data, np.int64)
         rows = batch["row"].to_numpy().repeat(np.diff(others.bounds) // sequences.itemsize)
+        asked = np.flatnonzero(sequences % n_turns == turn)
+        sequences, rows = sequences[asked], rows[asked]
         return packed(_QUESTION, [sequences, rows], sequences.view(np.uint64), n_ranges)
 
-    entries = map_partitions(terms.select("sequence", *_TERMS), list_entries, PARCELS)
+    listed = terms.where(F.pmod("sequence", n_turns) == turn).select("sequence", *_TERMS)
+    entries = map_partitions(listed, list_entries, PARCELS)
     questions = map_slices(scored.select("row", "others"), ask, PARCELS, "others", 8 << 20)
     parcels = (
         entries.withColumn("is_question", F.lit(False))
@@ -263,6 +290,7 @@ def _joined_terms(scored: DataFrame, terms: DataFrame) -> DataFrame:
         .sortWithinPartitions("is_question")
     )
     answers = map_partitions(parcels, partial(_answer, n_ranges=n_ranges), f"{PARCELS}, origin INT")
+    answers = answers.repartitionById(n_ranges, "range")
     return stored(map_groups(answers, ["range"], _sum_answers, f"row BIGINT, {_SUMS}"), "joined")
 
 

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grouplect.llm.arrays import Texts, Words, leading_bytes, mixed, owners
-from grouplect.llm.runtime import Columns, map_partitions
+from grouplect.llm.runtime import Columns, map_partitions, stored
+from grouplect.storage.scratch import release
 
 # A filter takes at most 32 MiB. A fuller one rules out fewer sequences, but never a listed one.
 _MAX_CELLS = 1 << 22
@@ -71,7 +72,12 @@ class SequenceFilter:
             yield np.flatnonzero(cells), cells[cells != 0].view(np.int64)
 
         marks = map_partitions(listed.select("sequence"), mark, "cell BIGINT, bits BIGINT")
-        filled = marks.groupBy("cell").agg(F.bit_or("bits").alias("bits")).toArrow()
+        n_cores = listed.sparkSession.sparkContext.defaultParallelism
+        merged = marks.groupBy("cell").agg(F.bit_or("bits").alias("bits"))
+        # Storing the cells frees the shuffle of the marks, which is several times their size.
+        merged = stored(merged.coalesce(n_cores), "filter")
+        filled = merged.toArrow()
+        release(merged)
         cells = np.zeros(n_cells, np.int64)
         cells[filled["cell"].to_numpy()] = filled["bits"].to_numpy()
         return cls(cells.view(np.uint64))

@@ -142,3 +142,21 @@ def test_scoring_does_not_shuffle_a_row_per_token(spark):
     )
     assert model.n_distinct == len(words) + 1
     assert known == [(5001,)] * 4 and 0 < n_shuffled < 10_000
+
+
+def test_a_large_join_is_made_in_turns_with_the_same_scores(spark, texts, monkeypatch):
+    docs = documents(spark, texts)
+    model = train_language_model(docs, max_depth=1)
+    expected = rows(score_documents(docs, model, broadcast_share=0))
+    known_per_turn, store = [], language_model.stored
+
+    def watched(frame, label):
+        kept = store(frame, label)
+        if label == "joined":
+            known_per_turn.append(kept.agg(F.sum("n_known")).first()[0])
+        return kept
+
+    monkeypatch.setattr(language_model, "stored", watched)
+    monkeypatch.setattr(language_model, "_JOINED_AT_ONCE", 1000)
+    assert_same_rows(rows(score_documents(docs, model, broadcast_share=1)), expected)
+    assert max(known_per_turn) < sum(known_per_turn) == model.n_tokens
