@@ -28,8 +28,9 @@ _TIE = 1e-9
 
 def author_features(posts: DataFrame, membership: DataFrame) -> DataFrame:
     """Every author's tokens and ``PRIOR``, stored; ``group_id`` is null outside the membership."""
-    mentions = author_tokens(posts, with_marker=True).fillna(PRIOR, "token")
-    return materialize(mentions.join(membership, "user_id", "left"), "features")
+    labelled = posts.select("user_id", "text").join(membership, "user_id", "left")
+    mentions = author_tokens(labelled, ["group_id"], with_marker=True).fillna(PRIOR, "token")
+    return materialize(mentions.select("user_id", "token", "group_id"), "features")
 
 
 def train_group_model(features: DataFrame, min_users: int = MIN_USERS) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grouplect.operators.dealing import task_count
+from grouplect.storage.scratch import materialize
 
 # An author with more posts is busy. A billion posts have at most 500,000 such authors.
 BUSY_POSTS = 2000
@@ -24,15 +25,22 @@ def deal_by_author(posts: DataFrame, is_stored: bool = False) -> DataFrame:
     They are read twice. Unless they are stored, both readings share a shuffle that drops repeats.
     """
     rows, n_tasks = posts if is_stored else posts.distinct(), task_count(posts)
-    busy = rows.groupBy("user_id").count().where(F.col("count") > BUSY_POSTS)
-    busy = F.broadcast(busy.selectExpr("user_id AS busy_author"))
-    # A plain equality would filter the nulls out of one branch, and so read the feed twice.
-    marked = rows.join(busy, F.col("user_id").eqNullSafe(F.col("busy_author")), "left")
+    marked = _join_busy_authors(rows, "left")
     lot = F.when(F.col("busy_author").isNull(), F.xxhash64("user_id"))
     task = F.pmod(lot.otherwise(F.xxhash64(*posts.columns)), n_tasks).cast("int")
     return marked.withColumn("task", task).repartitionById(n_tasks, "task")
 
 
+def deal_quiet_and_busy(posts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of quiet authors in even ranges of ``user_id``, and those of busy ones spread out.
+
+    The rows are stored first, so that they are computed once.
+    """
+    n_tasks, rows = task_count(posts), materialize(posts, "posts")
+    quiet = _join_busy_authors(rows, "left_anti").repartitionByRange(n_tasks, "user_id")
+    return quiet, _join_busy_authors(rows, "left_semi").repartition(n_tasks)
+
+
 def count_authors(occurrences: DataFrame, term: Sequence[str], facet: str, name: str) -> DataFrame:
     """Per term and value of ``facet``: its number of distinct authors, partitioned by term.
 
@@ -51,3 +59,10 @@ def count_authors(occurrences: DataFrame, term: Sequence[str], facet: str, name:
         .groupBy(*keys)
         .agg(F.sum(name).alias(name))
     )
+
+
+def _join_busy_authors(rows: DataFrame, how: str) -> DataFrame:
+    busy = rows.groupBy("user_id").count().where(F.col("count") > BUSY_POSTS)
+    busy = F.broadcast(busy.selectExpr("user_id AS busy_author"))
+    # A plain equality would filter the nulls out of one branch, and so read the feed twice.
+    return rows.join(busy, F.col("user_id").eqNullSafe(F.col("busy_author")), how)

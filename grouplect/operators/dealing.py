@@ -28,8 +28,11 @@ def task_count(rows: DataFrame, share: float = 1) -> int:
     return n_cores * max(math.ceil(n_bytes / TASK_BYTES / n_cores), 1)
 
 
-def in_small_tasks(rows: DataFrame) -> DataFrame:
-    """The rows dealt evenly to ``task_count`` tasks, unless one task per core is enough."""
-    n_tasks = task_count(rows)
-    is_small = n_tasks == rows.sparkSession.sparkContext.defaultParallelism
-    return rows if is_small else rows.repartition(n_tasks)
+def is_large(rows: DataFrame) -> bool:
+    """Whether the files behind the rows call for more than one task per core."""
+    return task_count(rows) > rows.sparkSession.sparkContext.defaultParallelism
+
+
+def in_small_tasks(rows: DataFrame, *keys: str) -> DataFrame:
+    """The rows dealt to ``task_count`` tasks, evenly or by keys, unless one per core is enough."""
+    return rows.repartition(task_count(rows), *keys) if is_large(rows) else rows

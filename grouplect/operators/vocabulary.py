@@ -5,13 +5,14 @@ it. Counting mentions counts authors, so a bot that floods the feed still counts
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from grouplect.defaults import DEFAULT_GROUP, MIN_USERS, TOP_OVERALL
-from grouplect.operators.authors import deal_by_author
-from grouplect.operators.dealing import in_small_tasks
+from grouplect.operators.authors import deal_by_author, deal_quiet_and_busy
+from grouplect.operators.dealing import is_large
 from grouplect.operators.groups import label_posts
 from grouplect.operators.relational import skew_join, sorted_lists, with_totals
 from grouplect.operators.text import token_rows, tokenize_posts
@@ -26,12 +27,16 @@ def author_tokens(
     The shuffle is keyed on the whole pair, so neither a busy author nor a common token gathers
     in one task. ``with_marker`` adds a pair with a null token for every author.
 
+    The posts of a large feed are stored at once and dealt by author to tasks of bounded size.
+    These drop the repeats by themselves, and only the pairs of busy authors are shuffled.
+
     ``stored`` computes the pairs at once, for callers that read them several times. Only those of
     busy authors are then shuffled. The others lie author by author, which compresses far better.
     """
     texts = posts.select(*by, "user_id", "text")
     if not stored:
-        return token_rows(in_small_tasks(texts), with_marker).distinct()
+        parts = deal_quiet_and_busy(texts) if is_large(texts) else [texts]
+        return reduce(DataFrame.union, [token_rows(part, with_marker).distinct() for part in parts])
     pairs = token_rows(deal_by_author(texts), with_marker).distinct().drop("task")
     pairs = materialize(pairs.sortWithinPartitions("user_id"), "mentions")
     is_busy = F.col("busy_author").isNotNull()
