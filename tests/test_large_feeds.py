@@ -21,6 +21,7 @@ N_AUTHORS, N_WORDS = 600, 60
 # How often a query has to shuffle a row for every author and token.
 SHUFFLES_OF_MENTIONS = {
     "classify_unmapped_users": 0,
+    "cross_validate_groups": 0,
 }
 
 
