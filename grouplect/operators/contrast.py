@@ -46,7 +46,8 @@ def token_group_chi_square(
 
     Only members who posted are tested, but all authors count towards the threshold.
     """
-    mentions = author_tokens(posts, with_marker=True).join(membership, "user_id", "left")
+    labelled = posts.select("user_id", "text").join(membership, "user_id", "left")
+    mentions = author_tokens(labelled, ["group_id"], with_marker=True)
     counts, sizes = _counts_and_group_sizes(mentions, min_users)
     observed = F.when(F.col("group_id").isNotNull(), F.col("group_users")).otherwise(0)
     counts = counts.withColumn("n_members", F.sum(observed).over(Window.partitionBy("token")))

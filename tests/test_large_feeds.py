@@ -22,6 +22,7 @@ N_AUTHORS, N_WORDS = 600, 60
 SHUFFLES_OF_MENTIONS = {
     "classify_unmapped_users": 0,
     "cross_validate_groups": 0,
+    "token_group_chi_square": 0,
 }
 
 
