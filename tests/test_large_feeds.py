@@ -5,6 +5,7 @@ import random
 import pytest
 
 from grouplect.operators import authors, dealing
+from grouplect.operators.relational import sorted_lists
 from grouplect.plans.catalog import QUERIES
 from tests.helpers import (
     assert_same_rows,
@@ -23,6 +24,7 @@ SHUFFLES_OF_MENTIONS = {
     "classify_unmapped_users": 0,
     "cross_validate_groups": 0,
     "token_group_chi_square": 0,
+    "user_vocabulary": 1,
 }
 
 
@@ -59,3 +61,12 @@ def test_repeats_are_dropped_without_shuffling_the_mentions(spark, capture, monk
     found, n_shuffled = shuffled_rows(spark, run)
     assert_same_rows(found, expected)
     assert found and n_shuffled // (N_AUTHORS * N_WORDS) == SHUFFLES_OF_MENTIONS[name]
+
+
+def test_a_larger_table_is_sorted_in_more_ranges(spark, capture, monkeypatch):
+    treat_as_large(spark, capture / "membership.parquet", monkeypatch)
+    members = spark.read.parquet(f"{capture}/membership.parquet")
+    lists = sorted_lists(members, "group_id", "user_id")
+    plan = lists._jdf.queryExecution().executedPlan().toString()
+    assert f"NULLS FIRST, {2 * spark.sparkContext.defaultParallelism})" in plan
+    assert rows(lists) == [(n, sorted(map(str, range(n, 400, 2))), 200) for n in (0, 1)]
