@@ -78,7 +78,7 @@ def frequent_tokens(token_users: DataFrame, min_users: int = MIN_USERS) -> DataF
 
 def frequent_mentions(mentions: DataFrame, min_users: int = MIN_USERS) -> DataFrame:
     """The mentions of frequent tokens."""
-    frequent = frequent_tokens(users_per_token(mentions), min_users)
+    frequent = _frequent_lookup(mentions, min_users)
     # Spark would push a semi join below the shuffle that both sides share, and read the feed twice.
     return skew_join(mentions, frequent, "token").select(*mentions.columns)
 
@@ -175,3 +175,13 @@ def token_user_pages(mentions: DataFrame, page_size: int = 1000) -> DataFrame:
     return paged.groupBy("token", "page").agg(
         F.sort_array(F.collect_list("user_id")).alias("user_ids"), F.count("*").alias("n_users")
     )
+
+
+def _frequent_lookup(mentions: DataFrame, min_users: int) -> DataFrame:
+    """The frequent tokens, for a join with the mentions.
+
+    Those of a large feed are stored. Spark then knows beforehand whether they are few enough to
+    be broadcast, and does not shuffle all mentions while it finds out.
+    """
+    frequent = frequent_tokens(users_per_token(mentions), min_users)
+    return materialize(frequent, "frequent-tokens") if is_large(mentions) else frequent

@@ -26,8 +26,7 @@ def group_slice(spark: SparkSession, data_dir: str, group_id: int = 0) -> DataFr
 
 def frequent_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per author and frequent token, with the author's group."""
-    mentions = vocabulary.frequent_mentions(_author_tokens(spark, data_dir))
-    return groups.assign_groups(mentions, Capture(spark, data_dir).membership)
+    return vocabulary.frequent_mentions(user_mentions(spark, data_dir))
 
 
 def users_per_token(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,6 +25,7 @@ SHUFFLES_OF_MENTIONS = {
     "cross_validate_groups": 0,
     "token_group_chi_square": 0,
     "user_vocabulary": 1,
+    "frequent_mentions": 0,
 }
 
 
