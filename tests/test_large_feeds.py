@@ -26,6 +26,7 @@ SHUFFLES_OF_MENTIONS = {
     "token_group_chi_square": 0,
     "user_vocabulary": 1,
     "frequent_mentions": 0,
+    "frequent_token_count": 0,
 }
 
 
