@@ -27,6 +27,7 @@ SHUFFLES_OF_MENTIONS = {
     "user_vocabulary": 1,
     "frequent_mentions": 0,
     "frequent_token_count": 0,
+    "frequent_tokens": 0,
 }
 
 
