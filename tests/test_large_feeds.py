@@ -28,6 +28,7 @@ SHUFFLES_OF_MENTIONS = {
     "frequent_mentions": 0,
     "frequent_token_count": 0,
     "frequent_tokens": 0,
+    "token_user_index": 1,
 }
 
 
