@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from grouplect.defaults import DEFAULT_GROUP, MIN_USERS, TOP_OVERALL
 from grouplect.operators.authors import deal_by_author, deal_quiet_and_busy
-from grouplect.operators.dealing import is_large
+from grouplect.operators.dealing import in_small_tasks, is_large
 from grouplect.operators.groups import label_posts
 from grouplect.operators.relational import skew_join, sorted_lists, with_totals
 from grouplect.operators.text import token_rows, tokenize_posts
@@ -167,11 +167,12 @@ def token_user_pages(mentions: DataFrame, page_size: int = 1000) -> DataFrame:
 
     Authors are hashed to a token's pages, so a stop word is spread over the whole cluster.
     """
-    long_lists = frequent_tokens(users_per_token(mentions), page_size + 1)
+    long_lists = _frequent_lookup(mentions, page_size + 1)
     n_pages = F.coalesce(F.ceil(F.col("n_users") / page_size), F.lit(1))
     paged = skew_join(mentions, long_lists, "token", "left").withColumn(
         "page", F.pmod(F.xxhash64("user_id"), n_pages).cast("int")
     )
+    paged = in_small_tasks(paged, "token", "page")
     return paged.groupBy("token", "page").agg(
         F.sort_array(F.collect_list("user_id")).alias("user_ids"), F.count("*").alias("n_users")
     )

@@ -29,6 +29,7 @@ SHUFFLES_OF_MENTIONS = {
     "frequent_token_count": 0,
     "frequent_tokens": 0,
     "token_user_index": 1,
+    "token_user_pages": 1,
 }
 
 
