@@ -30,6 +30,7 @@ SHUFFLES_OF_MENTIONS = {
     "frequent_tokens": 0,
     "token_user_index": 1,
     "token_user_pages": 1,
+    "top_tokens_overall": 0,
 }
 
 
