@@ -31,6 +31,7 @@ SHUFFLES_OF_MENTIONS = {
     "token_user_index": 1,
     "token_user_pages": 1,
     "top_tokens_overall": 0,
+    "users_per_token": 0,
 }
 
 
