@@ -32,6 +32,7 @@ SHUFFLES_OF_MENTIONS = {
     "token_user_pages": 1,
     "top_tokens_overall": 0,
     "users_per_token": 0,
+    "weekly_target_support": 0,
 }
 
 
