@@ -18,12 +18,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from grouplect.llm.arrays import Texts, bounds_of, mixed
-from grouplect.llm.parcels import PARCELS, packed, unpacked
+from grouplect.llm.arrays import Texts, mixed, owners
+from grouplect.llm.parcels import PARCELS, as_binary, packed, unpacked
 from grouplect.llm.runtime import Columns, map_groups, map_partitions, map_slices, slices, stored
 from grouplect.llm.sequences import SequenceFilter, Tokens, extended
 from grouplect.llm.suffix_tree import SuffixTree
-from grouplect.operators.relational import sum_by
+from grouplect.operators.relational import shuffle_partitions
 from grouplect.storage.scratch import release
 
 # Added to the count of every token, and of one more that stands for all unknown words.
@@ -43,18 +43,25 @@ _TERMS = {"n_known": "int", "due": "double", "gain": "double", "depth": "int"}
 _TERM_FIELDS = [(name, "<i4" if kind == "int" else "<f8") for name, kind in _TERMS.items()]
 _SUMS = ", ".join(f"{name} DOUBLE" for name in _TERMS)
 
+_WORD = np.dtype([("sequence", "<u8"), ("count", "<i4")])
 _COUNT = np.dtype([("context", "<u8"), ("tail", "<u8"), ("count", "<i4")])
 _ENTRY = np.dtype([("sequence", "<i8"), *_TERM_FIELDS])
 _QUESTION = np.dtype([("sequence", "<i8"), ("row", "<i8")])
 _ANSWER = np.dtype([("row", "<i8"), *_TERM_FIELDS])
 
-_PARTIAL_SCORES = f"doc_id BIGINT, n_tokens BIGINT, {_SUMS}, n_others BIGINT, others BINARY"
+# The sequences that a text has to join, in one column per remainder of their hashes. A turn reads
+# only its own columns.
+_OTHERS = [f"others_{remainder}" for remainder in range(_MAX_TURNS)]
+_LISTS = ", ".join(f"{name} BINARY" for name in _OTHERS)
+
+_PARTIAL_SCORES = f"doc_id BIGINT, n_tokens BIGINT, {_SUMS}, n_others BIGINT, {_LISTS}"
 
 
 @dataclass(frozen=True)
 class LanguageModel:
     """``terms`` has what each ``sequence`` adds to a score, with its ``length`` and ``count``.
 
+    A sequence has at most two rows, which add up: one as a word or successor, and one as a state.
     ``contexts`` has, per depth, each ``context`` that was tested and whether it ``is_state``.
     """
 
@@ -77,8 +84,7 @@ def train_language_model(
     empty table gives a model that knows nothing. Only ``text`` is read.
     """
     texts = docs.select("text")
-    counted = map_slices(texts, _count_words, "sequence BIGINT, count BIGINT", max_bytes=8 << 20)
-    vocabulary = stored(sum_by(counted, ["sequence"]), "vocabulary")
+    vocabulary = _vocabulary(texts)
     n_tokens, n_distinct = vocabulary.selectExpr("coalesce(sum(count), 0)", "count(*)").first()
 
     count = F.col("count")
@@ -95,8 +101,8 @@ def train_language_model(
     words = vocabulary.withColumns(
         {"length": F.lit(1), "n_known": F.lit(1), "due": F.log10(count / PSEUDO_COUNT + 1)}
     ).withColumns({"gain": F.lit(0.0), "depth": F.lit(0)})
-    totals = [F.zeroifnull(F.sum(name)).cast(kind).alias(name) for name, kind in _TERMS.items()]
-    terms = stored(tree.gains(words).groupBy("sequence", "length", "count").agg(*totals), "terms")
+    filled = [F.zeroifnull(name).cast(kind).alias(name) for name, kind in _TERMS.items()]
+    terms = stored(tree.gains(words).select("sequence", "length", "count", *filled), "terms")
     release(vocabulary, *tree.successors)
     return LanguageModel(terms, tree.contexts, n_tokens, n_distinct)
 
@@ -147,9 +153,23 @@ def _smoothed_total(n_tokens: int, n_distinct: int) -> float:
     return n_tokens + PSEUDO_COUNT * (n_distinct + 1)
 
 
-def _count_words(batch: pa.RecordBatch) -> Columns:
-    tokens = Tokens(batch["text"])
-    return np.unique(tokens.hashes(1)[tokens.ends(1)].view(np.int64), return_counts=True)
+def _vocabulary(texts: DataFrame) -> DataFrame:
+    """Every token as a ``sequence``, with its ``count``. Each split adds a range of hashes."""
+    n_ranges = max(texts.rdd.getNumPartitions(), shuffle_partitions(texts))
+
+    def count(batch: pa.RecordBatch) -> Columns:
+        tokens = Tokens(batch["text"])
+        words, counts = np.unique(tokens.hashes(1)[tokens.ends(1)], return_counts=True)
+        return packed(_WORD, [words, counts], words, n_ranges)
+
+    def add_up(parcels: pa.Table) -> Columns:
+        words, counts = unpacked(_WORD, parcels)
+        codes, words = pd.factorize(words)
+        return words.view(np.int64), np.bincount(codes, counts).astype(np.int64)
+
+    schema = "sequence BIGINT, count BIGINT"
+    parcels = map_slices(texts, count, PARCELS, max_bytes=8 << 20)
+    return stored(map_groups(parcels, ["range"], add_up, schema), "vocabulary")
 
 
 def _next_level(texts: DataFrame, shorter: DataFrame, length: int, min_count: int) -> DataFrame:
@@ -191,22 +211,25 @@ def _added_up(
 
 @dataclass(frozen=True)
 class _Entries:
-    """Some sequences of a model, and per term their values."""
+    """Some sequences of a model, and by number the values of each term that is not all zeros."""
 
     sequences: pd.Index
-    terms: list[np.ndarray]
+    terms: dict[int, np.ndarray]
 
     @classmethod
     def of(cls, sequences: np.ndarray, *terms: np.ndarray) -> "_Entries":
-        return cls(pd.Index(sequences), list(terms))
+        """The entries for these rows of a model. Those of one sequence are added up."""
+        codes, distinct = pd.factorize(sequences)
+        totals = {n: np.bincount(codes, values) for n, values in enumerate(terms) if values.any()}
+        return cls(pd.Index(distinct), totals)
 
     def add_to(self, totals: np.ndarray, rows: np.ndarray, sequences: np.ndarray) -> np.ndarray:
         """Add each sequence's terms to the totals of its row. Returns which ones were found."""
         numbers = self.sequences.get_indexer(sequences)
         is_found = numbers >= 0
         rows, numbers = rows.compress(is_found), numbers.compress(is_found)
-        for total, values in zip(totals, self.terms):
-            total += np.bincount(rows, values[numbers], len(total))
+        for term, values in self.terms.items():
+            totals[term] += np.bincount(rows, values[numbers], totals.shape[1])
         return is_found
 
 
@@ -219,26 +242,42 @@ def _lookup(terms: DataFrame, length: int, is_common: Column) -> tuple[SequenceF
 
 
 def _score(batch: pa.RecordBatch, lookups: list[tuple[SequenceFilter, _Entries]]) -> Columns:
-    """Per text: the sums of its common sequences' terms, and the others that may have any."""
+    """Per text: the sums of its common sequences' terms, and the others that may have any.
+
+    A sequence has terms only if its tail has, and is common only if its tail is. So each length
+    is looked up only at the places that the length before it left.
+    """
     tokens = Tokens(batch["text"])
     totals = np.zeros((len(_TERMS), len(batch)))
+    row_at = owners(tokens.bounds)
+    is_common, has_terms = np.ones((2, len(row_at)), bool)
     rows, others = [], []
     for length, (rarer, common) in enumerate(lookups, 1):
-        is_end = tokens.ends(length)
-        hashes, owners = tokens.hashes(length)[is_end], tokens.rows[is_end]
-        missing = np.flatnonzero(~common.add_to(totals, owners, hashes.view(np.int64)))
-        missing = missing.compress(rarer.may_hold(hashes[missing]))
-        rows.append(owners[missing])
-        others.append(hashes[missing])
-    rows = np.concatenate(rows)
-    sizes = np.bincount(rows, minlength=len(batch))
-    by_row = np.concatenate(others)[np.argsort(rows, kind="stable")]
-    lists = [part.tobytes() for part in np.split(by_row, bounds_of(sizes)[1:-1])]
-    return batch["doc_id"], np.diff(tokens.bounds) - 1, *totals, sizes, lists
+        hashes = tokens.hashes(length)
+        has_terms &= tokens.ends(length)
+        places = np.flatnonzero(has_terms & is_common)
+        is_common[places] = common.add_to(totals, row_at[places], hashes[places].view(np.int64))
+        places = np.flatnonzero(has_terms & ~is_common)
+        has_terms[places] = is_listed = rarer.may_hold(hashes[places])
+        places = places.compress(is_listed)
+        rows.append(row_at[places])
+        others.append(hashes[places])
+    lists = _lists_of_others(np.concatenate(rows), np.concatenate(others), len(batch))
+    return batch["doc_id"], np.diff(tokens.bounds) - 1, *totals, *lists
+
+
+def _lists_of_others(rows: np.ndarray, others: np.ndarray, n_rows: int) -> Columns:
+    """Per row: the number of its sequences, and the list of those with each remainder."""
+    homes = (others % _MAX_TURNS).view(np.int64) * n_rows + rows
+    sizes = np.bincount(homes, minlength=_MAX_TURNS * n_rows)
+    order = np.argsort(homes.astype(np.min_scalar_type(len(sizes))), kind="stable")
+    lists = as_binary(others[order], sizes).cast(pa.binary())
+    columns = [lists.slice(start, n_rows) for start in range(0, len(lists), n_rows)]
+    return sizes.reshape(_MAX_TURNS, n_rows).sum(axis=0), *columns
 
 
 def _joined_terms(scored: DataFrame, terms: DataFrame) -> DataFrame:
-    """Per ``row``: the sums of the terms of its ``others``.
+    """Per ``row``: the sums of the terms of its other sequences.
 
     Every sequence is joined in one of several turns, whose sums are added in a fixed order.
     """
@@ -262,7 +301,7 @@ def _joined_terms(scored: DataFrame, terms: DataFrame) -> DataFrame:
 def _joined_in_turn(
     scored: DataFrame, terms: DataFrame, turn: int, n_turns: int, n_ranges: int
 ) -> DataFrame:
-    """Those sums over the sequences whose hash leaves the remainder ``turn``.
+    """Those sums over the sequences whose hash leaves one of this turn's remainders.
 
     A task holds the model's entries for one range of hashes, and the texts' questions stream past.
     """
@@ -276,13 +315,14 @@ def _joined_in_turn(
         others = Texts.of(batch["others"])
         sequences = np.frombuffer(others.data, np.int64)
         rows = batch["row"].to_numpy().repeat(np.diff(others.bounds) // sequences.itemsize)
-        asked = np.flatnonzero(sequences % n_turns == turn)
-        sequences, rows = sequences[asked], rows[asked]
         return packed(_QUESTION, [sequences, rows], sequences.view(np.uint64), n_ranges)
 
-    listed = terms.where(F.pmod("sequence", n_turns) == turn).select("sequence", *_TERMS)
-    entries = map_partitions(listed, list_entries, PARCELS)
-    questions = map_slices(scored.select("row", "others"), ask, PARCELS, "others", 8 << 20)
+    listed = terms.where(F.pmod("sequence", _MAX_TURNS) % n_turns == turn)
+    listed = listed.select("sequence", *_TERMS)
+    asked = scored.select("row", F.concat(*_OTHERS[turn::n_turns]).alias("others"))
+    # A turn's part of a split is too little to repay the start of a Python task.
+    entries = map_partitions(listed.coalesce(n_ranges), list_entries, PARCELS)
+    questions = map_slices(asked.coalesce(n_ranges), ask, PARCELS, "others", 8 << 20)
     parcels = (
         entries.withColumn("is_question", F.lit(False))
         .union(questions.withColumn("is_question", F.lit(True)))

@@ -20,9 +20,14 @@ def packed(
     records = np.rec.fromarrays([values[order] for values in fields], dtype=layout)
     sizes = np.bincount(homes)
     filled = np.flatnonzero(sizes).astype(np.int32)
-    buffers = bounds_of(sizes[filled]) * layout.itemsize, records.view(np.uint8, np.ndarray)
+    return filled, as_binary(records, sizes[filled])
+
+
+def as_binary(records: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """One binary value per stretch of so many records, without copying them."""
+    buffers = bounds_of(sizes) * records.itemsize, records.view(np.uint8, np.ndarray)
     buffers = [None, *map(pa.py_buffer, buffers)]
-    return filled, pa.Array.from_buffers(pa.large_binary(), len(filled), buffers)
+    return pa.Array.from_buffers(pa.large_binary(), len(sizes), buffers)
 
 
 def unpacked(layout: np.dtype, parcels: pa.Table | pa.RecordBatch) -> list[np.ndarray]:

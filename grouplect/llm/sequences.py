@@ -4,36 +4,49 @@ The empty token stands before and after each text. A sequence is known by a 64-b
 follows from those of its *context*, all tokens but the last, and its *tail*, all but the first.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from grouplect.llm.arrays import Texts, Words, leading_bytes, mixed, owners
-from grouplect.llm.runtime import Columns, map_partitions, stored
+from grouplect.llm.arrays import Texts, Words, bounds_of, leading_bytes, mixed
+from grouplect.llm.parcels import PARCELS, packed, unpacked
+from grouplect.llm.runtime import Columns, map_groups, map_partitions, slices, stored
 from grouplect.storage.scratch import release
 
 # A filter takes at most 32 MiB. A fuller one rules out fewer sequences, but never a listed one.
 _MAX_CELLS = 1 << 22
 
+# Sequences that one task enters into its stretch of a filter.
+_MARKED_AT_ONCE = 1 << 20
+
+_HASH = np.dtype([("sequence", "<u8")])
+
 _EMPTY_TOKEN = np.uint64(0x9E3779B97F4A7C15)
 
 # Words up to this long are hashed all at once, the few longer ones one by one.
 _SHORT_WORD_BYTES = 32
 
+# Text and hashes that are worked on at once, few enough for the processor's cache.
+_CACHED_BYTES = 1 << 19
+_CACHED_HASHES = 1 << 14
+
 
 class Tokens:
     """The tokens of many texts. Those of text ``i`` have the places from ``bounds[i]`` on."""
 
     def __init__(self, column: pa.Array):
-        words = Texts.of(column).lower().words()
-        self._hashes = [np.insert(_word_hashes(words), words.bounds.repeat(2)[1:-1], _EMPTY_TOKEN)]
-        self.bounds = words.bounds + 2 * np.arange(len(words.bounds))
-        self.rows = owners(self.bounds)
+        hashes, sizes = [np.empty(0, np.uint64)], []
+        for part in slices(column, _CACHED_BYTES):
+            words = Texts.of(column[part]).lower().words()
+            edges = words.bounds.repeat(2)[1:-1]
+            hashes.append(np.insert(_word_hashes(words), edges, _EMPTY_TOKEN))
+            sizes.extend(np.diff(words.bounds) + 2)
+        self._hashes = [np.concatenate(hashes)]
+        self.bounds = bounds_of(sizes)
 
     def hashes(self, length: int) -> np.ndarray:
         """Per place: the hash of the ``length`` tokens that end there."""
@@ -43,14 +56,14 @@ class Tokens:
 
     def ends(self, length: int) -> np.ndarray:
         """Per place: whether a sequence of one text ends there. None ends before the first word."""
-        is_end = np.ones(len(self.rows) + length, bool)
+        is_end = np.ones(self.bounds[-1] + length, bool)
         is_end[np.add.outer(self.bounds, np.arange(max(length - 1, 1)))] = False
         return is_end[:-length]
 
 
 def extended(contexts: np.ndarray, tails: np.ndarray) -> np.ndarray:
     """The hashes of the sequences with these contexts and tails."""
-    return mixed(mixed(contexts) + tails)
+    return _in_stretches(lambda first, last: mixed(mixed(first) + last), contexts, tails)
 
 
 @dataclass(frozen=True)
@@ -61,30 +74,48 @@ class SequenceFilter:
 
     @classmethod
     def of(cls, listed: DataFrame) -> "SequenceFilter":
-        """The filter for every ``sequence`` of a table."""
-        n_cells = min(listed.count() // 3 + 1, _MAX_CELLS)
+        """The filter for every ``sequence`` of a table.
+
+        A range of hashes falls into one stretch of the cells, which one task fills.
+        """
+        n_sequences = listed.count()
+        n_cells = min(n_sequences // 3 + 1, _MAX_CELLS)
+        n_ranges = n_sequences // _MARKED_AT_ONCE + 1
 
-        def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-            cells = np.zeros(n_cells, np.uint64)
+        def send(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
             for batch in batches:
                 hashes = batch["sequence"].to_numpy().view(np.uint64)
-                np.bitwise_or.at(cells, *_marks(hashes, n_cells))
-            yield np.flatnonzero(cells), cells[cells != 0].view(np.int64)
-
-        marks = map_partitions(listed.select("sequence"), mark, "cell BIGINT, bits BIGINT")
-        n_cores = listed.sparkSession.sparkContext.defaultParallelism
-        merged = marks.groupBy("cell").agg(F.bit_or("bits").alias("bits"))
-        # Storing the cells frees the shuffle of the marks, which is several times their size.
-        merged = stored(merged.coalesce(n_cores), "filter")
-        filled = merged.toArrow()
-        release(merged)
-        cells = np.zeros(n_cells, np.int64)
-        cells[filled["cell"].to_numpy()] = filled["bits"].to_numpy()
-        return cls(cells.view(np.uint64))
+                yield packed(_HASH, [hashes], hashes, n_ranges)
+
+        def mark(parcels: pa.Table) -> Columns:
+            numbers, bits = _marks(*unpacked(_HASH, parcels), n_cells)
+            first = numbers.min()
+            stretch = np.zeros(numbers.max() + 1 - first, np.uint64)
+            np.bitwise_or.at(stretch, numbers - first, bits)
+            return [first], [stretch.tobytes()]
+
+        parcels = map_partitions(listed.select("sequence").coalesce(n_ranges), send, PARCELS)
+        # Storing the cells frees the shuffle of the hashes, which is several times their size.
+        marked = stored(map_groups(parcels, ["range"], mark, "first INT, cells BINARY"), "filter")
+        cells = np.zeros(n_cells, np.uint64)
+        for first, content in marked.collect():
+            stretch = np.frombuffer(content, np.uint64)
+            cells[first : first + len(stretch)] |= stretch
+        release(marked)
+        return cls(cells)
 
     def may_hold(self, hashes: np.ndarray) -> np.ndarray:
-        numbers, bits = _marks(hashes, len(self.cells))
-        return self.cells[numbers] & bits == bits
+        def are_marked(some: np.ndarray) -> np.ndarray:
+            numbers, bits = _marks(some, len(self.cells))
+            return self.cells.take(numbers) & bits == bits
+
+        return _in_stretches(are_marked, hashes)
+
+
+def _in_stretches(work: Callable[..., np.ndarray], *arrays: np.ndarray) -> np.ndarray:
+    """The result of elementwise ``work``, whose intermediate arrays then stay in the cache."""
+    parts = [slice(at, at + _CACHED_HASHES) for at in range(0, len(arrays[0]) + 1, _CACHED_HASHES)]
+    return np.concatenate([work(*[values[part] for values in arrays]) for part in parts])
 
 
 def _word_hashes(words: Words) -> np.ndarray:

@@ -160,3 +160,30 @@ def test_a_large_join_is_made_in_turns_with_the_same_scores(spark, texts, monkey
     monkeypatch.setattr(language_model, "_JOINED_AT_ONCE", 1000)
     assert_same_rows(rows(score_documents(docs, model, broadcast_share=1)), expected)
     assert max(known_per_turn) < sum(known_per_turn) == model.n_tokens
+
+
+def test_training_does_not_shuffle_a_row_per_word(spark):
+    docs = documents(spark, [" ".join(f"w{n}" for n in range(at, 20_000, 4)) for at in range(4)])
+    model, n_shuffled = shuffled_rows(spark, lambda: train_language_model(docs, max_depth=1))
+    assert (model.n_tokens, model.n_distinct) == (20_004, 20_001)
+    assert 0 < n_shuffled < 1000
+
+
+def test_a_filter_is_filled_in_stretches_without_losing_a_sequence(spark, monkeypatch):
+    listed = spark.range(30_000).select(F.xxhash64("id").alias("sequence"))
+    hashes = listed.toArrow()["sequence"].to_numpy().view("u8")
+    whole, n_shuffled = shuffled_rows(spark, lambda: sequences.SequenceFilter.of(listed))
+    assert 0 < n_shuffled < 1000
+    assert whole.may_hold(hashes).all() and whole.may_hold(~hashes).mean() < 0.02
+    monkeypatch.setattr(sequences, "_MARKED_AT_ONCE", 1000)
+    assert (sequences.SequenceFilter.of(listed).cells == whole.cells).all()
+
+
+@pytest.mark.parametrize("n_turns", [2, 3])
+def test_fewer_turns_still_join_every_sequence(spark, texts, monkeypatch, n_turns):
+    docs = documents(spark, texts)
+    model = train_language_model(docs, max_depth=0)
+    expected = rows(score_documents(docs, model, broadcast_share=0))
+    n_sequences = model.n_tokens + model.n_distinct
+    monkeypatch.setattr(language_model, "_JOINED_AT_ONCE", n_sequences // n_turns + 1)
+    assert_same_rows(rows(score_documents(docs, model, broadcast_share=1)), expected)
