@@ -10,8 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grouplect.operators.dealing import task_count
-from grouplect.storage.scratch import materialize
+from grouplect.operators.dealing import materialize_in_small_tasks, task_count
 
 # An author with more posts is busy. A billion posts have at most 500,000 such authors.
 BUSY_POSTS = 2000
@@ -34,9 +33,9 @@ def deal_by_author(posts: DataFrame, is_stored: bool = False) -> DataFrame:
 def deal_quiet_and_busy(posts: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The rows of quiet authors in even ranges of ``user_id``, and those of busy ones spread out.
 
-    The rows are stored first, so that they are computed once.
+    The rows are stored first, so that they are computed once, in tasks of bounded size.
     """
-    n_tasks, rows = task_count(posts), materialize(posts, "posts")
+    n_tasks, rows = task_count(posts), materialize_in_small_tasks(posts, "posts")
     quiet = _join_busy_authors(rows, "left_anti").repartitionByRange(n_tasks, "user_id")
     return quiet, _join_busy_authors(rows, "left_semi").repartition(n_tasks)
 

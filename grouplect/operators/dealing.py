@@ -9,7 +9,9 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 
+from grouplect.session import enough_partitions
 from grouplect.storage.files import Folder
+from grouplect.storage.scratch import materialize
 
 # Bytes of input files per task.
 TASK_BYTES = 4 << 20
@@ -36,3 +38,12 @@ def is_large(rows: DataFrame) -> bool:
 def in_small_tasks(rows: DataFrame, *keys: str) -> DataFrame:
     """The rows dealt to ``task_count`` tasks, evenly or by keys, unless one per core is enough."""
     return rows.repartition(task_count(rows), *keys) if is_large(rows) else rows
+
+
+def materialize_in_small_tasks(rows: DataFrame, label: str) -> DataFrame:
+    """``materialize``, with at least ``task_count`` partitions in every join and aggregation.
+
+    Adaptive execution stays free to merge the small ones, and to split those of a hot key.
+    """
+    with enough_partitions(rows.sparkSession, task_count(rows)):
+        return materialize(rows, label)

@@ -64,6 +64,20 @@ def arrow_rows(arrow_table):
 
 def shuffled_rows(spark, work):
     """The result of ``work``, and how many rows its jobs wrote to shuffles."""
+    result, store, stages = _watched(spark, work)
+    return result, sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+
+
+def largest_shuffle_read(spark, work):
+    """The result of ``work``, and the most bytes that one of its tasks read from shuffles."""
+    result, store, stages = _watched(spark, work)
+    listed = [store.taskList(stage, 0, 10_000) for stage in stages]
+    tasks = [some.apply(n) for some in listed for n in range(some.size())]
+    reads = [task.taskMetrics().get().shuffleReadMetrics() for task in tasks]
+    return result, max(read.localBytesRead() + read.remoteBytesRead() for read in reads)
+
+
+def _watched(spark, work):
     context, group = spark.sparkContext, uuid.uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -74,7 +88,7 @@ def shuffled_rows(spark, work):
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
     stages = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
-    return result, sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+    return result, store, stages
 
 
 def assert_same_rows(actual, expected):

@@ -4,11 +4,14 @@ import random
 
 import pytest
 
+from grouplect.learning.group_classifier import author_features
 from grouplect.operators import authors, dealing
 from grouplect.operators.relational import sorted_lists
 from grouplect.plans.catalog import QUERIES
+from grouplect.sources.capture import Capture
 from tests.helpers import (
     assert_same_rows,
+    largest_shuffle_read,
     lines_table,
     membership_table,
     post_line,
@@ -78,3 +81,33 @@ def test_a_larger_table_is_sorted_in_more_ranges(spark, capture, monkeypatch):
     plan = lists._jdf.queryExecution().executedPlan().toString()
     assert f"NULLS FIRST, {2 * spark.sparkContext.defaultParallelism})" in plan
     assert rows(lists) == [(n, sorted(map(str, range(n, 400, 2))), 200) for n in (0, 1)]
+
+
+@pytest.fixture
+def one_partition(spark):
+    """A session that would leave every join and aggregation to a single task."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 1)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    return session
+
+
+def assert_no_task_gathers_the_feed(spark, capture, monkeypatch, query):
+    def run():
+        return rows(query(spark, str(capture)))
+
+    expected = run()
+    n_bytes = sum(file.stat().st_size for file in capture.glob("raw_lines.parquet/*.parquet"))
+    monkeypatch.setattr(dealing, "TASK_BYTES", n_bytes / 3 / spark.sparkContext.defaultParallelism)
+    found, n_read = largest_shuffle_read(spark, run)
+    assert_same_rows(found, expected)
+    assert found and 0 < n_read < 2 * N_AUTHORS * N_WORDS
+
+
+def test_posts_meet_the_membership_in_many_tasks(one_partition, capture, monkeypatch):
+    def features(spark, folder):
+        feed = Capture(spark, folder)
+        return author_features(feed.posts(), feed.membership)
+
+    assert_no_task_gathers_the_feed(one_partition, capture, monkeypatch, features)
