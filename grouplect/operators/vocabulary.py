@@ -62,7 +62,8 @@ def user_mentions(
 
 def user_vocabulary(posts: DataFrame) -> DataFrame:
     """Per author, wordless ones included: the sorted ``tokens`` ever used, and ``n_tokens``."""
-    vocabularies = sorted_lists(author_tokens(posts, with_marker=True), "user_id", "token")
+    mentions = author_tokens(posts, with_marker=True)
+    vocabularies = sorted_lists(mentions, "user_id", "token", stored=True)
     return vocabularies.toDF("user_id", "tokens", "n_tokens")
 
 
@@ -159,7 +160,8 @@ def token_user_index(mentions: DataFrame) -> DataFrame:
     Every list has to fit in one row. For feeds where a stop word's does not, use
     ``token_user_pages``.
     """
-    return sorted_lists(mentions, "token", "user_id").toDF("token", "user_ids", "n_users")
+    index = sorted_lists(mentions, "token", "user_id", stored=True)
+    return index.toDF("token", "user_ids", "n_users")
 
 
 def token_user_pages(mentions: DataFrame, page_size: int = 1000) -> DataFrame:

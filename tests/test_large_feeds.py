@@ -111,3 +111,8 @@ def test_posts_meet_the_membership_in_many_tasks(one_partition, capture, monkeyp
         return author_features(feed.posts(), feed.membership)
 
     assert_no_task_gathers_the_feed(one_partition, capture, monkeypatch, features)
+
+
+def test_the_index_is_gathered_in_many_tasks(one_partition, capture, monkeypatch):
+    query = QUERIES["token_user_index"]
+    assert_no_task_gathers_the_feed(one_partition, capture, monkeypatch, query)
