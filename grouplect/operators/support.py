@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from grouplect.defaults import DEFAULT_GROUP, MIN_USERS, TOP_PER_GROUP
 from grouplect.functions.scores import author_fold
 from grouplect.functions.times import utc_week
+from grouplect.operators.dealing import materialize_in_small_tasks
 from grouplect.operators.keywords import with_keyword_matches
 from grouplect.operators.popularity import (
     group_share,
@@ -17,7 +18,6 @@ from grouplect.operators.popularity import (
 )
 from grouplect.operators.relational import for_each
 from grouplect.operators.vocabulary import user_mentions
-from grouplect.storage.scratch import materialize
 
 
 def match_keywords(
@@ -62,7 +62,7 @@ def weekly_target_support(
     week = ["week_start"]
     dated = posts.withColumn("week_start", utc_week(F.col("created_at"))).dropna(subset=week)
     mentions = user_mentions(dated, membership, default_group, by=week, with_marker=True)
-    counts = materialize(users_per_group_token(mentions, by=week), "weekly-counts")
+    counts = materialize_in_small_tasks(users_per_group_token(mentions, by=week), "weekly-counts")
     scored = relative_popularity(counts.dropna(subset="token"), min_users, by=week)
     matches = match_keywords(top_tokens_per_group(scored, k, by=week), targets, default_group)
     weeks = counts.where(F.col("token").isNull()).select(week).distinct()

@@ -116,3 +116,8 @@ def test_posts_meet_the_membership_in_many_tasks(one_partition, capture, monkeyp
 def test_the_index_is_gathered_in_many_tasks(one_partition, capture, monkeypatch):
     query = QUERIES["token_user_index"]
     assert_no_task_gathers_the_feed(one_partition, capture, monkeypatch, query)
+
+
+def test_weeks_are_labelled_and_counted_in_many_tasks(one_partition, capture, monkeypatch):
+    query = QUERIES["weekly_target_support"]
+    assert_no_task_gathers_the_feed(one_partition, capture, monkeypatch, query)
